@@ -14,6 +14,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def is_not(condition: Column) -> Column:
+    """True where ``condition`` is false or null."""
+    return ~condition.eqNullSafe(True)
+
+
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(number) < float("inf")

@@ -18,7 +18,7 @@ from callsift.session import concurrently, shuffle_partitions
 from callsift.sources.scratch import checkpoint
 
 # Fitting makes hundreds of passes, so a task should have enough rows to be worth scheduling.
-_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)

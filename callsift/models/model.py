@@ -38,9 +38,9 @@ class Model:
             raise MissingColumnsError(f"the input of model {self.version}", missing)
 
     def can_score(self, rows: DataFrame) -> Column:
-        """Whether all of a row's features are finite numbers."""
+        """True if all of a row's features are finite numbers, else false or null."""
         self._require_features(rows)
-        return F.coalesce(all_of(is_finite(F.col(name).cast("double")) for name in self.features), F.lit(False))
+        return all_of(is_finite(F.col(name).cast("double")) for name in self.features)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` and, for an ensemble, the vote of each learner."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.times import parse_call_time
-from callsift.functions.values import all_of, is_present, total
+from callsift.functions.values import all_of, is_not, is_present, total
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.session import month_first
 
@@ -19,8 +19,12 @@ def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
 
 
 def is_complete(columns: Sequence[str]) -> Column:
-    """Whether a leg has a value in each of these record columns; never null."""
-    return F.coalesce(all_of(is_present(name, CALL_RECORD[name]) for name in columns), F.lit(False))
+    """True if a leg has a value in each of these record columns, else false or null.
+
+    Filters need it as a bare conjunction. Wrapped in any function it becomes a single constraint, and the
+    optimizer takes time exponential in its columns to carry that through a renaming.
+    """
+    return all_of(is_present(name, CALL_RECORD[name]) for name in columns)
 
 
 def _start(legs: DataFrame) -> Column:
@@ -54,7 +58,7 @@ def clean_legs(legs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> Data
 
 def with_defect(legs: DataFrame) -> DataFrame:
     """Add the start and ``reason``: 'incomplete', else 'unreadable', or null for a sound leg."""
-    reason = F.when(~is_complete(RECORD_COLUMNS), "incomplete").when(F.isnull("started_at"), "unreadable")
+    reason = F.when(is_not(is_complete(RECORD_COLUMNS)), "incomplete").when(F.isnull("started_at"), "unreadable")
     return with_start(legs).withColumn("reason", reason)
 
 
@@ -76,22 +80,26 @@ def cleaning_counts() -> list[Column]:
 
 
 def feed_quality(legs: DataFrame) -> DataFrame:
-    """Per feed and daily file: the legs with each defect, and how many each job's cleaning would keep."""
-    complete = {
-        "kept_training": (RECORD_COLUMNS, is_complete(RECORD_COLUMNS)),
-        "kept_extract": (EXTRACT_COLUMNS, is_complete(EXTRACT_COLUMNS)),
-        "kept_activity": (ACTIVITY_COLUMNS, is_complete(ACTIVITY_COLUMNS)),
-    }
-    readable = F.isnotnull("started_at")
-    delay = F.datediff("batch_date", "call_date")
-    return with_start(legs).groupBy("feed", "batch_date").agg(
-        F.count("*").alias("legs"),
-        F.count_if(~complete["kept_training"][1]).alias("incomplete"),
-        F.count_if(is_complete(["datetimeofcall"]) & ~readable).alias("unreadable"),
-        F.count_if(delay > 0).alias("late"),
+    """Per feed and daily file: the legs with each defect, and how many each job's cleaning would keep.
+
+    Each job's columns are a subset of the previous job's, so the rows are merged step by step, and every
+    step counts the distinct rows of one job.
+    """
+    file = ["feed", "batch_date"]
+    merged, counts = legs.withColumn("legs", F.lit(1)), ["legs"]
+    for job, columns in {"training": RECORD_COLUMNS, "extract": EXTRACT_COLUMNS, "activity": ACTIVITY_COLUMNS}.items():
+        merged = merged.groupBy(*file, *columns).agg(*(F.sum(name).alias(name) for name in counts))
+        kept = {f"kept_{job}": F.when(is_complete(columns), 1).otherwise(0)}
+        if columns == RECORD_COLUMNS:
+            kept["incomplete"] = F.col("legs") * (1 - kept["kept_training"])
+        merged, counts = merged.withColumns(kept), [*counts, *kept]
+
+    readable, delay = F.isnotnull("started_at"), F.datediff("batch_date", "call_date")
+    return with_start(merged).groupBy(*file).agg(
+        F.sum("legs").alias("legs"),
+        F.sum("incomplete").alias("incomplete"),
+        total("legs", is_complete(["datetimeofcall"]) & ~readable).alias("unreadable"),
+        total("legs", delay > 0).alias("late"),
         F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"),
-        *(
-            F.count_distinct(F.when(readable & condition, True), *columns).alias(name)
-            for name, (columns, condition) in complete.items()
-        ),
+        *(total(name, readable).alias(name) for name in ("kept_training", "kept_extract", "kept_activity")),
     )

@@ -43,11 +43,14 @@ def few_valued_features(baseline: DataFrame, features: Sequence[str]) -> list[st
 
 
 def feature_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row of ``keys``, ``feature`` and ``value`` per finite value of the features."""
-    if not features:
-        return rows.select(*keys, F.lit("").alias("feature"), F.lit(0.0).alias("value")).where(F.lit(False))
-    numbers = rows.select(*keys, *(F.col(name).cast("double") for name in features))
-    return numbers.unpivot(list(keys), list(features), "feature", "value").where(is_finite("value"))
+    """One row per finite ``value``, with ``keys`` and the index of its ``feature``, which shuffles cheaper than a name."""
+    numbers = F.array(*features).cast("array<double>")
+    return rows.select(*keys, F.posexplode(numbers).alias("feature", "value")).where(is_finite("value"))
+
+
+def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Turn the index in ``feature`` back into the name."""
+    return rows.withColumn("feature", F.get(F.lit(list(features)).cast("array<string>"), "feature"))
 
 
 def _value_counts(
@@ -103,6 +106,7 @@ def compare_distributions(
             F.when(F.min(p) > 0, F.sum(share(m * F.pow(q - p, 2), p))).alias("chi_square"),
             F.max(share(F.abs(p - q), F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)))).alias("z"),
         )
+        .transform(with_feature_names, features)
     )
 
 

@@ -1,7 +1,7 @@
 """Landed CSV files, taken line by line so that each can have its own layout and every line is accounted for.
 
-The input has ``file_key``, ``line_no`` and ``line_text``, and ``part`` if a file can consist of parts
-that each start with a header. Headers are joined to lines, so no file is gathered in one task.
+Lines have a ``line_no``, a ``line_text`` and a column that names their file. Headers are joined to
+lines, so no file is gathered in one task.
 """
 
 from collections.abc import Sequence
@@ -18,24 +18,20 @@ from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, RECORD_COLUMNS
 _PARSERS = {"bigint": phone_number, "double": plain_decimal, "string": lambda text: F.when(text != "", text)}
 
 
-def _part_key(lines: DataFrame) -> list[str]:
-    return [name for name in ("file_key", "part") if name in lines.columns]
-
-
 def _has_text(line: str) -> Column:
     return F.trim(line) != ""
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Per file or part: where its header is, its ``data_lines``, and each record column's position from 1."""
-    headers = lines.groupBy(*_part_key(lines)).agg(
+def file_layouts(lines: DataFrame, file: str = "file_key") -> DataFrame:
+    """Per file: where its header is, its ``data_lines``, and each record column's position from 1."""
+    headers = lines.groupBy(file).agg(
         F.min("line_no").alias("header_no"),
         F.min_by("line_text", "line_no").alias("header"),
         F.count_if(_has_text("line_text")).alias("lines"),
     )
     wanted = F.split(F.lit(",".join(RECORD_COLUMNS).upper()), ",")
     return headers.withColumn("names", csv_fields(F.col("header"))).select(
-        *_part_key(lines),
+        file,
         "header_no",
         (F.col("lines") - _has_text("header").cast("int")).alias("data_lines"),
         F.transform(wanted, lambda name: F.array_position("names", name).cast("int")).alias("positions"),
@@ -60,9 +56,9 @@ def route_files(layouts: DataFrame, required: Sequence[str] = ACTIVITY_COLUMNS)
     )
 
 
-def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layouts: DataFrame, file: str = "file_key") -> DataFrame:
     """The data lines of the files in ``layouts`` as typed legs, with ``file_key``, ``line_text`` and the start."""
-    data = lines.where(_has_text("line_text")).join(layouts, _part_key(lines)).where(F.col("line_no") > F.col("header_no"))
+    data = lines.where(_has_text("line_text")).join(layouts, file).where(F.col("line_no") > F.col("header_no"))
     # Filters are not pushed through a generator, so they cannot make Spark split a line again.
     split = data.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
     values = (_PARSERS[kind](F.get("fields", _position(name) - 1)).alias(name) for name, kind in CALL_RECORD.items())

@@ -1,6 +1,6 @@
 """Exact running totals and percentiles over groups of any size.
 
-A window sorts each group in one task. A large input is therefore cut into slices of consecutive
+A window sorts each group in one task. A large group is therefore cut into slices of consecutive
 values; each slice is summed by itself, and adds what the slices before it hold.
 """
 
@@ -25,8 +25,8 @@ def _slice_count(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    return rows.count() <= max_group_rows(rows.sparkSession)
+def _groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -56,7 +56,7 @@ def running_totals(
     ``counts`` has one row per group and finite number ``value``, and no nulls.
     """
     counts = materialize(counts)
-    if _fits_one_task(counts):
+    if _groups_are_small(counts, keys):
         return _accumulate(counts, keys, value, amounts, descending)
 
     slices = _slice_count(counts)
@@ -84,9 +84,9 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     """One row per group with the exact, linearly interpolated percentile of each column.
 
     ``rows`` is read twice. Spark's own ``percentile`` gathers a group's values in one task, so it only
-    serves small inputs.
+    serves small groups.
     """
-    if _fits_one_task(rows):
+    if _groups_are_small(rows, keys):
         return rows.groupBy(*keys).agg(*(F.percentile(name, fraction).alias(name) for name in columns))
 
     numbers = rows.select(*keys, *(F.col(name).cast("double") for name in columns))

@@ -31,14 +31,16 @@ def _records_of(payload: Column) -> Column:
 
 def _number(value: Column, kind: str) -> Column:
     """A JSON number as this SQL type; null for any other JSON value, or a number that the type cannot hold."""
-    json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    typed = value.try_cast(kind)
-    exact = F.lit(True) if kind == "double" else value.try_cast("decimal(38, 19)") == typed
-    return F.when(json_type.isin("BIGINT", "DECIMAL", "DOUBLE") & exact, typed)
+    json_type, typed = F.schema_of_variant(value), value.try_cast(kind)
+    # A number is read as BIGINT, or as DECIMAL or DOUBLE if it is huge or has a point or an exponent.
+    is_integer, is_other_number = json_type == "BIGINT", json_type.startswith("D")
+    if kind == "double":
+        return F.when(is_other_number | is_integer, typed)
+    return F.when(is_integer | (is_other_number & (value.try_cast("decimal(38, 18)") == typed)), typed)
 
 
 def _read_record(fields: Column) -> Column:
-    """The typed fields, in which a mistyped value is null, beside the raw ones."""
+    """The typed fields, in which a mistyped value is null, and how many measures were sent."""
     return F.struct(
         _number(fields["msisdn"], "bigint").alias("msisdn"),
         F.when(F.schema_of_variant(fields["date"]) == "STRING", fields["date"].cast("string")).alias("activity_date"),

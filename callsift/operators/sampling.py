@@ -24,7 +24,8 @@ def daily_sample(legs: DataFrame, columns: Sequence[str], size: int = DAILY_SAMP
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, not {size}")
     ticketed = legs.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1))
-    ticketed = ticketed.withColumn("magnitude", F.floor(F.log2(F.col("ticket") + 1.0)))
+    # Were it nullable, the join would push a filter into one branch, and the two could not share their input.
+    ticketed = ticketed.withColumn("magnitude", F.coalesce(F.floor(F.log2("ticket")), F.lit(0)))
 
     day = Window.partitionBy("call_date")
     smaller_tickets = F.sum("count").over(so_far(day.orderBy("magnitude"))) - F.col("count")

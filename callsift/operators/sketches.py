@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.functions.values import is_present
 from callsift.operators.cleaning import readable_legs
 from callsift.operators.days import each_period
-from callsift.operators.drift import feature_values
+from callsift.operators.drift import feature_values, with_feature_names
 from callsift.operators.features import CALLS, TALK_TIME, calling_volume
 from callsift.schemas import CALL_RECORD, CALLEE, CALLER
 
@@ -67,7 +67,7 @@ def quantile_summary(rows: DataFrame, keys: Sequence[str], features: Sequence[st
     midpoints = ", ".join(str((index + 0.5) / _QUANTILES) for index in range(_QUANTILES))
     quantiles = F.percentile_approx("value", F.expr(f"array({midpoints})"), _RANK_ACCURACY)
     grouped = feature_values(rows, keys, features).groupBy(*keys, "feature")
-    return grouped.agg(F.count("*").alias("rows"), quantiles.alias("quantiles"))
+    return with_feature_names(grouped.agg(F.count("*").alias("rows"), quantiles.alias("quantiles")), features)
 
 
 def estimate_drift(baseline_summary: DataFrame, current: DataFrame, day: str, features: Sequence[str]) -> DataFrame:

@@ -68,6 +68,11 @@ def write_clean_legs(legs: DataFrame, warehouse: Warehouse) -> tuple[DataFrame,
     return clean, counts.get
 
 
+def _layouts(landing: Landing, lines: DataFrame) -> DataFrame:
+    layouts = landed.file_layouts(lines, "file_path").withColumn("file_key", landing.key_of(F.col("file_path")))
+    return materialize(layouts.where(is_call_file(F.col("file_key"))))
+
+
 def _accepted(layouts: DataFrame, routes: DataFrame) -> DataFrame:
     return layouts.join(routes.where(F.col("status") == "accepted"), "file_key", "left_semi")
 
@@ -81,14 +86,14 @@ def read_landed_legs(landing: Landing, incomplete_files: str = "read") -> DataFr
     if incomplete_files not in ("read", "skip", "fail"):
         raise ValueError(f"incomplete_files must be 'read', 'skip' or 'fail', not {incomplete_files!r}")
     lines = landing.lines()
-    layouts = materialize(landed.file_layouts(lines))
+    layouts = _layouts(landing, lines)
     if incomplete_files == "skip":
         layouts = _accepted(layouts, landed.route_files(layouts))
     elif incomplete_files == "fail":
         rejected = landed.route_files(layouts).where(F.col("status") == "rejected").orderBy("file_key").first()
         if rejected:
             raise MissingColumnsError(rejected.file_key, rejected.missing_columns)
-    return landed.parse_lines(lines, layouts).select("file_key", *RECORD_COLUMNS, "started_at")
+    return landed.parse_lines(lines, layouts, "file_path").select("file_key", *RECORD_COLUMNS, "started_at")
 
 
 def _load_new_legs(legs: DataFrame, warehouse: Warehouse) -> None:
@@ -106,9 +111,9 @@ def ingest_landing(landing: Landing, warehouse: Warehouse) -> DataFrame:
     The lists of refused files and quarantined lines describe what is in the landing folder now.
     """
     lines = landing.lines()
-    layouts = materialize(landed.file_layouts(lines))
+    layouts = _layouts(landing, lines)
     routes = landed.route_files(layouts)
-    judged = landed.with_line_defect(landed.parse_lines(lines, _accepted(layouts, routes)))
+    judged = landed.with_line_defect(landed.parse_lines(lines, _accepted(layouts, routes), "file_path"))
     bad = F.isnotnull("reason")
     parsed = materialize(judged.withColumn("line_text", F.when(bad, F.col("line_text"))))
 

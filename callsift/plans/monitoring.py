@@ -14,8 +14,12 @@ from callsift.sources import outputs
 from callsift.sources.warehouse import Table, Warehouse
 
 
+def today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def yesterday() -> date:
-    return datetime.now(timezone.utc).date() - timedelta(days=1)
+    return today() - timedelta(days=1)
 
 
 def _replace_days(warehouse: Warehouse, table: Table, rows: DataFrame, job: str, days: Sequence[date]) -> DataFrame:

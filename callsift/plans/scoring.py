@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.times import parse_iso_date
+from callsift.functions.values import is_not
 from callsift.models.model import Model
 from callsift.operators import requests
 from callsift.operators.records import fill_defaults, record_features, validate_records
@@ -96,5 +97,5 @@ def answer_requests(bodies: DataFrame, model: Model, warehouse: Warehouse, incre
 def score_snapshots(snapshots: DataFrame, model: Model, warehouse: Warehouse) -> DataFrame:
     """Add each learner's vote to stored feature rows, setting aside those with a missing feature."""
     scorable = model.can_score(snapshots)
-    warehouse.replace(outputs.UNSCORABLE_SNAPSHOTS, snapshots.where(~scorable))
+    warehouse.replace(outputs.UNSCORABLE_SNAPSHOTS, snapshots.where(is_not(scorable)))
     return model.score(snapshots.where(scorable)).withColumn("model_version", F.lit(model.version))

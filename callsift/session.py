@@ -1,5 +1,6 @@
 """The Spark session, the library's own settings, and running independent jobs side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,15 +14,30 @@ MONTH_FIRST = "spark.callsift.monthFirst"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A job has more stages than the default cache holds, and streams run the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine tasks and listings cost next to nothing, so even small inputs should use all cores.
+_LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, it is the one that ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("callsift").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("callsift").config(map=_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -17,10 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark spells it in ``_metadata.file_path``: with its scheme, and URL-encoded."""
     storage, location = _locate(spark, path)
-    return storage.makeQualified(location).toUri().getPath()
+    return spark._jvm.org.apache.hadoop.fs.Path(storage.makeQualified(location).toString()).toUri().toString()
 
 
 def literal(path: str) -> str:

@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.keys import CALL_FILE_PREFIX, batch_date_of, is_call_file
+from callsift.functions.keys import CALL_FILE_PREFIX, CALL_FILE_SUFFIX, batch_date_of, is_call_file
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, subset
 from callsift.sources import files
 from callsift.sources.feeds import read_csv
 from callsift.sources.scratch import materialize
 
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PART_NAME = r"(?<=\.csv)/part-[^/]*\z"
 
 
 class Landing:
@@ -26,40 +27,41 @@ class Landing:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.multiline = multiline
+        self._root = files.uri(spark, folder).rstrip("/") + "/"
 
     def key_of(self, uri: Column) -> Column:
-        """The key of the file that Spark names by this URI."""
-        path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-        root = files.absolute_path(self.spark, self.folder)
-        return F.regexp_replace(F.substr(path, F.lit(len(root) + 2)), r"(?<=\.csv)/part-[^/]*\z", "")
+        """The key of the file with this ``_metadata.file_path``. It is too costly to work out for every line."""
+        encoded = F.substr(uri, F.lit(len(self._root) + 1))
+        return F.regexp_replace(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), _PART_NAME, "")
+
+    def _keys_of(self, listing: DataFrame) -> DataFrame:
+        return listing.select(self.key_of(F.col("_metadata.file_path")).alias("file_key"))
 
     def keys(self, pattern: str = "") -> DataFrame:
         """The ``file_key`` of every file that is not empty, without opening any."""
         listing = self.spark.read.format("binaryFile").load(f"{self.folder}/{pattern}", recursiveFileLookup=True)
-        return listing.select(self.key_of(F.col("path")).alias("file_key")).distinct()
+        return self._keys_of(listing).distinct()
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``file_key`` of each file as it arrives."""
-        reader = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.folder).select(self.key_of(F.col("path")).alias("file_key"))
+        return self._keys_of(reader.load(self.folder, recursiveFileLookup=True))
 
     def lines(self) -> DataFrame:
-        """The ``line_text`` of all call files, with ``file_key``, ``part`` and a rising ``line_no``.
+        """The ``line_text`` of all call files, with their ``file_path`` and a ``line_no`` that is least for a header.
 
-        Large files are read in parallel splits. Only the first split of a file holds its header, so later
-        splits are numbered after it. The numbers depend on the splits, so they are written down once.
+        Large files are read in parallel splits, and later splits are numbered after the first. The numbers
+        depend on how the splits fall into tasks, so they are written down once.
         """
-        part, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        text = self.spark.read.text(self.folder, recursiveFileLookup=True).where(is_call_file(self.key_of(part)))
+        path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        is_csv = path.endswith(CALL_FILE_SUFFIX) | path.contains(f"{CALL_FILE_SUFFIX}/part-")
+        text = self.spark.read.text(self.folder, recursiveFileLookup=True)
         line_no = F.monotonically_increasing_id() + F.when(offset > 0, 1 << 62).otherwise(0)
         return materialize(
-            text.select(
-                self.key_of(part).alias("file_key"),
-                part.alias("part"),
-                line_no.alias("line_no"),
-                F.col("value").alias("line_text"),
+            text.where(path.startswith(self._root + CALL_FILE_PREFIX) & is_csv).select(
+                path.alias("file_path"), line_no.alias("line_no"), F.col("value").alias("line_text")
             )
         )
 
@@ -84,7 +86,8 @@ class Landing:
         return found[key]
 
     def daily_legs(self, keys: Sequence[str]) -> DataFrame:
-        """The legs of these files, with the columns that stitching needs and the ``batch_date`` in the key."""
+        """The legs of these daily files, with the columns that stitching needs and the ``batch_date`` in the key."""
         paths = [f"{self.folder}/{files.literal(key)}" for key in keys]
         legs = read_csv(self.spark, paths, subset(CALL_RECORD, STITCH_COLUMNS), ACTIVITY_COLUMNS, self.multiline)
-        return legs.withColumn("batch_date", batch_date_of(self.key_of(F.col("file_path")))).drop("file_path")
+        batch_date = F.substring("file_path", len(self._root + CALL_FILE_PREFIX) + 1, 10).cast("date")
+        return legs.withColumn("batch_date", batch_date).drop("file_path")

@@ -39,5 +39,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schema)).parquet(table_path(folder, name)).select(*schema)
 
 
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Only the columns of ``schema``, in its order and of its types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from callsift.schemas import Schema, ddl
 from callsift.sources import files
 from callsift.sources.feeds import CSV_OPTIONS
-from callsift.sources.tables import empty_table
+from callsift.sources.tables import conform, empty_table
 
 # A choice of partitions: the allowed values of some of the partition columns.
 Partitions = Mapping[str, Sequence[object]]
@@ -106,7 +106,7 @@ class Warehouse:
         return sorted(date.fromisoformat(folder.partition("=")[2]) for folder in folders)
 
     def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        declared = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items()))
+        declared = conform(rows, table.schema)
         if table.day and not clustered:
             # Gives files of even size: small days share a task, and a large day is spread over many.
             declared = declared.hint("rebalance", table.day)

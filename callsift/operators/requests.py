@@ -36,7 +36,9 @@ def _number(value: Column, kind: str) -> Column:
     is_integer, is_other_number = json_type == "BIGINT", json_type.startswith("D")
     if kind == "double":
         return F.when(is_other_number | is_integer, typed)
-    return F.when(is_integer | (is_other_number & (value.try_cast("decimal(38, 18)") == typed)), typed)
+    # A decimal misses tiny fractions, and a double those of huge numbers.
+    is_whole = (value.try_cast("decimal(38, 18)") == typed) & (value.try_cast("double") == typed)
+    return F.when(is_integer | (is_other_number & is_whole), typed)
 
 
 def _read_record(fields: Column) -> Column:

@@ -24,36 +24,37 @@ def scored(rows: str, models: str = ACTIVE_MODEL) -> str:
     """Each row once per model, with the votes, the probability and the verdict."""
     vector = ", ".join(f"{name}::DOUBLE" for name in MODEL_FEATURES)
     return f"""
-        WITH RECURSIVE models AS MATERIALIZED ({models}),
+        WITH RECURSIVE models AS MATERIALIZED (SELECT *, row_number() OVER () AS model_no FROM ({models})),
         inputs AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id, [{vector}] AS vector FROM ({rows})),
-        trees AS (
-            SELECT model_version, feature_cols, unnest(forest || boosted) AS tree,
-                generate_subscripts(forest || boosted, 1) AS tree_no
-            FROM models
+        trees AS MATERIALIZED (
+            SELECT *, (sum(len(tree)) OVER (ORDER BY model_no, tree_no) - len(tree))::INT AS root
+            FROM (
+                SELECT model_no, feature_cols, unnest(forest || boosted) AS tree,
+                    generate_subscripts(forest || boosted, 1) AS tree_no, len(forest) AS forest_size
+                FROM models
+            )
         ), nodes AS MATERIALIZED (
-            SELECT model_version, tree_no, node_no, list_position(feature_cols, node.feature) AS slot, node.*
+            SELECT (root + node_no)::INT AS node_id, model_no, tree_no <= forest_size AS in_forest, node.cut, node.leaf,
+                list_position(feature_cols, node.feature) AS slot, root + node.lo AS lo, root + node.hi AS hi
             FROM (SELECT *, unnest(tree) AS node, generate_subscripts(tree, 1) - 1 AS node_no FROM trees)
+        ), cells AS MATERIALIZED (
+            SELECT row_id * 100 + generate_subscripts(vector, 1) AS cell, unnest(vector) AS value FROM inputs
         ), walk AS (
-            SELECT row_id, root.model_version, root.tree_no, 0 AS node_no
-            FROM (SELECT row_id, unnest((SELECT list(struct_pack(model_version, tree_no)) FROM trees)) AS root FROM inputs)
+            SELECT row_id, unnest((SELECT list(root) FROM trees)) AS node_id FROM inputs
             UNION ALL
-            SELECT row_id, model_version, tree_no, if(vector[slot] <= cut, lo, hi)
-            FROM walk JOIN nodes USING (model_version, tree_no, node_no) JOIN inputs USING (row_id)
-            WHERE nodes.feature IS NOT NULL
-        ), leaves AS (
-            SELECT row_id, model_version, avg(leaf) FILTER (tree_no <= forest_size) AS p_forest,
-                sum(leaf) FILTER (tree_no > forest_size) AS boost
-            FROM walk JOIN nodes USING (model_version, tree_no, node_no)
-            JOIN (SELECT model_version, len(forest) AS forest_size FROM models) USING (model_version)
-            WHERE feature IS NULL GROUP BY ALL
+            SELECT row_id, if(value <= cut, lo, hi)
+            FROM walk JOIN nodes USING (node_id) JOIN cells ON cell = row_id * 100 + slot
+        ), leaves AS MATERIALIZED (
+            SELECT row_id, model_no, avg(leaf) FILTER (in_forest) AS p_forest, sum(leaf) FILTER (NOT in_forest) AS boost
+            FROM walk JOIN nodes USING (node_id) WHERE slot IS NULL GROUP BY ALL
         )
         SELECT inputs.* EXCLUDE (row_id, vector), p_forest, 1 / (1 + exp(-(boost_start + boost))) AS p_boosted,
             1 / (1 + exp(-(intercept + list_dot_product(weights, vector)))) AS p_logistic,
             (p_forest + p_boosted + p_logistic) / 3 AS fraud_probability, fraud_probability >= cutoff AS is_fraud,
             {_tier("fraud_probability", "cutoff")} AS risk_tier, model_version, cutoff AS threshold
         FROM inputs JOIN leaves USING (row_id)
-        JOIN (SELECT model_version, boost_start, weights, intercept, coalesce(threshold, 0.5) AS cutoff FROM models)
-            USING (model_version)"""
+        JOIN (SELECT * EXCLUDE (forest, boosted, threshold), coalesce(threshold, 0.5) AS cutoff FROM models)
+            USING (model_no)"""
 
 
 def _scored_records(records: str, keys: str) -> str:

@@ -1,21 +1,25 @@
 """Comparing results with each other and with SQL run by DuckDB, whatever the order of their rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from callsift.sources.tables import INPUT_TABLES, table_path
+from callsift.sources.tables import INPUT_TABLES
 
 _SPARK_TYPE = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table."""
+    """An in-memory DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(tables, name)}')")
+    for path in Path(tables).glob("*.parquet"):
+        if path.stem in INPUT_TABLES:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -48,3 +52,15 @@ def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
         types = [_SPARK_TYPE.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), f"got {result.dtypes}, expected {types}"
         assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def roc_area(rows: Sequence[Row]) -> float:
+    """The share of the pairs of a fraud and an honest row that ``fraud_probability`` puts in the right order."""
+    fraud, honest = ([row.fraud_probability for row in rows if row.label == label] for label in (1, 0))
+    return sum((a > b) + (a == b) / 2 for a in fraud for b in honest) / (len(fraud) * len(honest))

@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callsift.errors import ModelNotFoundError
 from callsift.models.ensemble import score_with_pipeline
 from callsift.models.model import Model
 from callsift.models.portable import score_with_artifact
@@ -27,10 +28,6 @@ VERSION_PREFIX = "vote_1day_"
 _CARD_FILE = "metrics.json"
 
 
-class ModelNotFoundError(LookupError):
-    """There is no model, or none of the version asked for."""
-
-
 @dataclass(frozen=True)
 class ModelCatalog:
     """The models in a Parquet table of ``imported`` ensembles and in a folder of those ``trained`` here.

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.errors import MissingColumnsError
 from callsift.functions.values import all_of, is_finite
 from callsift.operators.verdicts import DEFAULT_THRESHOLD, with_verdict
 from callsift.schemas import MODEL_FEATURES
-from callsift.sources.feeds import MissingColumnsError
 
 LEARNERS = ("forest", "boosted", "logistic")
 

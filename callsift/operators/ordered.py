@@ -30,11 +30,14 @@ def _groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice``, which cuts the sorted rows into runs of similar size, even within a run of ties."""
-    # Both ids depend on how rows fall into tasks, so each is written down before anything relies on it.
+    """Add ``slice``, which cuts the sorted rows into runs of similar size, even within a run of ties.
+
+    The cuts are sampled anew for each action, so materialise what is built on them before reading it twice.
+    """
+    # The id depends on how rows fall into tasks, so it is written down before a shuffle relies on it.
     numbered = materialize(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
     ranges = numbered.repartitionByRange(_slice_count(rows), *order, "tie_breaker")
-    return materialize(ranges.withColumn("slice", F.spark_partition_id()).drop("tie_breaker"))
+    return ranges.withColumn("slice", F.spark_partition_id()).drop("tie_breaker")
 
 
 def _accumulate(rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool) -> DataFrame:

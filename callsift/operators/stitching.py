@@ -57,7 +57,7 @@ def _number_calls(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _number_calls_in_slices(legs: DataFrame, pair_day: Sequence[str]) -> DataFrame:
     """Number each slice of a pair's day by itself, then shift it by the calls of the slices before it."""
     slice_keys = [*pair_day, "slice"]
-    numbered = _number_calls(with_slices(legs, [*pair_day, *_leg_order()]), slice_keys)
+    numbered = materialize(_number_calls(with_slices(legs, [*pair_day, *_leg_order()]), slice_keys))
     slices = numbered.groupBy(*slice_keys).agg(
         F.count("*").alias("legs"),
         F.max("call_no").alias("calls"),
@@ -72,7 +72,7 @@ def _number_calls_in_slices(legs: DataFrame, pair_day: Sequence[str]) -> DataFra
         (F.sum("opened").over(so_far(window)) - F.col("calls")).alias("calls_before"),
         (F.sum("legs").over(so_far(window)) - F.col("legs")).alias("legs_before"),
     )
-    return numbered.join(shifts, slice_keys).withColumns(
+    return numbered.join(materialize(shifts), slice_keys).withColumns(
         {"call_no": F.col("call_no") + F.col("calls_before"), "position": F.col("position") + F.col("legs_before")}
     )
 

@@ -7,6 +7,7 @@ days, so a run that stops anywhere can simply be started again.
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -195,8 +196,7 @@ def backfill(
     progress = warehouse.progress(f"backfill-{model.version}")
     pending = [day for day in days if redo or not progress.has(day)]
     table = outputs.BACKFILLED_SCORES
-    for start in range(0, len(pending), days_per_step):
-        step = pending[start : start + days_per_step]
+    for step in batched(pending, days_per_step):
         features = model_features(legs_on(legs, step), peer_day="call_date")
         warehouse.replace(table, model.judge(features), table.on(step, model_version=model.version))
         progress.mark(*step)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from callsift.errors import MissingColumnsError
 from callsift.functions.keys import is_call_file
 from callsift.operators import landed
 from callsift.operators.cleaning import clean_legs, cleaning_counts, judge_legs, legs_on
@@ -16,7 +17,7 @@ from callsift.operators.sampling import DAILY_SAMPLE_ROWS, SEED, daily_sample
 from callsift.schemas import ACTIVITY_COLUMNS, EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.session import concurrently
 from callsift.sources import outputs
-from callsift.sources.feeds import MissingColumnsError, read_feeds, read_suspect_lists
+from callsift.sources.feeds import read_feeds, read_suspect_lists
 from callsift.sources.landing import Landing
 from callsift.sources.scratch import materialize
 from callsift.sources.warehouse import Warehouse

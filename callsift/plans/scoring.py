@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.errors import InvalidRecordsError
 from callsift.functions.times import parse_iso_date
 from callsift.functions.values import is_not
 from callsift.models.model import Model
@@ -18,10 +19,6 @@ from callsift.sources.warehouse import Warehouse
 IMPORTED, APPENDED = "logged", "appended"
 
 
-class InvalidRecordsError(ValueError):
-    """A strict run met a record that breaks the record schema."""
-
-
 def judge_records(records: DataFrame, model: Model) -> DataFrame:
     """Replace the measures of valid records with the model's verdict."""
     judged = model.judge(record_features(fill_defaults(records)))

@@ -147,12 +147,15 @@ HIGH_ACTIVITY_CUTOFFS = f"""
 
 _SERVED_ON_TIME = f"FROM ({DAILY_FILE_FEATURES}) WHERE call_date = batch_date"
 TRAIN_SERVE_SKEW = f"""
-    SELECT feature, count(*) AS compared,
-        count(*) FILTER (abs(trained.value - served.value) > 1e-9 * greatest(1, abs(trained.value))) AS differing,
-        avg(trained.value) AS mean_training, avg(served.value) AS mean_serving
-    FROM ({long_features(TRAINING_FEATURES, "msisdn, call_date,")}) AS trained
-    JOIN ({long_features(_SERVED_ON_TIME, "msisdn, call_date,")}) AS served USING (msisdn, call_date, feature)
-    GROUP BY feature"""
+    WITH pairs AS (
+        SELECT feature, training.value AS trained, serving.value AS served
+        FROM ({long_features(TRAINING_FEATURES, "msisdn, call_date,")}) AS training
+        JOIN ({long_features(_SERVED_ON_TIME, "msisdn, call_date,")}) AS serving USING (msisdn, call_date, feature)
+    )
+    SELECT feature, count(trained) AS compared,
+        count(*) FILTER (abs(trained - served) > 1e-9 * greatest(1, abs(trained))) AS differing,
+        avg(trained) AS mean_training, avg(served) AS mean_serving
+    FROM (SELECT unnest({list(MODEL_FEATURES)}) AS feature) LEFT JOIN pairs USING (feature) GROUP BY feature"""
 
 TRAILING_WEEK = f"""
     WITH calls AS MATERIALIZED ({STITCHED_CALLS}), days AS (SELECT DISTINCT callingmsisdn AS msisdn, call_date AS today FROM calls)

@@ -31,11 +31,17 @@ SUSPECT_COVERAGE = f"""
 
 _TEST_SCORES = scored(f"FROM ({TRAINING_SET}) WHERE split = 'test'", "FROM model_artifacts")
 BACKTEST = f"""
-    SELECT model_version, threshold, count(*) FILTER (is_fraud AND label = 1) AS tp, count(*) FILTER (is_fraud AND label = 0) AS fp,
+    WITH verdicts AS (
+        SELECT model_version, label, fraud_probability, is_fraud,
+            arg_max(is_fraud, model_version) OVER (PARTITION BY msisdn, call_date) AS active_verdict
+        FROM ({_TEST_SCORES})
+    )
+    SELECT model_version, coalesce(threshold, 0.5) AS threshold,
+        count(*) FILTER (is_fraud AND label = 1) AS tp, count(*) FILTER (is_fraud AND label = 0) AS fp,
         count(*) FILTER (NOT is_fraud AND label = 1) AS fn, count(*) FILTER (NOT is_fraud AND label = 0) AS tn,
         if(tp > 0, 2 * tp / (2 * tp + fp + fn), 0) AS f1, avg(fraud_probability) AS mean_probability,
         count(*) FILTER (is_fraud <> active_verdict) AS disagreements
-    FROM (SELECT *, arg_max(is_fraud, model_version) OVER (PARTITION BY msisdn, call_date) AS active_verdict FROM ({_TEST_SCORES}))
+    FROM (SELECT model_version, threshold FROM model_artifacts) LEFT JOIN verdicts USING (model_version)
     GROUP BY model_version, threshold"""
 
 MODEL_STAGES = """

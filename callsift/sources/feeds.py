@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from callsift.errors import MissingColumnsError
 from callsift.functions.csv_text import phone_number
 from callsift.operators.cleaning import union_feeds
 from callsift.schemas import CALL_RECORD, RECORD_COLUMNS, SUSPECT_REPORT, Schema, subset
@@ -27,13 +28,6 @@ CSV_OPTIONS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job cannot do without."""
-
-    def __init__(self, source: str, columns: Sequence[str]) -> None:
-        super().__init__(f"{source} lacks the required columns {', '.join(columns)}")
-
-
 def _typed(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast(kind), phone_number(text)) if kind == "bigint" else text.try_cast(kind)
 
@@ -59,10 +53,10 @@ def read_csv(
     """
     layouts = defaultdict(list)
     for path in paths:
-        line = files.first_line(spark, path)
-        if line is None:
+        sample = files.first_data_file(spark, path)
+        if sample is None:
             continue
-        header = tuple(name.lower() for name in next(csv.reader([line])))
+        header = tuple(name.lower() for name in next(csv.reader([files.first_line(spark, sample)])))
         if missing := [name.upper() for name in required if name not in header]:
             raise MissingColumnsError(path, missing)
         layouts[header].append(path)

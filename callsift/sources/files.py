@@ -1,14 +1,23 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can reach."""
 
 import re
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,7 +29,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def uri(spark: SparkSession, path: str) -> str:
     """The path as Spark spells it in ``_metadata.file_path``: with its scheme, and URL-encoded."""
     storage, location = _locate(spark, path)
-    return spark._jvm.org.apache.hadoop.fs.Path(storage.makeQualified(location).toString()).toUri().toString()
+    return _hadoop_path(spark, storage.makeQualified(location).toString()).toUri().toString()
 
 
 def literal(path: str) -> str:
@@ -44,26 +53,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
 
 
-def first_line(spark: SparkSession, pattern: str) -> str | None:
-    """The first line of the first data file at or under a path or glob, or None if all are empty."""
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The first file at or under a path or glob that is neither empty nor hidden from Spark, if any."""
     storage, location = _locate(spark, pattern)
+
+    def search(statuses: Iterable[JavaObject]) -> Iterator[str]:
+        for status in statuses:
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from search(storage.listStatus(path))
+            elif status.getLen():
+                yield path.toString()
+
     matches = storage.globStatus(location)
     if not matches:
         raise FileNotFoundError(f"no file or folder matches {pattern}")
-    for match in matches:
-        listing = storage.listFiles(match.getPath(), True)
-        while listing.hasNext():
-            status = listing.next()
-            if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
-                return _read_line(spark, storage, status.getPath())
-    return None
-
-
-def _read_line(spark: SparkSession, storage: JavaObject, file: JavaObject) -> str:
-    io = spark._jvm.java.io
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(storage.getConf()).getCodec(file)
+    return next(search(matches), None)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed."""
+    storage, file = _locate(spark, path)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(storage.getConf())
+    codec = codecs.getCodec(file)
     stream = storage.open(file) if codec is None else codec.createInputStream(storage.open(file))
-    with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+    text = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+    with closing(_java_class(spark, "java.io.BufferedReader")(text)) as reader:
         return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
 

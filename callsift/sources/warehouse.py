@@ -20,8 +20,9 @@ Partitions = Mapping[str, Sequence[object]]
 _WRITE_OPTIONS = {"csv": CSV_OPTIONS | {"maxRecordsPerFile": "1000000"}}
 _READ_OPTIONS = {"csv": CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"}}
 
-# The characters that Spark writes as %XX in the name of a partition's folder.
+# How Spark names a partition's folder: these characters as %XX, and empty text as a placeholder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_FOLDER_OF_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,12 @@ class Progress:
             files.write_text(self.spark, self._path(step), "")
 
 
+def _folder_name(value: object) -> str:
+    return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value)) or _FOLDER_OF_EMPTY_TEXT
+
+
 def _any_of(values: Iterable[object]) -> str:
-    names = (_ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value)) for value in values)
-    return "{" + ",".join(map(files.literal, names)) + "}"
+    return "{" + ",".join(files.literal(_folder_name(value)) for value in values) + "}"
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,9 @@ class Warehouse:
         if not files.any_match(self.spark, pattern):
             return empty_table(self.spark, table.schema)
         reader = self.spark.read.format(table.format).options(**_READ_OPTIONS.get(table.format, {}))
-        return reader.load(pattern, schema=ddl(table.schema), basePath=self.path(table)).select(*table.schema)
+        rows = reader.load(pattern, schema=ddl(table.schema), basePath=self.path(table)).select(*table.schema)
+        # No partition value is null, but Spark reads empty text back as that.
+        return rows.fillna("", table.partition_by) if table.partition_by else rows
 
     def days(self, table: Table, within: Partitions | None = None) -> list[date]:
         """The days for which the table has a partition, from the folder names alone."""
@@ -116,20 +122,20 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
 
-    def replace(self, table: Table, rows: DataFrame, within: Partitions | None = None, clustered: bool = False) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table, and read them back.
+    def replace(
+        self, table: Table, rows: DataFrame, within: Partitions | None = None, clustered: bool = False
+    ) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table, and read back.
 
         ``within`` names all the partitions that this run is responsible for, so that one that had rows
         before and gets none now is emptied too. ``clustered`` says that each task holds only a day or two,
         as after reading a table by day, and saves a shuffle.
         """
-        earlier = self._data_files(table, within) if within else set()
+        folders = files.glob(self.spark, self._pattern(table, within)) if within else []
+        earlier = {folder: files.first_data_file(self.spark, files.literal(folder)) for folder in folders}
         self._writer(table, rows, clustered).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
-        outdated = earlier and earlier & self._data_files(table, within)
-        for folder in {path.rpartition("/")[0] for path in outdated}:
-            nothing = empty_table(self.spark, table.schema).drop(*table.partition_by)
-            nothing.write.save(folder, table.format, "overwrite", **_WRITE_OPTIONS.get(table.format, {}))
+        for folder, old_file in earlier.items():
+            if old_file and files.exists(self.spark, old_file):
+                nothing = empty_table(self.spark, table.schema).drop(*table.partition_by)
+                nothing.write.save(folder, table.format, "overwrite", **_WRITE_OPTIONS.get(table.format, {}))
         return self.read(table, within)
-
-    def _data_files(self, table: Table, within: Partitions) -> set[str]:
-        return set(files.glob(self.spark, f"{self._pattern(table, within)}/part-*"))

@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from callsift.errors import MissingColumnsError
 from callsift.plans import intake
 from callsift.schemas import EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.sources import outputs
-from callsift.sources.feeds import MissingColumnsError
 from callsift.sources.landing import Landing
 from tests.builders import DAY_1, DAY_2, DAY_3, WORKED_LEGS, data_files, leg, table, write_csv
 from tests.comparison import assert_same_rows

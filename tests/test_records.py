@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.errors import InvalidRecordsError
 from callsift.models.model import Model
 from callsift.operators.records import record_features, validate_records
 from callsift.operators.requests import check_requests
@@ -70,7 +71,7 @@ def test_errors_name_the_failing_columns_in_table_order(spark):
 
 def test_invalid_records_are_quarantined_or_fail_a_strict_run(spark, warehouse):
     mixed = records(spark, {}, {"imei_count": -2})
-    with pytest.raises(scoring.InvalidRecordsError, match="record 1 has bad imei_count"):
+    with pytest.raises(InvalidRecordsError, match="record 1 has bad imei_count"):
         scoring.check_records(mixed, warehouse, strict=True)
     assert warehouse.read(outputs.VALID_RECORDS).isEmpty()
     scoring.check_records(mixed, warehouse)

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.errors import MissingColumnsError
 from callsift.operators.metrics import fraud_rate_alarm
 from callsift.plans import daily, nightly
 from callsift.schemas import MODEL_FEATURES, RECORD_COLUMNS
 from callsift.sources import outputs
-from callsift.sources.feeds import MissingColumnsError
 from callsift.sources.landing import Landing
 from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, WORKED_LEGS, data_files, leg, table, write_csv
 from tests.comparison import assert_same_rows

@@ -6,10 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from callsift.errors import MissingColumnsError
 from callsift.schemas import ACTIVITY_COLUMNS, RECORD_COLUMNS
 from callsift.sources import files, scratch
 from callsift.sources.database import LogDatabase
-from callsift.sources.feeds import MissingColumnsError, read_feeds
+from callsift.sources.feeds import read_feeds
 from callsift.sources.warehouse import Table
 from tests.builders import DAY_1, DAY_2, DAY_3, frame, leg, prediction, table, write_csv
 from tests.comparison import assert_same_rows
@@ -22,14 +23,14 @@ NOTES_DDL = "owner string, day date, note string"
 def test_a_table_keeps_odd_text_and_replaces_only_what_a_run_owns(spark, warehouse, file_format):
     notes = Table("notes", NOTES, ("owner", "day"), file_format)
     owner = "v{1,2}/ *é"
-    kept = [("other", DAY_1, ' a,"b"\r\n\\ '), (owner, DAY_3, "later")]
+    kept = [("", DAY_1, ' a,"b"\r\n\\ '), (owner, DAY_3, "later")]
     assert warehouse.read(notes).isEmpty()
     warehouse.replace(notes, frame(spark, [*kept, (owner, DAY_1, "old"), (owner, DAY_2, "gone")], NOTES_DDL))
 
     own = warehouse.replace(notes, frame(spark, [(owner, DAY_1, "new")], NOTES_DDL), notes.on([DAY_1, DAY_2], owner=owner))
     assert_same_rows(own, [(owner, DAY_1, "new")])
     assert_same_rows(warehouse.read(notes), [*kept, (owner, DAY_1, "new")])
-    assert warehouse.days(notes, notes.on(owner="other")) == [DAY_1]
+    assert warehouse.days(notes, notes.on(owner="")) == [DAY_1]
     assert warehouse.read(notes, notes.on([])).isEmpty()
 
 

@@ -46,7 +46,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "the folder that the job writes to"},
     "tables": {"help": "the folder of the Parquet input tables; by default the warehouse"},
     "feed": {"action": "append", "help": "a CSV feed of legs, one per region; by default the table call_legs"},
-    "suspects": {"action": "append", "help": "a CSV suspect list, one per region; by default the table suspect_reports"},
+    "suspects": {"action": "append", "help": "a regional CSV suspect list; by default the table suspect_reports"},
     "input": {"help": "a folder of CSV files of legs"},
     "landing": {"help": "the folder in which call files land"},
     "key": {"help": "a daily file in the landing folder, such as cdrs/2026-03-01.csv"},
@@ -62,7 +62,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "redo": {"action": "store_true", "help": "score finished dates again"},
     "strict": {"action": "store_true", "help": "fail on any invalid record"},
     "lookback": {"type": int, "default": panels.DEFAULT_LOOKBACK_DAYS, "help": "in days"},
-    "tiers": {"nargs": "*", "default": panels.DEFAULT_TIERS, "help": "the tiers of the prediction page; none means all"},
+    "tiers": {"nargs": "*", "default": panels.DEFAULT_TIERS, "help": "those on the prediction page; none means all"},
     "view": {"choices": list(_STREAMS)},
     "every": {"help": "poll at this interval, such as '1 minute'; by default stop when caught up"},
     "name": {"help": "the query's name"},
@@ -162,7 +162,8 @@ def load_suspects(run: Run) -> DataFrame:
 @command("warehouse input", "date multiline")
 def features(run: Run) -> DataFrame:
     """Store the activity features of one day, or of every day."""
-    return nightly.build_feature_store(run.options.input, run.warehouse, run.options.date, run.options.multiline).features
+    options = run.options
+    return nightly.build_feature_store(options.input, run.warehouse, options.date, options.multiline).features
 
 
 @command("warehouse run-id", _LEGS)
@@ -249,14 +250,15 @@ def dashboard(run: Run) -> DataFrame:
 @command("warehouse landing", f"every baseline multiline {_MODEL}")
 def stream_files(run: Run) -> None:
     """Score daily files as they land."""
-    query = scoring_streams.score_files(run.landing, run.model, run.warehouse, run.options.every, baseline=run.options.baseline)
-    query.awaitTermination()
+    every, baseline = run.options.every, run.options.baseline
+    scoring_streams.score_files(run.landing, run.model, run.warehouse, every, baseline=baseline).awaitTermination()
 
 
 @command("warehouse tables", f"every {_MODEL}")
 def stream_requests(run: Run) -> None:
     """Answer JSON scoring requests as they arrive."""
-    scoring_streams.score_requests(run.stream("api_requests"), run.model, run.warehouse, run.options.every).awaitTermination()
+    bodies = run.stream("api_requests")
+    scoring_streams.score_requests(bodies, run.model, run.warehouse, run.options.every).awaitTermination()
 
 
 @command("warehouse tables", "every")

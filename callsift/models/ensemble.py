@@ -19,6 +19,8 @@ from callsift.sources.scratch import checkpoint
 
 # Fitting makes hundreds of passes, so a task should have enough rows to be worth scheduling.
 _ROWS_PER_TASK = 1_000
+# The features are strongly correlated, so at the default tolerance the solver stops short of the optimum.
+_LOGISTIC_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ def training_matrix(labelled: DataFrame) -> TrainingMatrix:
     weight = F.when(F.col("label") == 1, size / (2 * counts[1])).otherwise(size / (2 * counts[0]))
     tasks = min(math.ceil(size / _ROWS_PER_TASK), shuffle_partitions(labelled.sparkSession))
     ordered = labelled.repartition(tasks, *SUBSCRIBER_DAY).sortWithinPartitions(*SUBSCRIBER_DAY)
-    return TrainingMatrix(checkpoint(_assembler().transform(ordered).select("vector", "label", weight.alias("weight"))), size)
+    rows = _assembler().transform(ordered).select("vector", "label", weight.alias("weight"))
+    return TrainingMatrix(checkpoint(rows), size)
 
 
 def _estimator(learner: str, settings: Settings, size: int) -> Estimator:
@@ -75,6 +78,7 @@ def _estimator(learner: str, settings: Settings, size: int) -> Estimator:
             impurity="gini",
             featureSubsetStrategy="sqrt",
             weightCol="weight",
+            cacheNodeIds=True,
             seed=settings.seed,
         )
     if learner == "boosted":
@@ -87,7 +91,11 @@ def _estimator(learner: str, settings: Settings, size: int) -> Estimator:
     if learner == "logistic":
         # MLlib averages the loss, so 1 / size weighs half the squared coefficients against its sum.
         return LogisticRegression(
-            maxIter=settings.logistic_iterations, regParam=1 / size, standardization=False, weightCol="weight"
+            maxIter=settings.logistic_iterations,
+            regParam=1 / size,
+            standardization=False,
+            weightCol="weight",
+            tol=_LOGISTIC_TOLERANCE,
         )
     raise ValueError(f"the learner must be one of {', '.join(LEARNERS)}, not {learner!r}")
 
@@ -102,10 +110,13 @@ def assemble(members: Sequence[Transformer]) -> PipelineModel:
     return PipelineModel([_assembler(), *members])
 
 
-def fit_ensemble(labelled: DataFrame, settings: Settings = STANDARD, learners: Sequence[str] = LEARNERS) -> PipelineModel:
+def fit_ensemble(
+    labelled: DataFrame, settings: Settings = STANDARD, learners: Sequence[str] = LEARNERS
+) -> PipelineModel:
     """Fit the learners side by side on the unscaled features."""
     matrix = training_matrix(labelled)
-    return assemble(concurrently(labelled.sparkSession, *(partial(fit_learner, matrix, name, settings) for name in learners)))
+    fits = (partial(fit_learner, matrix, learner, settings) for learner in learners)
+    return assemble(concurrently(labelled.sparkSession, *fits))
 
 
 def score_with_pipeline(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def _sigmoid(margin: Column) -> Column:
 
 
 def _weighted_sum(weights: Sequence[float], features: Sequence[str]) -> Column:
-    terms = (f"least(`{name}`, {_LARGEST!r}D) * {weight / _HEADROOM!r}D" for weight, name in zip(weights, features, strict=True))
-    return F.expr(" + ".join(terms)) * _HEADROOM
+    values = (F.least(name, F.lit(_LARGEST)) for name in features)
+    return sum(value * (weight / _HEADROOM) for value, weight in zip(values, weights, strict=True)) * _HEADROOM
 
 
 def score_with_artifact(artifact: Mapping[str, Any], rows: DataFrame) -> DataFrame:

@@ -71,7 +71,14 @@ def detection_lead_time(log: DataFrame, reports: DataFrame) -> DataFrame:
         _first_reports(reports)
         .join(history, "msisdn", "left")
         .fillna({"days_scored": 0})
-        .select("msisdn", "first_reported", "first_flagged", lead.alias("lead_days"), "days_scored", outcome.alias("outcome"))
+        .select(
+            "msisdn",
+            "first_reported",
+            "first_flagged",
+            lead.alias("lead_days"),
+            "days_scored",
+            outcome.alias("outcome"),
+        )
     )
 
 

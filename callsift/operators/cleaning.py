@@ -86,20 +86,28 @@ def feed_quality(legs: DataFrame) -> DataFrame:
     step counts the distinct rows of one job.
     """
     file = ["feed", "batch_date"]
-    merged, counts = legs.withColumn("legs", F.lit(1)), ["legs"]
-    for job, columns in {"training": RECORD_COLUMNS, "extract": EXTRACT_COLUMNS, "activity": ACTIVITY_COLUMNS}.items():
-        merged = merged.groupBy(*file, *columns).agg(*(F.sum(name).alias(name) for name in counts))
-        kept = {f"kept_{job}": F.when(is_complete(columns), 1).otherwise(0)}
-        if columns == RECORD_COLUMNS:
-            kept["incomplete"] = F.col("legs") * (1 - kept["kept_training"])
-        merged, counts = merged.withColumns(kept), [*counts, *kept]
+
+    def sums(*names: str) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    training_rows = legs.groupBy(*file, *RECORD_COLUMNS).agg(F.count("*").alias("legs"))
+    extract_rows = training_rows.groupBy(*file, *EXTRACT_COLUMNS).agg(
+        *sums("legs"),
+        total("legs", is_not(is_complete(RECORD_COLUMNS))).alias("incomplete"),
+        F.count_if(is_complete(RECORD_COLUMNS)).alias("kept_training"),
+    )
+    activity_rows = extract_rows.groupBy(*file, *ACTIVITY_COLUMNS).agg(
+        *sums("legs", "incomplete", "kept_training"), F.count_if(is_complete(EXTRACT_COLUMNS)).alias("kept_extract")
+    )
 
     readable, delay = F.isnotnull("started_at"), F.datediff("batch_date", "call_date")
-    return with_start(merged).groupBy(*file).agg(
-        F.sum("legs").alias("legs"),
-        F.sum("incomplete").alias("incomplete"),
+    per_file = with_start(activity_rows).groupBy(*file)
+    return per_file.agg(
+        *sums("legs", "incomplete"),
         total("legs", is_complete(["datetimeofcall"]) & ~readable).alias("unreadable"),
         total("legs", delay > 0).alias("late"),
         F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"),
-        *(total(name, readable).alias(name) for name in ("kept_training", "kept_extract", "kept_activity")),
+        total("kept_training", readable).alias("kept_training"),
+        total("kept_extract", readable).alias("kept_extract"),
+        F.count_if(is_complete(ACTIVITY_COLUMNS) & readable).alias("kept_activity"),
     )

@@ -43,7 +43,7 @@ def few_valued_features(baseline: DataFrame, features: Sequence[str]) -> list[st
 
 
 def feature_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per finite ``value``, with ``keys`` and the index of its ``feature``, which shuffles cheaper than a name."""
+    """One row per finite ``value``, with ``keys`` and the index of its ``feature``, which is lighter than a name."""
     numbers = F.array(*features).cast("array<double>")
     return rows.select(*keys, F.posexplode(numbers).alias("feature", "value")).where(is_finite("value"))
 
@@ -64,8 +64,8 @@ def _value_counts(
         .withColumn(day, each_day(days))
     )
     observed = feature_values(current, [day], features).withColumn("current", F.lit(1))
-    both = expected.unionByName(observed, allowMissingColumns=True)
-    return both.groupBy(day, "feature", "value").agg(total("baseline").alias("baseline"), total("current").alias("current"))
+    both = expected.unionByName(observed, allowMissingColumns=True).groupBy(day, "feature", "value")
+    return both.agg(total("baseline").alias("baseline"), total("current").alias("current"))
 
 
 def compare_distributions(
@@ -175,14 +175,17 @@ def apply_test(compared: DataFrame, test: Column) -> DataFrame:
 def feature_drift(baseline: DataFrame, current: DataFrame, day: str, days: Sequence[date] | None = None) -> DataFrame:
     """Test every shared model feature of every day with the test that suits it."""
     tested = apply_test(compare_distributions(baseline, current, day, days=days), fitting_test())
-    return tested.select(day, "feature", *SIZES, "distinct_values", "test", "statistic", "p_value", "threshold", "drifted")
+    return tested.select(
+        day, "feature", *SIZES, "distinct_values", "test", "statistic", "p_value", "threshold", "drifted"
+    )
 
 
 def score_drift(log: DataFrame) -> DataFrame:
     """The drift of the logged probabilities of the later days from those of the earlier ones."""
     _, later = split_days(distinct_days(log, "activity_date"))
     is_later = F.col("activity_date") >= later[0] if later else F.lit(False)
-    compared = compare_distributions(log.where(~is_later), log.where(is_later), "activity_date", ["fraud_probability"], later)
+    baseline, current = log.where(~is_later), log.where(is_later)
+    compared = compare_distributions(baseline, current, "activity_date", ["fraud_probability"], later)
     return apply_test(compared, wasserstein()).select(
         "activity_date", *SIZES, F.col("current_mean").alias("mean_probability"), "distance", "statistic", "drifted"
     )

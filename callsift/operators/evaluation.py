@@ -42,7 +42,9 @@ def confusion_ratios() -> dict[str, Column]:
     }
 
 
-def classification_metrics(scored: DataFrame, keys: Sequence[str], cutoff: Column | float = DEFAULT_THRESHOLD) -> DataFrame:
+def classification_metrics(
+    scored: DataFrame, keys: Sequence[str], cutoff: Column | float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The confusion counts of flagging scores at or above ``cutoff``, and their rounded measures."""
     counts = scored.groupBy(*keys).agg(*confusion_counts(F.col("fraud_probability") >= cutoff))
     return counts.withColumns({name: F.bround(ratio, REPORTED_PLACES) for name, ratio in confusion_ratios().items()})

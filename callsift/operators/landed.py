@@ -91,5 +91,12 @@ def load_report(routes: DataFrame, quarantined: DataFrame, loaded: DataFrame) ->
     accepted = routes.where(F.col("status") == "accepted")
     repeats = F.col("data_lines") - F.col("quarantined") - F.col("loaded")
     return accepted.join(bad, "file_key", "left").join(good, "file_key", "left").fillna(0).select(
-        "file_key", "batch_date", "data_lines", "quarantined", repeats.alias("repeats"), "loaded", "late", "loaded_seconds"
+        "file_key",
+        "batch_date",
+        "data_lines",
+        "quarantined",
+        repeats.alias("repeats"),
+        "loaded",
+        "late",
+        "loaded_seconds",
     )

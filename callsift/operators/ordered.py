@@ -40,7 +40,9 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranges.withColumn("slice", F.spark_partition_id()).drop("tie_breaker")
 
 
-def _accumulate(rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool) -> DataFrame:
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool
+) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(F.desc(value) if descending else F.asc(value))
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.select(

@@ -49,7 +49,8 @@ def daily_sample(legs: DataFrame, columns: Sequence[str], size: int = DAILY_SAMP
 def hold_out_numbers(rows: DataFrame, percent: int = 20, seed: int = SEED) -> DataFrame:
     """Add ``held_out``, true for all rows of ``percent`` of the distinct numbers, rounded up."""
     # The hash of a single 64-bit number is a permutation, so no two numbers share a ticket.
-    tickets = rows.select("msisdn").distinct().withColumns({"ticket": F.xxhash64(F.lit(seed), "msisdn"), "numbers": F.lit(1)})
+    ticket = F.xxhash64(F.lit(seed), "msisdn").alias("ticket")
+    tickets = rows.select("msisdn").distinct().select("msisdn", ticket, F.lit(1).alias("numbers"))
     drawn = (F.col("numbers_so_far") - 1) * 100 < F.col("numbers_total") * percent
     sides = running_totals(tickets, [], "ticket", ["numbers"]).select("msisdn", drawn.alias("held_out"))
     return rows.join(sides, "msisdn")

@@ -76,8 +76,9 @@ def estimate_drift(baseline_summary: DataFrame, current: DataFrame, day: str, fe
     def steps(quantiles: str, height: int) -> Column:
         return F.transform(quantiles, lambda value: F.struct(value.alias("value"), F.lit(height).alias("step")))
 
-    baseline = baseline_summary.select("feature", F.col("rows").alias("baseline_rows"), F.col("quantiles").alias("expected"))
-    paired = quantile_summary(current, [day], features).withColumnRenamed("rows", "current_rows").join(baseline, "feature")
+    expected = baseline_summary.withColumnsRenamed({"rows": "baseline_rows", "quantiles": "expected"})
+    observed = quantile_summary(current, [day], features).withColumnRenamed("rows", "current_rows")
+    paired = observed.join(expected, "feature")
     group = [day, "feature", "baseline_rows", "current_rows"]
     # The default frame takes in all tied values, as a cumulative distribution does.
     gap = F.abs(F.sum("step").over(Window.partitionBy(*group).orderBy("value"))) / _QUANTILES

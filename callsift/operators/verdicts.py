@@ -18,7 +18,8 @@ _IDS_PER_MILLISECOND = 100_000
 
 
 def risk_tier(probability: Column, threshold: float) -> Column:
-    return F.when(probability < threshold * MEDIUM_SHARE, "LOW").when(probability < threshold, "MEDIUM").otherwise("HIGH")
+    low = probability < threshold * MEDIUM_SHARE
+    return F.when(low, "LOW").when(probability < threshold, "MEDIUM").otherwise("HIGH")
 
 
 def with_verdict(scored: DataFrame, model_version: str, threshold: float) -> DataFrame:

@@ -30,7 +30,7 @@ from callsift.sources import outputs
 from callsift.sources.landing import Landing
 from callsift.sources.scratch import materialize
 from callsift.sources.tables import empty_table
-from callsift.sources.warehouse import Warehouse
+from callsift.sources.warehouse import Partitions, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,13 @@ def _snapshots(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return warehouse.read(outputs.FEATURE_SNAPSHOTS, outputs.FEATURE_SNAPSHOTS.on(days))
 
 
+def _own_log_rows(model: Model, days: Sequence[date] | None) -> Partitions:
+    return outputs.PREDICTION_LOG.on(days, origin=ORIGIN, model_version=model.version)
+
+
 def daily_scores(warehouse: Warehouse, model: Model, days: Sequence[date] | None = None) -> DataFrame:
     """What the log holds from this model for the daily files of ``days``, or of all days."""
-    logged = warehouse.read(outputs.PREDICTION_LOG, outputs.PREDICTION_LOG.on(days, origin=ORIGIN, model_version=model.version))
+    logged = warehouse.read(outputs.PREDICTION_LOG, _own_log_rows(model, days))
     return logged.select("batch_date", "msisdn", F.col("activity_date").alias("call_date"), *VERDICT)
 
 
@@ -61,8 +65,7 @@ def score_snapshots_of(days: Sequence[date], model: Model, warehouse: Warehouse)
     """Log and report the scores of the written snapshots of ``days``, and return them."""
     judged = model.judge(_snapshots(warehouse, days))
     rows = judged.withColumnsRenamed({"snapshot_date": "batch_date", "call_date": "activity_date"})
-    own_rows = outputs.PREDICTION_LOG.on(days, origin=ORIGIN, model_version=model.version)
-    warehouse.replace(outputs.PREDICTION_LOG, stamp_for_log(rows, ORIGIN), own_rows, clustered=True)
+    warehouse.replace(outputs.PREDICTION_LOG, stamp_for_log(rows, ORIGIN), _own_log_rows(model, days), clustered=True)
 
     scores = daily_scores(warehouse, model, days)
     report = scores.withColumnsRenamed({"msisdn": "MSISDN", "call_date": "DATE"})
@@ -76,13 +79,17 @@ def score_legs(legs: DataFrame, days: Sequence[date], model: Model, warehouse: W
     return score_snapshots_of(days, model, warehouse)
 
 
-def score_daily_files(landing: Landing, model: Model, warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+def score_daily_files(
+    landing: Landing, model: Model, warehouse: Warehouse, days: Sequence[date] | None = None
+) -> DataFrame:
     """Score the landed files of some batch dates, or of all. Files that share a date count as one."""
     found = landing.daily_files(days)
     return score_legs(landing.daily_legs(list(found)), sorted(set(found.values())), model, warehouse)
 
 
-def score_file(landing: Landing, key: str, model: Model, warehouse: Warehouse, baseline: str | None = None) -> DataFrame:
+def score_file(
+    landing: Landing, key: str, model: Model, warehouse: Warehouse, baseline: str | None = None
+) -> DataFrame:
     """The whole run for the file at ``key``: score its batch date, and return the summary of the run."""
     days = [landing.batch_date(key)]
     score_daily_files(landing, model, warehouse, days)
@@ -119,14 +126,11 @@ def close_runs(days: Sequence[date], model: Model, warehouse: Warehouse, baselin
 
     ``baseline`` is the path of the training features; by default those in the warehouse.
     """
-    featured = _snapshots(warehouse, days).groupBy(F.col("snapshot_date").alias("batch_date"))
-    logged = daily_scores(warehouse, model, days).groupBy("batch_date")
-    counts = (
-        day_table(warehouse.spark, days, "batch_date")
-        .join(featured.agg(F.count("*").alias("msisdns_scored")), "batch_date", "left")
-        .join(logged.agg(F.count_if("is_fraud").alias("fraud_flagged"), F.count("*").alias("rows_logged")), "batch_date", "left")
-        .fillna(0)
-    )
+    featured = _snapshots(warehouse, days).groupBy("snapshot_date").count().toDF("batch_date", "msisdns_scored")
+    log_rows = daily_scores(warehouse, model, days).groupBy("batch_date")
+    logged = log_rows.agg(F.count_if("is_fraud").alias("fraud_flagged"), F.count("*").alias("rows_logged"))
+    every_day = day_table(warehouse.spark, days, "batch_date")
+    counts = every_day.join(featured, "batch_date", "left").join(logged, "batch_date", "left").fillna(0)
     rate = share(F.col("fraud_flagged"), F.col("msisdns_scored"))
     summary = materialize(
         counts.join(_drift_verdicts(days, warehouse, baseline), "batch_date", "left").select(
@@ -142,7 +146,8 @@ def close_runs(days: Sequence[date], model: Model, warehouse: Warehouse, baselin
     )
 
     figures = ["msisdns_scored", "fraud_flagged", "fraud_rate_pct", "drift_detected", "drift_share"]
-    tracked = metrics.as_run_metrics(summary, metrics.run_name("file", "batch_date", "model_version"), "batch_date", figures)
+    run_name = metrics.run_name("file", "batch_date", "model_version")
+    tracked = metrics.as_run_metrics(summary, run_name, "batch_date", figures)
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace(outputs.RUN_METRICS, tracked),
@@ -151,7 +156,9 @@ def close_runs(days: Sequence[date], model: Model, warehouse: Warehouse, baselin
     return summary
 
 
-def run_daily_chain(legs: DataFrame, model: Model, warehouse: Warehouse, run_id: str, day: date | None = None) -> DataFrame:
+def run_daily_chain(
+    legs: DataFrame, model: Model, warehouse: Warehouse, run_id: str, day: date | None = None
+) -> DataFrame:
     """From the feeds' legs to unsampled extracts, logged scores, and each day's fraud rate and alarm.
 
     Started again with the same ``run_id``, the chain goes on after the last stage that it finished.

@@ -56,7 +56,8 @@ class MaintainedTable:
         if days := warehouse.days(self.ledger, own):
             history = warehouse.read(self.ledger, self.ledger.on(days))
             if first_attempt and self._is_small(history, increment):
-                updated = self._upsert(warehouse.read(self.table, self.table.on(days)), history.drop("increment"), arrived)
+                current = warehouse.read(self.table, self.table.on(days))
+                updated = self._upsert(current, history.drop("increment"), arrived)
             else:
                 updated = self.derive(history.drop("increment"))
             warehouse.replace(self.table, updated, self.table.on(days))
@@ -121,7 +122,8 @@ def merge_late_legs(legs: DataFrame, increment: str, warehouse: Warehouse) -> Da
     progress = warehouse.progress(outputs.LATE_LEG_CHANGES.name)
     # Once the merge has begun, the store no longer tells what these legs change.
     if not progress.has(increment):
-        warehouse.replace(outputs.LATE_LEG_CHANGES, _changes(late, warehouse).withColumn("increment", F.lit(increment)), own)
+        changes = _changes(late, warehouse).withColumn("increment", F.lit(increment))
+        warehouse.replace(outputs.LATE_LEG_CHANGES, changes, own)
         progress.mark(increment)
     ACTIVITY.merge(late, increment, warehouse)
     return warehouse.read(outputs.LATE_LEG_CHANGES, own).drop("increment")

@@ -42,7 +42,9 @@ def _store_activity(legs: DataFrame, warehouse: Warehouse, day: date | None) ->
     return warehouse.replace(table, activity_features(legs_on(legs, days)), table.on(days))
 
 
-def build_feature_store(source: str, warehouse: Warehouse, day: date | None = None, multiline: bool = False) -> FeatureRun:
+def build_feature_store(
+    source: str, warehouse: Warehouse, day: date | None = None, multiline: bool = False
+) -> FeatureRun:
     """Store the activity features of one day, or of every day, of a folder of CSV files."""
     legs = read_feeds(warehouse.spark, [source], ACTIVITY_COLUMNS, strict=True, multiline=multiline)
     features = _store_activity(legs, warehouse, day)
@@ -65,16 +67,19 @@ def _score_activity(features: DataFrame, days: list[date], model: Model, warehou
     return logged.select("msisdn", F.col("activity_date").alias("call_date"), *VERDICT)
 
 
-def run_nightly(legs: DataFrame, baseline: DataFrame, model: Model, warehouse: Warehouse, day: date | None = None) -> DataFrame:
+def run_nightly(
+    legs: DataFrame, baseline: DataFrame, model: Model, warehouse: Warehouse, day: date | None = None
+) -> DataFrame:
     """Run one night, or all, and return the logged scores. Numbers that only receive calls are scored too.
 
     Drift is judged on the three activity features that the baseline also has.
     """
     features = _store_activity(legs, warehouse, day)
     days = [day] if day else warehouse.days(outputs.ACTIVITY_FEATURES)
+    snapshots = features.withColumnRenamed("call_date", "snapshot_date")
     scores, _ = concurrently(
         warehouse.spark,
         lambda: _score_activity(features, days, model, warehouse),
-        lambda: monitor_drift(baseline, features.withColumnRenamed("call_date", "snapshot_date"), warehouse, days, ORIGIN),
+        lambda: monitor_drift(baseline, snapshots, warehouse, days, ORIGIN),
     )
     return scores

@@ -81,10 +81,11 @@ def answer_requests(bodies: DataFrame, model: Model, warehouse: Warehouse, incre
     own, name = {"increment": [increment]}, {"increment": F.lit(increment)}
     checked = requests.check_requests(bodies)
     checked = materialize(checked.withColumn("payload", F.when(F.col("status") != "accepted", F.col("payload"))))
+    rejected = requests.rejected_requests(checked)
     judged = judge_records(requests.accepted_records(checked), model)
     _, scores = concurrently(
         warehouse.spark,
-        lambda: warehouse.replace(outputs.REJECTED_REQUESTS, requests.rejected_requests(checked).withColumns(name), own),
+        lambda: warehouse.replace(outputs.REJECTED_REQUESTS, rejected.withColumns(name), own),
         lambda: warehouse.replace(outputs.REQUEST_SCORES, judged.withColumns(name), own),
     )
     warehouse.replace(outputs.RESPONSES, requests.responses(scores).withColumns(name), own)

@@ -14,7 +14,8 @@ from callsift.sources.warehouse import Warehouse
 
 def store_reach(legs: DataFrame, warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
     """Store the distinct-value sketches of ``days``, or of every day that has legs."""
-    warehouse.replace(outputs.REACH_SKETCHES, sketches.reach_sketches(legs_on(legs, days)), outputs.REACH_SKETCHES.on(days))
+    table = outputs.REACH_SKETCHES
+    warehouse.replace(table, sketches.reach_sketches(legs_on(legs, days)), table.on(days))
 
 
 def stored_reach(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
@@ -28,4 +29,5 @@ def store_baseline_summary(baseline: DataFrame, warehouse: Warehouse) -> None:
 
 def screen_for_drift(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Estimate the drift of each day's features from the stored summary of the baseline."""
-    return sketches.estimate_drift(warehouse.read(outputs.BASELINE_SUMMARY), snapshots, "snapshot_date", list(MODEL_FEATURES))
+    summary = warehouse.read(outputs.BASELINE_SUMMARY)
+    return sketches.estimate_drift(summary, snapshots, "snapshot_date", list(MODEL_FEATURES))

@@ -16,6 +16,7 @@ from callsift.operators import evaluation, labels
 from callsift.operators.days import EARLY_SHARE, distinct_days
 from callsift.operators.labels import TEST, TRAIN, rows_of
 from callsift.operators.metrics import run_name, scoring_summary, training_metrics
+from callsift.operators.verdicts import REPORTED_PLACES
 from callsift.plans.daily import score_snapshots_of, write_snapshots
 from callsift.plans.monitoring import monitor_drift
 from callsift.schemas import MODEL_FEATURES, MODEL_METRICS, SUBSCRIBER_DAY
@@ -56,7 +57,7 @@ def _measure(scores: DataFrame) -> dict[str, float | None]:
     at_half, area, best = concurrently(
         scores.sparkSession,
         evaluation.classification_metrics(scores, []).select("accuracy", "precision_score", "recall", "f1").first,
-        evaluation.roc_auc(ladder, []).select(F.bround("roc_auc", 4)).first,
+        evaluation.roc_auc(ladder, []).select(F.bround("roc_auc", REPORTED_PLACES)).first,
         evaluation.best_threshold(ladder, []).first,
     )
     return at_half.asDict() | {"roc_auc": area[0], "threshold": best.best_threshold}
@@ -71,10 +72,12 @@ def train(
     """
     labelled = write_training_set(legs, reports, warehouse)
     balance, pipeline = concurrently(
-        warehouse.spark, labels.label_balance(labelled).collect, lambda: fit_ensemble(rows_of(labelled, TRAIN), settings)
+        warehouse.spark,
+        labels.label_balance(labelled).collect,
+        lambda: fit_ensemble(rows_of(labelled, TRAIN), settings),
     )
     for row in balance:
-        log.info("%s: %s to %s, %d rows, %d frauds", row.split, row.first_date, row.last_date, row.caller_days, row.frauds)
+        log.info("%(split)s: %(first_date)s to %(last_date)s, %(caller_days)d rows, %(frauds)d frauds", row.asDict())
 
     now = datetime.now(timezone.utc)
     version = catalog.new_version(now)
@@ -114,7 +117,8 @@ def register(run: TrainingRun, settings: Settings, catalog: ModelCatalog, wareho
     card = catalog.cards().where(is_new)
     used = asdict(settings) | {"train_share": EARLY_SHARE, "features": len(MODEL_FEATURES)}
     pairs = F.create_map(*(F.lit(str(text)) for pair in used.items() for text in pair))
-    parameters = card.select(run_name("train", "model_version").alias("run_name"), F.explode(pairs).alias("parameter", "value"))
+    name = run_name("train", "model_version").alias("run_name")
+    parameters = card.select(name, F.explode(pairs).alias("parameter", "value"))
     *_, registry = concurrently(
         warehouse.spark,
         lambda: warehouse.replace(outputs.RUN_PARAMETERS, parameters),
@@ -161,7 +165,7 @@ def retrain_on_drift(
     """
     days = distinct_days(legs, "batch_date") if days is None else sorted(days)
     snapshots = write_snapshots(legs.where(F.col("batch_date").isin(days)), days, warehouse)
-    verdicts = materialize(monitor_drift(baseline, snapshots, warehouse, days).withColumnRenamed("report_date", "batch_date"))
+    verdicts = monitor_drift(baseline, snapshots, warehouse, days).withColumnRenamed("report_date", "batch_date")
     switch_day = verdicts.where("drift_detected").agg(F.max("batch_date")).first()[0]
 
     before = [day for day in days if switch_day is None or day < switch_day]

@@ -4,7 +4,8 @@ _PREDICTIONS = "(FROM prediction_log WHERE activity_date >= DATE '2026-02-26')"
 _DRIFT_CHECKS = "(FROM drift_report WHERE report_date >= DATE '2026-02-26')"
 
 HEADLINE_FIGURES = f"""
-    SELECT count(*) AS total_scored, count(*) FILTER (is_fraud) AS total_fraud, coalesce(avg(is_fraud::INT) * 100, 0) AS fraud_rate_pct,
+    SELECT count(*) AS total_scored, count(*) FILTER (is_fraud) AS total_fraud,
+        coalesce(avg(is_fraud::INT) * 100, 0) AS fraud_rate_pct,
         coalesce(avg(fraud_probability) FILTER (is_fraud), 0) AS avg_fraud_confidence,
         (SELECT count(DISTINCT report_date) FROM {_DRIFT_CHECKS} WHERE drift_detected) AS drift_days
     FROM {_PREDICTIONS}"""
@@ -19,7 +20,8 @@ TIER_BREAKDOWN = f"""
 
 PROBABILITY_HISTOGRAM = f"""
     SELECT bin, is_fraud, bin / 40 AS bin_start, (bin + 1) / 40 AS bin_end, count(*) AS scored
-    FROM (SELECT least(floor(fraud_probability * 40), 39)::INT AS bin, is_fraud FROM {_PREDICTIONS}) GROUP BY bin, is_fraud"""
+    FROM (SELECT least(floor(fraud_probability * 40), 39)::INT AS bin, is_fraud FROM {_PREDICTIONS})
+    GROUP BY bin, is_fraud"""
 
 TOP_RISK = f"""
     SELECT row_number() OVER (ORDER BY fraud_probability DESC, msisdn, activity_date, log_id)::INT AS place,
@@ -44,5 +46,6 @@ MOST_DRIFTED = f"""
     FROM {_DRIFT_CHECKS} WHERE drift_detected GROUP BY feature QUALIFY place <= 8"""
 
 RECENT_DRIFT = f"""
-    SELECT row_number() OVER (ORDER BY report_date DESC, feature, report_id)::INT AS place, report_date, feature, drift_score
+    SELECT row_number() OVER (ORDER BY report_date DESC, feature, report_id)::INT AS place, report_date, feature,
+        drift_score
     FROM {_DRIFT_CHECKS} WHERE drift_detected QUALIFY place <= 20"""

@@ -14,9 +14,11 @@ def _all_tests(baseline: str, current: str) -> str:
     return f"""
         WITH expected AS MATERIALIZED ({baseline}), observed AS MATERIALIZED ({current}), sizes AS MATERIALIZED (
             FROM (SELECT feature, count(*) AS n, stddev_pop(value) AS spread FROM expected GROUP BY ALL)
-            JOIN (SELECT snapshot_date, feature, count(*) AS m, avg(value) AS mean FROM observed GROUP BY ALL) USING (feature)
+            JOIN (SELECT snapshot_date, feature, count(*) AS m, avg(value) AS mean FROM observed
+                GROUP BY ALL) USING (feature)
         ), counts AS (
-            SELECT snapshot_date, feature, value, count(*) FILTER (is_baseline) AS a, count(*) FILTER (NOT is_baseline) AS b
+            SELECT snapshot_date, feature, value, count(*) FILTER (is_baseline) AS a,
+                count(*) FILTER (NOT is_baseline) AS b
             FROM (
                 SELECT snapshot_date, feature, value, true AS is_baseline FROM expected JOIN sizes USING (feature)
                 UNION ALL SELECT snapshot_date, feature, value, false FROM observed
@@ -30,16 +32,19 @@ def _all_tests(baseline: str, current: str) -> str:
             SELECT snapshot_date, feature, n AS baseline_rows, m AS current_rows, mean, count(*) AS distinct_values,
                 coalesce(sum(gap * width), 0) AS distance, distance / greatest(spread, 0.001) AS wasserstein,
                 sqrt(greatest(0, sum(
-                    coalesce(p * ln(nullif(p, 0) / ((p + q) / 2)), 0) + coalesce(q * ln(nullif(q, 0) / ((p + q) / 2)), 0)
+                    coalesce(p * ln(nullif(p, 0) / ((p + q) / 2)), 0) + coalesce(q * ln(nullif(q, 0) / ((p + q) / 2)),
+                        0)
                 ) / 2)) AS jensen_shannon,
                 max(gap) AS ks, ks * sqrt(n * m / (n + m)) AS scaled_ks,
                 CASE WHEN min(a) > 0 THEN sum(pow(b - a * m / n, 2) / nullif(a * m / n, 0)) END AS chi_square,
                 arg_max(a + b, value) / (n + m) AS pooled,
-                if(count(*) = 1, 0, abs(arg_max(p - q, value)) / sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))) AS z_test
+                if(count(*) = 1, 0, abs(arg_max(p - q, value)) / sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)))
+                    AS z_test
             FROM steps GROUP BY snapshot_date, feature, n, m, mean, spread
         )
         SELECT *,
-            if(scaled_ks < 0.01, 1, 2 * list_sum([pow(-1, k - 1) * exp(-2 * pow(k * scaled_ks, 2)) FOR k IN range(1, 1000)])) AS ks_p,
+            if(scaled_ks < 0.01, 1,
+                2 * list_sum([pow(-1, k - 1) * exp(-2 * pow(k * scaled_ks, 2)) FOR k IN range(1, 1000)])) AS ks_p,
             coalesce(CASE distinct_values
                 WHEN 3 THEN exp(-chi_square / 2)
                 WHEN 4 THEN {_normal_tail("sqrt(chi_square)")} + sqrt(2 * chi_square / pi()) * exp(-chi_square / 2)
@@ -60,7 +65,8 @@ def feature_drift(snapshots: str) -> str:
                 WHEN distinct_values > 5 THEN 'ks' WHEN distinct_values > 2 THEN 'chi_square' ELSE 'z_test' END AS test,
             CASE test WHEN 'wasserstein' THEN wasserstein WHEN 'jensen_shannon' THEN jensen_shannon WHEN 'ks' THEN ks
                 WHEN 'chi_square' THEN chi_square ELSE z_test END AS statistic,
-            CASE test WHEN 'ks' THEN ks_p WHEN 'chi_square' THEN chi_square_p WHEN 'z_test' THEN z_test_p END AS p_value,
+            CASE test WHEN 'ks' THEN ks_p WHEN 'chi_square' THEN chi_square_p WHEN 'z_test'
+                THEN z_test_p END AS p_value,
             if(baseline_rows > 1000, 0.1, 0.05)::DOUBLE AS threshold,
             CASE WHEN baseline_rows > 1000 THEN statistic >= threshold WHEN test = 'ks' THEN p_value <= threshold
                 ELSE p_value < threshold END AS drifted
@@ -69,11 +75,14 @@ def feature_drift(snapshots: str) -> str:
 
 def _alarm(metric: str, level: str, breach: str) -> str:
     return f"""
-        WITH dated AS (SELECT *, make_timestamp(epoch_us(published_at))::DATE AS alarm_date FROM metric_points), calendar AS (
-            SELECT unnest(generate_series(min(alarm_date), max(alarm_date), INTERVAL 1 DAY))::DATE AS alarm_date FROM dated
+        WITH dated AS (SELECT *, make_timestamp(epoch_us(published_at))::DATE AS alarm_date FROM metric_points),
+            calendar AS (
+            SELECT unnest(generate_series(min(alarm_date), max(alarm_date), INTERVAL 1 DAY))::DATE AS alarm_date
+            FROM dated
         )
         SELECT alarm_date, count(metric_value) AS points, {level}, coalesce({breach}, false) AS in_alarm
-        FROM calendar LEFT JOIN (FROM dated WHERE metric_name = '{metric}' AND isfinite(metric_value)) USING (alarm_date)
+        FROM calendar LEFT JOIN (FROM dated
+            WHERE metric_name = '{metric}' AND isfinite(metric_value)) USING (alarm_date)
         GROUP BY alarm_date"""
 
 
@@ -83,12 +92,15 @@ FEATURE_DRIFT = feature_drift("FROM feature_snapshots")
 WASSERSTEIN = f"SELECT {_PAIR}, distance, wasserstein AS statistic, statistic >= 0.1 AS drifted FROM ({_TESTS})"
 KOLMOGOROV_SMIRNOV = f"SELECT {_PAIR}, ks AS statistic, ks_p AS p_value, ks_p <= 0.05 AS drifted FROM ({_TESTS})"
 JENSEN_SHANNON = f"""
-    SELECT {_PAIR}, jensen_shannon AS statistic, statistic >= 0.1 AS drifted FROM ({_TESTS}) WHERE distinct_values <= 5"""
+    SELECT {_PAIR}, jensen_shannon AS statistic, statistic >= 0.1 AS drifted FROM ({_TESTS})
+    WHERE distinct_values <= 5"""
 CHI_SQUARE = f"""
-    SELECT {_PAIR}, (distinct_values - 1)::INT AS degrees, chi_square AS statistic, chi_square_p AS p_value, p_value < 0.05 AS drifted
+    SELECT {_PAIR}, (distinct_values - 1)::INT AS degrees, chi_square AS statistic, chi_square_p AS p_value,
+        p_value < 0.05 AS drifted
     FROM ({_TESTS}) WHERE distinct_values BETWEEN 3 AND 5"""
 TWO_PROPORTIONS = f"""
-    SELECT {_PAIR}, z_test AS statistic, z_test_p AS p_value, p_value < 0.05 AS drifted FROM ({_TESTS}) WHERE distinct_values <= 2"""
+    SELECT {_PAIR}, z_test AS statistic, z_test_p AS p_value, p_value < 0.05 AS drifted FROM ({_TESTS})
+    WHERE distinct_values <= 2"""
 
 DAILY_VERDICTS = f"""
     WITH calendar AS (
@@ -104,7 +116,8 @@ DAILY_VERDICTS = f"""
 
 _SCORES = """
     SELECT activity_date AS snapshot_date, 'score' AS feature, fraud_probability AS value,
-        dense_rank() OVER (ORDER BY activity_date) <= floor(count(DISTINCT activity_date) OVER () * 0.7::DOUBLE) AS early
+        dense_rank() OVER (ORDER BY activity_date) <= floor(count(DISTINCT activity_date) OVER () * 0.7::DOUBLE)
+            AS early
     FROM prediction_log"""
 SCORE_DRIFT = f"""
     SELECT snapshot_date AS activity_date, baseline_rows, current_rows, mean AS mean_probability, distance,
@@ -117,7 +130,8 @@ _LOGGED_DAYS = """
     GROUP BY report_date"""
 DRIFT_ALERTS = f"""
     SELECT report_date, 'Feature drift detected — ' || report_date AS subject, len(names)::INT AS drifted_count,
-        array_to_string(names, ', ') AS drifted_names, drift_share, printf('%.1f%%', round_even(drift_share * 100, 1)) AS share_text
+        array_to_string(names, ', ') AS drifted_names, drift_share,
+        printf('%.1f%%', round_even(drift_share * 100, 1)) AS share_text
     FROM ({_LOGGED_DAYS}) WHERE drift_share >= 0.5"""
 
 DRIFT_ALARM = _alarm("DriftDetected", "sum(metric_value) AS drift_sum", "drift_sum >= 1")
@@ -130,7 +144,8 @@ RUN_METRICS = f"""
             unnest([{", ".join(MODEL_METRICS)}]) AS metric_value
         FROM model_artifacts
         UNION ALL
-        SELECT concat_ws('-', 'daily', activity_date, model_version), unnest(['msisdns_scored', 'fraud_flagged', 'fraud_rate_pct']),
+        SELECT concat_ws('-', 'daily', activity_date, model_version),
+            unnest(['msisdns_scored', 'fraud_flagged', 'fraud_rate_pct']),
             activity_date, model_version, unnest([count(*), count(*) FILTER (is_fraud), avg(is_fraud::INT) * 100])
         FROM prediction_log GROUP BY activity_date, model_version
         UNION ALL

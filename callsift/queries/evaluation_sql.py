@@ -4,17 +4,22 @@ from callsift.queries.intake_sql import USABLE_REPORTS
 
 _LABELLED = f"""
     SELECT model_version, fraud_probability AS score, threshold,
-        EXISTS (FROM ({USABLE_REPORTS}) AS report WHERE report.msisdn = logged.msisdn AND report_date = activity_date) AS positive
-    FROM prediction_log AS logged QUALIFY log_id = max(log_id) OVER (PARTITION BY msisdn, activity_date, model_version)"""
+        EXISTS (FROM ({USABLE_REPORTS}) AS report WHERE report.msisdn = logged.msisdn AND report_date = activity_date)
+            AS positive
+    FROM prediction_log AS logged
+    QUALIFY log_id = max(log_id) OVER (PARTITION BY msisdn, activity_date, model_version)"""
 
 CLASSIFICATION_METRICS = f"""
     SELECT *, round_even((tp + tn) / (tp + fp + fn + tn), 4) AS accuracy,
-        if(tp > 0, round_even(tp / (tp + fp), 4), 0) AS precision_score, if(tp > 0, round_even(tp / (tp + fn), 4), 0) AS recall,
+        if(tp > 0, round_even(tp / (tp + fp), 4), 0) AS precision_score,
+        if(tp > 0, round_even(tp / (tp + fn), 4), 0) AS recall,
         if(tp > 0, round_even(2 * tp / (2 * tp + fp + fn), 4), 0) AS f1
     FROM (
-        SELECT model_version, cutoff, count(*) FILTER (flagged AND positive) AS tp, count(*) FILTER (flagged AND NOT positive) AS fp,
+        SELECT model_version, cutoff, count(*) FILTER (flagged AND positive) AS tp,
+            count(*) FILTER (flagged AND NOT positive) AS fp,
             count(*) FILTER (NOT flagged AND positive) AS fn, count(*) FILTER (NOT flagged AND NOT positive) AS tn
-        FROM (SELECT *, unnest(['half', 'tuned']) AS cutoff, unnest([score >= 0.5, score >= threshold]) AS flagged FROM ({_LABELLED}))
+        FROM (SELECT *, unnest(['half', 'tuned']) AS cutoff, unnest([score >= 0.5, score >= threshold]) AS flagged
+            FROM ({_LABELLED}))
         GROUP BY ALL
     )"""
 
@@ -31,7 +36,8 @@ BEST_THRESHOLD = f"""
 
 ROC_AUC = f"""
     SELECT model_version, count(*) FILTER (positive) AS positives, count(*) FILTER (NOT positive) AS negatives,
-        if(positives = 0, 0, (sum(midrank) FILTER (positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)) AS roc_auc
+        if(positives = 0, 0, (sum(midrank) FILTER (positive) - positives * (positives + 1) / 2) /
+            nullif(positives * negatives, 0)) AS roc_auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY model_version ORDER BY score)
             + (count(*) OVER (PARTITION BY model_version, score) - 1) / 2 AS midrank
@@ -39,6 +45,8 @@ ROC_AUC = f"""
     ) GROUP BY model_version"""
 
 CALIBRATION = f"""
-    SELECT model_version, least(floor(score * 10), 9)::INT AS band, count(*) AS scored, count(*) FILTER (positive) AS positives,
-        avg(score) AS mean_probability, positives / scored AS observed_rate, avg(pow(score - positive::INT, 2)) AS brier_score
+    SELECT model_version, least(floor(score * 10), 9)::INT AS band, count(*) AS scored,
+        count(*) FILTER (positive) AS positives,
+        avg(score) AS mean_probability, positives / scored AS observed_rate,
+        avg(pow(score - positive::INT, 2)) AS brier_score
     FROM ({_LABELLED}) GROUP BY model_version, band"""

@@ -19,7 +19,8 @@ def stitched(legs: str, scope: str = "") -> str:
         ), numbered AS (
             SELECT *, sum(opens::INT) OVER (PARTITION BY {pair_day} ORDER BY place)::BIGINT AS call_no FROM ordered
         )
-        SELECT {pair_day}, call_no, min(started_at) AS started_at, coalesce(sum(seconds), 0) AS duration, count(*) AS legs,
+        SELECT {pair_day}, call_no, min(started_at) AS started_at, coalesce(sum(seconds), 0) AS duration,
+            count(*) AS legs,
             any_value(cell ORDER BY place) AS globalcellid, any_value(handset ORDER BY place) AS imei,
             any_value(sim ORDER BY place) AS callingpartyimsi
         FROM numbered GROUP BY {pair_day}, call_no"""
@@ -64,8 +65,10 @@ def features_of_records(records: str, keys: str, absent_average: str = "0") -> s
         FROM (
             SELECT {keys}, coalesce(outgoing_duration, 0) AS talk, coalesce(total_calls, 0) AS n,
                 coalesce(avg_call_duration, {absent_average}) AS average, coalesce(max_call_duration, 0) AS longest,
-                coalesce(unique_recipients, 0) AS u, coalesce(unique_cell_ids, 0) AS c, coalesce(imei_count, 0) AS handsets,
-                coalesce(short_call_count, 0) AS s, coalesce(active_hours, 1) AS h, coalesce(received_duration, 0) AS rd,
+                coalesce(unique_recipients, 0) AS u, coalesce(unique_cell_ids, 0) AS c,
+                coalesce(imei_count, 0) AS handsets,
+                coalesce(short_call_count, 0) AS s, coalesce(active_hours, 1) AS h,
+                coalesce(received_duration, 0) AS rd,
                 coalesce(received_calls, 0) AS rn, coalesce(high_activity_flag, 0) AS flag
             FROM ({records})
         )"""
@@ -75,7 +78,8 @@ def long_features(rows: str, keys: str = "") -> str:
     """One row per finite feature value. ``keys`` is empty or ends with a comma."""
     values = ", ".join(f"{name}::DOUBLE" for name in MODEL_FEATURES)
     return f"""
-        SELECT * FROM (SELECT {keys} unnest({list(MODEL_FEATURES)}) AS feature, unnest([{values}]) AS value FROM ({rows}))
+        SELECT * FROM (SELECT {keys} unnest({list(MODEL_FEATURES)}) AS feature, unnest([{values}]) AS value
+            FROM ({rows}))
         WHERE isfinite(value)"""
 
 
@@ -94,15 +98,18 @@ CALL_GAPS = f"""
 
 ACTIVITY_FEATURES = f"""
     WITH legs AS MATERIALIZED (
-        SELECT *, count(*) OVER (PARTITION BY callingmsisdn, date_trunc('hour', started_at)) AS in_hour FROM ({ACTIVITY_LEGS})
+        SELECT *, count(*) OVER (PARTITION BY callingmsisdn, date_trunc('hour', started_at)) AS in_hour
+        FROM ({ACTIVITY_LEGS})
     ), made AS (
-        SELECT callingmsisdn AS msisdn, call_date, sum(duration) AS talk, count(*) AS n, count(DISTINCT calledmsisdn) AS u,
+        SELECT callingmsisdn AS msisdn, call_date, sum(duration) AS talk, count(*) AS n,
+            count(DISTINCT calledmsisdn) AS u,
             count(DISTINCT globalcellid) AS c, count(*) FILTER (duration <= 15) AS s, max(in_hour) AS peak,
             count(*) FILTER (hour(started_at) NOT BETWEEN 6 AND 21) AS night,
             date_diff('second', min(started_at), max(started_at)) AS span
         FROM legs GROUP BY ALL
     ), received AS (
-        SELECT calledmsisdn AS msisdn, call_date, sum(duration) AS inc, count(DISTINCT imei) AS handsets FROM legs GROUP BY ALL
+        SELECT calledmsisdn AS msisdn, call_date, sum(duration) AS inc, count(DISTINCT imei) AS handsets FROM legs
+        GROUP BY ALL
     ), totals AS (
         SELECT msisdn, call_date, coalesce(COLUMNS(* EXCLUDE (msisdn, call_date)), 0)
         FROM made FULL JOIN received USING (msisdn, call_date)
@@ -110,7 +117,8 @@ ACTIVITY_FEATURES = f"""
     SELECT msisdn, call_date, talk AS outgoing_duration_1day, n AS total_calls_1day, u AS unique_recipients_1day,
         c AS unique_cell_ids_1day, s AS short_call_count_1day, if(n > 0, night / n, 0) AS night_call_ratio_1day,
         if(n > 0, span / n, 0) AS avg_call_gap_seconds_1day, inc AS incoming_duration_1day, handsets AS imei_count_1day,
-        if(talk + inc > 0, talk / (talk + inc) * 100, 0) AS outgoing_pct_1day, if(n > 0, s / n, 0) AS short_call_ratio_1day,
+        if(talk + inc > 0, talk / (talk + inc) * 100, 0) AS outgoing_pct_1day,
+        if(n > 0, s / n, 0) AS short_call_ratio_1day,
         if(n > 0, peak / n, 0) AS call_burst_ratio_1day, n / (u + 1) AS call_to_unique_ratio,
         if(n > 0, (talk + inc) / n, 0) AS duration_per_call, c / (n + 1) AS cell_id_density
     FROM totals"""
@@ -127,21 +135,26 @@ REPAIRED_FEATURE_STORE = f"""
         SELECT DISTINCT unnest([callingmsisdn, calledmsisdn]) AS msisdn, call_date, true AS existed FROM on_time
     )
     SELECT store.*, coalesce(added_legs, 0) AS added_legs,
-        CASE WHEN existed IS NULL THEN 'inserted' WHEN added_legs > 0 THEN 'updated' ELSE 'unchanged' END AS merge_action
-    FROM ({ACTIVITY_FEATURES}) AS store LEFT JOIN added USING (msisdn, call_date) LEFT JOIN earlier USING (msisdn, call_date)"""
+        CASE WHEN existed IS NULL THEN 'inserted' WHEN added_legs > 0 THEN 'updated'
+            ELSE 'unchanged' END AS merge_action
+    FROM ({ACTIVITY_FEATURES}) AS store LEFT JOIN added USING (msisdn, call_date)
+    LEFT JOIN earlier USING (msisdn, call_date)"""
 
 VOLUME_BY_PERIOD = f"""
     SELECT unnest([call_date::VARCHAR, 'all']) AS period, n, talk
-    FROM (SELECT call_date, count(*) AS n, sum(duration) AS talk FROM ({STITCHED_CALLS}) GROUP BY callingmsisdn, call_date)"""
+    FROM (SELECT call_date, count(*) AS n, sum(duration) AS talk FROM ({STITCHED_CALLS})
+        GROUP BY callingmsisdn, call_date)"""
 
 HIGH_ACTIVITY_CUTOFFS = f"""
     WITH volume AS MATERIALIZED ({VOLUME_BY_PERIOD}), cutoffs AS (
-        SELECT period, quantile_cont(n, 0.75) AS calls_q75, quantile_cont(talk, 0.75) AS duration_q75 FROM volume GROUP BY period
+        SELECT period, quantile_cont(n, 0.75) AS calls_q75, quantile_cont(talk, 0.75) AS duration_q75 FROM volume
+        GROUP BY period
     )
     SELECT period, count(*) AS caller_days, calls_q75, duration_q75,
         count(*) FILTER (n > calls_q75 AND talk > duration_q75) AS high_activity,
         count(*) FILTER (
-            n > (SELECT calls_q75 FROM cutoffs WHERE period = 'all') AND talk > (SELECT duration_q75 FROM cutoffs WHERE period = 'all')
+            n > (SELECT calls_q75 FROM cutoffs WHERE period = 'all')
+                AND talk > (SELECT duration_q75 FROM cutoffs WHERE period = 'all')
         ) AS high_activity_overall
     FROM volume JOIN cutoffs USING (period) GROUP BY period, calls_q75, duration_q75"""
 
@@ -158,10 +171,12 @@ TRAIN_SERVE_SKEW = f"""
     FROM (SELECT unnest({list(MODEL_FEATURES)}) AS feature) LEFT JOIN pairs USING (feature) GROUP BY feature"""
 
 TRAILING_WEEK = f"""
-    WITH calls AS MATERIALIZED ({STITCHED_CALLS}), days AS (SELECT DISTINCT callingmsisdn AS msisdn, call_date AS today FROM calls)
+    WITH calls AS MATERIALIZED ({STITCHED_CALLS}),
+        days AS (SELECT DISTINCT callingmsisdn AS msisdn, call_date AS today FROM calls)
     SELECT msisdn, today AS call_date, count(DISTINCT calls.call_date) AS active_days_7day, count(*) AS call_count_7day,
         sum(duration) AS outgoing_duration_7day, count(DISTINCT calledmsisdn) AS unique_recipients_7day,
         count(DISTINCT globalcellid) AS cell_diversity_7day, count(DISTINCT imei) AS device_diversity_7day,
-        count(DISTINCT calledmsisdn) - count(DISTINCT calledmsisdn) FILTER (calls.call_date < today) AS new_recipients_1day
+        count(DISTINCT calledmsisdn) - count(DISTINCT calledmsisdn) FILTER (calls.call_date < today)
+            AS new_recipients_1day
     FROM days JOIN calls ON callingmsisdn = msisdn AND calls.call_date BETWEEN today - 6 AND today
     GROUP BY msisdn, today"""

@@ -84,11 +84,13 @@ FILE_ROUTES = f"""
             count(*) FILTER (place > 1 AND trim(line_text, ' ') <> '') AS data_lines
         FROM numbered GROUP BY file_key
     ), checked AS (
-        SELECT *, [name FOR name IN {[name.upper() for name in ACTIVITY_COLUMNS]} IF NOT list_contains(names, name)] AS missing
+        SELECT *, [name FOR name IN {[name.upper() for name in ACTIVITY_COLUMNS]} IF NOT list_contains(names, name)]
+            AS missing
         FROM files
     )
     SELECT file_key,
-        CASE WHEN file_key NOT LIKE 'cdrs/%.csv' THEN 'skipped' WHEN len(missing) > 0 THEN 'rejected' ELSE 'accepted' END AS status,
+        CASE WHEN file_key NOT LIKE 'cdrs/%.csv' THEN 'skipped' WHEN len(missing) > 0 THEN 'rejected'
+            ELSE 'accepted' END AS status,
         CASE WHEN file_key LIKE 'cdrs/%' THEN {iso_date("file_key[6:15]")} END AS batch_date,
         missing AS missing_columns, data_lines
     FROM checked"""
@@ -103,10 +105,12 @@ RECORD_FINDINGS = f"""
             {" + ".join(f"({name} IS NULL)::INT" for name in MEASURES)} AS defaults_used
         FROM usage_records
     )"""
-VALID_RECORDS = f"SELECT * FROM usage_records WHERE record_id IN (SELECT record_id FROM ({RECORD_FINDINGS}) WHERE is_valid)"
+VALID_RECORDS = f"""
+    SELECT * FROM usage_records WHERE record_id IN (SELECT record_id FROM ({RECORD_FINDINGS}) WHERE is_valid)"""
 
 _REQUEST_LISTS = """
-    SELECT request_id, CASE WHEN json_type(body, '$.records') = 'ARRAY' THEN json_extract(body, '$.records[*]') END AS elements
+    SELECT request_id,
+        CASE WHEN json_type(body, '$.records') = 'ARRAY' THEN json_extract(body, '$.records[*]') END AS elements
     FROM (SELECT request_id, CASE WHEN json_valid(payload) THEN payload END AS body FROM api_requests)"""
 REQUEST_ELEMENTS = f"""
     SELECT request_id, (generate_subscripts(elements, 1) - 1)::INT AS record_no, unnest(elements) AS element

@@ -7,7 +7,8 @@ REVIEW_QUEUE = f"""
     WITH reports AS MATERIALIZED ({USABLE_REPORTS}), newest AS (
         FROM prediction_log QUALIFY log_id = max(log_id) OVER (PARTITION BY msisdn, activity_date)
     )
-    SELECT activity_date, row_number() OVER (PARTITION BY activity_date ORDER BY fraud_probability DESC, msisdn)::INT AS place,
+    SELECT activity_date,
+        row_number() OVER (PARTITION BY activity_date ORDER BY fraud_probability DESC, msisdn)::INT AS place,
         msisdn, fraud_probability, model_version,
         EXISTS (FROM reports WHERE reports.msisdn = newest.msisdn AND report_date > activity_date) AS reported_later
     FROM newest
@@ -17,7 +18,8 @@ REVIEW_QUEUE = f"""
 FLAG_STREAKS = """
     WITH days AS (
         SELECT msisdn, activity_date, max(fraud_probability) AS peak,
-            lag(activity_date) OVER (PARTITION BY msisdn ORDER BY activity_date) IS DISTINCT FROM activity_date - 1 AS opens
+            lag(activity_date) OVER (PARTITION BY msisdn ORDER BY activity_date) IS DISTINCT FROM activity_date - 1
+                AS opens
         FROM prediction_log WHERE is_fraud GROUP BY msisdn, activity_date
     )
     SELECT msisdn, min(activity_date) AS first_date, max(activity_date) AS last_date, streak_no,
@@ -35,40 +37,49 @@ DETECTION_LEAD_TIME = f"""
 
 SIMBOX_SCREEN = f"""
     WITH cells AS (
-        SELECT DISTINCT callingmsisdn AS msisdn, call_date, globalcellid FROM ({STITCHED_CALLS}) WHERE globalcellid IS NOT NULL
+        SELECT DISTINCT callingmsisdn AS msisdn, call_date, globalcellid FROM ({STITCHED_CALLS})
+        WHERE globalcellid IS NOT NULL
     )
-    SELECT msisdn, call_date, call_count_1day, outgoing_duration_1day, recipient_uniqueness_ratio, device_diversity_1day, globalcellid,
-        EXISTS (FROM ({USABLE_REPORTS}) AS report WHERE report.msisdn = features.msisdn AND report_date = call_date) AS reported
+    SELECT msisdn, call_date, call_count_1day, outgoing_duration_1day, recipient_uniqueness_ratio,
+        device_diversity_1day, globalcellid,
+        EXISTS (FROM ({USABLE_REPORTS}) AS report WHERE report.msisdn = features.msisdn AND report_date = call_date)
+            AS reported
     FROM ({CALLER_DAY_FEATURES}) AS features JOIN cells USING (msisdn, call_date)
     WHERE received_duration_percent_within_dataset = 0 AND recipient_uniqueness_ratio > 0.9::DOUBLE
         AND cell_diversity_1day = 1 AND high_activity_flag = 1"""
 
 CELL_HOTSPOTS = f"""
-    SELECT globalcellid, count(*) AS legs, count(DISTINCT callingmsisdn) AS callers, count(*) FILTER (flagged) AS flagged_legs,
-        count(DISTINCT callingmsisdn) FILTER (flagged) AS flagged_callers, count(DISTINCT imei) FILTER (flagged) AS flagged_handsets,
+    SELECT globalcellid, count(*) AS legs, count(DISTINCT callingmsisdn) AS callers,
+        count(*) FILTER (flagged) AS flagged_legs,
+        count(DISTINCT callingmsisdn) FILTER (flagged) AS flagged_callers,
+        count(DISTINCT imei) FILTER (flagged) AS flagged_handsets,
         sum(duration) FILTER (flagged) AS flagged_seconds, flagged_legs / legs AS flagged_share
     FROM (
-        SELECT *, EXISTS (FROM prediction_log WHERE is_fraud AND msisdn = callingmsisdn AND activity_date = call_date) AS flagged
+        SELECT *, EXISTS (FROM prediction_log WHERE is_fraud AND msisdn = callingmsisdn AND activity_date = call_date)
+            AS flagged
         FROM ({ACTIVITY_LEGS})
     ) GROUP BY globalcellid HAVING flagged_legs > 0"""
 
 HANDSET_RINGS = """
     WITH RECURSIVE used AS MATERIALIZED (
-        SELECT DISTINCT callingmsisdn AS msisdn, imei FROM call_legs WHERE callingmsisdn IS NOT NULL AND NOT regexp_full_match(imei, '0*')
+        SELECT DISTINCT callingmsisdn AS msisdn, imei FROM call_legs
+        WHERE callingmsisdn IS NOT NULL AND NOT regexp_full_match(imei, '0*')
     ), reach AS (
         SELECT msisdn, msisdn AS origin FROM used
         UNION
         SELECT other.msisdn, origin
         FROM reach JOIN used USING (msisdn) JOIN used AS other USING (imei) WHERE origin < other.msisdn
     ), members AS (
-        SELECT msisdn, min(origin) AS ring_id, coalesce(msisdn IN (SELECT msisdn FROM suspect_reports), false) AS reported
+        SELECT msisdn, min(origin) AS ring_id,
+            coalesce(msisdn IN (SELECT msisdn FROM suspect_reports), false) AS reported
         FROM reach GROUP BY msisdn
     ), rings AS (
         SELECT ring_id, count(DISTINCT msisdn) AS ring_size, count(DISTINCT imei) AS ring_handsets,
             count(DISTINCT msisdn) FILTER (reported) AS ring_reported
         FROM members JOIN used USING (msisdn) GROUP BY ring_id
     )
-    SELECT msisdn, ring_id, ring_size, ring_handsets, reported, ring_reported FROM members JOIN rings USING (ring_id) WHERE ring_size > 1"""
+    SELECT msisdn, ring_id, ring_size, ring_handsets, reported, ring_reported FROM members JOIN rings USING (ring_id)
+    WHERE ring_size > 1"""
 
 SUSPICION_RANK = """
     WITH RECURSIVE links AS MATERIALIZED (
@@ -77,13 +88,15 @@ SUSPICION_RANK = """
     ), numbers AS MATERIALIZED (
         SELECT *, if(reported, 1 / count(*) FILTER (reported) OVER (), 0) AS seed
         FROM (
-            SELECT msisdn, count(*) AS neighbours, coalesce(msisdn IN (SELECT msisdn FROM suspect_reports), false) AS reported
+            SELECT msisdn, count(*) AS neighbours,
+                coalesce(msisdn IN (SELECT msisdn FROM suspect_reports), false) AS reported
             FROM links GROUP BY msisdn
         )
     ), scores AS (
         SELECT 0 AS step, msisdn, neighbours, reported, seed AS suspicion FROM numbers
         UNION ALL
-        SELECT step + 1, target.msisdn, target.neighbours, target.reported, 0.15 * seed + 0.85 * sum(suspicion / scores.neighbours)
+        SELECT step + 1, target.msisdn, target.neighbours, target.reported,
+            0.15 * seed + 0.85 * sum(suspicion / scores.neighbours)
         FROM scores JOIN links USING (msisdn) JOIN numbers AS target ON target.msisdn = other
         WHERE step < 10 GROUP BY step, target.msisdn, target.neighbours, target.reported, seed
     )

@@ -17,7 +17,8 @@ def ensemble_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The active model's score of every complete feature snapshot, with each learner's vote."""
     snapshots = read_table(spark, tables, "feature_snapshots")
     scored = scoring.score_snapshots(snapshots, active_model(spark, tables), scratch_warehouse(spark))
-    return scored.select("snapshot_date", CALLS, TALK_TIME, *map(vote_column, LEARNERS), "fraud_probability", "model_version")
+    votes = map(vote_column, LEARNERS)
+    return scored.select("snapshot_date", CALLS, TALK_TIME, *votes, "fraud_probability", "model_version")
 
 
 def score_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,7 +35,8 @@ def score_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per daily file: how many caller-days were scored, flagged and logged, and whether their features drifted."""
-    legs, model, warehouse = read_table(spark, tables, "call_legs"), active_model(spark, tables), scratch_warehouse(spark)
+    model, warehouse = active_model(spark, tables), scratch_warehouse(spark)
+    legs = read_table(spark, tables, "call_legs")
     days = distinct_days(legs, "batch_date")
     daily.score_legs(legs, days, model, warehouse)
     return daily.close_runs(days, model, warehouse, table_path(tables, "baseline_features"))

@@ -17,7 +17,9 @@ _VERDICT = "fraud_probability, is_fraud, risk_tier, model_version, threshold"
 
 
 def _tier(probability: str, threshold: str) -> str:
-    return f"CASE WHEN {probability} < {threshold} * 0.6::DOUBLE THEN 'LOW' WHEN {probability} < {threshold} THEN 'MEDIUM' ELSE 'HIGH' END"
+    return f"""
+        CASE WHEN {probability} < {threshold} * 0.6::DOUBLE THEN 'LOW'
+            WHEN {probability} < {threshold} THEN 'MEDIUM' ELSE 'HIGH' END"""
 
 
 def scored(rows: str, models: str = ACTIVE_MODEL) -> str:
@@ -59,26 +61,31 @@ def scored(rows: str, models: str = ACTIVE_MODEL) -> str:
 
 def _scored_records(records: str, keys: str) -> str:
     return f"""
-        SELECT {keys}, round_even(fraud_probability, 4) AS fraud_probability, is_fraud, risk_tier, model_version, threshold
+        SELECT {keys}, round_even(fraud_probability, 4) AS fraud_probability, is_fraud, risk_tier, model_version,
+            threshold
         FROM ({scored(features_of_records(records, keys))})"""
 
 
-_COMPLETE_SNAPSHOTS = f"FROM feature_snapshots WHERE {' AND '.join(f'isfinite({name}::DOUBLE)' for name in MODEL_FEATURES)}"
+_ALL_FINITE = " AND ".join(f"isfinite({name}::DOUBLE)" for name in MODEL_FEATURES)
 ENSEMBLE_SCORES = f"""
-    SELECT snapshot_date, call_count_1day, outgoing_duration_1day, p_forest, p_boosted, p_logistic, fraud_probability, model_version
-    FROM ({scored(_COMPLETE_SNAPSHOTS)})"""
+    SELECT snapshot_date, call_count_1day, outgoing_duration_1day, p_forest, p_boosted, p_logistic, fraud_probability,
+        model_version
+    FROM ({scored(f"FROM feature_snapshots WHERE {_ALL_FINITE}")})"""
 
 RECORD_SCORES = _scored_records(VALID_RECORDS, "record_id, msisdn, activity_date")
 
 _ACCEPTED_RECORDS = f"""
-    SELECT request_id, record_no, try_cast(element ->> '$.msisdn' AS BIGINT) AS msisdn, element ->> '$.date' AS activity_date,
+    SELECT request_id, record_no, try_cast(element ->> '$.msisdn' AS BIGINT) AS msisdn,
+        element ->> '$.date' AS activity_date,
         {", ".join(f"try_cast(element ->> '$.{name}' AS {kind}) AS {name}" for name, kind in MEASURES.items())}
-    FROM ({REQUEST_ELEMENTS}) WHERE request_id IN (SELECT request_id FROM ({REQUEST_FINDINGS}) WHERE status = 'accepted')"""
+    FROM ({REQUEST_ELEMENTS})
+    WHERE request_id IN (SELECT request_id FROM ({REQUEST_FINDINGS}) WHERE status = 'accepted')"""
 REQUEST_SCORES = _scored_records(_ACCEPTED_RECORDS, "request_id, record_no, msisdn, activity_date")
 
 _ACTIVITY_RECORDS = f"""
     SELECT msisdn, call_date, outgoing_duration_1day AS outgoing_duration, total_calls_1day AS total_calls,
-        unique_recipients_1day AS unique_recipients, unique_cell_ids_1day AS unique_cell_ids, imei_count_1day AS imei_count,
+        unique_recipients_1day AS unique_recipients, unique_cell_ids_1day AS unique_cell_ids,
+        imei_count_1day AS imei_count,
         short_call_count_1day AS short_call_count, incoming_duration_1day AS received_duration, 1 AS active_hours,
         0 AS avg_call_duration, 0 AS max_call_duration, 0 AS received_calls, 0 AS high_activity_flag
     FROM ({ACTIVITY_FEATURES}) WHERE outgoing_duration_1day >= 0 AND incoming_duration_1day >= 0"""
@@ -87,7 +94,8 @@ NIGHTLY_SCORES = _scored_records(_ACTIVITY_RECORDS, "msisdn, call_date")
 DAILY_FILE_SCORES = f"SELECT batch_date, msisdn, call_date, {_VERDICT} FROM ({scored(DAILY_FILE_FEATURES)})"
 
 BACKFILLED_SCORES = f"""
-    SELECT msisdn, call_date, high_activity_flag, {_VERDICT} FROM ({scored(features_of_legs(TIMED_LEGS, peer_day="call_date"))})"""
+    SELECT msisdn, call_date, high_activity_flag, {_VERDICT}
+    FROM ({scored(features_of_legs(TIMED_LEGS, peer_day="call_date"))})"""
 
 DAILY_RUN_SUMMARIES = f"""
     WITH counts AS (
@@ -114,14 +122,16 @@ CHANGED_TIERS = f"""
     SELECT log_id, msisdn, activity_date, fraud_probability, new_threshold, is_fraud AS old_is_fraud,
         fraud_probability >= new_threshold AS new_is_fraud, risk_tier AS old_tier,
         {_tier("fraud_probability", "new_threshold")} AS new_tier
-    FROM (SELECT *, (SELECT coalesce(model.threshold, 0.5) FROM ({ACTIVE_MODEL}) AS model) AS new_threshold FROM prediction_log)
+    FROM (SELECT *, (SELECT coalesce(model.threshold, 0.5) FROM ({ACTIVE_MODEL}) AS model) AS new_threshold
+        FROM prediction_log)
     WHERE is_fraud <> new_is_fraud OR risk_tier <> new_tier"""
 
 EXTENDED_LOG = f"""
     WITH dated AS (
         SELECT record_id, msisdn, {iso_date("activity_date")} AS activity_date, {_VERDICT} FROM ({RECORD_SCORES})
     ), candidates AS (
-        FROM dated WHERE activity_date IS NOT NULL QUALIFY record_id = max(record_id) OVER (PARTITION BY msisdn, activity_date)
+        FROM dated WHERE activity_date IS NOT NULL
+        QUALIFY record_id = max(record_id) OVER (PARTITION BY msisdn, activity_date)
     )
     SELECT 'logged' AS origin, log_id AS origin_id, msisdn, activity_date, {_VERDICT} FROM prediction_log
     UNION ALL

@@ -6,7 +6,8 @@ from callsift.queries.scoring_sql import scored
 
 TRAINING_SET = f"""
     SELECT features.*, (report_date IS NOT NULL)::INT AS label,
-        if(dense_rank() OVER (ORDER BY call_date) <= floor(count(DISTINCT call_date) OVER () * 0.7::DOUBLE), 'train', 'test') AS split
+        if(dense_rank() OVER (ORDER BY call_date) <= floor(count(DISTINCT call_date) OVER () * 0.7::DOUBLE), 'train',
+            'test') AS split
     FROM ({TRAINING_FEATURES}) AS features
     LEFT JOIN (SELECT DISTINCT msisdn, report_date FROM ({USABLE_REPORTS})) AS reports
         ON reports.msisdn = features.msisdn AND report_date = call_date"""
@@ -14,11 +15,13 @@ TRAINING_SET = f"""
 LABEL_BALANCE = f"""
     SELECT split, min(call_date) AS first_date, max(call_date) AS last_date, count(DISTINCT call_date) AS dates,
         count(*) AS caller_days, sum(label)::BIGINT AS frauds, frauds / caller_days * 100 AS fraud_pct,
-        caller_days / nullif(2 * frauds, 0) AS fraud_weight, caller_days / nullif(2 * (caller_days - frauds), 0) AS honest_weight
+        caller_days / nullif(2 * frauds, 0) AS fraud_weight,
+        caller_days / nullif(2 * (caller_days - frauds), 0) AS honest_weight
     FROM (SELECT unnest([split, 'all']) AS split, call_date, label FROM ({TRAINING_SET})) GROUP BY split"""
 
 SUSPECT_COVERAGE = f"""
-    WITH raw AS MATERIALIZED (FROM ({TIMED_LEGS}) WHERE call_date IS NOT NULL), clean AS MATERIALIZED ({CLEAN_LEGS}), counted AS (
+    WITH raw AS MATERIALIZED (FROM ({TIMED_LEGS}) WHERE call_date IS NOT NULL), clean AS MATERIALIZED ({CLEAN_LEGS}),
+        counted AS (
         SELECT msisdn, report_date,
             (SELECT count(*) FROM raw WHERE callingmsisdn = msisdn AND call_date = report_date) AS raw_legs,
             (SELECT count(*) FROM clean WHERE callingmsisdn = msisdn AND call_date = report_date) AS clean_legs
@@ -46,7 +49,8 @@ BACKTEST = f"""
 
 MODEL_STAGES = """
     SELECT model_version, f1, coalesce(f1 >= 0.8::DOUBLE, false) AS promoted,
-        CASE WHEN model_version = (SELECT max(model_version) FROM model_artifacts WHERE f1 >= 0.8::DOUBLE) THEN 'Production'
+        CASE WHEN model_version = (SELECT max(model_version) FROM model_artifacts WHERE f1 >= 0.8::DOUBLE)
+            THEN 'Production'
             WHEN promoted THEN 'Archived' ELSE 'None' END AS stage,
         model_version = (SELECT max(model_version) FROM model_artifacts) AS is_active,
         coalesce(threshold, 0.5) AS threshold, len(feature_cols)::INT AS feature_count

@@ -31,7 +31,8 @@ class LogDatabase:
         return self.spark.read.jdbc(self.url, table, predicates=one_task_per_day, properties=dict(self.properties))
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        rows.repartition(self.writers).write.jdbc(self.url, table, "append", dict(self.properties))
+        # The rows were chosen by reading this table, so they are fixed before it starts to change.
+        materialize(rows).repartition(self.writers).write.jdbc(self.url, table, "append", dict(self.properties))
 
     def predictions(self, days: Sequence[date]) -> DataFrame:
         """The logged scorings of these days, with the columns of the ``prediction_log`` table."""
@@ -40,15 +41,16 @@ class LogDatabase:
 
     def drift_checks(self, days: Sequence[date]) -> DataFrame:
         """The logged drift checks of these days, with the columns of the ``drift_report`` table."""
-        return conform(self._read("drift_report", "report_date", days).withColumnRenamed("id", "report_id"), LOGGED_DRIFT)
+        rows = self._read("drift_report", "report_date", days).withColumnRenamed("id", "report_id")
+        return conform(rows, LOGGED_DRIFT)
 
     def add_predictions(self, scores: DataFrame) -> None:
         """Append the scores that their model has not logged yet."""
         new = not_yet_logged(scores, self.predictions(distinct_days(scores, "activity_date")))
-        self._append("prediction_log", materialize(new.select(*LOG_KEY, *VERDICT).withColumnRenamed("activity_date", "date")))
+        self._append("prediction_log", new.select(*LOG_KEY, *VERDICT).withColumnRenamed("activity_date", "date"))
 
     def add_drift_checks(self, checks: DataFrame) -> None:
         """Append the results of the features that have none for their day yet."""
         keys = ["report_date", "feature"]
         new = checks.join(self.drift_checks(distinct_days(checks, "report_date")), keys, "left_anti")
-        self._append("drift_report", materialize(new.select(*keys, "drift_score", "drift_detected")))
+        self._append("drift_report", new.select(*keys, "drift_score", "drift_detected"))

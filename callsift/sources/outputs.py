@@ -12,6 +12,7 @@ _LOG_KEY = {"msisdn": "bigint", "activity_date": "date"}
 _PAIR_DAY = {CALLER: "bigint", CALLEE: "bigint", "call_date": "date"}
 _TIMING = {"started_at": "timestamp_ntz", "duration": "double"}
 _EQUIPMENT = subset(CALL_RECORD, ["globalcellid", "imei", "callingpartyimsi"])
+_RESULT = "msisdn bigint, date string, fraud_probability double, is_fraud boolean, risk_tier string"
 
 # Intake
 
@@ -56,7 +57,9 @@ UNSCORABLE_SNAPSHOTS = Table("unscorable_snapshots", {"snapshot_date": "date"} |
 VALID_RECORDS = Table("valid_records", schemas.USAGE_RECORD)
 INVALID_RECORDS = Table("invalid_records", schemas.USAGE_RECORD | _ERRORS)
 INVALID_ACTIVITY = Table("invalid_activity", _LOG_KEY | schemas.MEASURES | _ERRORS, ("activity_date",))
-UNDATED_SCORES = Table("undated_scores", subset(schemas.USAGE_RECORD, ["record_id", "msisdn", "activity_date"]) | VERDICT)
+UNDATED_SCORES = Table(
+    "undated_scores", subset(schemas.USAGE_RECORD, ["record_id", "msisdn", "activity_date"]) | VERDICT
+)
 REQUEST_SCORES = Table(
     "request_scores",
     {"request_id": "bigint", "record_no": "int", "msisdn": "bigint", "activity_date": "string"} | VERDICT | _INCREMENT,
@@ -64,14 +67,21 @@ REQUEST_SCORES = Table(
 )
 REJECTED_REQUESTS = Table(
     "rejected_requests",
-    {"request_id": "bigint", "payload": "string", "status": "string", "bad_records": "int", "first_bad": "int"} | _INCREMENT,
+    {
+        "request_id": "bigint",
+        "payload": "string",
+        "status": "string",
+        "bad_records": "int",
+        "first_bad": "int",
+        **_INCREMENT,
+    },
     ("increment",),
 )
 RESPONSES = Table(
     "responses",
     {
         "request_id": "bigint",
-        "results": "array<struct<msisdn bigint, date string, fraud_probability double, is_fraud boolean, risk_tier string>>",
+        "results": f"array<struct<{_RESULT}>>",
         "model_version": "string",
         "threshold_used": "double",
         **_INCREMENT,
@@ -108,7 +118,9 @@ RUN_METRICS = Table(
     {"run_name": "string", "metric": "string", "run_date": "date", "model_version": "string", "metric_value": "double"},
     ("run_name",),
 )
-RUN_PARAMETERS = Table("run_parameters", {"run_name": "string", "parameter": "string", "value": "string"}, ("run_name",))
+RUN_PARAMETERS = Table(
+    "run_parameters", {"run_name": "string", "parameter": "string", "value": "string"}, ("run_name",)
+)
 MODEL_REGISTRY = Table(
     "model_registry",
     {
@@ -131,7 +143,9 @@ BASELINE_SUMMARY = Table("baseline_summary", {"feature": "string", "rows": "bigi
 # Tables kept up to date increment by increment, each with the ledger of the rows it is derived from
 
 ACTIVITY_LEDGER = Table(
-    "activity_ledger", subset(CALL_RECORD, schemas.ACTIVITY_COLUMNS) | CALL_START | _INCREMENT, ("call_date", "increment")
+    "activity_ledger",
+    subset(CALL_RECORD, schemas.ACTIVITY_COLUMNS) | CALL_START | _INCREMENT,
+    ("call_date", "increment"),
 )
 LIVE_ACTIVITY = Table("live_activity_features", ACTIVITY_FEATURES.schema, ("call_date",))
 LATE_LEG_CHANGES = Table(

@@ -36,7 +36,9 @@ def current_verdicts(log: DataFrame, warehouse: Warehouse, every: str | None = N
     return start(log, "current_verdicts", handle, warehouse, every)
 
 
-def confirmed_flags(log: DataFrame, reports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def confirmed_flags(
+    log: DataFrame, reports: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the list of subscriber-days that were both flagged and reported, in either order and any time apart."""
     reported = usable_reports(reports).select("msisdn", F.col("report_date").alias("activity_date"), "feed")
     events = flag_events(log).unionByName(reported, allowMissingColumns=True)

@@ -46,7 +46,9 @@ def score_files(
     return start(arrivals, "score_files", handle, warehouse, every)
 
 
-def score_requests(bodies: DataFrame, load_model: ModelLoader, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def score_requests(
+    bodies: DataFrame, load_model: ModelLoader, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Answer each request once. A bad request is set aside and does not stop the stream."""
 
     def handle(batch: DataFrame, increment: str) -> None:

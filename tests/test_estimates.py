@@ -17,7 +17,8 @@ def exact(tables, sql):
 
 def test_reach_is_within_five_percent(spark, medium_tables):
     sql = f"""
-        SELECT coalesce(call_date::VARCHAR, 'all'), count(*), count(DISTINCT callingmsisdn), count(DISTINCT calledmsisdn),
+        SELECT coalesce(call_date::VARCHAR, 'all'), count(*), count(DISTINCT callingmsisdn),
+            count(DISTINCT calledmsisdn),
             count(DISTINCT nullif(imei, '')), count(DISTINCT nullif(globalcellid, ''))
         FROM ({intake_sql.TIMED_LEGS}) WHERE call_date IS NOT NULL GROUP BY ROLLUP (call_date)"""
     estimated = sorted(estimates.approx_daily_reach(spark, medium_tables).collect())
@@ -33,7 +34,9 @@ def test_reach_skips_missing_values_and_counts_a_value_once_over_all_days(spark)
 
 
 def test_cutoffs_are_within_half_a_percent_of_the_ranks(spark, medium_tables):
-    sql = f"SELECT period, list(n ORDER BY n), list(talk ORDER BY talk) FROM ({features_sql.VOLUME_BY_PERIOD}) GROUP BY 1"
+    sql = f"""
+        SELECT period, list(n ORDER BY n), list(talk ORDER BY talk)
+        FROM ({features_sql.VOLUME_BY_PERIOD}) GROUP BY period"""
     values_of = {period: measures for period, *measures in exact(medium_tables, sql)}
     rows = estimates.approx_activity_cutoffs(spark, medium_tables).collect()
     assert len(rows) == 4 * len(values_of)
@@ -59,7 +62,9 @@ def test_heavy_numbers_are_found_among_far_more_numbers_than_the_sketch_tracks(s
         F.when(slot == 0, 5).cast("bigint").alias("calledmsisdn"),
         F.lit("2025-07-01 10:00").alias("datetimeofcall"),
     )
-    true_counts = {(DAY_1, "made", -1, 200_000): 60_000, (DAY_1, "made", -2, 200_000): 2000, (DAY_1, "received", 5, 20): 20}
+    true_counts = {
+        (DAY_1, "made", -1, 200_000): 60_000, (DAY_1, "made", -2, 200_000): 2000, (DAY_1, "received", 5, 20): 20
+    }
     found = {(*row[:3], row.day_legs): row.estimated_legs for row in sketches.heavy_numbers(legs).collect()}
     assert found.keys() == true_counts.keys()
     assert all(abs(found[key] - count) <= 0.002 * key[-1] for key, count in true_counts.items())

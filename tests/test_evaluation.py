@@ -36,5 +36,7 @@ def test_models_that_saw_only_one_label(spark):
 def test_only_a_models_last_scoring_of_a_day_is_judged(spark):
     log = [prediction(1, 7, DAY_1, 0.1), prediction(3, 7, DAY_1, 1.0), prediction(2, 7, DAY_1, 0.2, model_version="v2")]
     reports = table(spark, "suspect_reports", [(7, "2025-07-01", "a")] * 2)
-    bands = evaluation.calibration(evaluation.labelled_predictions(table(spark, "prediction_log", log), reports), ["model_version"])
+    bands = evaluation.calibration(
+        evaluation.labelled_predictions(table(spark, "prediction_log", log), reports), ["model_version"]
+    )
     assert_same_rows(bands, [("v1", 9, 1, 1, 1.0, 1.0, 0.0), ("v2", 2, 1, 1, 0.2, 1.0, 0.64)])

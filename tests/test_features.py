@@ -81,20 +81,28 @@ def test_a_recipient_is_new_again_after_seven_days(spark):
 
 
 def test_skew_has_a_row_per_feature_even_without_legs(spark):
-    assert_same_rows(train_serve_skew(table(spark, "call_legs", [])), [(name, 0, 0, None, None) for name in MODEL_FEATURES])
+    assert_same_rows(
+        train_serve_skew(table(spark, "call_legs", [])), [(name, 0, 0, None, None) for name in MODEL_FEATURES]
+    )
 
 
 def test_a_report_labels_only_its_own_day_and_never_multiplies_rows(spark):
     days = frame(spark, [(1, DAY_1), (1, DAY_2)], "msisdn bigint, call_date date")
-    reports = table(spark, "suspect_reports", [(1, "2025-07-01", "a"), (1, "01-07-2025 09:00", "b"), (None, "2025-07-02", "a")])
+    reports = table(
+        spark, "suspect_reports", [(1, "2025-07-01", "a"), (1, "01-07-2025 09:00", "b"), (None, "2025-07-02", "a")]
+    )
     assert_same_rows(with_label(days, reports), [(1, DAY_1, 1), (1, DAY_2, 0)])
 
 
 @pytest.mark.parametrize(("days", "train_days"), [(1, 0), (15, 10), (30, 21), (90, 62)])
 def test_the_earliest_seventy_percent_of_the_days_are_for_training(spark, days, train_days):
-    rows = frame(spark, [(DAY_1 + timedelta(days=2 * index), 0) for index in range(days)] * 2, "call_date date, label int")
+    rows = frame(
+        spark, [(DAY_1 + timedelta(days=2 * index), 0) for index in range(days)] * 2, "call_date date, label int"
+    )
     splits = {row.split: row for row in label_balance(with_time_split(rows)).collect()}
-    assert (splits["test"].dates, splits["test"].first_date) == (days - train_days, DAY_1 + timedelta(days=2 * train_days))
+    assert (splits["test"].dates, splits["test"].first_date) == (
+        days - train_days, DAY_1 + timedelta(days=2 * train_days)
+    )
     assert (splits["all"].caller_days, splits["all"].fraud_weight, splits["all"].honest_weight) == (2 * days, None, 0.5)
 
 

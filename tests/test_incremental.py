@@ -19,7 +19,9 @@ BYSTANDERS = [leg(100 + n, 2, "12:00:00", 30) for n in range(50)]
 def test_an_older_scoring_never_replaces_a_newer_one(spark, warehouse):
     noon = datetime(2025, 7, 2, 12, tzinfo=timezone.utc)
     newest = [prediction(2, 1, DAY_1, 0.9, predicted_at=noon)]
-    older = [prediction(1, 1, DAY_1, 0.1, predicted_at=noon), prediction(3, 1, DAY_1, 0.2), prediction(4, 2, DAY_2, 0.3)]
+    older = [
+        prediction(1, 1, DAY_1, 0.1, predicted_at=noon), prediction(3, 1, DAY_1, 0.2), prediction(4, 2, DAY_2, 0.3)
+    ]
     for name, rows in [("a", newest), ("b", older), ("b", older), ("b again", older), ("nothing", [])]:
         incremental.VERDICTS.merge(table(spark, "prediction_log", rows), name, warehouse)
     verdicts = warehouse.read(outputs.CURRENT_VERDICTS).select("msisdn", "log_id", "scorings", "verdict_changed")

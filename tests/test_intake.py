@@ -43,7 +43,9 @@ def landing(spark, tmp_path):
 
 
 def test_landed_files_are_bound_by_their_own_headers(landing):
-    legs = intake.read_landed_legs(landing).select("file_key", "callingmsisdn", "imei", "globalcellid", "duration", "started_at")
+    legs = intake.read_landed_legs(landing).select(
+        "file_key", "callingmsisdn", "imei", "globalcellid", "duration", "started_at"
+    )
     ten = datetime(2025, 7, 1, 10)
     assert_same_rows(
         legs,
@@ -116,6 +118,8 @@ def test_cleaning_accounts_for_every_row(spark, warehouse):
 def test_suspect_lists_are_united_and_unusable_reports_set_aside(warehouse, tmp_path):
     north = ["MSISDN,REPORTDATE", "1,2025-07-01", ",2025-07-01", "2,soon"]
     land(tmp_path, {"n.csv": north, "s.csv": ["REPORTDATE,NOTE,MSISDN", "01-07-2025 10:00,x,1", "2025-07-01,y,1"]})
-    suspects = intake.load_suspect_lists({"north": str(tmp_path / "n.csv"), "south": str(tmp_path / "s.csv")}, warehouse)
+    suspects = intake.load_suspect_lists(
+        {"north": str(tmp_path / "n.csv"), "south": str(tmp_path / "s.csv")}, warehouse
+    )
     assert_same_rows(suspects, [(1, DAY_1, 3, ["north", "south"])])
     assert_same_rows(warehouse.read(outputs.UNUSABLE_REPORTS).select("reason"), [("no_number",), ("unreadable_date",)])

@@ -18,28 +18,36 @@ def test_components_of_long_chains_a_star_and_random_links(spark):
     for one, other in links:
         merged = component[one] | component[other]
         component.update(dict.fromkeys(merged, merged))
-    found = graph.connected_components(frame(spark, links * 2 + [(7000, 7000), (1, None)], "a bigint, b bigint"), "a", "b")
+    found = graph.connected_components(
+        frame(spark, links * 2 + [(7000, 7000), (1, None)], "a bigint, b bigint"), "a", "b"
+    )
     assert_same_rows(found, [(node, min(members)) for node, members in component.items()])
 
 
 def test_placeholder_handsets_tie_nobody_together(spark, any_group_size):
     users = {"A": [1, 2, 3], "B": [3, 4], "C": [4], "000": [4, 5], "": [5, 6], None: [6, 1], "D": [7, None]}
     legs = [leg(caller, 9, None, None, imei=imei) for imei, callers in users.items() for caller in callers]
-    rings = graph.handset_rings(table(spark, "call_legs", legs * 2), table(spark, "suspect_reports", [(2, "never", "a")] * 2))
+    rings = graph.handset_rings(
+        table(spark, "call_legs", legs * 2), table(spark, "suspect_reports", [(2, "never", "a")] * 2)
+    )
     assert_same_rows(rings, [(number, 1, 4, 3, number == 2, 1) for number in (1, 2, 3, 4)])
 
 
 @pytest.mark.parametrize(("reported", "expected"), [(1, [0.15, 0.85, 0.0]), (9, [0.0, 0.0, 0.0])])
 def test_one_step_of_suspicion(spark, reported, expected):
     legs = [leg(caller, callee, None, None) for caller, callee in [(1, 2), (2, 1), (3, 2), (3, 3), (9, 9), (9, None)]]
-    ranks = graph.suspicion_rank(table(spark, "call_legs", legs), table(spark, "suspect_reports", [(reported, None, "a")]), 1)
+    ranks = graph.suspicion_rank(
+        table(spark, "call_legs", legs), table(spark, "suspect_reports", [(reported, None, "a")]), 1
+    )
     assert_same_rows(ranks.select("msisdn", "neighbours", "suspicion"), zip([1, 2, 3], [1, 2, 1], expected))
 
 
 def test_an_unflagged_or_unscored_day_ends_a_streak(spark):
     scores = [(0, 0.6), (1, 0.9), (1, 0.1), (2, 0.1), (3, 0.7), (5, 0.8)]
     log = [prediction(n, 1, DAY_1 + timedelta(days=offset), score) for n, (offset, score) in enumerate(scores)]
-    streaks = cases.flag_streaks(table(spark, "prediction_log", log)).select("streak_no", "streak_days", "peak_probability")
+    streaks = cases.flag_streaks(table(spark, "prediction_log", log)).select(
+        "streak_no", "streak_days", "peak_probability"
+    )
     assert_same_rows(streaks, [(1, 2, 0.9), (2, 1, 0.7), (3, 1, 0.8)])
 
 

@@ -20,7 +20,9 @@ def sides(spark, baseline, current):
 
 
 def test_the_distances_of_a_shift_by_one(spark):
-    compared = drift.compare_distributions(*sides(spark, range(1, 7), [*range(2, 8), None, math.nan, math.inf]), "snapshot_date")
+    compared = drift.compare_distributions(
+        *sides(spark, range(1, 7), [*range(2, 8), None, math.nan, math.inf]), "snapshot_date"
+    )
     shift = drift.apply_test(compared, drift.wasserstein()).first()
     assert (shift.current_rows, shift.distance, shift.statistic) == pytest.approx((6, 1, 0.585540), abs=1e-6)
     assert drift.apply_test(compared, drift.kolmogorov_smirnov()).first().statistic == pytest.approx(1 / 6)
@@ -67,7 +69,9 @@ def test_a_rate_at_the_limit_and_a_day_without_points_raise_no_alarm(spark):
     def at(day, hour):
         return datetime(day.year, day.month, day.day, hour, tzinfo=timezone.utc)
 
-    points = [("FraudRate", at(DAY_1, 0), 0.15), ("FraudRate", at(DAY_1, 5), math.nan), ("FraudRate", at(DAY_3, 23), 0.16)]
+    points = [
+        ("FraudRate", at(DAY_1, 0), 0.15), ("FraudRate", at(DAY_1, 5), math.nan), ("FraudRate", at(DAY_3, 23), 0.16)
+    ]
     alarms = metrics.fraud_rate_alarm(table(spark, "metric_points", points))
     assert_same_rows(alarms, [(DAY_1, 1, 0.15, False), (DAY_2, 0, None, False), (DAY_3, 1, 0.16, True)])
     assert metrics.fraud_rate_alarm(table(spark, "metric_points", [])).isEmpty()
@@ -88,7 +92,9 @@ def test_a_lookback_is_one_to_thirty_days(days):
 
 
 def test_a_refresh_replaces_the_panels_even_with_nothing(spark, warehouse):
-    log = table(spark, "prediction_log", [prediction(n, n, day, 0.3 * n) for n, day in enumerate([DAY_1, DAY_2, DAY_3])])
+    log = table(
+        spark, "prediction_log", [prediction(n, n, day, 0.3 * n) for n, day in enumerate([DAY_1, DAY_2, DAY_3])]
+    )
     checks = table(spark, "drift_report", [(1, DAY_2, "a", None, True, None), (2, DAY_3, "b", 0.2, None, None)])
     written = monitoring.refresh_dashboard(log, checks, warehouse, panels.Lookback(DAY_3, 1), tiers=[])
     assert_same_rows(written["headline"], [(2, 1, 50.0, 0.6, 1)])

@@ -19,7 +19,9 @@ from tests.comparison import assert_same_rows
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals(spark, any_group_size, descending):
     chance = random.Random(4)
-    groups = {"wide": [chance.gauss(0, 1e6) for _ in range(60)], "narrow": [1 + k * 1e-12 for k in range(40)], "one": [0.0]}
+    groups = {
+        "wide": [chance.gauss(0, 1e6) for _ in range(60)], "narrow": [1 + k * 1e-12 for k in range(40)], "one": [0.0]
+    }
     rows, expected = [], []
     for key, values in groups.items():
         values, amounts = sorted(values, reverse=descending), [chance.randrange(5) for _ in values]
@@ -34,7 +36,9 @@ def test_running_totals(spark, any_group_size, descending):
 def test_percentiles_interpolate_like_numpy(spark, any_group_size, fraction):
     chance = random.Random(5)
     groups = {size: [(chance.randrange(4), chance.uniform(-5, 5)) for _ in range(size)] for size in (1, 2, 3, 4, 5, 50)}
-    rows = frame(spark, [(size, *pair) for size, pairs in groups.items() for pair in pairs], "size int, a int, b double")
+    rows = frame(
+        spark, [(size, *pair) for size, pairs in groups.items() for pair in pairs], "size int, a int, b double"
+    )
     expected = [(size, *np.quantile(pairs, fraction, axis=0).tolist()) for size, pairs in groups.items()]
     assert_same_rows(exact_percentile(rows, ["size"], ["a", "b"], fraction), expected)
 

@@ -1,4 +1,4 @@
-"""Pre-aggregated records and the JSON requests that carry them. The bodies are made up, and many are broken on purpose."""
+"""Records and the JSON requests that carry them. The bodies are made up, and many are broken on purpose."""
 
 import json
 import math
@@ -53,7 +53,9 @@ def test_a_feature_follows_from_the_measures(spark, measures, feature, expected)
 def test_a_record_without_measures_has_all_features_and_none_is_missing(spark):
     features = record_features(records(spark, {}))
     assert features.dtypes[3:] == list(MODEL_FEATURES.items())
-    assert features.select(*MODEL_FEATURES).first().asDict() == dict.fromkeys(MODEL_FEATURES, 0) | {"active_hours_1day": 1}
+    assert features.select(*MODEL_FEATURES).first().asDict() == dict.fromkeys(MODEL_FEATURES, 0) | {
+        "active_hours_1day": 1
+    }
 
 
 def test_errors_name_the_failing_columns_in_table_order(spark):
@@ -75,7 +77,9 @@ def test_invalid_records_are_quarantined_or_fail_a_strict_run(spark, warehouse):
         scoring.check_records(mixed, warehouse, strict=True)
     assert warehouse.read(outputs.VALID_RECORDS).isEmpty()
     scoring.check_records(mixed, warehouse)
-    assert_same_rows(warehouse.read(outputs.VALID_RECORDS).select("record_id", "active_hours", "total_calls"), [(0, 1, 0)])
+    assert_same_rows(
+        warehouse.read(outputs.VALID_RECORDS).select("record_id", "active_hours", "total_calls"), [(0, 1, 0)]
+    )
     assert_same_rows(warehouse.read(outputs.INVALID_RECORDS).select("record_id", "errors"), [(1, ["imei_count"])])
 
 
@@ -90,13 +94,26 @@ def test_verdicts_are_made_before_rounding(spark):
 def test_each_body_gets_its_status(spark):
     bodies_of = {
         "malformed": [
-            *(None, "", "records=1", "[]", '{"records": {}}', '{"records": null}', '{"records": "[]"}', '{"Records": []}'),
+            *(
+                None,
+                "",
+                "records=1",
+                "[]",
+                '{"records": {}}',
+                '{"records": null}',
+                '{"records": "[]"}',
+                '{"Records": []}',
+            ),
             *(body("")[:-1], body("") + " x", body("") + "," + body(""), body("") + "]", body(', "total_calls": NaN')),
         ],
         "empty": ['{"records": []}'],
         "invalid": [
             *('{"records": [7]}', '{"records": [null]}', '{"records": [{"msisdn": 1}]}', body(', "date": 20250701')),
-            *(body(f', "total_calls": {value}') for value in ("null", '"3"', "true", "[1]", "1.5", "-1", 2**63, "1e-30")),
+            *(
+                body(f', "total_calls": {value}') for value in (
+                    "null", '"3"', "true", "[1]", "1.5", "-1", 2**63, "1e-30"
+                )
+            ),
             *(body(', "received_duration": 1e999'), body(', "active_hours": 0'), body(', "high_activity_flag": 2')),
             body(', "msisdn": "1"'),
         ],
@@ -122,7 +139,9 @@ def test_a_response_keeps_the_order_of_its_records_and_a_rerun_replaces_it(spark
     for _ in range(2):
         assert scoring.answer_requests(bodies, TENTH_PER_CALL, warehouse, "first").count() == len(calls)
 
-    lines = [line for path in data_files(warehouse.path(outputs.RESPONSES)) for line in Path(path).read_text().splitlines()]
+    lines = [
+        line for path in data_files(warehouse.path(outputs.RESPONSES)) for line in Path(path).read_text().splitlines()
+    ]
     (response,) = map(json.loads, lines)
     assert (response["request_id"], response["model_version"], response["threshold_used"]) == (0, "by-calls", 0.5)
     assert [result["risk_tier"] for result in response["results"]] == ["HIGH", "LOW", "MEDIUM"] * 4
@@ -144,6 +163,10 @@ def test_the_log_gains_only_the_last_record_of_subscriber_days_new_to_the_model(
         log = scoring.append_to_log(sent, TENTH_PER_CALL, warehouse)
         assert_same_rows(
             log.select("origin", "record_id", "activity_date", "fraud_probability", F.isnotnull("predicted_at")),
-            [("logged", None, DAY_1, 0.9, False), ("logged", None, DAY_2, 0.9, False), ("appended", 2, DAY_2, 0.2, True)],
+            [
+                ("logged", None, DAY_1, 0.9, False),
+                ("logged", None, DAY_2, 0.9, False),
+                ("appended", 2, DAY_2, 0.2, True),
+            ],
         )
     assert_same_rows(warehouse.read(outputs.UNDATED_SCORES).select("record_id"), [(3,)])

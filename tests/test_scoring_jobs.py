@@ -46,7 +46,9 @@ def test_a_corrected_file_replaces_its_own_outputs_and_no_others(spark, warehous
     assert_same_rows(scores(logged, "batch_date"), [*first_file, (DAY_2, 1, DAY_1, 0.1)])
     assert warehouse.read(outputs.PREDICTION_LOG).select("msisdn", "activity_date", "log_id").distinct().count() == 4
     (report,) = data_files(f"{warehouse.path(outputs.FRAUD_REPORTS)}/batch_date={DAY_1}")
-    assert Path(report).read_text().startswith("MSISDN,DATE,fraud_probability,is_fraud,risk_tier,model_version,threshold\n")
+    assert Path(report).read_text().startswith(
+        "MSISDN,DATE,fraud_probability,is_fraud,risk_tier,model_version,threshold\n"
+    )
 
     write_csv(tmp_path / "in" / second_key, [])
     summary = daily.score_file(landing, second_key, TENTH_PER_CALL, warehouse, baseline=str(tmp_path / "nowhere"))
@@ -67,7 +69,9 @@ def test_the_daily_chain_resumes_after_its_last_finished_stage(spark, warehouse)
         rates = daily.run_daily_chain(legs, model, warehouse, "july")
         assert_same_rows(rates, [(DAY_1, 8, 2, 1, 0.3, 0.5, True), (DAY_2, 1, 1, 0, 0.1, 0.0, False)])
     assert data_files(warehouse.path(outputs.EXTRACTS)) == extracts
-    assert_same_rows(fraud_rate_alarm(warehouse.read(outputs.METRIC_POINTS)), [(DAY_1, 1, 0.5, True), (DAY_2, 1, 0.0, False)])
+    assert_same_rows(
+        fraud_rate_alarm(warehouse.read(outputs.METRIC_POINTS)), [(DAY_1, 1, 0.5, True), (DAY_2, 1, 0.0, False)]
+    )
 
 
 def test_a_backfill_resumes_and_leaves_finished_dates_and_other_versions_alone(spark, warehouse):

@@ -27,7 +27,9 @@ def test_a_table_keeps_odd_text_and_replaces_only_what_a_run_owns(spark, warehou
     assert warehouse.read(notes).isEmpty()
     warehouse.replace(notes, frame(spark, [*kept, (owner, DAY_1, "old"), (owner, DAY_2, "gone")], NOTES_DDL))
 
-    own = warehouse.replace(notes, frame(spark, [(owner, DAY_1, "new")], NOTES_DDL), notes.on([DAY_1, DAY_2], owner=owner))
+    own = warehouse.replace(
+        notes, frame(spark, [(owner, DAY_1, "new")], NOTES_DDL), notes.on([DAY_1, DAY_2], owner=owner)
+    )
     assert_same_rows(own, [(owner, DAY_1, "new")])
     assert_same_rows(warehouse.read(notes), [*kept, (owner, DAY_1, "new")])
     assert warehouse.days(notes, notes.on(owner="")) == [DAY_1]

@@ -98,12 +98,16 @@ def test_each_request_is_answered_once_and_bad_ones_do_not_stop_the_stream(wareh
     scoring.score_requests(stream, lambda: TENTH_PER_CALL, warehouse).awaitTermination()
     deliver("api_requests", [(3, None, good)])
     run_with_crash(lambda: scoring.score_requests(stream, lambda: TENTH_PER_CALL, warehouse))
-    assert_same_rows(warehouse.read(outputs.REQUEST_SCORES).select("request_id", "risk_tier"), [(1, "HIGH"), (3, "HIGH")])
+    assert_same_rows(
+        warehouse.read(outputs.REQUEST_SCORES).select("request_id", "risk_tier"), [(1, "HIGH"), (3, "HIGH")]
+    )
     assert_same_rows(warehouse.read(outputs.REJECTED_REQUESTS).select("request_id", "status"), [(2, "malformed")])
 
 
 def test_the_fraud_rate_counts_late_rows_and_can_clear_its_alarm(warehouse, deliver, run_with_crash):
-    stream = deliver("prediction_log", [prediction(n, n, DAY_1, 0.9) for n in range(3)] + [prediction(3, 3, DAY_2, 0.9)])
+    stream = deliver(
+        "prediction_log", [prediction(n, n, DAY_1, 0.9) for n in range(3)] + [prediction(3, 3, DAY_2, 0.9)]
+    )
     monitoring.fraud_rate(stream, warehouse).awaitTermination()
     deliver("prediction_log", [prediction(n, n, DAY_1, 0.1) for n in range(10, 27)])
     run_with_crash(lambda: monitoring.fraud_rate(stream, warehouse))
@@ -112,8 +116,12 @@ def test_the_fraud_rate_counts_late_rows_and_can_clear_its_alarm(warehouse, deli
 
 
 def test_flags_and_reports_match_in_either_order_across_a_restart(warehouse, deliver, run_with_crash):
-    log = deliver("prediction_log", [prediction(1, 1, DAY_1, 0.6), prediction(2, 1, DAY_1, 0.8), prediction(3, 3, DAY_1, 0.1)])
-    reports = deliver("suspect_reports", [(2, "02-07-2025", "south"), (3, "2025-07-01", "south"), (None, "soon", "south")])
+    log = deliver(
+        "prediction_log", [prediction(1, 1, DAY_1, 0.6), prediction(2, 1, DAY_1, 0.8), prediction(3, 3, DAY_1, 0.1)]
+    )
+    reports = deliver(
+        "suspect_reports", [(2, "02-07-2025", "south"), (3, "2025-07-01", "south"), (None, "soon", "south")]
+    )
     monitoring.confirmed_flags(log, reports, warehouse).awaitTermination()
     assert warehouse.read(outputs.CONFIRMED_FLAGS).isEmpty()
 

@@ -91,6 +91,10 @@ def test_drift_leads_to_a_new_model_and_baseline(spark, small_tables, warehouse)
 
 def test_without_drift_the_model_stays(spark, small_tables, warehouse):
     legs, catalog = table(spark, "call_legs", WORKED_LEGS), stored_models(spark, small_tables, warehouse)
-    outcome = training.retrain_on_drift(legs, table(spark, "suspect_reports", []), daily_file_features(legs), catalog, warehouse)
-    assert_same_rows(outcome.select("batch_date", "drift_share", "retrained", "msisdns_scored"), [(DAY_1, 0.0, False, 3)])
+    outcome = training.retrain_on_drift(
+        legs, table(spark, "suspect_reports", []), daily_file_features(legs), catalog, warehouse
+    )
+    assert_same_rows(
+        outcome.select("batch_date", "drift_share", "retrained", "msisdns_scored"), [(DAY_1, 0.0, False, 3)]
+    )
     assert not Path(warehouse.models).exists()

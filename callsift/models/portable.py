@@ -55,7 +55,7 @@ def _leaf_sum(trees: Sequence[Tree], features: Sequence[str]) -> Column:
             leaves += leaf.take(node)
         return pa.array(leaves)
 
-    return walk_trees(*(F.col(name).cast("double") for name in features))
+    return walk_trees(*features)
 
 
 def _sigmoid(margin: Column) -> Column:

@@ -129,7 +129,8 @@ def high_activity_cutoffs(calls: DataFrame) -> DataFrame:
     cutoffs = materialize(_cutoffs(volume, ["period"]))
     overall = cutoffs.where(F.col("period") == ALL_DAYS).select("cutoff").scalar()
     return (
-        volume.join(cutoffs, "period")
+        # One row per calendar day and one more.
+        volume.join(F.broadcast(cutoffs), "period")
         .withColumn("overall", overall)
         .groupBy("period")
         .agg(

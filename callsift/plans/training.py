@@ -160,19 +160,18 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Check the daily files of ``days``, by default all, for drift, retrain if any drifted, and score them.
 
-    The new model learns from the files up to the last drifted one. It becomes the active model, its train
-    rows become the warehouse's baseline, and it scores the files from that one on. Returns one row per day.
+    The new model learns from all files up to the last of these days. It becomes the active model, its train
+    rows become the warehouse's baseline, and scoring switches to it on that day. Returns one row per day.
     """
     days = distinct_days(legs, "batch_date") if days is None else sorted(days)
     snapshots = write_snapshots(legs.where(F.col("batch_date").isin(days)), days, warehouse)
     verdicts = monitor_drift(baseline, snapshots, warehouse, days).withColumnRenamed("report_date", "batch_date")
-    switch_day = verdicts.where("drift_detected").agg(F.max("batch_date")).first()[0]
+    switch_day = None if verdicts.where("drift_detected").isEmpty() else days[-1]
 
-    before = [day for day in days if switch_day is None or day < switch_day]
-    scores = score_snapshots_of(before, catalog.load(), warehouse)
+    scores = score_snapshots_of([day for day in days if day != switch_day], catalog.load(), warehouse)
     if switch_day:
         train_and_register(legs.where(F.col("batch_date") <= switch_day), reports, catalog, warehouse, settings)
-        scores = scores.union(score_snapshots_of(days[len(before) :], catalog.load(), warehouse))
+        scores = scores.union(score_snapshots_of([switch_day], catalog.load(), warehouse))
 
     retrained = F.col("batch_date").eqNullSafe(switch_day).alias("retrained")
     outcome = verdicts.select("batch_date", "drift_share", "drift_detected", retrained)

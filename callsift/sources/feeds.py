@@ -43,6 +43,12 @@ def _read_layout(
     )
 
 
+def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """The column names, in lower case, of the first file at or under a path; None if there is no data at all."""
+    sample = files.first_data_file(spark, path)
+    return sample and tuple(name.lower() for name in next(csv.reader([files.first_line(spark, sample)])))
+
+
 def read_csv(
     spark: SparkSession, paths: Sequence[str], schema: Schema, required: Sequence[str] = (), multiline: bool = False
 ) -> DataFrame:
@@ -53,10 +59,9 @@ def read_csv(
     """
     layouts = defaultdict(list)
     for path in paths:
-        sample = files.first_data_file(spark, path)
-        if sample is None:
+        header = read_header(spark, path)
+        if header is None:
             continue
-        header = tuple(name.lower() for name in next(csv.reader([files.first_line(spark, sample)])))
         if missing := [name.upper() for name in required if name not in header]:
             raise MissingColumnsError(path, missing)
         layouts[header].append(path)

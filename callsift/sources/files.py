@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -84,10 +84,26 @@ def first_line(spark: SparkSession, path: str) -> str:
         return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. An existing path is refused."""
+def _make_new_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """An existing path is refused, so that only a folder made here can ever be removed here."""
     storage, location = _locate(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
     storage.mkdirs(location)
+    return storage, location
+
+
+def make_session_folder(spark: SparkSession, path: str) -> None:
+    """Make a new folder that goes away when the application ends."""
+    storage, location = _make_new_folder(spark, path)
     storage.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a new folder that goes away at the end of the block."""
+    storage, location = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        storage.delete(location, True)

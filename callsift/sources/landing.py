@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callsift.functions.keys import CALL_FILE_PREFIX, CALL_FILE_SUFFIX, batch_date_of, is_call_file
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, subset
 from callsift.sources import files
-from callsift.sources.feeds import read_csv
+from callsift.sources.feeds import read_csv, read_header
 from callsift.sources.scratch import materialize
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -85,9 +85,15 @@ class Landing:
             raise FileNotFoundError(f"{self.folder} has no call file {key} of the form {CALL_FILE_PREFIX}<date>*.csv")
         return found[key]
 
+    def _path(self, key: str) -> str:
+        return f"{self.folder}/{files.literal(key)}"
+
+    def has_essential_columns(self, key: str) -> bool:
+        return set(ACTIVITY_COLUMNS) <= set(read_header(self.spark, self._path(key)) or ())
+
     def daily_legs(self, keys: Sequence[str]) -> DataFrame:
         """The legs of these daily files, with the columns that stitching needs and the ``batch_date`` in the key."""
-        paths = [f"{self.folder}/{files.literal(key)}" for key in keys]
+        paths = [self._path(key) for key in keys]
         legs = read_csv(self.spark, paths, subset(CALL_RECORD, STITCH_COLUMNS), ACTIVITY_COLUMNS, self.multiline)
         batch_date = F.substring("file_path", len(self._root + CALL_FILE_PREFIX) + 1, 10).cast("date")
         return legs.withColumn("batch_date", batch_date).drop("file_path")

@@ -5,6 +5,9 @@ They are on shared storage, so a lost executor costs only the tasks it was runni
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from callsift.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -26,13 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_path(parent: str) -> str:
+    return f"{parent.rstrip('/')}/callsift-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/callsift-{uuid.uuid4().hex}"
+    """An unused path on shared storage. It lasts as long as the application, or the enclosing ``scratch_scope``."""
+    if scope := _scope.get():
+        return _new_path(scope)
+    folder = _new_path(shared_folder(spark))
     files.make_session_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate results made in the block at its end, so that an endless job does not pile them up."""
+    with files.temporary_folder(spark, _new_path(shared_folder(spark))) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

@@ -111,7 +111,16 @@ class Warehouse:
         folders = {path.split("/")[depth] for path in files.glob(self.spark, self._pattern(table, within or {}))}
         return sorted(date.fromisoformat(folder.partition("=")[2]) for folder in folders)
 
+    def _claim(self, table: Table) -> None:
+        """Refuse to write over a file or folder that has the table's name but that no job made."""
+        own_tables = self.progress("tables")
+        if not own_tables.has(table.name):
+            if files.exists(self.spark, self.path(table)):
+                raise FileExistsError(f"{self.path(table)} was not made by this warehouse, so it is left alone")
+            own_tables.mark(table.name)
+
     def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+        self._claim(table)
         declared = conform(rows, table.schema)
         if table.day and not clustered:
             # Gives files of even size: small days share a task, and a large day is spread over many.

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsift.schemas import ddl
 from callsift.sources.feeds import CSV_OPTIONS
+from callsift.sources.scratch import scratch_scope
 from callsift.sources.tables import INPUT_TABLES
 from callsift.sources.warehouse import Warehouse
 
@@ -40,7 +41,8 @@ def start(
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
-        handle(rows, f"{name}-{batch_id}")
+        with scratch_scope(warehouse.spark):
+            handle(rows, f"{name}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)

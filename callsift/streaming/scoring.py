@@ -1,6 +1,8 @@
 """Scoring daily files and JSON requests as they arrive."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 from callsift.functions.keys import batch_date_of, is_call_file
 from callsift.models.model import Model
 from callsift.operators.days import distinct_days
-from callsift.plans.daily import close_runs, score_daily_files
+from callsift.plans.daily import close_runs, score_legs
 from callsift.plans.scoring import answer_requests
 from callsift.sources.landing import Landing
 from callsift.sources.warehouse import Warehouse
 from callsift.streaming.runner import start
 
+log = logging.getLogger(__name__)
+
 # Called for every batch, so that a running stream takes up a newly published model.
 ModelLoader = Callable[[], Model]
 
 
+def _scorable_files(landing: Landing, days: Sequence[date]) -> dict[str, date]:
+    """The daily files of ``days``, without those whose header would fail every retry of the batch."""
+    scorable = {}
+    for key, day in landing.daily_files(days).items():
+        if landing.has_essential_columns(key):
+            scorable[key] = day
+        else:
+            log.error("%s lacks essential columns and is not scored", key)
+    return scorable
+
+
 def score_files(
     landing: Landing,
     load_model: ModelLoader,
@@ -35,9 +50,10 @@ def score_files(
     """
 
     def handle(arrivals: DataFrame, _: str) -> None:
-        if days := distinct_days(arrivals, "batch_date"):
+        found = _scorable_files(landing, distinct_days(arrivals, "batch_date"))
+        if days := sorted(set(found.values())):
             model = load_model()
-            score_daily_files(landing, model, warehouse, days)
+            score_legs(landing.daily_legs(list(found)), days, model, warehouse)
             if baseline:
                 close_runs(days, model, warehouse, baseline)
 

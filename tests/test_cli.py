@@ -5,8 +5,10 @@ import shlex
 import pytest
 
 from callsift.cli import main
+from callsift.schemas import MODEL_FEATURES
 from callsift.sources import outputs
-from tests.builders import DAY_1, WORKED_LEGS, write_csv
+from callsift.sources.tables import table_path
+from tests.builders import DAY_1, WORKED_LEGS, artifact, prediction, table, write_csv
 
 
 @pytest.fixture
@@ -33,6 +35,62 @@ def test_what_scoring_writes_can_be_monitored_and_queried(spark, callsift, small
     assert [row[:2] for row in spark.read.parquet(f"{tmp_path}/alarms").collect()] == [(DAY_1, 1)]
 
 
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    """One folder with a few made-up rows of every table, a landed file and a suspect list."""
+    folder = tmp_path_factory.mktemp("inputs")
+    features = dict.fromkeys(MODEL_FEATURES, 1)
+    tables = {
+        "call_legs": WORKED_LEGS,
+        "suspect_reports": [(1, "2025-07-01", "north")],
+        "usage_records": [{"record_id": 1, "msisdn": 1, "activity_date": "2025-07-01"}],
+        "api_requests": [(1, None, '{"records": [{"msisdn": 1, "date": "2025-07-01"}]}')],
+        "prediction_log": [prediction(1, 1, DAY_1, 0.9)],
+        "baseline_features": [features],
+        "feature_snapshots": [features | {"snapshot_date": DAY_1}],
+        "model_artifacts": [artifact("v1")],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+    write_csv(folder / "in/cdrs/2025-07-01.csv", WORKED_LEGS)
+    write_csv(folder / "north.csv", [{"msisdn": 1, "reportdate": "2025-07-01"}], ["msisdn", "reportdate"])
+    return folder
+
+
+TABLES, FEED, SUSPECTS = "--tables {0}", "--feed {0}/in/cdrs", "--suspects {0}/north.csv"
+MODELS = "--imported-models {0}/model_artifacts.parquet"
+LEARNERS = "--forest-trees 2 --boost-stages 1 --logistic-iterations 2"
+
+
+@pytest.mark.parametrize(
+    ("line", "output", "rows"),
+    [
+        (f"extract {FEED} --date 2025-07-01 --size 4", outputs.EXTRACTS, 4),
+        ("ingest --landing {0}/in", outputs.LANDED_LEGS, 9),
+        (f"load-suspects {SUSPECTS}", outputs.SUSPECTS, 1),
+        ("features --input {0}/in/cdrs --date 2025-07-02", outputs.ACTIVITY_FEATURES, 2),
+        (f"merge-late {FEED} --run-id late", outputs.LIVE_ACTIVITY, 5),
+        (f"daily-chain {FEED} {MODELS} --run-id first --date 2025-07-01", outputs.PREDICTION_LOG, 2),
+        (f"nightly-run {TABLES} {MODELS} --date 2025-07-02", outputs.PREDICTION_LOG, 2),
+        (f"backfill {FEED} {MODELS} --from 2025-07-02 --to 2025-07-05", outputs.BACKFILLED_SCORES, 1),
+        (f"check-records {TABLES} --strict", outputs.VALID_RECORDS, 1),
+        (f"score-records {TABLES} {MODELS} --model-version v1", outputs.PREDICTION_LOG, 1),
+        (f"score-requests {TABLES} {MODELS} --run-id first", outputs.RESPONSES, 1),
+        (f"train {FEED} {SUSPECTS} {LEARNERS}", outputs.MODEL_REGISTRY, 1),
+        (f"retrain {TABLES} {MODELS} {LEARNERS} --date 2025-07-01", outputs.PREDICTION_LOG, 3),
+        (f"drift {TABLES} --date 2025-07-01", outputs.DRIFT_REPORT, 21),
+        (f"stream-files --landing {{0}}/in {MODELS}", outputs.FRAUD_REPORTS, 3),
+        (f"stream-requests {TABLES} {MODELS}", outputs.REQUEST_SCORES, 1),
+        (f"stream-confirmations {TABLES}", outputs.CONFIRMED_FLAGS, 1),
+        (f"stream-view {TABLES} --view current-verdicts", outputs.CURRENT_VERDICTS, 1),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_a_command_writes_its_table(callsift, inputs, warehouse, line, output, rows):
+    callsift(f"{line.format(inputs)} --warehouse {warehouse.root}")
+    assert warehouse.read(output).count() == rows
+
+
 def test_an_unknown_query_lists_the_known_ones(callsift, small_tables):
     with pytest.raises(SystemExit, match="model_features"):
         callsift(f"query --tables {small_tables} --name nonsense")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from callsift.errors import MissingColumnsError
 from callsift.schemas import ACTIVITY_COLUMNS, RECORD_COLUMNS
+from callsift.session import concurrently
 from callsift.sources import files, scratch
 from callsift.sources.database import LogDatabase
 from callsift.sources.feeds import read_feeds
@@ -36,6 +37,22 @@ def test_a_table_keeps_odd_text_and_replaces_only_what_a_run_owns(spark, warehou
     assert warehouse.read(notes, notes.on([])).isEmpty()
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, warehouse):
+    notes = Table("notes", NOTES)
+    spark.range(2).write.parquet(warehouse.path(notes))
+    with pytest.raises(FileExistsError, match="left alone"):
+        warehouse.replace(notes, frame(spark, [], NOTES_DDL))
+    assert spark.read.parquet(warehouse.path(notes)).count() == 2
+
+
+def test_a_scope_drops_its_own_intermediate_results_and_no_others(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: scratch.materialize(spark.range(1)))
+        assert inside.count() == 1
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (outside, inside)] == [True, False]
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     written = scratch.materialize(spark.range(3))
     root = Path(scratch.shared_folder(spark).removeprefix("file:"))
@@ -63,6 +80,11 @@ def test_feeds_are_united_by_name_whatever_their_order_and_compression(spark, tm
     assert_same_rows(legs, table(spark, "call_legs", [first, second]).select(*RECORD_COLUMNS))
 
 
+def test_an_unnamed_index_column_and_windows_line_ends_do_no_harm(spark, tmp_path):
+    (tmp_path / "north.csv").write_bytes(b",IMEI,DURATION\r\n0,007,5\r\n")
+    assert_same_rows(read_feeds(spark, [str(tmp_path)], ["imei", "duration"]), [("007", 5.0)])
+
+
 def test_an_absent_column_is_null_or_fails_a_strict_read(spark, tmp_path):
     path = write_csv(tmp_path / "north.csv", [leg(1, 2, "10:00:00", 5)], ["callingmsisdn", "duration"])
     assert_same_rows(read_feeds(spark, [path], ["imei", "duration"]), [(None, 5.0)])

@@ -76,6 +76,7 @@ def test_landed_files_are_scored_once_and_a_day_in_pieces_as_a_whole(spark, ware
     write_csv(folder / "cdrs/2025-07-01.csv", [leg(1, 2, "10:00:00", 60)])
     write_csv(folder / "cdrs/2025-07-02/north.csv", [leg(1, 2, "10:01:00", 60)])
     write_csv(folder / "cdrs/2025-07-02.csv.tmp", [leg(8, 9, "10:00:00", 60)])
+    write_csv(folder / "cdrs/2025-07-04.csv", [leg(8, 9, "10:00:00", 60)], ["callingmsisdn"])
     write_csv(folder / "other/2025-07-03.csv", [leg(8, 9, "10:00:00", 60)])
 
     def start():

@@ -1,4 +1,4 @@
-"""Small numeric expressions shared by features and reports."""
+"""Small expressions shared by features and reports."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -14,6 +14,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, as a generator. Filters are not pushed through one, so they cannot compute it again."""
+    return F.explode(F.array(costly))
+
+
 def is_not(condition: Column) -> Column:
     """True where ``condition`` is false or null."""
     return ~condition.eqNullSafe(True)

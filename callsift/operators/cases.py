@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.values import total
+from callsift.functions.times import second_of_day
+from callsift.functions.values import is_not, total
 from callsift.operators.activity import activity_legs
+from callsift.operators.cleaning import is_complete, readable_legs
 from callsift.operators.features import CALLS, TALK_TIME, caller_day_totals, with_high_activity_flag, with_ratios
 from callsift.operators.labels import mark_members, reported_days, usable_reports
+from callsift.operators.ordered import so_far
 from callsift.operators.skew import find_hot_keys, salted_join
 from callsift.operators.verdicts import LOG_KEY, latest
-from callsift.schemas import CALLER, SUBSCRIBER_DAY
+from callsift.schemas import CALLEE, CALLER, SUBSCRIBER_DAY
+from callsift.sources.scratch import materialize
 
 # A SIM box calls almost nobody twice.
 SIMBOX_UNIQUENESS = 0.9
 
+_SECONDS_PER_DAY = 86_400
+
 
 def _first_reports(reports: DataFrame) -> DataFrame:
     return usable_reports(reports).groupBy("msisdn").agg(F.min("report_date").alias("first_reported"))
@@ -82,6 +88,55 @@ def detection_lead_time(log: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def fraud_exposure(legs: DataFrame, log: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each reported number, the seconds it called until it was first flagged, and afterwards.
+
+    A day is scored once it is over, so the calls of the first flagged day could not have been stopped.
+    Those of later days are what blocking the number at its first flag would have saved.
+    """
+    suspects = materialize(detection_lead_time(log, reports).select("msisdn", "first_reported", "first_flagged"))
+    own_legs = legs.join(suspects.select(F.col("msisdn").alias(CALLER)), CALLER, "left_semi")
+    caller_days = activity_legs(own_legs).groupBy(F.col(CALLER).alias("msisdn"), "call_date")
+    avoidable = F.col("call_date") > F.col("first_flagged")
+    return (
+        suspects.join(caller_days.agg(F.sum("duration").alias("seconds")), "msisdn", "left")
+        .groupBy(*suspects.columns)
+        .agg(
+            F.count("call_date").alias("active_days"),
+            total("seconds", is_not(avoidable)).alias("undetected_seconds"),
+            total("seconds", avoidable).alias("avoidable_seconds"),
+        )
+    )
+
+
+def overlapping_calls(legs: DataFrame) -> DataFrame:
+    """The caller-days with calls to several callees at once, which one handset does not make but a gateway does.
+
+    A leg holds its line for whole seconds, until midnight at most. The legs that begin and end in a second
+    are netted first, so a sweep through a day sorts at most one row per second, however many legs there are.
+    """
+    caller_day, start = [CALLER, "call_date"], second_of_day(F.col("started_at"))
+    lasting = readable_legs(legs.where(is_complete([CALLER, CALLEE, "duration"]) & (F.col("duration") >= 1)))
+    end = F.floor(F.least(start + F.col("duration"), F.lit(_SECONDS_PER_DAY)))
+    changes = lasting.select(*caller_day, CALLEE, F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))))
+
+    def sweep(steps: DataFrame, keys: list[str]) -> DataFrame:
+        netted = steps.groupBy(*keys, "second").agg(F.sum("change").alias("change"))
+        return netted.withColumn("open", F.sum("change").over(so_far(Window.partitionBy(*keys).orderBy("second"))))
+
+    # Copies and overlapping legs of one pair occupy a single line.
+    pairs = sweep(changes.withColumnsRenamed({"key": "second", "value": "change"}), [*caller_day, CALLEE])
+    line_change = F.signum("open") - F.signum(F.col("open") - F.col("change"))
+    lines = sweep(pairs.withColumn("change", line_change.cast("int")), caller_day)
+    lasts = F.lead("second").over(Window.partitionBy(*caller_day).orderBy("second")) - F.col("second")
+    return (
+        lines.withColumn("lasts", lasts)
+        .where(F.col("open") > 1)
+        .groupBy(F.col(CALLER).alias("msisdn"), "call_date")
+        .agg(F.max("open").alias("peak_lines"), F.sum("lasts").alias("overlap_seconds"))
+    )
+
+
 def simbox_screen(calls: DataFrame, reports: DataFrame) -> DataFrame:
     """Caller-days with the classic SIM-box profile: very busy, in one cell, always new callees, never called."""
     features = with_ratios(with_high_activity_flag(caller_day_totals(calls)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.times import parse_call_time
-from callsift.functions.values import all_of, is_not, is_present, total
+from callsift.functions.values import all_of, computed_once, is_not, is_present, total
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.session import month_first
 
@@ -27,15 +27,10 @@ def is_complete(columns: Sequence[str]) -> Column:
     return all_of(is_present(name, CALL_RECORD[name]) for name in columns)
 
 
-def _start(legs: DataFrame) -> Column:
-    return parse_call_time(F.col("datetimeofcall"), month_first(legs.sparkSession))
-
-
 def with_start(legs: DataFrame) -> DataFrame:
     """Add ``started_at`` and ``call_date``, both null where the time is unreadable."""
-    # Filters are not pushed through a generator, so they cannot make Spark parse the time again.
-    started = legs.withColumn("started_at", F.explode(F.array(_start(legs))))
-    return started.withColumn("call_date", F.col("started_at").cast("date"))
+    start = parse_call_time(F.col("datetimeofcall"), month_first(legs.sparkSession))
+    return legs.withColumn("started_at", computed_once(start)).withColumn("call_date", F.col("started_at").cast("date"))
 
 
 def readable_legs(legs: DataFrame) -> DataFrame:
@@ -44,8 +39,15 @@ def readable_legs(legs: DataFrame) -> DataFrame:
 
 
 def legs_on(legs: DataFrame, days: Sequence[date] | None) -> DataFrame:
-    """The legs that start on one of ``days``, whichever file brought them; all legs for None."""
-    return legs if days is None else legs.where(_start(legs).cast("date").isin(list(days)))
+    """The legs whose time begins with one of ``days``, whichever file brought them; all legs for None.
+
+    This only compares text, so that other days' times are never parsed. Some that pass may be unreadable.
+    """
+    if days is None:
+        return legs
+    year_last = "%m-%d-%Y" if month_first(legs.sparkSession) else "%d-%m-%Y"
+    spellings = [text for day in days for text in (day.isoformat(), day.strftime(year_last))]
+    return legs.where(F.substring(F.ltrim("datetimeofcall"), 1, 10).isin(spellings))
 
 
 def clean_legs(legs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.csv_text import csv_fields, phone_number, plain_decimal
 from callsift.functions.keys import batch_date_of, is_call_file
-from callsift.functions.values import total
+from callsift.functions.values import computed_once, total
 from callsift.operators.cleaning import with_start
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, RECORD_COLUMNS
 
@@ -59,8 +59,7 @@ def route_files(layouts: DataFrame, required: Sequence[str] = ACTIVITY_COLUMNS)
 def parse_lines(lines: DataFrame, layouts: DataFrame, file: str = "file_key") -> DataFrame:
     """The data lines of the files in ``layouts`` as typed legs, with ``file_key``, ``line_text`` and the start."""
     data = lines.where(_has_text("line_text")).join(layouts, file).where(F.col("line_no") > F.col("header_no"))
-    # Filters are not pushed through a generator, so they cannot make Spark split a line again.
-    split = data.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    split = data.withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
     values = (_PARSERS[kind](F.get("fields", _position(name) - 1)).alias(name) for name, kind in CALL_RECORD.items())
     return with_start(split.select("file_key", "line_text", *values))
 

@@ -7,8 +7,11 @@ field and a number apart from a string of digits. A request is judged within its
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.values import computed_once
 from callsift.operators.records import in_range
 from callsift.schemas import MEASURES, ddl
+from callsift.session import temporary_setting
+from callsift.sources.scratch import materialize
 
 _RECORDS = f"array<struct<{ddl(dict.fromkeys(['msisdn', 'date', *MEASURES], 'variant'))}>>"
 
@@ -60,18 +63,8 @@ def _is_bad(record: Column) -> Column:
     )
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``status``, what is wrong with it, and its typed ``records``.
-
-    The status is 'malformed' without a list of records, 'empty' for an empty list, 'invalid' if any
-    record is bad, else 'accepted'. Of repeated names in an object, the last counts.
-    """
-    # Repeated names are valid JSON, and the parser takes this choice from the session only.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Filters are not pushed through a generator, so they cannot make Spark parse a body again.
-    typed = F.transform(_records_of(F.col("payload")), _read_record)
-    parsed = requests.withColumn("records", F.explode(F.array(typed)))
-    judged = parsed.withColumn("bad", F.explode(F.array(F.transform("records", _is_bad))))
+def _judge(requests: DataFrame) -> DataFrame:
+    parsed = requests.withColumn("records", computed_once(F.transform(_records_of(F.col("payload")), _read_record)))
     bad = F.col("bad")
     status = (
         F.when(bad.isNull(), "malformed")
@@ -79,14 +72,26 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(F.array_contains(bad, True), "invalid")
         .otherwise("accepted")
     )
-    return judged.withColumns(
-        {
-            "status": status,
-            "record_count": F.array_size(bad),
-            "bad_records": F.array_size(F.array_remove(bad, False)),
-            "first_bad": (F.nullifzero(F.array_position(bad, True)) - 1).cast("int"),
-        }
-    ).drop("bad")
+    return parsed.withColumn("bad", computed_once(F.transform("records", _is_bad))).select(
+        "request_id",
+        status.alias("status"),
+        F.array_size(bad).alias("record_count"),
+        F.array_size(F.array_remove(bad, False)).alias("bad_records"),
+        (F.nullifzero(F.array_position(bad, True)) - 1).cast("int").alias("first_bad"),
+        F.when(status == "accepted", F.col("records")).alias("records"),
+        F.when(status != "accepted", F.col("payload")).alias("payload"),
+    )
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Each request's ``status``, with its typed ``records`` if accepted, and otherwise its ``payload``.
+
+    The status is 'malformed' without a list of records, 'empty' for an empty list, 'invalid' if any
+    record is bad, else 'accepted'. Of repeated names in an object, the last counts. Each body is parsed once.
+    """
+    # Repeated names are valid JSON, and the parser takes this choice from the session only.
+    with temporary_setting(requests.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(_judge(requests))
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:

@@ -80,7 +80,6 @@ def answer_requests(bodies: DataFrame, model: Model, warehouse: Warehouse, incre
     """
     own, name = {"increment": [increment]}, {"increment": F.lit(increment)}
     checked = requests.check_requests(bodies)
-    checked = materialize(checked.withColumn("payload", F.when(F.col("status") != "accepted", F.col("payload"))))
     rejected = requests.rejected_requests(checked)
     judged = judge_records(requests.accepted_records(checked), model)
     _, scores = concurrently(

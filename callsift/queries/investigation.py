@@ -23,6 +23,17 @@ def detection_lead_time(spark: SparkSession, tables: str) -> DataFrame:
     return cases.detection_lead_time(log, reports)
 
 
+def fraud_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each reported number called before it was flagged, and how much blocking it then would have saved."""
+    inputs = (read_table(spark, tables, name) for name in ("call_legs", "prediction_log", "suspect_reports"))
+    return cases.fraud_exposure(*inputs)
+
+
+def overlapping_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """The caller-days on which a number held several lines at once, as gateways and cloned cards do."""
+    return cases.overlapping_calls(read_table(spark, tables, "call_legs"))
+
+
 def simbox_screen(spark: SparkSession, tables: str) -> DataFrame:
     """The caller-days with the classic SIM-box profile, found without a model."""
     calls = stitch_calls(read_table(spark, tables, "call_legs"))

@@ -1,7 +1,7 @@
 """The analysts' queries in DuckDB's SQL."""
 
 from callsift.queries.features_sql import CALLER_DAY_FEATURES, STITCHED_CALLS
-from callsift.queries.intake_sql import ACTIVITY_LEGS, USABLE_REPORTS
+from callsift.queries.intake_sql import ACTIVITY_LEGS, TIMED_LEGS, USABLE_REPORTS
 
 REVIEW_QUEUE = f"""
     WITH reports AS MATERIALIZED ({USABLE_REPORTS}), newest AS (
@@ -35,6 +35,24 @@ DETECTION_LEAD_TIME = f"""
     FROM (SELECT msisdn, min(report_date) AS first_reported FROM ({USABLE_REPORTS}) GROUP BY msisdn)
     LEFT JOIN prediction_log USING (msisdn) GROUP BY msisdn, first_reported"""
 
+FRAUD_EXPOSURE = f"""
+    SELECT msisdn, first_reported, first_flagged, count(DISTINCT call_date) AS active_days,
+        coalesce(sum(duration) FILTER (first_flagged IS NULL OR call_date <= first_flagged), 0) AS undetected_seconds,
+        coalesce(sum(duration) FILTER (call_date > first_flagged), 0) AS avoidable_seconds
+    FROM ({DETECTION_LEAD_TIME}) LEFT JOIN ({ACTIVITY_LEGS}) ON callingmsisdn = msisdn GROUP BY ALL"""
+
+OVERLAPPING_CALLS = f"""
+    WITH ticks AS (
+        SELECT callingmsisdn AS msisdn, calledmsisdn, call_date,
+            started_at + to_seconds(unnest(range(floor(least(duration, 86400))::INT))) AS tick
+        FROM ({TIMED_LEGS}) WHERE isfinite(duration) AND duration >= 1
+    ), seconds AS (
+        SELECT msisdn, call_date, count(DISTINCT calledmsisdn) AS lines
+        FROM ticks WHERE msisdn IS NOT NULL AND tick::DATE = call_date GROUP BY msisdn, call_date, tick
+    )
+    SELECT msisdn, call_date, max(lines) AS peak_lines, count(*) AS overlap_seconds
+    FROM seconds WHERE lines > 1 GROUP BY ALL"""
+
 SIMBOX_SCREEN = f"""
     WITH cells AS (
         SELECT DISTINCT callingmsisdn AS msisdn, call_date, globalcellid FROM ({STITCHED_CALLS})

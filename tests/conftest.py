@@ -1,10 +1,11 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from callsift.session import MAX_GROUP_ROWS, build_session
+from callsift.session import MAX_GROUP_ROWS, build_session, temporary_setting
 from callsift.sources.warehouse import Warehouse
 
 
@@ -38,18 +39,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting for the length of a test."""
-    earlier = {}
-
-    def change(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_setting(spark, name, str(value)))
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

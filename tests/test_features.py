@@ -3,13 +3,15 @@ from datetime import date, timedelta
 import pytest
 
 from callsift.operators.activity import activity_features, call_gaps
-from callsift.operators.cleaning import clean_legs, feed_quality, union_feeds
+from callsift.operators.cleaning import clean_legs, feed_quality, legs_on, union_feeds
 from callsift.operators.features import daily_file_features, model_features, train_serve_skew
 from callsift.operators.labels import label_balance, suspect_coverage, with_label, with_time_split
+from callsift.operators.records import FEATURE_OF_MEASURE, record_features
 from callsift.operators.stitching import stitch_calls
 from callsift.operators.weekly import trailing_week
 from callsift.queries import features_sql, intake_sql
 from callsift.schemas import ACTIVITY_COLUMNS, MODEL_FEATURES
+from callsift.session import MONTH_FIRST
 from callsift.sources.tables import read_table, table_path
 from tests.builders import DAY_1, DAY_2, WORKED_LEGS, frame, leg, odd_legs, table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -36,6 +38,21 @@ def test_the_model_features_of_the_worked_example(spark, any_group_size):
     )
 
 
+def test_totals_sent_as_a_record_give_the_features_they_came_from(spark):
+    features = model_features(table(spark, "call_legs", odd_legs(200, seed=11)))
+    sent = features.select(*(features[feature].alias(measure) for measure, feature in FEATURE_OF_MEASURE.items()))
+    assert_same_rows(record_features(sent), features.select(*MODEL_FEATURES))
+
+
+@pytest.mark.parametrize(("month_first", "callers"), [("false", [0, 1]), ("true", [0, 2])])
+def test_a_days_legs_are_found_in_either_spelling(spark, configure, month_first, callers):
+    configure(MONTH_FIRST, month_first)
+    starts = [" 2025-07-01 10:00", "01-07-2025 10:00", "07-01-2025 10:00", "2025-07-02 10:00", "2025-07-01 late", None]
+    legs = table(spark, "call_legs", [leg(caller, 9, start, 5) for caller, start in enumerate(starts)])
+    found = clean_legs(legs_on(legs, [DAY_1])).select("callingmsisdn", "call_date")
+    assert_same_rows(found, [(caller, DAY_1) for caller in callers])
+
+
 def test_activity_features_count_legs_and_include_numbers_that_only_receive(spark):
     rows = {row[:2]: row for row in activity_features(table(spark, "call_legs", WORKED_LEGS * 2)).collect()}
     assert set(rows) == {(1, DAY_1), (2, DAY_1), (3, DAY_1), (1, DAY_2), (2, DAY_2)}

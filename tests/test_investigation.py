@@ -51,6 +51,23 @@ def test_an_unflagged_or_unscored_day_ends_a_streak(spark):
     assert_same_rows(streaks, [(1, 2, 0.9), (2, 1, 0.7), (3, 1, 0.8)])
 
 
+def test_only_calls_to_different_callees_overlap_and_only_until_midnight(spark):
+    legs = [leg(1, 2, "10:00:00", 60)] * 3 + [leg(1, 2, "10:00:10", 5), leg(1, 3, "10:00:50", 20.9)]
+    legs += [leg(1, 4, "10:00:55", 1), leg(1, 5, "10:01:10", 9), leg(1, 6, "10:00:30", float("inf"))]
+    legs += [leg(7, 2, "23:59:00", 1e300), leg(7, 3, "23:59:58", 60), leg(8, 2, "10:00:00", 5)]
+    assert_same_rows(cases.overlapping_calls(table(spark, "call_legs", legs)), [(1, DAY_1, 3, 10), (7, DAY_1, 2, 2)])
+
+
+def test_only_calls_after_the_first_flagged_day_were_avoidable(spark):
+    legs = [leg(caller, 9, f"{day} 10:00", 10 * day.day) for caller in (1, 2, 4) for day in (DAY_1, DAY_2, DAY_3)]
+    log = table(spark, "prediction_log", [prediction(1, 1, DAY_2, 0.9), prediction(2, 2, DAY_1, 0.1)])
+    reports = table(spark, "suspect_reports", [(number, str(DAY_3), "a") for number in (1, 1, 2, 3)])
+    assert_same_rows(
+        cases.fraud_exposure(table(spark, "call_legs", legs * 2), log, reports),
+        [(1, DAY_3, DAY_2, 3, 30.0, 30.0), (2, DAY_3, None, 3, 60.0, 0.0), (3, DAY_3, None, 0, 0.0, 0.0)],
+    )
+
+
 def test_the_queue_leaves_out_numbers_already_reported_or_since_cleared(spark):
     log = [prediction(n, n, DAY_2, 0.9) for n in (1, 2, 3, 4)] + [prediction(9, 4, DAY_2, 0.1)]
     reports = table(spark, "suspect_reports", [(1, str(DAY_2), "a"), (1, str(DAY_3), "a"), (2, str(DAY_3), "a")])

@@ -80,6 +80,8 @@ SQL_OF = {
     investigation.review_queue: investigation_sql.REVIEW_QUEUE,
     investigation.flag_streaks: investigation_sql.FLAG_STREAKS,
     investigation.detection_lead_time: investigation_sql.DETECTION_LEAD_TIME,
+    investigation.fraud_exposure: investigation_sql.FRAUD_EXPOSURE,
+    investigation.overlapping_calls: investigation_sql.OVERLAPPING_CALLS,
     investigation.simbox_screen: investigation_sql.SIMBOX_SCREEN,
     investigation.cell_hotspots: investigation_sql.CELL_HOTSPOTS,
     investigation.handset_rings: investigation_sql.HANDSET_RINGS,
@@ -129,6 +131,12 @@ def test_stitching_shuffles_once_and_reads_only_its_columns(spark, small_tables)
     assert "causeofterm" not in plan
 
 
+def test_sampling_cleans_the_legs_once_for_its_two_passes(spark, small_tables):
+    sample = intake.daily_sample(spark, small_tables)
+    sample.collect()
+    assert "ReusedExchange" in physical_plan(sample)
+
+
 def test_a_panel_pushes_its_lookback_to_the_scan_and_needs_no_sort(spark, small_tables):
     plan = physical_plan(dashboard.top_risk(spark, small_tables))
     assert "GreaterThanOrEqual(activity_date,2026-02-26)" in plan

@@ -125,7 +125,8 @@ def test_each_body_gets_its_status(spark):
         ],
     }
     expected = {text: status for status, bodies in bodies_of.items() for text in bodies}
-    assert dict(check_requests(requests(spark, expected)).select("payload", "status").collect()) == expected
+    checked = check_requests(requests(spark, expected)).orderBy("request_id").collect()
+    assert dict(zip(expected, (row.status for row in checked), strict=True)) == expected
 
 
 def test_bad_records_are_counted_and_the_first_is_located(spark):

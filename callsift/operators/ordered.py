@@ -21,25 +21,10 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
 def _groups_are_small(rows: DataFrame, keys: Sequence[str]) -> bool:
     return rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
 
 
-def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice``, which cuts the sorted rows into runs of similar size, even within a run of ties.
-
-    The cuts are sampled anew for each action, so materialise what is built on them before reading it twice.
-    """
-    # The id depends on how rows fall into tasks, so it is written down before a shuffle relies on it.
-    numbered = materialize(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange(_slice_count(rows), *order, "tie_breaker")
-    return ranges.withColumn("slice", F.spark_partition_id()).drop("tie_breaker")
-
-
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool
 ) -> DataFrame:
@@ -64,7 +49,7 @@ def running_totals(
     if _groups_are_small(counts, keys):
         return _accumulate(counts, keys, value, amounts, descending)
 
-    slices = _slice_count(counts)
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
     cutter = QuantileDiscretizer(inputCol=value, outputCol="slice", numBuckets=slices, relativeError=0.25 / slices)
     sliced = cutter.fit(counts).transform(counts).withColumn("slice", F.col("slice").cast("int"))
     slice_keys = [*keys, "slice"]

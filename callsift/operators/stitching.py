@@ -6,19 +6,21 @@ before it ends. A gap of one second and an overlap both open a new call, so this
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callsift.functions.times import second_of_day
 from callsift.functions.values import is_present, total
 from callsift.operators.cleaning import readable_legs
-from callsift.operators.ordered import so_far, with_slices
+from callsift.operators.ordered import so_far
 from callsift.operators.skew import HotKeys, find_hot_keys
 from callsift.schemas import CALL_RECORD, CALLEE, CALLER
-from callsift.sources.scratch import materialize
+from callsift.session import max_group_rows, shuffle_partitions
 
 # A call takes each of these from its first leg that has a value.
 _CARRIED = ("globalcellid", "imei", "callingpartyimsi")
+# How many consecutive calls of a hot pair are merged in one task.
+_CALLS_PER_BLOCK = 10_000
 
 
 def find_hot_pairs(legs: DataFrame) -> HotKeys:
@@ -47,57 +49,88 @@ def _end() -> Column:
     return F.when(duration == F.rint(duration), _start() + duration)
 
 
-def _number_calls(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each leg's ``position`` in its group and the ``call_no`` of the call it belongs to."""
-    window = Window.partitionBy(*keys).orderBy(*_leg_order())
-    opens_call = ~_start().eqNullSafe(F.lag(_end()).over(window))
-    marked = legs.withColumns({"position": F.row_number().over(window), "opens_call": opens_call.cast("int")})
-    return marked.withColumn("call_no", F.sum("opens_call").over(so_far(window)))
-
-
-def _number_calls_in_slices(legs: DataFrame, pair_day: Sequence[str]) -> DataFrame:
-    """Number each slice of a pair's day by itself, then shift it by the calls of the slices before it."""
-    slice_keys = [*pair_day, "slice"]
-    numbered = materialize(_number_calls(with_slices(legs, [*pair_day, *_leg_order()]), slice_keys))
-    slices = numbered.groupBy(*slice_keys).agg(
-        F.count("*").alias("legs"),
-        F.max("call_no").alias("calls"),
-        F.min(_start()).alias("first_start"),
-        F.max_by(_end(), "position").alias("last_end"),
+def _opens_call(window: WindowSpec) -> Column:
+    return (~_start().eqNullSafe(F.lag(_end()).over(window))).cast("int")
+
+
+def _merge_legs(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``call_no``, from rows that each stand for some ``legs`` and are ordered by ``position``."""
+    return numbered.groupBy(*keys, "call_no").agg(
+        F.min("started_at").alias("started_at"),
+        total("duration").alias("duration"),
+        F.sum("legs").alias("legs"),
+        *(F.min_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in _CARRIED),
     )
 
-    window = Window.partitionBy(*pair_day).orderBy("slice")
-    continues_call = F.col("first_start").eqNullSafe(F.lag("last_end").over(window))
-    shifts = slices.withColumn("opened", F.col("calls") - continues_call.cast("int")).select(
-        *slice_keys,
-        (F.sum("opened").over(so_far(window)) - F.col("calls")).alias("calls_before"),
-        (F.sum("legs").over(so_far(window)) - F.col("legs")).alias("legs_before"),
+
+def _stitch_ordinary_pairs(legs: DataFrame, pair_day: Sequence[str]) -> DataFrame:
+    """Sort each pair's day in one task. Numbering and merging share a single shuffle."""
+    # Spark sorts fastest on the first key, so it pays to lead with one that tells the groups apart.
+    keys = ["pair_hash", *pair_day]
+    window = Window.partitionBy(*keys).orderBy(*_leg_order())
+    marked = legs.withColumn("pair_hash", F.hash(*pair_day)).withColumns(
+        {"position": F.row_number().over(window), "opens_call": _opens_call(window)}
     )
-    return numbered.join(materialize(shifts), slice_keys).withColumns(
-        {"call_no": F.col("call_no") + F.col("calls_before"), "position": F.col("position") + F.col("legs_before")}
+    numbered = marked.withColumns({"call_no": F.sum("opens_call").over(so_far(window)), "legs": F.lit(1)})
+    return _merge_legs(numbered, keys).drop("pair_hash")
+
+
+def _takes_time() -> Column:
+    """Of legs that start in the same second, only one that takes no time is continued by the next."""
+    return ~F.col("duration").eqNullSafe(0)
+
+
+def _first_call_of_each_second(runs: DataFrame, pair_day: Sequence[str]) -> DataFrame:
+    """The number of the call that a second's first leg belongs to. A pair's day has at most 86,400 of these."""
+    last_duration = F.when(F.bool_and(F.isnotnull("duration")), F.max("duration"))
+    seconds = runs.groupBy(*pair_day, "started_at").agg(
+        F.sum("breaks").alias("breaks"), last_duration.alias("duration")
     )
+    window = Window.partitionBy(*pair_day).orderBy("started_at")
+    opened_later = F.col("breaks") - _takes_time().cast("int")
+    counted = seconds.withColumn("opened", _opens_call(window) + opened_later)
+    first_call = F.sum("opened").over(so_far(window)) - opened_later
+    return counted.select(*pair_day, "started_at", first_call.alias("first_call"))
 
 
-def _merge_legs(numbered: DataFrame, pair_day: Sequence[str]) -> DataFrame:
-    return numbered.groupBy(*pair_day, "call_no").agg(
-        F.min("started_at").alias("started_at"),
-        total("duration").alias("duration"),
-        F.count("*").alias("legs"),
-        *(F.min_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in _CARRIED),
+def _stitch_hot_pairs(legs: DataFrame, pair_day: Sequence[str]) -> DataFrame:
+    """Give the same calls without sorting a pair's day in one task.
+
+    Copies of a leg are merged into one run before any shuffle. Each second's runs are numbered by
+    themselves, from that second's first call on. Only once the runs are spread out by their call numbers
+    does each become as many calls as it stands for.
+    """
+    second = [*pair_day, "started_at"]
+    runs = legs.groupBy(*legs.columns).agg(
+        F.when(_takes_time(), F.count("*")).otherwise(0).alias("breaks"),
+        F.when(_takes_time(), 1).otherwise(F.count("*")).alias("legs"),
     )
+    window = Window.partitionBy(*second).orderBy(*_leg_order())
+    within_second = runs.withColumns(
+        {
+            "position": F.shiftleft(_start().cast("bigint"), 32) + F.row_number().over(window),
+            "breaks_before": F.sum("breaks").over(so_far(window)) - F.col("breaks"),
+        }
+    )
+    numbered = within_second.join(_first_call_of_each_second(runs, pair_day), second)
+
+    size, block = min(_CALLS_PER_BLOCK, max_group_rows(legs.sparkSession)), F.col("block")
+    first = F.col("first_call") + F.col("breaks_before")
+    last = F.greatest(first, first + F.col("breaks") - 1)
+    blocks = numbered.withColumn("block", F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
+    spread = blocks.repartition(shuffle_partitions(legs.sparkSession), *pair_day, block)
+    calls_in_block = F.sequence(F.greatest(first, block * size), F.least(last, (block + 1) * size - 1))
+    return _merge_legs(spread.withColumn("call_no", F.explode(calls_in_block)), [*pair_day, "block"]).drop("block")
 
 
 def stitch(legs: DataFrame, scope: Sequence[str] = (), hot_pairs: HotKeys | None = None) -> DataFrame:
-    """Merge rows of ``stitchable_legs`` into calls, with one shuffle for all but the hot pairs."""
+    """Merge rows of ``stitchable_legs`` into calls."""
     hot_pairs = find_hot_pairs(legs) if hot_pairs is None else hot_pairs
-    identity = [*scope, CALLER, CALLEE, "call_date"]
-    # Spark sorts fastest on the first key, so a leading hash that tells the groups apart saves a quarter of the time.
-    legs, pair_day = legs.withColumn("pair_hash", F.hash(*identity)), ["pair_hash", *identity]
-    ordinary = legs.where(~hot_pairs.match) if hot_pairs else legs
-    calls = _merge_legs(_number_calls(ordinary, pair_day), pair_day)
-    if hot_pairs:
-        calls = calls.union(_merge_legs(_number_calls_in_slices(legs.where(hot_pairs.match), pair_day), pair_day))
-    return calls.drop("pair_hash")
+    pair_day = [*scope, CALLER, CALLEE, "call_date"]
+    if not hot_pairs:
+        return _stitch_ordinary_pairs(legs, pair_day)
+    ordinary = _stitch_ordinary_pairs(legs.where(~hot_pairs.match), pair_day)
+    return ordinary.union(_stitch_hot_pairs(legs.where(hot_pairs.match), pair_day))
 
 
 def stitch_calls(legs: DataFrame, scope: Sequence[str] = (), hot_pairs: HotKeys | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callsift.operators.ordered import exact_percentile, running_totals, with_slices
+from callsift.operators.ordered import exact_percentile, running_totals
 from callsift.operators.sampling import daily_sample, hold_out_numbers
 from callsift.operators.skew import find_hot_keys, salted_join
 from callsift.session import MAX_GROUP_ROWS
@@ -43,14 +43,6 @@ def test_percentiles_interpolate_like_numpy(spark, any_group_size, fraction):
     assert_same_rows(exact_percentile(rows, ["size"], ["a", "b"], fraction), expected)
 
 
-def test_slices_are_even_and_in_order_although_most_rows_tie(spark):
-    rows = spark.range(6000).select(F.least("id", F.lit(1000)).alias("value"))
-    slices = with_slices(rows, ["value"]).groupBy("slice").agg(F.min("value"), F.max("value"), F.count("*"))
-    _, lows, highs, sizes = zip(*sorted(slices.collect()))
-    assert all(high <= low for high, low in zip(highs, lows[1:]))
-    assert max(sizes) < 600
-
-
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     configure(MAX_GROUP_ROWS, 500)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

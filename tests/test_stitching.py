@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from callsift.operators.stitching import find_hot_pairs, stitch_calls
 from callsift.session import MAX_GROUP_ROWS
@@ -66,7 +67,7 @@ def test_odd_legs_are_stitched_as_one_would_by_hand(spark, any_group_size, seed)
     assert_same_rows(stitch_calls(table(spark, "call_legs", legs).repartition(3)), stitch_one_by_one(legs))
 
 
-def test_copies_of_one_leg_are_spread_over_tasks_and_all_kept(spark, configure):
+def test_copies_of_one_leg_are_all_kept(spark, configure):
     configure(MAX_GROUP_ROWS, 50)
     legs = [leg(1, 2, "10:00:00", 0)] * 150 + [leg(1, 2, "10:00:00", 60)] * 150 + WORKED_LEGS
     rows = table(spark, "call_legs", legs)
@@ -74,6 +75,17 @@ def test_copies_of_one_leg_are_spread_over_tasks_and_all_kept(spark, configure):
     assert_same_rows(stitch_calls(rows), stitch_one_by_one(legs))
 
 
+@pytest.mark.parametrize("seconds", [1, 80_000])
+def test_no_task_gets_most_of_a_hot_pairs_calls(spark, configure, seconds):
+    configure(MAX_GROUP_ROWS, 500)
+    start = F.lit(DAY_1).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % seconds)
+    template = table(spark, "call_legs", [leg(1, 2, None, 1.5)])
+    legs = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(40_000))))
+    calls = stitch_calls(legs.withColumn("datetimeofcall", start.cast("string")))
+    sizes = [size for _, size in calls.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
 def test_legs_of_different_files_stay_apart_when_scoped_by_file(spark):
     legs = table(spark, "call_legs", [leg(1, 2, "10:00:00", 60), leg(1, 2, "10:01:00", 5, batch_date=DAY_2)])
     assert (stitch_calls(legs).count(), stitch_calls(legs, ["batch_date"]).count()) == (1, 2)

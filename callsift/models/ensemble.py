@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from callsift.models.model import LEARNERS, vote_column, with_soft_vote
 from callsift.schemas import MODEL_FEATURES, SUBSCRIBER_DAY
-from callsift.session import concurrently, shuffle_partitions
+from callsift.session import concurrently
 from callsift.sources.scratch import checkpoint
 
-# Fitting makes hundreds of passes, so a task should have enough rows to be worth scheduling.
-_ROWS_PER_TASK = 1_000
+_FEWEST_ROWS_PER_TASK = 1_000
+_MOST_ROWS_PER_TASK = 1_000_000
 # The features are strongly correlated, so at the default tolerance the solver stops short of the optimum.
 _LOGISTIC_TOLERANCE = 1e-10
 
@@ -52,6 +52,11 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="vector")
 
 
+def _task_count(rows: int) -> int:
+    """Fitting makes hundreds of passes, so tasks grow in size as well as in number. The cluster plays no part."""
+    return math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+
+
 def training_matrix(labelled: DataFrame) -> TrainingMatrix:
     """Prepare labelled caller-days for fitting.
 
@@ -64,8 +69,7 @@ def training_matrix(labelled: DataFrame) -> TrainingMatrix:
         raise ValueError(f"training needs rows of both labels, but has {found} rows")
     size = counts[0] + counts[1]
     weight = F.when(F.col("label") == 1, size / (2 * counts[1])).otherwise(size / (2 * counts[0]))
-    tasks = min(math.ceil(size / _ROWS_PER_TASK), shuffle_partitions(labelled.sparkSession))
-    ordered = labelled.repartition(tasks, *SUBSCRIBER_DAY).sortWithinPartitions(*SUBSCRIBER_DAY)
+    ordered = labelled.repartition(_task_count(size), *SUBSCRIBER_DAY).sortWithinPartitions(*SUBSCRIBER_DAY)
     rows = _assembler().transform(ordered).select("vector", "label", weight.alias("weight"))
     return TrainingMatrix(checkpoint(rows), size)
 

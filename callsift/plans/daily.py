@@ -164,12 +164,11 @@ def run_daily_chain(
     Started again with the same ``run_id``, the chain goes on after the last stage that it finished.
     """
     progress = warehouse.progress(f"daily_chain-{run_id}")
-    chosen = [day] if day else None
+    days = [day] if day else distinct_days(readable_legs(legs), "call_date")
     if not progress.has("extracted"):
-        write_extracts(clean_legs(legs_on(legs, chosen), EXTRACT_COLUMNS), warehouse, chosen)
+        write_extracts(clean_legs(legs_on(legs, days), EXTRACT_COLUMNS), warehouse, days)
         progress.mark("extracted")
 
-    days = warehouse.days(outputs.EXTRACTS, outputs.EXTRACTS.on(chosen))
     extracts = read_extracts(warehouse, days)
     if not progress.has(f"scored-{model.version}"):
         score_legs(extracts, days, model, warehouse)

@@ -15,8 +15,9 @@ from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, subs
 from callsift.sources import files
 from callsift.sources.feeds import read_csv, read_header
 from callsift.sources.scratch import materialize
+from callsift.sources.tables import file_stream
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _PART_NAME = r"(?<=\.csv)/part-[^/]*\z"
 
 
@@ -44,9 +45,7 @@ class Landing:
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``file_key`` of each file as it arrives."""
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, "binaryFile", _LISTING, files_per_batch)
         return self._keys_of(reader.load(self.folder, recursiveFileLookup=True))
 
     def lines(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from callsift import schemas
 from callsift.schemas import Schema
@@ -39,6 +40,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schema)).parquet(table_path(folder, name)).select(*schema)
 
 
+def file_stream(spark: SparkSession, file_format: str, schema: Schema, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those with a timestamp over a week old."""
+    reader = spark.readStream.format(file_format).schema(schemas.ddl(schema)).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Only the columns of ``schema``, in its order and of its types."""
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))

@@ -1,6 +1,7 @@
 """The output folder of the jobs: declared tables, replaced partition by partition, and progress marks."""
 
 import re
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -129,7 +130,9 @@ class Warehouse:
         return writer.partitionBy(*table.partition_by)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
+        # Appends otherwise share one staging folder, and would commit the files that a killed run left in it.
+        own_staging = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+        self._writer(table, rows, clustered=False).options(**own_staging).save(self.path(table), mode="append")
 
     def replace(
         self, table: Table, rows: DataFrame, within: Partitions | None = None, clustered: bool = False

@@ -5,10 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.schemas import ddl
 from callsift.sources.feeds import CSV_OPTIONS
 from callsift.sources.scratch import scratch_scope
-from callsift.sources.tables import INPUT_TABLES
+from callsift.sources.tables import INPUT_TABLES, file_stream
 from callsift.sources.warehouse import Warehouse
 
 
@@ -16,11 +15,9 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the files that arrive in ``folder``, with the declared schema of an input table."""
-    reader = spark.readStream.format(file_format).schema(ddl(INPUT_TABLES[table]))
+    reader = file_stream(spark, file_format, INPUT_TABLES[table], files_per_batch)
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)
 
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsift.errors import MissingColumnsError
+from callsift.operators.cleaning import clean_legs
 from callsift.operators.metrics import fraud_rate_alarm
 from callsift.plans import daily, nightly
+from callsift.plans.intake import write_extracts
 from callsift.schemas import MODEL_FEATURES, RECORD_COLUMNS
 from callsift.sources import outputs
 from callsift.sources.landing import Landing
-from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, WORKED_LEGS, data_files, leg, table, write_csv
+from tests.builders import DAY_1, DAY_2, DAY_3, TENTH_PER_CALL, WORKED_LEGS, data_files, leg, table, write_csv
 from tests.comparison import assert_same_rows
 
 
@@ -74,6 +76,12 @@ def test_the_daily_chain_resumes_after_its_last_finished_stage(spark, warehouse)
     )
 
 
+def test_the_daily_chain_scores_only_the_days_of_its_own_legs(spark, warehouse):
+    write_extracts(clean_legs(table(spark, "call_legs", WORKED_LEGS)), warehouse)
+    legs = table(spark, "call_legs", [leg(5, 6, "2025-07-03 10:00", 5)])
+    assert_same_rows(daily.run_daily_chain(legs, TENTH_PER_CALL, warehouse, "next").select("call_date"), [(DAY_3,)])
+
+
 def test_a_backfill_resumes_and_leaves_finished_dates_and_other_versions_alone(spark, warehouse):
     legs, folder = table(spark, "call_legs", WORKED_LEGS), warehouse.path(outputs.BACKFILLED_SCORES)
     with pytest.raises(Stop):

@@ -37,6 +37,15 @@ def test_a_table_keeps_odd_text_and_replaces_only_what_a_run_owns(spark, warehou
     assert warehouse.read(notes, notes.on([])).isEmpty()
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(spark, warehouse):
+    notes = Table("notes", NOTES)
+    warehouse.append(notes, frame(spark, [("a", DAY_1, "first")], NOTES_DDL))
+    second = frame(spark, [("a", DAY_1, "second")], NOTES_DDL)
+    second.write.parquet(f"{warehouse.path(notes)}/_temporary/0/task_1_0001_m_000000")
+    warehouse.append(notes, second)
+    assert_same_rows(warehouse.read(notes).select("note"), [("first",), ("second",)])
+
+
 def test_a_folder_that_no_job_made_is_never_replaced(spark, warehouse):
     notes = Table("notes", NOTES)
     spark.range(2).write.parquet(warehouse.path(notes))
@@ -101,21 +110,38 @@ def test_a_file_that_departs_from_its_folders_layout_fails_instead_of_mixing_up_
         read_feeds(spark, [str(tmp_path)], ["callingmsisdn", "calledmsisdn"]).collect()
 
 
-def test_the_database_is_read_by_day_and_gets_only_scores_that_it_lacks(spark, monkeypatch):
-    stored = table(spark, "prediction_log", [prediction(1, 1, DAY_1, 0.9)])
+@pytest.fixture
+def database(spark, monkeypatch):
+    """A log database with one row in each table, and what Spark was asked to read from it and write to it."""
+    predictions = table(spark, "prediction_log", [prediction(1, 1, DAY_1, 0.9)])
+    checks = table(spark, "drift_report", [(1, DAY_1, "a", 0.2, True, None)])
+    stored = {
+        "prediction_log": predictions.withColumnsRenamed({"log_id": "id", "activity_date": "date"}),
+        "drift_report": checks.withColumnRenamed("report_id", "id"),
+    }
     calls = {}
 
     def read(_, url, name, predicates, properties):
         calls["read"] = name, predicates
-        return stored.withColumnsRenamed({"log_id": "id", "activity_date": "date"})
+        return stored[name]
 
     def write(writer, url, name, mode, properties):
-        calls["written"] = name, mode, [row[:3] for row in writer._df.select("msisdn", "date", "is_fraud").collect()]
+        calls["written"] = name, mode, [row[:4] for row in writer._df.collect()]
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
-    scores = table(spark, "prediction_log", [prediction(0, 1, DAY_1, 0.1), prediction(0, 1, DAY_2, 0.1)])
     # The address is made up, and nothing connects to it.
-    LogDatabase(spark, "jdbc:example:logs").add_predictions(scores)
+    return LogDatabase(spark, "jdbc:example:logs"), calls
+
+
+def test_the_database_is_read_by_day_and_gets_only_scores_that_it_lacks(spark, database):
+    logs, calls = database
+    logs.add_predictions(table(spark, "prediction_log", [prediction(0, 1, day, 0.1) for day in (DAY_1, DAY_2)]))
     assert calls["read"] == ("prediction_log", ["date = DATE '2025-07-01'", "date = DATE '2025-07-02'"])
-    assert calls["written"] == ("prediction_log", "append", [(1, DAY_2, False)])
+    assert calls["written"] == ("prediction_log", "append", [(1, DAY_2, 0.1, False)])
+
+
+def test_the_database_gets_only_drift_checks_that_it_lacks(spark, database):
+    logs, calls = database
+    logs.add_drift_checks(table(spark, "drift_report", [(0, DAY_1, name, 0.0, False, None) for name in "ab"]))
+    assert calls["written"] == ("drift_report", "append", [(DAY_1, "b", 0.0, False)])

@@ -1,5 +1,6 @@
 """Each stream is fed in two deliveries, and fails once after writing a batch but before committing it."""
 
+import os
 from collections.abc import Callable
 
 import pytest
@@ -85,6 +86,7 @@ def test_landed_files_are_scored_once_and_a_day_in_pieces_as_a_whole(spark, ware
     start().awaitTermination()
     first_report = data_files(f"{warehouse.path(outputs.FRAUD_REPORTS)}/batch_date={DAY_1}")
     write_csv(folder / "cdrs/2025-07-02/south.csv", [leg(1, 2, "10:02:00", 60), leg(1, 3, "12:00:00", 5)])
+    os.utime(folder / "cdrs/2025-07-02/south.csv", (1e9, 1e9))
     run_with_crash(start)
 
     logged = daily_scores(warehouse, TENTH_PER_CALL).select("batch_date", "msisdn", "call_date", "fraud_probability")

@@ -23,9 +23,17 @@ def connect(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _coarse(value: float) -> float:
+    if not math.isfinite(value):
+        return math.inf if math.isnan(value) else value
+    fraction, exponent = math.frexp(value)
+    return math.ldexp(round(fraction * 2**24), exponent - 24)
+
+
 def _sort_key(row: Sequence) -> tuple:
+    """Floats are rounded in binary, since short decimals often lie right on the edge of a decimal rounding."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    return exact, [_coarse(value) for value in row if isinstance(value, float)]
 
 
 def _same(left: object, right: object) -> bool:

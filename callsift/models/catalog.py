@@ -45,8 +45,7 @@ class ModelCatalog:
         schema = INPUT_TABLES["model_artifacts"]
         reader = self.spark.read.schema(ddl(schema))
         entries = reader.parquet(self.imported) if self.imported else empty_table(self.spark, schema)
-        cards = f"{self.trained}/*/{_CARD_FILE}"
-        if self.trained and files.any_match(self.spark, cards):
+        if self.trained and (cards := files.expand(self.spark, f"{self.trained}/*/{_CARD_FILE}")):
             entries = entries.union(reader.json(cards, multiLine=True).dropna(subset=["model_version"]))
         return entries
 

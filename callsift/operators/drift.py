@@ -172,9 +172,12 @@ def apply_test(compared: DataFrame, test: Column) -> DataFrame:
     return compared.select("*", F.inline(F.array(test)))
 
 
-def feature_drift(baseline: DataFrame, current: DataFrame, day: str, days: Sequence[date] | None = None) -> DataFrame:
-    """Test every shared model feature of every day with the test that suits it."""
-    tested = apply_test(compare_distributions(baseline, current, day, days=days), fitting_test())
+def feature_drift(
+    baseline: DataFrame, current: DataFrame, day: str, days: Sequence[date] | None = None, test: Column | None = None
+) -> DataFrame:
+    """Test every shared model feature of every day, by default with the test that suits it."""
+    compared = compare_distributions(baseline, current, day, days=days)
+    tested = apply_test(compared, fitting_test() if test is None else test)
     return tested.select(
         day, "feature", *SIZES, "distinct_values", "test", "statistic", "p_value", "threshold", "drifted"
     )

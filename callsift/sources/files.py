@@ -37,16 +37,16 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    storage, location = _locate(spark, pattern)
-    return bool(storage.globStatus(location))
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     storage, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def expand(spark: SparkSession, pattern: str) -> list[str]:
+    """The matches of a glob as paths for Spark's readers, which fail on a glob without a match and warn on any."""
+    return [literal(path) for path in glob(spark, pattern)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     storage, location = _locate(spark, path)
     with closing(storage.create(location, True)) as stream:

@@ -15,7 +15,7 @@ from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, subs
 from callsift.sources import files
 from callsift.sources.feeds import read_csv, read_header
 from callsift.sources.scratch import materialize
-from callsift.sources.tables import file_stream
+from callsift.sources.tables import empty_table, file_stream
 
 _LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _PART_NAME = r"(?<=\.csv)/part-[^/]*\z"
@@ -40,8 +40,10 @@ class Landing:
 
     def keys(self, pattern: str = "") -> DataFrame:
         """The ``file_key`` of every file that is not empty, without opening any."""
-        listing = self.spark.read.format("binaryFile").load(f"{self.folder}/{pattern}", recursiveFileLookup=True)
-        return self._keys_of(listing).distinct()
+        paths = files.expand(self.spark, f"{self.folder}/{pattern}")
+        if not paths:
+            return empty_table(self.spark, {"file_key": "string"})
+        return self._keys_of(self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)).distinct()
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``file_key`` of each file as it arrives."""
@@ -65,8 +67,6 @@ class Landing:
         )
 
     def _dated_keys(self, pattern: str) -> dict[str, date]:
-        if not files.any_match(self.spark, f"{self.folder}/{pattern}"):
-            return {}
         key = F.col("file_key")
         dated = self.keys(pattern).where(is_call_file(key)).withColumn("batch_date", batch_date_of(key)).dropna()
         return dict(dated.collect())

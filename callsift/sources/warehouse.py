@@ -98,11 +98,11 @@ class Warehouse:
 
     def read(self, table: Table, within: Partitions | None = None) -> DataFrame:
         """The table, or only the chosen partitions, which are then the only ones listed. Unwritten means empty."""
-        pattern = self._pattern(table, within) if within else self.path(table)
-        if not files.any_match(self.spark, pattern):
+        paths = files.expand(self.spark, self._pattern(table, within) if within else self.path(table))
+        if not paths:
             return empty_table(self.spark, table.schema)
         reader = self.spark.read.format(table.format).options(**_READ_OPTIONS.get(table.format, {}))
-        rows = reader.load(pattern, schema=ddl(table.schema), basePath=self.path(table)).select(*table.schema)
+        rows = reader.load(paths, schema=ddl(table.schema), basePath=self.path(table)).select(*table.schema)
         # No partition value is null, but Spark reads empty text back as that.
         return rows.fillna("", table.partition_by) if table.partition_by else rows
 

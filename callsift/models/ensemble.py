@@ -9,7 +9,8 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.models.model import LEARNERS, vote_column, with_soft_vote
@@ -104,10 +105,17 @@ def _estimator(learner: str, settings: Settings, size: int) -> Estimator:
     raise ValueError(f"the learner must be one of {', '.join(LEARNERS)}, not {learner!r}")
 
 
+def _drop_summary(model: JavaModel, spark: SparkSession) -> None:
+    """A training summary holds the session, which Spark 4.1 cannot send to tasks once it has seen an Observation."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+
+
 def fit_learner(matrix: TrainingMatrix, learner: str, settings: Settings = STANDARD) -> Transformer:
     """Fit one learner. The result adds its class probabilities in a column named after it."""
-    estimator = _estimator(learner, settings, matrix.size).setFeaturesCol("vector")
-    return estimator.fit(matrix.rows).setProbabilityCol(learner).setRawPredictionCol("").setPredictionCol("")
+    model = _estimator(learner, settings, matrix.size).setFeaturesCol("vector").fit(matrix.rows)
+    _drop_summary(model, matrix.rows.sparkSession)
+    return model.setProbabilityCol(learner).setRawPredictionCol("").setPredictionCol("")
 
 
 def assemble(members: Sequence[Transformer]) -> PipelineModel:

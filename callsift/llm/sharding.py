@@ -1,8 +1,8 @@
 """Dealing a corpus into shards that are even in bytes, tokens and rows at once, by vector bin packing.
 
-Groups are placed one by one, each in the shard whose free capacity has the highest dot product
-with it (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011). That rule is sequential, so it runs in
-two steps. The few groups that are heavy against a shard's capacity are placed first. All others are dealt into
+Groups are placed one by one, each in the shard whose free capacity has the highest dot product with it
+(Panigrahy et al., "Heuristics for Vector Bin Packing", 2011). That rule is sequential, so it runs in two
+steps. The few groups that are heavy against a shard's capacity are placed first. All others are dealt into
 lanes of a few thousand, and each lane fills its own share of the remaining capacity, in parallel.
 """
 
@@ -22,6 +22,8 @@ _DIMENSIONS = ("size", "tokens", "rows")
 # A group is heavy above this share of one shard, so there are at most 64 per shard and dimension.
 _HEAVY_SHARE = 1 / 64
 _LANE_GROUPS_PER_SHARD = 256
+_SWEEPS = 8
+_SWEEP_GROUPS = 100
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -47,11 +49,10 @@ def _capacity(filled: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _placing_order(weights: np.ndarray) -> np.ndarray:
-    """Largest first and smallest last. In between, large and small take turns, so a shard can pick what it lacks."""
-    falling = np.argsort(-weights, kind="stable")
-    first, larger, smaller, last = np.split(falling, len(weights) * np.array([1, 4, 7]) // 8)
-    turns = np.argsort(np.concatenate([np.arange(len(larger)), np.arange(len(smaller))]), kind="stable")
-    return np.concatenate([first, np.concatenate([larger, smaller])[turns], last])
+    """The largest first, then the rest in several falling sweeps, so that shards have all sizes to pick from."""
+    largest, rest = np.split(np.argsort(-weights, kind="stable"), [len(weights) // (2 * _SWEEPS)])
+    sweeps = min(len(rest) // _SWEEP_GROUPS + 1, _SWEEPS)
+    return np.concatenate([largest, *(rest[start::sweeps] for start in range(sweeps))])
 
 
 def place_groups(loads: np.ndarray, filled: np.ndarray, total: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Where models are kept, which one scoring loads, and which one is in production."""
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -26,6 +27,7 @@ PROMOTION_F1 = 0.80
 VERSION_PREFIX = "vote_1day_"
 
 _CARD_FILE = "metrics.json"
+_STAMPED = re.compile(r"(.*_)(2[0-9]{7}_[0-9]{6})", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,13 @@ class ModelCatalog:
         """A name for a model trained ``now`` that sorts after every version in the catalog."""
         stamp = f"{now:%Y%m%d_%H%M%S}"
         newest = self.cards().agg(F.max("model_version")).first()[0] or ""
-        return VERSION_PREFIX + stamp if VERSION_PREFIX + stamp > newest else f"{newest}_{stamp}"
+        if VERSION_PREFIX + stamp > newest:
+            return VERSION_PREFIX + stamp
+        if not (stamped := _STAMPED.fullmatch(newest)):
+            return f"{newest}_{stamp}"
+        # A stamp is replaced rather than added to, so that names do not grow. One from the future is counted on.
+        digits = str(max(int(stamp.replace("_", "")), int(stamped[2].replace("_", "")) + 1))
+        return f"{stamped[1]}{digits[:8]}_{digits[8:]}"
 
     def _folder(self, version: str) -> str:
         if not self.trained:

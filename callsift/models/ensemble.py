@@ -26,7 +26,11 @@ _LOGISTIC_TOLERANCE = 1e-10
 
 @dataclass(frozen=True)
 class Settings:
-    """The learners' parameters. The defaults are the standard ensemble."""
+    """The learners' parameters. The defaults are the standard ensemble.
+
+    Deep trees grow with their rows, and a forest must fit into one process, so at most ``max_fit_rows`` labelled
+    rows are fitted on. Features, scores and metrics always cover every row.
+    """
 
     forest_trees: int = 100
     forest_depth: int = 20
@@ -34,6 +38,7 @@ class Settings:
     boost_depth: int = 3
     learning_rate: float = 0.1
     logistic_iterations: int = 1000
+    max_fit_rows: int = 200_000
     seed: int = 42
 
 
@@ -58,8 +63,15 @@ def _task_count(rows: int) -> int:
     return math.ceil(max(math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
 
 
-def training_matrix(labelled: DataFrame) -> TrainingMatrix:
-    """Prepare labelled caller-days for fitting.
+def _draw(labelled: DataFrame, label: int, rows: int, among: int, seed: int) -> DataFrame:
+    """So many rows of a label, by the hash of their keys. They are thinned first, so that few reach the last task."""
+    chance = F.pmod(F.xxhash64(*SUBSCRIBER_DAY, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
+    likely = labelled.where((F.col("label") == label) & (chance < (1.2 * rows + 100) / among))
+    return likely.orderBy(chance, *SUBSCRIBER_DAY).limit(rows)
+
+
+def training_matrix(labelled: DataFrame, settings: Settings = STANDARD) -> TrainingMatrix:
+    """Prepare labelled caller-days for fitting. Of too many, a sample with the same share of fraud is taken.
 
     The learners draw their samples by position. The rows are therefore put in an order that depends only
     on their keys and checkpointed, so that neither a rerun nor a lost executor changes the model.
@@ -69,6 +81,11 @@ def training_matrix(labelled: DataFrame) -> TrainingMatrix:
         found = f"{counts.get(1, 0)} fraud and {counts.get(0, 0)} honest"
         raise ValueError(f"training needs rows of both labels, but has {found} rows")
     size = counts[0] + counts[1]
+    if size > (bound := max(settings.max_fit_rows, 2)):
+        frauds = min(math.ceil(bound * counts[1] / size), bound - 1)
+        drawn = {0: bound - frauds, 1: frauds}
+        honest, fraud = (_draw(labelled, label, drawn[label], counts[label], settings.seed) for label in (0, 1))
+        labelled, counts, size = honest.union(fraud), drawn, bound
     weight = F.when(F.col("label") == 1, size / (2 * counts[1])).otherwise(size / (2 * counts[0]))
     ordered = labelled.repartition(_task_count(size), *SUBSCRIBER_DAY).sortWithinPartitions(*SUBSCRIBER_DAY)
     rows = _assembler().transform(ordered).select("vector", "label", weight.alias("weight"))
@@ -126,7 +143,7 @@ def fit_ensemble(
     labelled: DataFrame, settings: Settings = STANDARD, learners: Sequence[str] = LEARNERS
 ) -> PipelineModel:
     """Fit the learners side by side on the unscaled features."""
-    matrix = training_matrix(labelled)
+    matrix = training_matrix(labelled, settings)
     fits = (partial(fit_learner, matrix, learner, settings) for learner in learners)
     return assemble(concurrently(labelled.sparkSession, *fits))
 
@@ -140,7 +157,8 @@ def score_with_pipeline(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def feature_importance(labelled: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Each feature's share of the forest's decrease in impurity, beside its means for fraud and honest days."""
-    importances = fit_learner(training_matrix(labelled), "forest", settings).featureImportances.toArray().tolist()
+    forest = fit_learner(training_matrix(labelled, settings), "forest", settings)
+    importances = forest.featureImportances.toArray().tolist()
     fraud = F.col("label") == 1
     rows = (
         F.struct(

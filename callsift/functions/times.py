@@ -40,6 +40,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_YEAR_FIRST}\z"), text.try_cast("date"))
 
 
+def lacks_seconds(text: Column) -> Column:
+    """Whether a readable call time stops at the minute."""
+    return F.length(F.trim(text)) == len("yyyy-MM-dd HH:mm")
+
+
 def second_of_day(time: Column) -> Column:
     return F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.times import second_of_day
+from callsift.functions.times import lacks_seconds, second_of_day
 from callsift.functions.values import is_not, total
 from callsift.operators.activity import activity_legs
 from callsift.operators.cleaning import is_complete, readable_legs
 from callsift.operators.features import CALLS, TALK_TIME, caller_day_totals, with_high_activity_flag, with_ratios
-from callsift.operators.labels import mark_members, reported_days, usable_reports
+from callsift.operators.labels import legs_made_by, mark_members, reported_days, usable_reports
 from callsift.operators.ordered import so_far
 from callsift.operators.skew import find_hot_keys, salted_join
 from callsift.operators.verdicts import LOG_KEY, latest
-from callsift.schemas import CALLEE, CALLER, SUBSCRIBER_DAY
+from callsift.schemas import ACTIVITY_COLUMNS, CALLEE, CALLER, SUBSCRIBER_DAY
 from callsift.sources.scratch import materialize
 
 # A SIM box calls almost nobody twice.
@@ -95,7 +95,7 @@ def fraud_exposure(legs: DataFrame, log: DataFrame, reports: DataFrame) -> DataF
     Those of later days are what blocking the number at its first flag would have saved.
     """
     suspects = materialize(detection_lead_time(log, reports).select("msisdn", "first_reported", "first_flagged"))
-    own_legs = legs.join(suspects.select(F.col("msisdn").alias(CALLER)), CALLER, "left_semi")
+    own_legs = legs_made_by(legs.select(*ACTIVITY_COLUMNS), suspects)
     caller_days = activity_legs(own_legs).groupBy(F.col(CALLER).alias("msisdn"), "call_date")
     avoidable = F.col("call_date") > F.col("first_flagged")
     return (
@@ -112,13 +112,16 @@ def fraud_exposure(legs: DataFrame, log: DataFrame, reports: DataFrame) -> DataF
 def overlapping_calls(legs: DataFrame) -> DataFrame:
     """The caller-days with calls to several callees at once, which one handset does not make but a gateway does.
 
-    A leg holds its line for whole seconds, until midnight at most. The legs that begin and end in a second
-    are netted first, so a sweep through a day sorts at most one row per second, however many legs there are.
+    A leg holds its line for whole seconds, until midnight at most. One whose time gives only the minute may have
+    begun up to 59 seconds later, so only the seconds that it held for certain count. The legs that begin and end in
+    a second are netted first, so a sweep through a day sorts at most one row per second, however many legs there are.
     """
-    caller_day, start = [CALLER, "call_date"], second_of_day(F.col("started_at"))
+    caller_day, earliest = [CALLER, "call_date"], second_of_day(F.col("started_at"))
     lasting = readable_legs(legs.where(is_complete([CALLER, CALLEE, "duration"]) & (F.col("duration") >= 1)))
-    end = F.floor(F.least(start + F.col("duration"), F.lit(_SECONDS_PER_DAY)))
-    changes = lasting.select(*caller_day, CALLEE, F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))))
+    start = earliest + F.when(lacks_seconds(F.col("datetimeofcall")), 59).otherwise(0)
+    end = F.floor(F.least(earliest + F.col("duration"), F.lit(_SECONDS_PER_DAY)))
+    held = lasting.where(start < end)
+    changes = held.select(*caller_day, CALLEE, F.explode(F.create_map(start, F.lit(1), end, F.lit(-1))))
 
     def sweep(steps: DataFrame, keys: list[str]) -> DataFrame:
         netted = steps.groupBy(*keys, "second").agg(F.sum("change").alias("change"))

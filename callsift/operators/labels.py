@@ -7,6 +7,7 @@ from callsift.functions.times import parse_report_date
 from callsift.operators.cleaning import is_complete, readable_legs
 from callsift.operators.days import EARLY_SHARE, distinct_days, split_days
 from callsift.operators.features import training_features
+from callsift.operators.skew import find_hot_keys, salted_join
 from callsift.schemas import CALLER, MODEL_FEATURES, RECORD_COLUMNS, SUBSCRIBER_DAY
 from callsift.session import month_first
 from callsift.sources.scratch import materialize
@@ -90,14 +91,19 @@ def label_balance(labelled: DataFrame) -> DataFrame:
     )
 
 
+def legs_made_by(legs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The legs whose caller is one of the distinct ``msisdn``. A dialler's are spread over many tasks."""
+    hot_callers = find_hot_keys(legs.dropna(subset=[CALLER]), [CALLER])
+    return salted_join(legs, numbers.select(F.col("msisdn").alias(CALLER)), [CALLER], hot_callers)
+
+
 def suspect_coverage(legs: DataFrame, reports: DataFrame) -> DataFrame:
     """For each reported subscriber-day, whether it becomes a training label and, if not, why."""
     reported = materialize(reported_days(reports))
     legs = legs.select(*RECORD_COLUMNS)
-    suspects = reported.select(F.col("msisdn").alias(CALLER)).distinct()
-    # As a table, the suspects are broadcast if they are few; if not, adaptive execution splits hot callers.
+    suspects = materialize(reported.select("msisdn").distinct())
     made = materialize(
-        readable_legs(legs.join(materialize(suspects), CALLER, "left_semi"))
+        readable_legs(legs_made_by(legs, suspects))
         .groupBy(F.col(CALLER).alias("msisdn"), F.col("call_date").alias("report_date"))
         .agg(
             F.count("*").alias("raw_legs"),

@@ -44,7 +44,9 @@ FRAUD_EXPOSURE = f"""
 OVERLAPPING_CALLS = f"""
     WITH ticks AS (
         SELECT callingmsisdn AS msisdn, calledmsisdn, call_date,
-            started_at + to_seconds(unnest(range(floor(least(duration, 86400))::INT))) AS tick
+            started_at + to_seconds(unnest(
+                range(if(datetimeofcall LIKE '%:%:%', 0, 59), floor(least(duration, 86400))::INT)
+            )) AS tick
         FROM ({TIMED_LEGS}) WHERE isfinite(duration) AND duration >= 1
     ), seconds AS (
         SELECT msisdn, call_date, count(DISTINCT calledmsisdn) AS lines

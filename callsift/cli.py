@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -20,10 +20,11 @@ from callsift.operators.sampling import DAILY_SAMPLE_ROWS
 from callsift.plans import daily, incremental, intake, monitoring, nightly, scoring, training
 from callsift.queries.index import all_queries
 from callsift.session import build_session
-from callsift.sources import outputs
+from callsift.sources import files, outputs
+from callsift.sources.database import LogDatabase
 from callsift.sources.feeds import read_feeds, read_suspect_lists
 from callsift.sources.landing import Landing
-from callsift.sources.tables import read_table, table_path
+from callsift.sources.tables import INPUT_TABLES, empty_table, read_table, table_path
 from callsift.sources.warehouse import Warehouse
 from callsift.streaming import legs as leg_streams
 from callsift.streaming import monitoring as log_streams
@@ -53,7 +54,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV values"},
     "imported-models": {"help": "a Parquet table of ensembles trained elsewhere"},
     "model-version": {"help": "by default the greatest"},
-    "baseline": {"help": "the Parquet training features against which drift is checked"},
+    "baseline": {"help": "the Parquet training features against which drift is checked; by default the warehouse's"},
+    "database": {"help": "the JDBC URL of a database with the tables prediction_log and drift_report"},
     "date": _DAY,
     "from": _DAY | {"dest": "first"},
     "to": _DAY | {"dest": "last"},
@@ -104,6 +106,15 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
 
+    def table_if_any(self, name: str) -> DataFrame:
+        exists = files.exists(self.spark, table_path(self.tables, name))
+        return self.table(name) if exists else empty_table(self.spark, INPUT_TABLES[name])
+
+    def baseline(self) -> str:
+        """The path of the baseline that training wrote to the warehouse, or else of that among the input tables."""
+        trained = self.warehouse.path(outputs.BASELINE_FEATURES)
+        return trained if files.exists(self.spark, trained) else table_path(self.tables, "baseline_features")
+
     def stream(self, name: str) -> DataFrame:
         return read_arrivals(self.spark, table_path(self.tables, name), name)
 
@@ -187,7 +198,7 @@ def daily_chain(run: Run) -> DataFrame:
 @command("warehouse", f"date {_LEGS} {_MODEL}")
 def nightly_run(run: Run) -> DataFrame:
     """Build, score and drift-check the activity features of one day, or of every day."""
-    return nightly.run_nightly(run.legs(), run.table("baseline_features"), run.model(), run.warehouse, run.options.date)
+    return nightly.run_nightly(run.legs(), run.baseline(), run.model(), run.warehouse, run.options.date)
 
 
 @command("warehouse from to", f"redo {_LEGS} {_MODEL}")
@@ -223,24 +234,44 @@ def train(run: Run) -> DataFrame:
 
 @command("warehouse", f"tables date imported-models {_LEARNERS}")
 def retrain(run: Run) -> DataFrame:
-    """Score a day's file, by default yesterday's, after retraining if its features have drifted."""
-    inputs = map(run.table, ("call_legs", "suspect_reports", "baseline_features"))
+    """Score a day's file, by default yesterday's, and retrain for the days after it if its features have drifted."""
+    inputs = run.table("call_legs"), run.table("suspect_reports"), run.spark.read.parquet(run.baseline())
     days = [run.options.date or monitoring.yesterday()]
     return training.retrain_on_drift(*inputs, run.catalog, run.warehouse, days, run.settings)
 
 
 @command("warehouse", "tables date")
 def drift(run: Run) -> DataFrame:
-    """Check a day's feature snapshot, by default yesterday's, against the baseline."""
+    """Check a day's feature snapshot, by default yesterday's, against the baseline, or else its logged scores."""
     days = [run.options.date] if run.options.date else None
-    return monitoring.monitor_drift(run.table("baseline_features"), run.table("feature_snapshots"), run.warehouse, days)
+    inputs = map(run.table_if_any, ("baseline_features", "feature_snapshots", "prediction_log"))
+    return monitoring.monitor_drift_with_fallback(*inputs, run.warehouse, days)
+
+
+@command("warehouse", "tables")
+def audit_log(run: Run) -> DataFrame:
+    """List the caller-days that were never logged, or were scored before their last legs arrived."""
+    return scoring.audit_log(run.table("call_legs"), run.table("prediction_log"), run.warehouse)
+
+
+@command("warehouse database", "date")
+def export_logs(run: Run) -> None:
+    """Add the scores and drift checks of a batch date, by default yesterday, to the database's logs."""
+    days, database = [run.options.date or monitoring.yesterday()], LogDatabase(run.spark, run.options.database)
+    database.add_predictions(run.warehouse.read(outputs.PREDICTION_LOG, outputs.PREDICTION_LOG.on(days)))
+    database.add_drift_checks(run.warehouse.read(outputs.DRIFT_REPORT, outputs.DRIFT_REPORT.on(days)))
 
 
-@command("warehouse", "tables date lookback tiers")
+@command("warehouse", "tables database date lookback tiers")
 def dashboard(run: Run) -> DataFrame:
     """Refresh the dashboard's panels as of a day, by default today."""
-    lookback = panels.Lookback(run.options.date or monitoring.today(), run.options.lookback)
-    if run.options.tables:
+    as_of = run.options.date or monitoring.today()
+    lookback = panels.Lookback(as_of, run.options.lookback)
+    if run.options.database:
+        database = LogDatabase(run.spark, run.options.database)
+        days = day_range(as_of - timedelta(days=run.options.lookback), as_of)
+        logs = database.predictions(days), database.drift_checks(days)
+    elif run.options.tables:
         logs = run.table("prediction_log"), run.table("drift_report")
     else:
         logs = run.warehouse.read(outputs.PREDICTION_LOG), run.warehouse.read(outputs.DRIFT_REPORT)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.tails import chi_square_tail, kolmogorov_tail, normal_two_sided_tail
-from callsift.functions.values import is_finite, percent_text, share, total
-from callsift.operators.days import day_table, distinct_days, each_day, split_days
-from callsift.operators.ordered import running_totals
+from callsift.functions.values import percent_text
+from callsift.operators.days import day_table, distinct_days, split_days
+from callsift.operators.distributions import compare_distributions
+from callsift.operators.ordered import with_serial_id
 from callsift.schemas import MODEL_FEATURES
 
 # A feature drifts from this distance on, or at this p-value; a day drifts from this share of its features on.
@@ -29,6 +30,10 @@ MIN_SPREAD = 0.001
 
 SIZES = ("baseline_rows", "current_rows")
 
+# What a day can be tested on, and how an alert calls it.
+FEATURES, SCORES = "features", "scores"
+_SUBJECTS = {FEATURES: "Feature drift detected — ", SCORES: "Score drift detected — "}
+
 
 def shared_features(baseline: DataFrame, current: DataFrame) -> list[str]:
     """The model features that both sides have, in model order."""
@@ -42,72 +47,9 @@ def few_valued_features(baseline: DataFrame, features: Sequence[str]) -> list[st
     return [name for name, estimate in zip(features, estimates) if estimate <= 4 * FEW_VALUES]
 
 
-def feature_values(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per finite ``value``, with ``keys`` and the index of its ``feature``, which is lighter than a name."""
-    numbers = F.array(*features).cast("array<double>")
-    return rows.select(*keys, F.posexplode(numbers).alias("feature", "value")).where(is_finite("value"))
-
-
-def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Turn the index in ``feature`` back into the name."""
-    return rows.withColumn("feature", F.get(F.lit(list(features)).cast("array<string>"), "feature"))
-
-
-def _value_counts(
-    baseline: DataFrame, current: DataFrame, day: str, days: Sequence[date], features: Sequence[str]
-) -> DataFrame:
-    """How often each value occurs on either side. The baseline is counted once and then shared by the days."""
-    expected = (
-        feature_values(baseline, [], features)
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("baseline"))
-        .withColumn(day, each_day(days))
-    )
-    observed = feature_values(current, [day], features).withColumn("current", F.lit(1))
-    both = expected.unionByName(observed, allowMissingColumns=True).groupBy(day, "feature", "value")
-    return both.agg(total("baseline").alias("baseline"), total("current").alias("current"))
-
-
-def compare_distributions(
-    baseline: DataFrame,
-    current: DataFrame,
-    day: str,
-    features: Sequence[str] | None = None,
-    days: Sequence[date] | None = None,
-) -> DataFrame:
-    """Per ``day`` of ``current`` and feature, the sizes and raw differences from which each test is read.
-
-    ``features`` defaults to the shared model features. Passing the ``days`` of ``current`` saves a scan.
-    """
-    features = shared_features(baseline, current) if features is None else features
-    days = distinct_days(current, day) if days is None else days
-    value = F.col("value")
-    counts = _value_counts(baseline, current, day, days, features).withColumn("mass", value * F.col("baseline"))
-    ladder = running_totals(counts, [day, "feature"], "value", ["baseline", "current", "mass"])
-
-    n, m = F.col("baseline_total"), F.col("current_total")
-    p, q = F.col("baseline") / n, F.col("current") / m
-    # How far apart the two cumulative distributions run between the previous value and this one.
-    gap = F.abs((F.col("baseline_so_far") - F.col("baseline")) / n - (F.col("current_so_far") - F.col("current")) / m)
-    pooled = (F.col("baseline") + F.col("current")) / (n + m)
-    entropy_gain = sum(F.when(side > 0, side * F.log(2 * side / (p + q))).otherwise(0.0) for side in (p, q))
-    return (
-        ladder.where((n > 0) & (m > 0))
-        .groupBy(day, "feature")
-        .agg(
-            F.max(n).alias("baseline_rows"),
-            F.max(m).alias("current_rows"),
-            F.count("*").alias("distinct_values"),
-            F.sum(q * value).alias("current_mean"),
-            F.sqrt(total(p * F.pow(value - F.col("mass_total") / n, 2), p > 0)).alias("baseline_spread"),
-            total(gap * (value - F.col("previous"))).alias("distance"),
-            F.max(gap).alias("largest_gap"),
-            (F.sum(entropy_gain) / 2).alias("divergence"),
-            F.when(F.min(p) > 0, F.sum(share(m * F.pow(q - p, 2), p))).alias("chi_square"),
-            F.max(share(F.abs(p - q), F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)))).alias("z"),
-        )
-        .transform(with_feature_names, features)
-    )
+def compare_features(baseline: DataFrame, current: DataFrame, day: str) -> DataFrame:
+    """The comparison of every shared model feature, from which each test is read."""
+    return compare_distributions(baseline, current, day, shared_features(baseline, current))
 
 
 def _outcome(test: str, statistic: Column, p_value: Column, threshold: float, drifted: Column) -> Column:
@@ -172,48 +114,48 @@ def apply_test(compared: DataFrame, test: Column) -> DataFrame:
     return compared.select("*", F.inline(F.array(test)))
 
 
-def feature_drift(
-    baseline: DataFrame, current: DataFrame, day: str, days: Sequence[date] | None = None, test: Column | None = None
-) -> DataFrame:
+def feature_drift(baseline: DataFrame, current: DataFrame, day: str, test: Column | None = None) -> DataFrame:
     """Test every shared model feature of every day, by default with the test that suits it."""
-    compared = compare_distributions(baseline, current, day, days=days)
-    tested = apply_test(compared, fitting_test() if test is None else test)
+    tested = apply_test(compare_features(baseline, current, day), fitting_test() if test is None else test)
     return tested.select(
         day, "feature", *SIZES, "distinct_values", "test", "statistic", "p_value", "threshold", "drifted"
     )
 
 
+def score_tests(log: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """Test the logged probabilities of the later days, or of those among ``days``, against the earlier ones."""
+    earlier, later = split_days(distinct_days(log, "activity_date"))
+    tested = later if days is None else sorted(set(later) & set(days))
+    baseline, current = (log.where(F.col("activity_date").isin(side)) for side in (earlier, tested))
+    return apply_test(compare_distributions(baseline, current, "activity_date", ["fraud_probability"]), wasserstein())
+
+
 def score_drift(log: DataFrame) -> DataFrame:
     """The drift of the logged probabilities of the later days from those of the earlier ones."""
-    _, later = split_days(distinct_days(log, "activity_date"))
-    is_later = F.col("activity_date") >= later[0] if later else F.lit(False)
-    baseline, current = log.where(~is_later), log.where(is_later)
-    compared = compare_distributions(baseline, current, "activity_date", ["fraud_probability"], later)
-    return apply_test(compared, wasserstein()).select(
+    return score_tests(log).select(
         "activity_date", *SIZES, F.col("current_mean").alias("mean_probability"), "distance", "statistic", "drifted"
     )
 
 
-def as_drift_log(tests: DataFrame, day: str) -> DataFrame:
-    """Test results as rows of the drift log. The score is the figure that was held against the threshold."""
-    now = F.current_timestamp()
-    return tests.select(
-        F.unix_millis(now).alias("report_id"),
-        F.col(day).alias("report_date"),
-        "feature",
-        F.coalesce("p_value", "statistic").alias("drift_score"),
-        F.col("drifted").alias("drift_detected"),
-        now.alias("created_at"),
-        "test",
-        "threshold",
+def as_drift_log(tests: DataFrame) -> DataFrame:
+    """Test results with their ``job`` and ``report_date`` as rows of the drift log.
+
+    The score is the figure that was held against the threshold.
+    """
+    return with_serial_id(tests, "report_id", "feature", ["report_date", "job"]).withColumns(
+        {
+            "drift_score": F.coalesce("p_value", "statistic"),
+            "drift_detected": F.col("drifted"),
+            "created_at": F.current_timestamp(),
+        }
     )
 
 
-def daily_drift(drift_log: DataFrame, drifted_share: float = DRIFTED_SHARE) -> DataFrame:
+def daily_drift(drift_log: DataFrame, drifted_share: float = DRIFTED_SHARE, keys: Sequence[str] = ()) -> DataFrame:
     """The verdict on each logged day. A feature has drifted if any of its rows of that day says so."""
     drifted_names = F.sort_array(F.collect_set(F.when(F.col("drift_detected"), F.col("feature"))))
     tested, drifted = F.size(F.collect_set("feature")), F.size(drifted_names)
-    return drift_log.groupBy("report_date").agg(
+    return drift_log.groupBy(*keys, "report_date").agg(
         tested.alias("features_tested"),
         drifted.alias("features_drifted"),
         (drifted / tested).alias("drift_share"),
@@ -233,11 +175,12 @@ def with_untested_days(verdicts: DataFrame, days: Sequence[date]) -> DataFrame:
     ).fillna({"features_tested": 0, "features_drifted": 0, "drift_detected": False})
 
 
-def drift_alerts(verdicts: DataFrame) -> DataFrame:
+def drift_alerts(verdicts: DataFrame, source: str = FEATURES, keys: Sequence[str] = ()) -> DataFrame:
     """The notice to send for each drifted day."""
     return verdicts.where("drift_detected").select(
+        *keys,
         "report_date",
-        F.concat(F.lit("Feature drift detected — "), F.col("report_date").cast("string")).alias("subject"),
+        F.concat(F.lit(_SUBJECTS[source]), F.col("report_date").cast("string")).alias("subject"),
         F.col("features_drifted").alias("drifted_count"),
         F.array_join("drifted_columns", ", ").alias("drifted_names"),
         "drift_share",

@@ -4,6 +4,7 @@ A window sorts each group in one task. A large group is therefore cut into slice
 values; each slice is summed by itself, and adds what the slices before it hold.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
@@ -14,6 +15,7 @@ from callsift.session import max_group_rows, shuffle_partitions
 from callsift.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 4
+_MOST_ROWS_PER_SLICE = 1_000_000
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -38,6 +40,17 @@ def _accumulate(
     )
 
 
+def value_slices(counts: DataFrame, keys: Sequence[str], value: str) -> tuple[DataFrame, list[float]]:
+    """Add the ``slice`` of each row's value, and give the bounds of the slices. Small groups need only one."""
+    if _groups_are_small(counts, keys):
+        return counts.withColumn("slice", F.lit(0)), [-math.inf, math.inf]
+    partitions = shuffle_partitions(counts.sparkSession)
+    slices = max(_SLICES_PER_PARTITION * partitions, counts.count() // _MOST_ROWS_PER_SLICE)
+    cutter = QuantileDiscretizer(inputCol=value, outputCol="slice", numBuckets=slices, relativeError=0.25 / slices)
+    cuts = cutter.fit(counts)
+    return cuts.transform(counts).withColumn("slice", F.col("slice").cast("int")), list(cuts.getSplits())
+
+
 def running_totals(
     counts: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[str], descending: bool = False
 ) -> DataFrame:
@@ -45,13 +58,10 @@ def running_totals(
 
     ``counts`` has one row per group and finite number ``value``, and no nulls.
     """
-    counts = materialize(counts)
-    if _groups_are_small(counts, keys):
-        return _accumulate(counts, keys, value, amounts, descending)
+    sliced, bounds = value_slices(materialize(counts), keys, value)
+    if len(bounds) == 2:
+        return _accumulate(sliced.drop("slice"), keys, value, amounts, descending)
 
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
-    cutter = QuantileDiscretizer(inputCol=value, outputCol="slice", numBuckets=slices, relativeError=0.25 / slices)
-    sliced = cutter.fit(counts).transform(counts).withColumn("slice", F.col("slice").cast("int"))
     slice_keys = [*keys, "slice"]
     last_value = F.min(value) if descending else F.max(value)
     per_slice = sliced.groupBy(*slice_keys).agg(last_value.alias(value), *(F.sum(name).alias(name) for name in amounts))
@@ -70,6 +80,18 @@ def running_totals(
     )
 
 
+def percentile_of_ladder(fraction: float, where: Column | None = None) -> Column:
+    """An aggregate over the ``running_totals`` of a ``count`` per ``value``: the linearly interpolated percentile."""
+    # The value that holds the position just above the percentile decides: either it also holds the one
+    # just below, or the percentile lies between it and the value before it.
+    position = (F.col("count_total") - 1) * fraction
+    first_held = F.col("count_so_far") - F.col("count")
+    between = (first_held - position) * F.col("previous") + (position - (first_held - 1)) * F.col("value")
+    percentile = F.when(position >= first_held, F.col("value")).otherwise(between)
+    decides = F.ceil(position).between(first_held, F.col("count_so_far") - 1)
+    return F.max(F.when(decides if where is None else decides & where, percentile))
+
+
 def exact_percentile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float) -> DataFrame:
     """One row per group with the exact, linearly interpolated percentile of each column.
 
@@ -82,20 +104,22 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     numbers = rows.select(*keys, *(F.col(name).cast("double") for name in columns))
     counts = numbers.unpivot(list(keys), list(columns), "measure", "value").groupBy(*keys, "measure", "value").count()
     ranked = running_totals(counts, [*keys, "measure"], "value", ["count"])
-
-    # The value that holds the position just above the percentile decides: either it also holds the one
-    # just below, or the percentile lies between it and the value before it.
-    position = (F.col("count_total") - 1) * fraction
-    first_held = F.col("count_so_far") - F.col("count")
-    between = (first_held - position) * F.col("previous") + (position - (first_held - 1)) * F.col("value")
-    percentile = F.when(position >= first_held, F.col("value")).otherwise(between)
-    return (
-        ranked.where(F.ceil(position).between(first_held, F.col("count_so_far") - 1))
-        .groupBy(*keys)
-        .agg(*(F.max(F.when(F.col("measure") == name, percentile)).alias(name) for name in columns))
-    )
+    percentiles = (percentile_of_ladder(fraction, F.col("measure") == name).alias(name) for name in columns)
+    return ranked.groupBy(*keys).agg(*percentiles)
 
 
 def top_places(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``place`` from 1. Each task passes on only its own best."""
     return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def with_serial_id(rows: DataFrame, name: str, key: str, order: Sequence[str]) -> DataFrame:
+    """Add an id that is unique, rises from run to run, and within a run rises with ``order`` for each ``key``.
+
+    Ids count up from the run's start in nanoseconds, in interleaved buckets that need no shared counter. No run
+    writes a row per nanosecond, so the next one starts above them.
+    """
+    buckets = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*order, key)).cast("bigint")
+    return rows.withColumn(name, F.unix_micros(F.current_timestamp()) * 1000 + place * buckets + bucket)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.functions.values import is_present
 from callsift.operators.cleaning import readable_legs
 from callsift.operators.days import each_period
-from callsift.operators.drift import feature_values, with_feature_names
+from callsift.operators.distributions import feature_values, with_feature_names
 from callsift.operators.features import CALLS, TALK_TIME, calling_volume
 from callsift.schemas import CALL_RECORD, CALLEE, CALLER
 

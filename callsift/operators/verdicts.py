@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators.ordered import with_serial_id
 from callsift.schemas import VERDICT
 
 DEFAULT_THRESHOLD = 0.5
@@ -14,8 +15,6 @@ REPORTED_PLACES = 4
 
 LOG_KEY = ("msisdn", "activity_date")
 
-_IDS_PER_MILLISECOND = 100_000
-
 
 def risk_tier(probability: Column, threshold: float) -> Column:
     low = probability < threshold * MEDIUM_SHARE
@@ -40,16 +39,14 @@ def round_probability(judged: DataFrame) -> DataFrame:
     return judged.withColumn("fraud_probability", F.bround("fraud_probability", REPORTED_PLACES))
 
 
-def stamp_for_log(judged: DataFrame, origin: str) -> DataFrame:
+def stamp_for_log(judged: DataFrame, origin: Column | str) -> DataFrame:
     """Add what the log records about a scoring: the job and record it came from, its time and its ``log_id``.
 
-    The id orders the scorings of one subscriber-day, by time and then by ``batch_date``. It is not unique
-    across subscriber-days, which would take a counter shared by all tasks.
+    The id is unique, and orders the scorings of one subscriber-day by time and then by ``batch_date``.
     """
-    now = F.current_timestamp()
-    log_id = F.unix_millis(now) * _IDS_PER_MILLISECOND + F.pmod(F.unix_date("batch_date"), _IDS_PER_MILLISECOND)
     record_id = F.col("record_id") if "record_id" in judged.columns else F.lit(None)
-    return judged.withColumns({"origin": F.lit(origin), "record_id": record_id, "predicted_at": now, "log_id": log_id})
+    stamps = {"origin": F.lit(origin), "record_id": record_id, "predicted_at": F.current_timestamp()}
+    return with_serial_id(judged.withColumns(stamps), "log_id", "msisdn", ["batch_date", "origin", "activity_date"])
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:

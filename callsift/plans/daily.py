@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +21,12 @@ from callsift.operators.days import day_table, distinct_days
 from callsift.operators.features import daily_file_features, model_features
 from callsift.operators.verdicts import stamp_for_log
 from callsift.plans.intake import read_extracts, read_landed_legs, write_extracts
-from callsift.plans.monitoring import monitor_drift, publish_fraud_rates
+from callsift.plans.monitoring import publish_fraud_rates, record_drift, try_drift_tests
 from callsift.schemas import EXTRACT_COLUMNS, STITCH_COLUMNS, VERDICT
 from callsift.session import concurrently
 from callsift.sources import outputs
 from callsift.sources.landing import Landing
 from callsift.sources.scratch import materialize
-from callsift.sources.tables import empty_table
 from callsift.sources.warehouse import Partitions, Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,7 +62,7 @@ def score_snapshots_of(days: Sequence[date], model: Model, warehouse: Warehouse)
     """Log and report the scores of the written snapshots of ``days``, and return them."""
     judged = model.judge(_snapshots(warehouse, days))
     rows = judged.withColumnsRenamed({"snapshot_date": "batch_date", "call_date": "activity_date"})
-    warehouse.replace(outputs.PREDICTION_LOG, stamp_for_log(rows, ORIGIN), _own_log_rows(model, days), clustered=True)
+    warehouse.replace(outputs.PREDICTION_LOG, stamp_for_log(rows, ORIGIN), _own_log_rows(model, days))
 
     scores = daily_scores(warehouse, model, days)
     report = scores.withColumnsRenamed({"msisdn": "MSISDN", "call_date": "DATE"})
@@ -110,14 +107,12 @@ def score_landed_legs(landing: Landing, model: Model, warehouse: Warehouse) -> D
 
 
 def _drift_verdicts(days: Sequence[date], warehouse: Warehouse, baseline: str | None) -> DataFrame:
-    """The drift verdict of each day, or no rows if the check cannot run: the scores stand without it."""
-    spark = warehouse.spark
-    try:
-        expected = spark.read.parquet(baseline or warehouse.path(outputs.BASELINE_FEATURES))
-        verdicts = monitor_drift(expected, _snapshots(warehouse, days), warehouse, days)
-    except (PySparkException, Py4JJavaError):
-        log.exception("the drift check could not run, so the summaries have no drift verdict")
-        return empty_table(spark, {"batch_date": "date", "drift_detected": "boolean", "drift_share": "double"})
+    """The drift verdict of each day. If the check cannot run, no day has drifted and none has a share."""
+    tests = try_drift_tests(_snapshots(warehouse, days), "snapshot_date", warehouse, baseline)
+    if tests is None:
+        untested = {"drift_detected": F.lit(False), "drift_share": F.lit(None).cast("double")}
+        return day_table(warehouse.spark, days, "batch_date").withColumns(untested)
+    verdicts = record_drift(tests, "snapshot_date", days, warehouse)
     return verdicts.select(F.col("report_date").alias("batch_date"), "drift_detected", "drift_share")
 
 

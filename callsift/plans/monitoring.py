@@ -1,18 +1,26 @@
 """Jobs that watch the model: the drift check, the tracking table and the dashboard."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators import drift, metrics, panels
-from callsift.operators.days import distinct_days
+from callsift.operators.days import day_table, distinct_days
 from callsift.session import concurrently
-from callsift.sources import outputs
+from callsift.sources import files, outputs
+from callsift.sources.scratch import materialize
 from callsift.sources.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
+DRIFT_JOB = "drift"
+
 
 def today() -> date:
     return datetime.now(timezone.utc).date()
@@ -22,42 +30,110 @@ def yesterday() -> date:
     return today() - timedelta(days=1)
 
 
-def _replace_days(warehouse: Warehouse, table: Table, rows: DataFrame, job: str, days: Sequence[date]) -> DataFrame:
-    return warehouse.replace(table, rows.withColumn("job", F.lit(job)), table.on(days, job=job))
-
-
 def publish_fraud_rates(rates: DataFrame, day: str, days: Sequence[date], warehouse: Warehouse) -> None:
     """Publish each day's ``fraud_rate`` where the fraud-rate alarm reads it."""
-    points = metrics.as_metric_points(rates, day, {metrics.FRAUD_RATE: "fraud_rate"})
-    _replace_days(warehouse, outputs.METRIC_POINTS, points, "scoring", days)
+    runs = rates.withColumn("job", F.lit("scoring"))
+    points = metrics.as_metric_points(runs, day, {metrics.FRAUD_RATE: "fraud_rate"})
+    warehouse.replace(outputs.METRIC_POINTS, points, outputs.METRIC_POINTS.on(days, job="scoring"))
 
 
-def monitor_drift(
-    baseline: DataFrame,
-    snapshots: DataFrame,
+def try_drift_tests(current: DataFrame, day: str, warehouse: Warehouse, baseline: str | None) -> DataFrame | None:
+    """Test features against those at the path ``baseline``, by default the warehouse's own.
+
+    Scores stand without a drift check, so a baseline that is absent or unreadable is logged and gives None.
+    """
+    path = baseline or warehouse.path(outputs.BASELINE_FEATURES)
+    if not files.glob(warehouse.spark, path):
+        logger.warning("there is no baseline at %s, so drift is not checked", path)
+        return None
+    try:
+        return drift.feature_drift(warehouse.spark.read.parquet(path), current, day)
+    except (PySparkException, Py4JJavaError):
+        logger.exception("the drift check against %s could not run", path)
+        return None
+
+
+def log_drift(
+    tests: DataFrame, warehouse: Warehouse, jobs: Sequence[str], days: Sequence[date] | None, source: str
+) -> DataFrame:
+    """Replace the log rows and alerts of these jobs and days, and return the verdict per ``job`` and day."""
+
+    def replace(table: Table, rows: DataFrame) -> DataFrame:
+        return warehouse.replace(table, rows, {**table.on(days), "job": jobs})
+
+    verdicts = drift.daily_drift(replace(outputs.DRIFT_REPORT, drift.as_drift_log(tests)), keys=["job"])
+    replace(outputs.DRIFT_ALERTS, drift.drift_alerts(verdicts, source, ["job"]).withColumn("source", F.lit(source)))
+    return verdicts
+
+
+def record_drift(
+    tests: DataFrame,
+    day: str,
+    days: Sequence[date],
     warehouse: Warehouse,
-    days: Sequence[date] | None = None,
-    job: str = "drift",
+    job: str = DRIFT_JOB,
+    source: str = drift.FEATURES,
 ) -> DataFrame:
-    """Test the snapshots of ``days``, by default yesterday, and return one verdict per day.
+    """Record the tests of ``days``, and return one verdict for each of them.
 
-    Each feature's result is logged, each tested day publishes its share and verdict, and each drifted day
-    gets an alert. A rerun replaces what the same ``job`` wrote for these days.
+    Each result is logged, each tested day publishes its verdict, and each drifted day gets an alert. A rerun
+    replaces what the same ``job`` wrote for these days.
     """
+    own = tests.where(F.col(day).isin(list(days))).withColumns({"report_date": F.col(day), "job": F.lit(job)})
+    verdicts = log_drift(own, warehouse, [job], days, source)
+    published = {metrics.DRIFT_DETECTED: "drift_detected"}
+    if source == drift.FEATURES:
+        published[metrics.DRIFT_SHARE] = "drift_share"
+    points = metrics.as_metric_points(verdicts, "report_date", published)
+    warehouse.replace(outputs.METRIC_POINTS, points, outputs.METRIC_POINTS.on(days, job=job))
+    return drift.with_untested_days(verdicts.drop("job"), days)
+
+
+def monitor_drift(
+    baseline: DataFrame, snapshots: DataFrame, warehouse: Warehouse, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Test and record the snapshots of ``days``, by default yesterday, and return one verdict per day."""
     days = [yesterday()] if days is None else list(days)
-    current = snapshots.where(F.col("snapshot_date").isin(days))
-    tests = drift.feature_drift(baseline, current, "snapshot_date", days)
-    logged = _replace_days(warehouse, outputs.DRIFT_REPORT, drift.as_drift_log(tests, "snapshot_date"), job, days)
+    tests = drift.feature_drift(baseline, snapshots.where(F.col("snapshot_date").isin(days)), "snapshot_date")
+    return record_drift(tests, "snapshot_date", days, warehouse)
 
-    verdicts = drift.daily_drift(logged)
-    published = {metrics.DRIFT_SHARE: "drift_share", metrics.DRIFT_DETECTED: "drift_detected"}
-    points = metrics.as_metric_points(verdicts, "report_date", published)
-    concurrently(
-        warehouse.spark,
-        lambda: _replace_days(warehouse, outputs.METRIC_POINTS, points, job, days),
-        lambda: _replace_days(warehouse, outputs.DRIFT_ALERTS, drift.drift_alerts(verdicts), job, days),
+
+def monitor_drift_with_fallback(
+    baseline: DataFrame, snapshots: DataFrame, log: DataFrame, warehouse: Warehouse, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Like ``monitor_drift``, but a day without a snapshot is judged by its logged probabilities.
+
+    Returns for each day the ``source`` of its verdict, and a ``reason`` if nothing could be tested.
+    """
+    days = [yesterday()] if days is None else list(days)
+
+    def sizes(rows: DataFrame, day: str, among: Sequence[date], source: str) -> DataFrame:
+        counts = rows.where(F.col(day).isin(among)).groupBy(day).count().toDF("report_date", "current_rows")
+        return materialize(counts.withColumn("source", F.lit(source)))
+
+    featured = sizes(snapshots, "snapshot_date", days, drift.FEATURES)
+    scored = sizes(log, "activity_date", sorted(set(days) - set(distinct_days(featured, "report_date"))), drift.SCORES)
+    score_days = distinct_days(scored, "report_date")
+
+    by_features = monitor_drift(baseline, snapshots, warehouse, sorted(set(days) - set(score_days)))
+    verdicts = by_features.withColumn("statistic", F.lit(None).cast("double"))
+    if score_days:
+        tests = materialize(drift.score_tests(log, score_days).withColumnRenamed("activity_date", "report_date"))
+        by_scores = record_drift(tests, "report_date", score_days, warehouse, source=drift.SCORES)
+        untested = {"drift_share": F.lit(None), "reason": F.when(F.isnotnull("reason"), "no_baseline")}
+        statistics = tests.select("report_date", "statistic")
+        verdicts = verdicts.unionByName(by_scores.withColumns(untested).join(statistics, "report_date", "left"))
+
+    sources = day_table(warehouse.spark, days, "report_date").join(featured.union(scored), "report_date", "left")
+    return sources.fillna({"source": "none", "current_rows": 0}).join(verdicts, "report_date").select(
+        "report_date",
+        "source",
+        "current_rows",
+        "drift_share",
+        F.col("statistic").alias("score_statistic"),
+        "drift_detected",
+        "reason",
     )
-    return drift.with_untested_days(verdicts, days)
 
 
 def collect_run_metrics(cards: DataFrame, log: DataFrame, drift_log: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from callsift.operators.cleaning import legs_on
 from callsift.operators.metrics import scoring_metrics
 from callsift.operators.records import activity_records, validate_records
 from callsift.operators.verdicts import stamp_for_log
-from callsift.plans.monitoring import monitor_drift
+from callsift.plans.monitoring import record_drift, try_drift_tests
 from callsift.plans.scoring import judge_records
 from callsift.schemas import ACTIVITY_COLUMNS, VERDICT
 from callsift.session import concurrently
@@ -62,24 +62,29 @@ def _score_activity(features: DataFrame, days: list[date], model: Model, warehou
     judged = judge_records(checked.where("is_valid").select(*records.columns), model)
     rows = stamp_for_log(judged.withColumn("batch_date", F.col("activity_date")), ORIGIN)
     own_rows = outputs.PREDICTION_LOG.on(days, origin=ORIGIN, model_version=model.version)
-    logged = warehouse.replace(outputs.PREDICTION_LOG, rows, own_rows, clustered=True)
+    logged = warehouse.replace(outputs.PREDICTION_LOG, rows, own_rows)
     warehouse.replace(outputs.RUN_METRICS, scoring_metrics(logged, ORIGIN))
     return logged.select("msisdn", F.col("activity_date").alias("call_date"), *VERDICT)
 
 
+def _check_drift(features: DataFrame, days: list[date], warehouse: Warehouse, baseline: str | None) -> None:
+    if (tests := try_drift_tests(features, "call_date", warehouse, baseline)) is not None:
+        record_drift(tests, "call_date", days, warehouse, ORIGIN)
+
+
 def run_nightly(
-    legs: DataFrame, baseline: DataFrame, model: Model, warehouse: Warehouse, day: date | None = None
+    legs: DataFrame, baseline: str | None, model: Model, warehouse: Warehouse, day: date | None = None
 ) -> DataFrame:
     """Run one night, or all, and return the logged scores. Numbers that only receive calls are scored too.
 
-    Drift is judged on the three activity features that the baseline also has.
+    Drift is judged on the three activity features that are also at the path ``baseline``, by default the
+    warehouse's own. Without a baseline there, the night is scored all the same.
     """
     features = _store_activity(legs, warehouse, day)
     days = [day] if day else warehouse.days(outputs.ACTIVITY_FEATURES)
-    snapshots = features.withColumnRenamed("call_date", "snapshot_date")
     scores, _ = concurrently(
         warehouse.spark,
         lambda: _score_activity(features, days, model, warehouse),
-        lambda: monitor_drift(baseline, snapshots, warehouse, days, ORIGIN),
+        lambda: _check_drift(features, days, warehouse, baseline),
     )
     return scores

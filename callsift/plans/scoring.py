@@ -1,5 +1,8 @@
 """Scoring inputs that already hold totals: records, JSON requests and stored feature snapshots."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from callsift.errors import InvalidRecordsError
 from callsift.functions.times import parse_iso_date
 from callsift.functions.values import is_not
 from callsift.models.model import Model
-from callsift.operators import requests
+from callsift.operators import audit, requests
+from callsift.operators.days import distinct_days
 from callsift.operators.records import fill_defaults, record_features, validate_records
 from callsift.operators.verdicts import LOG_KEY, latest, not_yet_logged, round_probability, stamp_for_log
 from callsift.schemas import MEASURES, VERDICT
@@ -56,6 +60,17 @@ def import_log(log: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace(outputs.PREDICTION_LOG, log.withColumns(added), outputs.PREDICTION_LOG.on(origin=IMPORTED))
 
 
+def logged_on(warehouse: Warehouse, days: Sequence[date], **partitions: str) -> DataFrame:
+    """The log rows that score one of ``days``.
+
+    Imported and appended rows are filed under that day, so other days' folders are not opened. A daily file can
+    hold any day, so there the statistics of the Parquet files skip the others.
+    """
+    log = warehouse.read(outputs.PREDICTION_LOG, outputs.PREDICTION_LOG.on(**partitions))
+    may_hold = ~F.col("origin").isin(IMPORTED, APPENDED) | F.col("batch_date").isin(list(days))
+    return log.where(may_hold & F.col("activity_date").isin(list(days)))
+
+
 def append_to_log(records: DataFrame, model: Model, warehouse: Warehouse) -> DataFrame:
     """Score records, log the last one of each subscriber-day that this model has not logged, and return the log.
 
@@ -67,12 +82,20 @@ def append_to_log(records: DataFrame, model: Model, warehouse: Warehouse) -> Dat
 
     dated = scored.withColumn("activity_date", day).dropna(subset=["activity_date"])
     candidates = latest(dated, LOG_KEY, "record_id", ["record_id", *VERDICT])
-    logged = warehouse.read(outputs.PREDICTION_LOG, outputs.PREDICTION_LOG.on(model_version=model.version))
+    logged = logged_on(warehouse, distinct_days(dated, "activity_date"), model_version=model.version)
     new = not_yet_logged(candidates, logged).withColumn("batch_date", F.col("activity_date"))
     warehouse.append(outputs.PREDICTION_LOG, stamp_for_log(new, APPENDED))
     return warehouse.read(outputs.PREDICTION_LOG)
 
 
+def audit_log(legs: DataFrame, log: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Hold the log against the legs, and replace the list of caller-days to score again for the days of those legs."""
+    audited = materialize(audit.reconcile_log(legs, log))
+    own = outputs.RESCORING_LIST.on(distinct_days(audited, "activity_date"))
+    warehouse.replace(outputs.RESCORING_LIST, audited.where(F.col("status").isin(*audit.NEEDS_RESCORING)), own)
+    return audited
+
+
 def answer_requests(bodies: DataFrame, model: Model, warehouse: Warehouse, increment: str) -> DataFrame:
     """Write a JSON response for each acceptable request, set the others aside, and return each record's score.
 

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from callsift.models.catalog import ModelCatalog, model_stages
 from callsift.models.ensemble import STANDARD, Settings, fit_ensemble, score_with_pipeline
 from callsift.models.model import LEARNERS, vote_column
-from callsift.operators import evaluation, labels
+from callsift.operators import drift, evaluation, labels
 from callsift.operators.days import EARLY_SHARE, distinct_days
 from callsift.operators.labels import TEST, TRAIN, rows_of
 from callsift.operators.metrics import run_name, scoring_summary, training_metrics
 from callsift.operators.verdicts import REPORTED_PLACES
 from callsift.plans.daily import score_snapshots_of, write_snapshots
-from callsift.plans.monitoring import monitor_drift
+from callsift.plans.monitoring import record_drift
 from callsift.schemas import MODEL_FEATURES, MODEL_METRICS, SUBSCRIBER_DAY
 from callsift.session import concurrently
 from callsift.sources import outputs
@@ -28,6 +29,9 @@ from callsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Drift tends to last, and a few more days of labels would give much the same model.
+DAYS_BETWEEN_RETRAININGS = 10
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -66,11 +70,14 @@ def _measure(scores: DataFrame) -> dict[str, float | None]:
 def train(
     legs: DataFrame, reports: DataFrame, catalog: ModelCatalog, warehouse: Warehouse, settings: Settings = STANDARD
 ) -> TrainingRun:
-    """Fit the ensemble on the earlier days, tune its threshold on the later ones, and publish it with its baseline.
+    """Fit the ensemble on the earlier days, tune its threshold on the later ones, and publish it with its baseline."""
+    return _fit_and_publish(write_training_set(legs, reports, warehouse), catalog, warehouse, settings)
 
-    The test rows are scored by the model as loaded from storage, so the card describes what scoring will use.
-    """
-    labelled = write_training_set(legs, reports, warehouse)
+
+def _fit_and_publish(
+    labelled: DataFrame, catalog: ModelCatalog, warehouse: Warehouse, settings: Settings
+) -> TrainingRun:
+    """The test rows are scored by the model as loaded from storage, so the card describes what scoring will use."""
     balance, pipeline = concurrently(
         warehouse.spark,
         labels.label_balance(labelled).collect,
@@ -149,6 +156,16 @@ def train_and_register(
     return register(train(legs, reports, catalog, warehouse, settings), settings, catalog, warehouse)
 
 
+def _labels_known_on(day: date, legs: DataFrame, reports: DataFrame) -> DataFrame | None:
+    """The training set from the files and reports up to ``day``, or None if a split lacks one of the labels."""
+    reported = labels.usable_reports(reports).where(F.col("report_date") <= day).drop("report_date")
+    labelled = materialize(labels.training_set(legs.where(F.col("batch_date") <= day), reported))
+    if labelled.select("split", "label").distinct().count() == 4:
+        return labelled
+    log.warning("%s drifted, but the labels known by then are too few to train and tune on", day)
+    return None
+
+
 def retrain_on_drift(
     legs: DataFrame,
     reports: DataFrame,
@@ -157,22 +174,45 @@ def retrain_on_drift(
     warehouse: Warehouse,
     days: Sequence[date] | None = None,
     settings: Settings = STANDARD,
+    days_between: int = DAYS_BETWEEN_RETRAININGS,
 ) -> DataFrame:
-    """Check the daily files of ``days``, by default all, for drift, retrain if any drifted, and score them.
+    """Score and check the daily files of ``days``, by default all, in order, and retrain after one that drifted.
 
-    The new model learns from all files up to the last of these days. It becomes the active model, its train
-    rows become the warehouse's baseline, and scoring switches to it on that day. Returns one row per day.
+    The new model learns only from what was known on that day. From the next day on it does the scoring, and its
+    train rows are the baseline. A drifted day starts no training if the last one, in this run or an earlier one,
+    is fewer than ``days_between`` days ago, or if the labels are still too few. Returns one row per day.
     """
     days = distinct_days(legs, "batch_date") if days is None else sorted(days)
     snapshots = write_snapshots(legs.where(F.col("batch_date").isin(days)), days, warehouse)
-    verdicts = monitor_drift(baseline, snapshots, warehouse, days).withColumnRenamed("report_date", "batch_date")
-    switch_day = None if verdicts.where("drift_detected").isEmpty() else days[-1]
-
-    scores = score_snapshots_of([day for day in days if day != switch_day], catalog.load(), warehouse)
-    if switch_day:
-        train_and_register(legs.where(F.col("batch_date") <= switch_day), reports, catalog, warehouse, settings)
-        scores = scores.union(score_snapshots_of([switch_day], catalog.load(), warehouse))
-
-    retrained = F.col("batch_date").eqNullSafe(switch_day).alias("retrained")
-    outcome = verdicts.select("batch_date", "drift_share", "drift_detected", retrained)
-    return outcome.join(scoring_summary(scores, ["batch_date", "model_version", "threshold"]), "batch_date", "left")
+    retrainings = warehouse.progress("retrained")
+
+    def first_trigger(tests: DataFrame) -> tuple[date | None, DataFrame | None]:
+        results = tests.withColumnsRenamed({"snapshot_date": "report_date", "drifted": "drift_detected"})
+        for day in distinct_days(drift.daily_drift(results).where("drift_detected"), "report_date"):
+            is_due = not any(retrainings.has(day - timedelta(days=ago)) for ago in range(days_between))
+            if is_due and (labelled := _labels_known_on(day, legs, reports)) is not None:
+                return day, labelled
+        return None, None
+
+    # Each pass handles the days that one model and its baseline are in charge of.
+    outcomes = []
+    while days or not outcomes:
+        current = snapshots.where(F.col("snapshot_date").isin(days))
+        tests = materialize(drift.feature_drift(baseline, current, "snapshot_date"))
+        trigger, labelled = first_trigger(tests)
+        stretch = days[: days.index(trigger) + 1] if trigger else days
+        verdicts = record_drift(tests, "snapshot_date", stretch, warehouse).select(
+            F.col("report_date").alias("batch_date"),
+            "drift_share",
+            "drift_detected",
+            F.col("report_date").eqNullSafe(trigger).alias("retrained"),
+        )
+        scores = score_snapshots_of(stretch, catalog.load(), warehouse)
+        summary = scoring_summary(scores, ["batch_date", "model_version", "threshold"])
+        outcomes.append(verdicts.join(summary, "batch_date", "left"))
+        if trigger:
+            register(_fit_and_publish(labelled, catalog, warehouse, settings), settings, catalog, warehouse)
+            retrainings.mark(trigger)
+            baseline = warehouse.read(outputs.BASELINE_FEATURES)
+        days = days[len(stretch) :]
+    return reduce(DataFrame.union, outcomes)

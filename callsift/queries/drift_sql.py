@@ -1,7 +1,7 @@
 """The drift and monitoring queries in DuckDB's SQL."""
 
 from callsift.queries.features_sql import long_features
-from callsift.schemas import MODEL_METRICS
+from callsift.schemas import MODEL_FEATURES, MODEL_METRICS
 
 
 def _normal_tail(z: str) -> str:
@@ -124,6 +124,35 @@ SCORE_DRIFT = f"""
         wasserstein AS statistic, statistic >= 0.1 AS drifted
     FROM ({_all_tests(f"SELECT feature, value FROM ({_SCORES}) WHERE early", f"FROM ({_SCORES}) WHERE NOT early")})"""
 
+VERDICTS_WITH_FALLBACK = f"""
+    WITH snapshots AS (SELECT snapshot_date AS report_date, count(*) AS features FROM feature_snapshots GROUP BY ALL),
+    scorings AS (SELECT activity_date AS report_date, count(*) AS scores FROM prediction_log GROUP BY ALL),
+    calendar AS (
+        SELECT unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date
+        FROM (FROM snapshots UNION ALL FROM scorings)
+    )
+    SELECT report_date, CASE WHEN features > 0 THEN 'features' WHEN scores > 0 THEN 'scores' ELSE 'none' END AS source,
+        coalesce(features, scores, 0) AS current_rows, drift_share,
+        CASE source WHEN 'scores' THEN statistic END AS score_statistic,
+        coalesce(if(source = 'scores', drifted, by_features.drift_detected), false) AS drift_detected,
+        CASE WHEN coalesce(drift_share, score_statistic) IS NULL THEN if(source = 'scores', 'no_baseline', 'no_data')
+            END AS reason
+    FROM calendar LEFT JOIN snapshots USING (report_date) LEFT JOIN scorings USING (report_date)
+    LEFT JOIN ({DAILY_VERDICTS}) AS by_features USING (report_date)
+    LEFT JOIN ({SCORE_DRIFT}) ON activity_date = report_date"""
+
+FEATURE_PROFILES = f"""
+    WITH cells AS (
+        SELECT coalesce(snapshot_date::VARCHAR, 'baseline') AS dataset, unnest({list(MODEL_FEATURES)}) AS feature,
+            unnest([{", ".join(MODEL_FEATURES)}]::DOUBLE[]) AS cell
+        FROM (FROM baseline_features UNION ALL BY NAME FROM feature_snapshots)
+    )
+    SELECT dataset, feature, count(*) AS total_rows, count(*) - count(value) AS missing_rows,
+        count(DISTINCT value) AS distinct_values, avg(value) AS mean_value, stddev_pop(value) AS std_value,
+        min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+        quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+    FROM (SELECT *, CASE WHEN isfinite(cell) THEN cell END AS value FROM cells) GROUP BY ALL"""
+
 _LOGGED_DAYS = """
     SELECT report_date, list(feature ORDER BY feature) FILTER (drifted) AS names, avg(drifted::INT) AS drift_share
     FROM (SELECT report_date, feature, bool_or(drift_detected IS TRUE) AS drifted FROM drift_report GROUP BY ALL)

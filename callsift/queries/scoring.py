@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.models.model import LEARNERS, vote_column
-from callsift.operators import verdicts
+from callsift.operators import audit, verdicts
 from callsift.operators.days import distinct_days
-from callsift.operators.features import CALLS, TALK_TIME
+from callsift.operators.features import CALLS, TALK_TIME, daily_file_features
 from callsift.plans import daily, nightly, scoring
 from callsift.queries.context import active_model, scratch_warehouse
 from callsift.schemas import VERDICT
@@ -44,7 +44,7 @@ def daily_run_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def nightly_activity_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """The scores that the nightly run logs for every number that made or received a call."""
-    legs, baseline = read_table(spark, tables, "call_legs"), read_table(spark, tables, "baseline_features")
+    legs, baseline = read_table(spark, tables, "call_legs"), table_path(tables, "baseline_features")
     return nightly.run_nightly(legs, baseline, active_model(spark, tables), scratch_warehouse(spark))
 
 
@@ -71,3 +71,15 @@ def append_prediction_log(spark: SparkSession, tables: str) -> DataFrame:
     scoring.import_log(read_table(spark, tables, "prediction_log"), warehouse)
     log = scoring.append_to_log(read_table(spark, tables, "usage_records"), active_model(spark, tables), warehouse)
     return log.select("origin", F.coalesce("record_id", "log_id").alias("origin_id"), *verdicts.LOG_KEY, *VERDICT)
+
+
+def reconcile_prediction_log(spark: SparkSession, tables: str) -> DataFrame:
+    """For each caller-day, whether it was logged, and whether that was before its last legs arrived."""
+    legs, log = read_table(spark, tables, "call_legs"), read_table(spark, tables, "prediction_log")
+    return scoring.audit_log(legs, log, scratch_warehouse(spark))
+
+
+def explain_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """For each flag of the daily files, how its probability would change if one feature had been typical."""
+    features = daily_file_features(read_table(spark, tables, "call_legs"))
+    return audit.explain_flags(features, active_model(spark, tables), read_table(spark, tables, "baseline_features"))

@@ -1,7 +1,13 @@
 """The scoring queries in DuckDB's SQL. The trees are walked with a recursive query."""
 
 from callsift.queries.drift_sql import feature_drift
-from callsift.queries.features_sql import ACTIVITY_FEATURES, DAILY_FILE_FEATURES, features_of_legs, features_of_records
+from callsift.queries.features_sql import (
+    ACTIVITY_FEATURES,
+    DAILY_FILE_FEATURES,
+    features_of_legs,
+    features_of_records,
+    long_features,
+)
 from callsift.queries.intake_sql import (
     EXTRACT_LEGS,
     REQUEST_ELEMENTS,
@@ -136,3 +142,39 @@ EXTENDED_LOG = f"""
     SELECT 'logged' AS origin, log_id AS origin_id, msisdn, activity_date, {_VERDICT} FROM prediction_log
     UNION ALL
     SELECT 'appended', * FROM candidates ANTI JOIN prediction_log USING (msisdn, activity_date, model_version)"""
+
+RECONCILED_LOG = f"""
+    WITH made AS MATERIALIZED (
+        SELECT callingmsisdn AS msisdn, call_date AS activity_date, batch_date FROM ({TIMED_LEGS})
+        WHERE callingmsisdn IS NOT NULL AND calledmsisdn IS NOT NULL AND call_date IS NOT NULL
+    ), logged AS (
+        SELECT msisdn, activity_date, count(*) AS log_rows,
+            max(make_timestamp(epoch_us(predicted_at))::DATE) AS last_scored
+        FROM prediction_log WHERE activity_date IN (SELECT activity_date FROM made) GROUP BY ALL
+    )
+    SELECT msisdn, activity_date, count(batch_date) AS legs, coalesce(log_rows, 0) AS scorings, last_scored,
+        count(batch_date) FILTER (last_scored IS NULL OR batch_date >= last_scored) AS unseen_legs,
+        CASE WHEN scorings = 0 THEN 'unscored' WHEN legs = 0 THEN 'no_calls' WHEN unseen_legs > 0 THEN 'stale'
+            ELSE 'current' END AS status
+    FROM (FROM made FULL JOIN logged USING (msisdn, activity_date))
+    GROUP BY msisdn, activity_date, log_rows, last_scored"""
+
+_FLAGS = f"FROM ({scored(DAILY_FILE_FEATURES)}) WHERE is_fraud"
+_TYPICAL = f"""
+    SELECT feature, median(value) AS typical_value FROM ({long_features("FROM baseline_features")}) GROUP BY ALL"""
+_ONE_TYPICAL = (f"coalesce(if(feature = '{name}', typical_value, NULL), {name}) AS {name}" for name in MODEL_FEATURES)
+_VARIANTS = f"""
+    SELECT batch_date, msisdn, call_date, feature, feature_value, typical_value, fraud_probability AS actual,
+        {", ".join(_ONE_TYPICAL)}
+    FROM (
+        SELECT *, unnest({list(MODEL_FEATURES)}) AS feature,
+            unnest([{", ".join(MODEL_FEATURES)}]::DOUBLE[]) AS feature_value
+        {_FLAGS}
+    ) LEFT JOIN ({_TYPICAL}) USING (feature)"""
+FLAG_EXPLANATIONS = f"""
+    SELECT batch_date, msisdn, call_date, feature, feature_value, typical_value, actual AS fraud_probability,
+        CASE WHEN typical_value IS NOT NULL THEN variants.fraud_probability END AS probability_if_typical,
+        row_number() OVER (
+            PARTITION BY batch_date, msisdn, call_date ORDER BY round(probability_if_typical, 10) NULLS LAST, feature
+        )::INT AS place
+    FROM ({scored(_VARIANTS)}) AS variants"""

@@ -53,6 +53,7 @@ PREDICTION_LOG = Table(
 BACKFILLED_SCORES = Table(
     "backfilled_scores", SUBSCRIBER_DAY | {"high_activity_flag": "int"} | VERDICT, ("model_version", "call_date")
 )
+RESCORING_LIST = Table("rescoring_list", _LOG_KEY | {"status": "string", "unseen_legs": "bigint"}, ("activity_date",))
 UNSCORABLE_SNAPSHOTS = Table("unscorable_snapshots", {"snapshot_date": "date"} | schemas.MODEL_FEATURES)
 VALID_RECORDS = Table("valid_records", schemas.USAGE_RECORD)
 INVALID_RECORDS = Table("invalid_records", schemas.USAGE_RECORD | _ERRORS)
@@ -104,6 +105,7 @@ DRIFT_ALERTS = Table(
         "drifted_names": "string",
         "drift_share": "double",
         "share_text": "string",
+        "source": "string",
         **_JOB,
     },
     ("job", "report_date"),

@@ -65,6 +65,18 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all the shuffles of a result write. Adaptive execution must be off."""
+    rows.collect()
+    pending, written = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+    return written
+
+
 def roc_area(rows: Sequence[Row]) -> float:
     """The share of the pairs of a fraud and an honest row that ``fraud_probability`` puts in the right order."""
     fraud, honest = ([row.fraud_probability for row in rows if row.label == label] for label in (1, 0))

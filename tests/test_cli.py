@@ -27,7 +27,7 @@ def test_what_scoring_writes_can_be_monitored_and_queried(spark, callsift, small
         f" --imported-models {small_tables}/model_artifacts.parquet --baseline {small_tables}/baseline_features.parquet"
     )
     assert "msisdns_scored" in summary
-    assert warehouse.read(outputs.DRIFT_REPORT).count() == 21
+    assert warehouse.read(outputs.DRIFT_REPORT).select("report_id").distinct().count() == 21
 
     callsift(f"dashboard --warehouse {warehouse.root} --date 2025-07-03 --lookback 2 --tiers")
     assert spark.read.parquet(f"{warehouse.root}/panels/prediction_page.parquet").count() == 3
@@ -72,6 +72,8 @@ LEARNERS = "--forest-trees 2 --boost-stages 1 --logistic-iterations 2"
         (f"merge-late {FEED} --run-id late", outputs.LIVE_ACTIVITY, 5),
         (f"daily-chain {FEED} {MODELS} --run-id first --date 2025-07-01", outputs.PREDICTION_LOG, 2),
         (f"nightly-run {TABLES} {MODELS} --date 2025-07-02", outputs.PREDICTION_LOG, 2),
+        (f"nightly-run {FEED} {MODELS} --date 2025-07-02", outputs.PREDICTION_LOG, 2),
+        (f"audit-log {TABLES}", outputs.RESCORING_LIST, 3),
         (f"backfill {FEED} {MODELS} --from 2025-07-02 --to 2025-07-05", outputs.BACKFILLED_SCORES, 1),
         (f"check-records {TABLES} --strict", outputs.VALID_RECORDS, 1),
         (f"score-records {TABLES} {MODELS} --model-version v1", outputs.PREDICTION_LOG, 1),

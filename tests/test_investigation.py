@@ -1,10 +1,15 @@
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
-
-from callsift.operators import cases, graph
-from tests.builders import DAY_1, DAY_2, DAY_3, frame, leg, prediction, table
+from pyspark.sql import functions as F
+
+from callsift.operators import audit, cases, graph, labels
+from callsift.operators.features import daily_file_features
+from callsift.plans.scoring import audit_log
+from callsift.session import MAX_GROUP_ROWS
+from callsift.sources import outputs
+from tests.builders import DAY_1, DAY_2, DAY_3, TENTH_PER_CALL, WORKED_LEGS, frame, leg, prediction, table
 from tests.comparison import assert_same_rows
 
 
@@ -58,6 +63,49 @@ def test_only_calls_to_different_callees_overlap_and_only_until_midnight(spark):
     assert_same_rows(cases.overlapping_calls(table(spark, "call_legs", legs)), [(1, DAY_1, 3, 10), (7, DAY_1, 2, 2)])
 
 
+def test_times_without_seconds_overlap_only_where_that_is_certain(spark):
+    one_after_the_other = [leg(1, callee, f"{DAY_1} 10:00", 20) for callee in (2, 3)]
+    side_by_side = [leg(5, 2, f" {DAY_1} 10:00", 100), leg(5, 3, "10:00:30", 60)]
+    legs = table(spark, "call_legs", one_after_the_other + side_by_side)
+    assert_same_rows(cases.overlapping_calls(legs), [(5, DAY_1, 2, 31)])
+
+
+def test_a_reported_dialler_is_spread_over_the_tasks_in_any_session(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(MAX_GROUP_ROWS, 1000)
+    legs = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) AS callingmsisdn", "id AS calledmsisdn")
+    tasks = labels.legs_made_by(legs, spark.range(30_000).toDF("msisdn")).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.6 * sum(sizes) / len(sizes)
+
+
+def test_a_caller_day_is_stale_if_a_file_came_on_or_after_its_last_scoring(spark, warehouse):
+    legs = [leg(caller, 9, "10:00:00", 5) for caller in (1, 2, 3, 4)] + [leg(2, 9, "11:00:00", 5, batch_date=DAY_2)]
+    midnight = datetime(2025, 7, 2, tzinfo=timezone.utc)
+    log = [prediction(n, n, DAY_1, 0.1, predicted_at=None if n == 3 else midnight) for n in (1, 2, 3, 9)]
+    log.append(prediction(10, 1, DAY_3, 0.1))
+    audited = audit_log(table(spark, "call_legs", legs), table(spark, "prediction_log", log), warehouse)
+    assert_same_rows(
+        audited.select("msisdn", "legs", "unseen_legs", "status"),
+        [(1, 1, 0, "current"), (2, 2, 1, "stale"), (3, 1, 1, "stale"), (4, 1, 1, "unscored"), (9, 0, 0, "no_calls")],
+    )
+    assert_same_rows(warehouse.read(outputs.RESCORING_LIST).select("msisdn"), [(2,), (3,), (4,)])
+    audit_log(table(spark, "call_legs", legs[:1]), table(spark, "prediction_log", log), warehouse)
+    assert warehouse.read(outputs.RESCORING_LIST).isEmpty()
+
+
+def test_a_flag_is_explained_by_the_feature_that_raised_it(spark):
+    features = daily_file_features(table(spark, "call_legs", WORKED_LEGS))
+    baseline = table(spark, "baseline_features", [{"call_count_1day": n, "cell_diversity": 0.5} for n in (1, 2)])
+    explained = audit.explain_flags(features, TENTH_PER_CALL, baseline).orderBy("place").collect()
+    assert len(explained) == 21 and explained[0][3:] == ("call_count_1day", 5.0, 1.5, 0.5, 0.15, 1)
+    assert [(row.feature, row.probability_if_typical) for row in explained[1:3]] == [
+        ("cell_diversity", 0.5),
+        ("active_hours_1day", None),
+    ]
+
+
 def test_only_calls_after_the_first_flagged_day_were_avoidable(spark):
     legs = [leg(caller, 9, f"{day} 10:00", 10 * day.day) for caller in (1, 2, 4) for day in (DAY_1, DAY_2, DAY_3)]
     log = table(spark, "prediction_log", [prediction(1, 1, DAY_2, 0.9), prediction(2, 2, DAY_1, 0.1)])

@@ -1,13 +1,13 @@
 import math
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from callsift.operators import drift, metrics, panels
+from callsift.operators import distributions, drift, metrics, panels
 from callsift.plans import monitoring
 from callsift.sources import outputs
 from tests.builders import DAY_1, DAY_2, DAY_3, artifact, frame, prediction, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled_rows
 
 CALLS, SHORT = "call_count_1day", "short_calls_1day"
 
@@ -20,7 +20,7 @@ def sides(spark, baseline, current):
 
 
 def test_the_distances_of_a_shift_by_one(spark):
-    compared = drift.compare_distributions(
+    compared = drift.compare_features(
         *sides(spark, range(1, 7), [*range(2, 8), None, math.nan, math.inf]), "snapshot_date"
     )
     shift = drift.apply_test(compared, drift.wasserstein()).first()
@@ -45,6 +45,50 @@ def test_the_sizes_choose_the_test(spark, baseline, current, expected):
     assert_same_rows(tested.select("test", "statistic", "p_value", "drifted"), [expected])
 
 
+def test_the_baseline_is_shuffled_once_however_many_days_are_tested(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    baseline = spark.range(5000).toDF(CALLS)
+    days = spark.range(30).selectExpr("date_from_unix_date(CAST(id AS int)) AS snapshot_date", f"id AS {CALLS}")
+    one, thirty = (shuffled_rows(drift.feature_drift(baseline, days.limit(n), "snapshot_date")) for n in (1, 30))
+    assert 5000 < one < thirty < 5200
+
+
+def test_a_profile_counts_missing_values_and_takes_the_two_zeros_for_one(spark):
+    rows = [("a", value, None) for value in (1, 2, 3, 10, math.nan)] + [("b", zero, 0.1) for zero in (0.0, -0.0, 0.0)]
+    described = distributions.profile(frame(spark, rows, "set string, x double, y double"), "set", ["x", "y"])
+    assert_same_rows(
+        described,
+        [
+            ("a", "x", 5, 1, 4, 4.0, math.sqrt(12.5), 1.0, 1.75, 2.5, 4.75, 10.0),
+            ("a", "y", 5, 5, 0, *[None] * 7),
+            ("b", "x", 3, 0, 1, *[0.0] * 7),
+            ("b", "y", 3, 0, 1, 0.1, 0.0, *[0.1] * 5),
+        ],
+    )
+
+
+def test_a_day_without_a_snapshot_is_judged_by_its_scores(spark, warehouse):
+    days = [DAY_1 + timedelta(days=offset) for offset in range(4)]
+    log = table(spark, "prediction_log", [prediction(n, n, days[n], score) for n, score in enumerate([0.1, 0.3, 0.9])])
+    for _ in range(2):
+        assert_same_rows(
+            monitoring.monitor_drift_with_fallback(*sides(spark, [0] * 20, [0] * 9), log, warehouse, days),
+            [
+                (DAY_1, "features", 9, 0.0, None, False, None),
+                (DAY_2, "scores", 1, None, None, False, "no_baseline"),
+                (DAY_3, "scores", 1, None, 7.0, True, None),
+                (days[3], "none", 0, None, None, False, "no_data"),
+            ],
+        )
+    logged = warehouse.read(outputs.DRIFT_REPORT)
+    assert_same_rows(logged.select("report_date", "feature"), [(DAY_1, CALLS), (DAY_3, "fraud_probability")])
+    alerts = warehouse.read(outputs.DRIFT_ALERTS).select("subject", "source")
+    assert_same_rows(alerts, [("Score drift detected — 2025-07-03", "scores")])
+    points = warehouse.read(outputs.METRIC_POINTS).select("metric_date", "metric_name", "metric_value")
+    calm = [(DAY_1, "DriftDetected", 0.0), (DAY_1, "FeatureDriftShare", 0.0)]
+    assert_same_rows(points, [*calm, (DAY_3, "DriftDetected", 1.0)])
+
+
 def test_a_rerun_replaces_a_days_log_and_withdraws_its_alert(spark, warehouse):
     baseline, shifted = sides(spark, [0] * 20, [1] * 20)
     verdicts = monitoring.monitor_drift(baseline, shifted, warehouse, [DAY_1, DAY_2])

@@ -46,6 +46,8 @@ SQL_OF = {
     scoring.backfill_scores: scoring_sql.BACKFILLED_SCORES,
     scoring.retier_predictions: scoring_sql.CHANGED_TIERS,
     scoring.append_prediction_log: scoring_sql.EXTENDED_LOG,
+    scoring.reconcile_prediction_log: scoring_sql.RECONCILED_LOG,
+    scoring.explain_flags: scoring_sql.FLAG_EXPLANATIONS,
     training.training_set: training_sql.TRAINING_SET,
     training.label_balance: training_sql.LABEL_BALANCE,
     training.suspect_coverage: training_sql.SUSPECT_COVERAGE,
@@ -64,6 +66,8 @@ SQL_OF = {
     drift.drift_chi_square: drift_sql.CHI_SQUARE,
     drift.drift_z_test: drift_sql.TWO_PROPORTIONS,
     drift.score_drift: drift_sql.SCORE_DRIFT,
+    drift.drift_check_with_fallback: drift_sql.VERDICTS_WITH_FALLBACK,
+    drift.feature_profile: drift_sql.FEATURE_PROFILES,
     drift.drift_alerts: drift_sql.DRIFT_ALERTS,
     drift.drift_alarm: drift_sql.DRIFT_ALARM,
     drift.fraud_rate_alarm: drift_sql.FRAUD_RATE_ALARM,
@@ -92,7 +96,11 @@ SPLITS_GROUPS = [
     features.call_gaps,
     features.high_activity_cutoffs,
     evaluation.pr_curve,
+    training.suspect_coverage,
     drift.drift_wasserstein,
+    drift.feature_drift,
+    drift.feature_profile,
+    investigation.fraud_exposure,
     investigation.cell_hotspots,
     investigation.suspicion_rank,
 ]

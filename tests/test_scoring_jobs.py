@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from callsift.errors import MissingColumnsError
@@ -46,7 +47,7 @@ def test_a_corrected_file_replaces_its_own_outputs_and_no_others(spark, warehous
     first_file = [(DAY_1, 1, DAY_1, 0.5), (DAY_1, 1, DAY_2, 0.1), (DAY_1, 2, DAY_1, 0.1)]
     logged = daily.score_daily_files(landing, TENTH_PER_CALL, warehouse)
     assert_same_rows(scores(logged, "batch_date"), [*first_file, (DAY_2, 1, DAY_1, 0.1)])
-    assert warehouse.read(outputs.PREDICTION_LOG).select("msisdn", "activity_date", "log_id").distinct().count() == 4
+    assert warehouse.read(outputs.PREDICTION_LOG).select("log_id").distinct().count() == 4
     (report,) = data_files(f"{warehouse.path(outputs.FRAUD_REPORTS)}/batch_date={DAY_1}")
     assert Path(report).read_text().startswith(
         "MSISDN,DATE,fraud_probability,is_fraud,risk_tier,model_version,threshold\n"
@@ -54,7 +55,7 @@ def test_a_corrected_file_replaces_its_own_outputs_and_no_others(spark, warehous
 
     write_csv(tmp_path / "in" / second_key, [])
     summary = daily.score_file(landing, second_key, TENTH_PER_CALL, warehouse, baseline=str(tmp_path / "nowhere"))
-    assert_same_rows(summary, [(DAY_2, 0, 0, 0.0, "by-calls", 0, None, None)])
+    assert_same_rows(summary, [(DAY_2, 0, 0, 0.0, "by-calls", 0, False, None)])
     assert_same_rows(scores(daily.daily_scores(warehouse, TENTH_PER_CALL), "batch_date"), first_file)
     assert [warehouse.read(output).count() for output in (outputs.FRAUD_REPORTS, outputs.FEATURE_SNAPSHOTS)] == [3, 3]
     assert Path(report).exists()
@@ -112,11 +113,32 @@ def test_the_feature_store_is_replaced_one_date_at_a_time(warehouse, tmp_path):
         nightly.build_feature_store(str(tmp_path / "partial"), warehouse)
 
 
+def test_a_later_file_and_a_later_run_get_greater_log_ids(spark, warehouse):
+    legs = table(spark, "call_legs", [leg(1, 2, "10:00:00", 5, batch_date=day) for day in (DAY_1, DAY_2, DAY_3)])
+    daily.score_legs(legs, [DAY_1, DAY_2, DAY_3], TENTH_PER_CALL, warehouse)
+    daily.score_snapshots_of([DAY_1], TENTH_PER_CALL, warehouse)
+    logged = warehouse.read(outputs.PREDICTION_LOG).orderBy("log_id").collect()
+    assert [row.batch_date for row in logged] == [DAY_2, DAY_3, DAY_1]
+
+
+def test_an_unreadable_baseline_leaves_the_run_untested_but_a_failed_write_is_raised(spark, warehouse, tmp_path):
+    daily.score_legs(table(spark, "call_legs", WORKED_LEGS), [DAY_1], TENTH_PER_CALL, warehouse)
+    (tmp_path / "baseline").write_text("deliberately not Parquet")
+    summary = daily.close_runs([DAY_1], TENTH_PER_CALL, warehouse, str(tmp_path / "baseline"))
+    assert_same_rows(summary.select("rows_logged", "drift_detected", "drift_share"), [(3, False, None)])
+
+    warehouse.progress("tables").mark(outputs.DRIFT_REPORT.name)
+    Path(warehouse.path(outputs.DRIFT_REPORT)).write_text("a file in the way")
+    with pytest.raises(Py4JJavaError):
+        daily.close_runs([DAY_1], TENTH_PER_CALL, warehouse, warehouse.path(outputs.FEATURE_SNAPSHOTS))
+
+
 def test_a_retried_night_logs_nothing_twice(spark, warehouse):
     legs = table(spark, "call_legs", [*WORKED_LEGS, leg(8, 9, "10:00:00", -1)])
     baseline = table(spark, "baseline_features", [dict.fromkeys(MODEL_FEATURES, 1)] * 3)
+    warehouse.replace(outputs.BASELINE_FEATURES, baseline)
     for _ in range(2):
-        logged = nightly.run_nightly(legs, baseline, TENTH_PER_CALL, warehouse, DAY_1)
+        logged = nightly.run_nightly(legs, None, TENTH_PER_CALL, warehouse, DAY_1)
         assert_same_rows(scores(logged), [(1, DAY_1, 0.7), (2, DAY_1, 0.1), (3, DAY_1, 0.0)])
     assert warehouse.read(outputs.PREDICTION_LOG).count() == 3
     invalid = warehouse.read(outputs.INVALID_ACTIVITY).select("msisdn", "errors")

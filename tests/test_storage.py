@@ -6,7 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from callsift.cli import main
 from callsift.errors import MissingColumnsError
+from callsift.plans.scoring import import_log
 from callsift.schemas import ACTIVITY_COLUMNS, RECORD_COLUMNS
 from callsift.session import concurrently
 from callsift.sources import files, scratch
@@ -126,7 +128,7 @@ def database(spark, monkeypatch):
         return stored[name]
 
     def write(writer, url, name, mode, properties):
-        calls["written"] = name, mode, [row[:4] for row in writer._df.collect()]
+        calls["written"] = calls[name] = name, mode, [row[:4] for row in writer._df.collect()]
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
@@ -145,3 +147,13 @@ def test_the_database_gets_only_drift_checks_that_it_lacks(spark, database):
     logs, calls = database
     logs.add_drift_checks(table(spark, "drift_report", [(0, DAY_1, name, 0.0, False, None) for name in "ab"]))
     assert calls["written"] == ("drift_report", "append", [(DAY_1, "b", 0.0, False)])
+
+
+def test_commands_fill_the_database_and_draw_the_dashboard_from_it(spark, database, warehouse):
+    logs, calls = database
+    import_log(table(spark, "prediction_log", [prediction(5, 2, DAY_2, 0.1)]), warehouse)
+    options = ["--warehouse", warehouse.root, "--database", logs.url, "--date", str(DAY_2)]
+    main(["export-logs", *options])
+    assert calls["prediction_log"] == ("prediction_log", "append", [(2, DAY_2, 0.1, False)])
+    main(["dashboard", *options])
+    assert_same_rows(spark.read.parquet(f"{warehouse.root}/panels/headline.parquet"), [(1, 1, 100.0, 0.9, 1)])

@@ -1,6 +1,8 @@
 """The training jobs from end to end."""
 
 import json
+from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,13 @@ from callsift.models.ensemble import STANDARD
 from callsift.operators.features import daily_file_features
 from callsift.operators.labels import TEST, rows_of
 from callsift.plans import training
+from callsift.queries import training as queries
 from callsift.queries.context import stored_models
 from callsift.schemas import MODEL_FEATURES, MODEL_METRICS
 from callsift.sources import outputs
 from callsift.sources.tables import read_table
 from callsift.sources.warehouse import Warehouse
-from tests.builders import DAY_1, QUICK, WORKED_LEGS, table
+from tests.builders import DAY_1, DAY_2, DAY_3, QUICK, WORKED_LEGS, leg, table
 from tests.comparison import assert_same_rows, roc_area
 
 
@@ -72,21 +75,54 @@ def test_registering_records_the_run_and_keeps_one_version_in_production(trained
     assert tracked == {name: outcome[name] for name in MODEL_METRICS}
 
 
-def test_drift_leads_to_a_new_model_and_baseline(spark, small_tables, warehouse):
-    legs, reports = inputs(spark, small_tables)
-    days = sorted(row.batch_date for row in legs.select("batch_date").distinct().collect())[-2:]
-    catalog = stored_models(spark, small_tables, warehouse)
-    incumbent = catalog.load().version
-    far_off = table(spark, "baseline_features", [dict.fromkeys(MODEL_FEATURES, 10**6)] * 50)
+def traffic(day, busy):
+    """Forty callers, of whom every fifth makes three more calls. On a busy day all calls are longer and many more."""
+    return [
+        leg(caller, 100 + n, f"{day} {n:02}:00:00", 10 + 500 * busy + caller, batch_date=day)
+        for caller in range(40)
+        for n in range(1 + 3 * (caller % 5 == 0) + 15 * busy)
+    ]
 
-    outcome = training.retrain_on_drift(legs, reports, far_off, catalog, warehouse, days, QUICK)
-    successor = catalog.load().version
-    assert successor > incumbent
-    assert_same_rows(
-        outcome.select("batch_date", "drift_detected", "retrained", "model_version"),
-        [(days[0], True, False, incumbent), (days[1], True, True, successor)],
+
+def retrain(spark, tables, warehouse, busy_days, reported_days, days=None):
+    legs = table(spark, "call_legs", [row for day, busy in busy_days.items() for row in traffic(day, busy)])
+    reports = [(caller, str(day), "north") for day in reported_days for caller in range(0, 40, 5)]
+    baseline = daily_file_features(table(spark, "call_legs", traffic(DAY_1, False)))
+    catalog = stored_models(spark, tables, warehouse)
+    outcome = training.retrain_on_drift(
+        legs, table(spark, "suspect_reports", reports), baseline, catalog, warehouse, days, QUICK
     )
-    assert warehouse.read(outputs.BASELINE_FEATURES).agg(F.max("call_count_1day")).first()[0] < 10**6
+    return outcome.orderBy("batch_date").collect()
+
+
+def test_the_model_and_the_baseline_switch_after_the_day_that_drifted(spark, small_tables, warehouse):
+    incumbent, busy_days = stored_models(spark, small_tables).load().version, {DAY_1: False, DAY_2: True, DAY_3: False}
+    outcome = retrain(spark, small_tables, warehouse, busy_days, busy_days)
+    successor = stored_models(spark, small_tables, warehouse).load().version
+    assert successor > incumbent
+    assert [(row.drift_detected, row.retrained, row.model_version) for row in outcome] == [
+        (False, False, incumbent),
+        (True, True, incumbent),
+        (False, False, successor),
+    ]
+    # Of the two days known at the time, only the first was trained on.
+    assert warehouse.read(outputs.BASELINE_FEATURES).agg(F.count("*"), F.max("call_count_1day")).first() == (40, 4)
+
+
+def test_retraining_waits_for_labels_and_then_pauses_across_runs(spark, small_tables, warehouse):
+    days = [DAY_1 + timedelta(days=offset) for offset in range(5)]
+    busy_days = dict(zip(days, [True, True, True, False, True]))
+    outcome = retrain(spark, small_tables, warehouse, busy_days, days, days[:4])
+    outcome += retrain(spark, small_tables, warehouse, busy_days, days, days[4:])
+    # From the third day on, busy is the baseline.
+    assert [row.drift_detected for row in outcome] == [True, True, False, True, True]
+    assert [row.retrained for row in outcome] == [False, True, False, False, False]
+
+
+def test_only_drifted_days_of_the_sample_tables_start_a_training(spark, medium_tables):
+    rows = queries.retrain_on_drift(spark, medium_tables, QUICK).orderBy("batch_date").collect()
+    assert any(row.retrained for row in rows) and all(row.drift_detected for row in rows if row.retrained)
+    assert all((after.model_version > before.model_version) == before.retrained for before, after in pairwise(rows))
 
 
 def test_without_drift_the_model_stays(spark, small_tables, warehouse):

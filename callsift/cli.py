@@ -47,6 +47,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "the folder that the job writes to"},
     "tables": {"help": "the folder of the Parquet input tables; by default the warehouse"},
     "feed": {"action": "append", "help": "a CSV feed of legs, one per region; by default the table call_legs"},
+    "landed": {"action": "store_true", "help": "take the legs that ingest has loaded, reading only the days needed"},
+    "each-file": {"action": "store_true", "help": "give files that share a date a run each instead of one together"},
     "suspects": {"action": "append", "help": "a regional CSV suspect list; by default the table suspect_reports"},
     "input": {"help": "a folder of CSV files of legs"},
     "landing": {"help": "the folder in which call files land"},
@@ -100,6 +102,10 @@ class Run:
     def settings(self) -> Settings:
         return Settings(**{name: getattr(self.options, name) for name in asdict(STANDARD)})
 
+    @property
+    def days(self) -> list[date] | None:
+        return [self.options.date] if self.options.date else None
+
     def model(self) -> Model:
         return self.catalog.load(self.options.model_version)
 
@@ -118,7 +124,10 @@ class Run:
     def stream(self, name: str) -> DataFrame:
         return read_arrivals(self.spark, table_path(self.tables, name), name)
 
-    def legs(self) -> DataFrame:
+    def legs(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The legs that the options name, with at least those of ``days``."""
+        if self.options.landed:
+            return self.warehouse.read(outputs.LANDED_LEGS, outputs.LANDED_LEGS.on(days))
         feeds = self.options.feed
         return read_feeds(self.spark, feeds, multiline=self.options.multiline) if feeds else self.table("call_legs")
 
@@ -136,7 +145,7 @@ class Run:
 Command = Callable[[Run], DataFrame | None]
 _COMMANDS: list[tuple[Command, list[str], list[str]]] = []
 
-_LEGS = "tables feed multiline"
+_LEGS = "tables feed landed multiline"
 _MODEL = "imported-models model-version"
 _LEARNERS = " ".join(_LEARNER_OPTIONS)
 
@@ -179,10 +188,17 @@ def features(run: Run) -> DataFrame:
 
 @command("warehouse run-id", _LEGS)
 def merge_late(run: Run) -> DataFrame:
-    """Merge late legs into the live activity features."""
+    """Merge late legs into the stored activity features."""
     return incremental.merge_late_legs(run.legs(), run.options.run_id, run.warehouse)
 
 
+@command("warehouse")
+def compact(run: Run) -> None:
+    """Fold the changes that streams have gathered into their tables. No stream may be running."""
+    for view in (incremental.CALLS, incremental.ACTIVITY, incremental.VERDICTS, incremental.FLAGS):
+        run.warehouse.compact(view.table)
+
+
 @command("warehouse landing key", f"baseline multiline {_MODEL}")
 def score_file(run: Run) -> DataFrame:
     """Score a daily file, check it for drift, and summarise the run."""
@@ -192,20 +208,20 @@ def score_file(run: Run) -> DataFrame:
 @command("warehouse run-id", f"date {_LEGS} {_MODEL}")
 def daily_chain(run: Run) -> DataFrame:
     """Go from the feeds to extracts, scores and the fraud-rate alarm, without sampling."""
-    return daily.run_daily_chain(run.legs(), run.model(), run.warehouse, run.options.run_id, run.options.date)
+    return daily.run_daily_chain(run.legs(run.days), run.model(), run.warehouse, run.options.run_id, run.options.date)
 
 
 @command("warehouse", f"date {_LEGS} {_MODEL}")
 def nightly_run(run: Run) -> DataFrame:
     """Build, score and drift-check the activity features of one day, or of every day."""
-    return nightly.run_nightly(run.legs(), run.baseline(), run.model(), run.warehouse, run.options.date)
+    return nightly.run_nightly(run.legs(run.days), run.baseline(), run.model(), run.warehouse, run.options.date)
 
 
 @command("warehouse from to", f"redo {_LEGS} {_MODEL}")
 def backfill(run: Run) -> DataFrame:
     """Score a range of dates anew, resuming after those already finished."""
     days = day_range(run.options.first, run.options.last)
-    return daily.backfill(run.legs(), run.model(), run.warehouse, days, run.options.redo)
+    return daily.backfill(run.legs(days), run.model(), run.warehouse, days, run.options.redo)
 
 
 @command("warehouse", "tables strict")
@@ -243,9 +259,8 @@ def retrain(run: Run) -> DataFrame:
 @command("warehouse", "tables date")
 def drift(run: Run) -> DataFrame:
     """Check a day's feature snapshot, by default yesterday's, against the baseline, or else its logged scores."""
-    days = [run.options.date] if run.options.date else None
     inputs = map(run.table_if_any, ("baseline_features", "feature_snapshots", "prediction_log"))
-    return monitoring.monitor_drift_with_fallback(*inputs, run.warehouse, days)
+    return monitoring.monitor_drift_with_fallback(*inputs, run.warehouse, run.days)
 
 
 @command("warehouse", "tables")
@@ -278,11 +293,11 @@ def dashboard(run: Run) -> DataFrame:
     return monitoring.refresh_dashboard(*logs, run.warehouse, lookback, run.options.tiers)["headline"]
 
 
-@command("warehouse landing", f"every baseline multiline {_MODEL}")
+@command("warehouse landing", f"every each-file baseline multiline {_MODEL}")
 def stream_files(run: Run) -> None:
-    """Score daily files as they land."""
-    every, baseline = run.options.every, run.options.baseline
-    scoring_streams.score_files(run.landing, run.model, run.warehouse, every, baseline=baseline).awaitTermination()
+    """Answer every file that lands: refuse it with a reason, or score it and close its run."""
+    start = scoring_streams.process_files if run.options.each_file else scoring_streams.score_files
+    start(run.landing, run.model, run.warehouse, run.options.every, run.options.baseline).awaitTermination()
 
 
 @command("warehouse tables", f"every {_MODEL}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.times import parse_call_time
 from callsift.functions.values import all_of, computed_once, is_not, is_present, total
+from callsift.operators.days import distinct_days
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.session import month_first
 
@@ -41,15 +42,23 @@ def readable_legs(legs: DataFrame) -> DataFrame:
 def legs_on(legs: DataFrame, days: Sequence[date] | None) -> DataFrame:
     """The legs whose time begins with one of ``days``, whichever file brought them; all legs for None.
 
-    This only compares text, so that other days' times are never parsed. Some that pass may be unreadable.
+    Of a table by ``call_date``, only those days' partitions are read. Of raw legs, only text is compared, so that
+    other days' times are never parsed; some that pass may be unreadable.
     """
     if days is None:
         return legs
+    if "call_date" in legs.columns:
+        return legs.where(F.col("call_date").isin(list(days)))
     year_last = "%m-%d-%Y" if month_first(legs.sparkSession) else "%d-%m-%Y"
     spellings = [text for day in days for text in (day.isoformat(), day.strftime(year_last))]
     return legs.where(F.substring(F.ltrim("datetimeofcall"), 1, 10).isin(spellings))
 
 
+def call_days(legs: DataFrame) -> list[date]:
+    """The days on which legs start."""
+    return distinct_days(legs if "call_date" in legs.columns else readable_legs(legs), "call_date")
+
+
 def clean_legs(legs: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """The distinct, complete and readable rows of ``columns``, with ``started_at`` and ``call_date``.
 

@@ -89,13 +89,13 @@ def _exceeds(cutoff: Column) -> Column:
 def with_high_activity_flag(totals: DataFrame, peer_day: str | None = None) -> DataFrame:
     """Flag caller-days whose calls and talk time both exceed the exact 75th percentile of their peers.
 
-    The peers are the rows that share the date column ``peer_day``, or else all rows.
+    The peers are the rows that share the column ``peer_day``, a date or the key of a file, or else all rows.
     """
     totals = materialize(totals)
     if peer_day is None:
         compared = totals.withColumn("cutoff", _cutoffs(totals, []).scalar())
     else:
-        # One row per calendar day, however many callers there are.
+        # One row per calendar day or file of a step, however many callers there are.
         compared = totals.join(F.broadcast(_cutoffs(totals, [peer_day])), peer_day)
     return compared.withColumn("high_activity_flag", _exceeds(F.col("cutoff")).cast("int")).drop("cutoff")
 

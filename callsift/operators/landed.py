@@ -13,6 +13,7 @@ from callsift.functions.csv_text import csv_fields, phone_number, plain_decimal
 from callsift.functions.keys import batch_date_of, is_call_file
 from callsift.functions.values import computed_once, total
 from callsift.operators.cleaning import with_start
+from callsift.operators.skew import find_hot_keys, salted_join
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, RECORD_COLUMNS
 
 _PARSERS = {"bigint": phone_number, "double": plain_decimal, "string": lambda text: F.when(text != "", text)}
@@ -56,9 +57,14 @@ def route_files(layouts: DataFrame, required: Sequence[str] = ACTIVITY_COLUMNS)
     )
 
 
+def accepted(routes: DataFrame) -> DataFrame:
+    return routes.where(F.col("status") == "accepted")
+
+
 def parse_lines(lines: DataFrame, layouts: DataFrame, file: str = "file_key") -> DataFrame:
     """The data lines of the files in ``layouts`` as typed legs, with ``file_key``, ``line_text`` and the start."""
-    data = lines.where(_has_text("line_text")).join(layouts, file).where(F.col("line_no") > F.col("header_no"))
+    laid_out = salted_join(lines.where(_has_text("line_text")), layouts, [file], find_hot_keys(lines, [file]))
+    data = laid_out.where(F.col("line_no") > F.col("header_no"))
     split = data.withColumn("fields", computed_once(csv_fields(F.col("line_text"))))
     values = (_PARSERS[kind](F.get("fields", _position(name) - 1)).alias(name) for name, kind in CALL_RECORD.items())
     return with_start(split.select("file_key", "line_text", *values))
@@ -87,9 +93,8 @@ def load_report(routes: DataFrame, quarantined: DataFrame, loaded: DataFrame) ->
         total("legs", F.col("call_date") < batch_date_of(F.col("file_key"))).alias("late"),
         F.sum("seconds").alias("loaded_seconds"),
     )
-    accepted = routes.where(F.col("status") == "accepted")
     repeats = F.col("data_lines") - F.col("quarantined") - F.col("loaded")
-    return accepted.join(bad, "file_key", "left").join(good, "file_key", "left").fillna(0).select(
+    return accepted(routes).join(bad, "file_key", "left").join(good, "file_key", "left").fillna(0).select(
         "file_key",
         "batch_date",
         "data_lines",

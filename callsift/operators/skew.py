@@ -7,6 +7,8 @@ results are the same whichever keys are taken for hot.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from callsift.session import max_group_rows, shuffle_partitions
 _MOST_HOT_KEYS = 10_000
 # How many rows of a key that is just hot the sample should hold.
 _SAMPLED_ROWS = 100
+# More values than this are in nearly every page of a file anyway.
+_MOST_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -55,3 +59,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Hot
     salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
+
+
+def narrow_scan(rows: DataFrame, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """At least the rows with one of the ``wanted`` values in one of the columns, ahead of an exact join.
+
+    A few values become a filter of the scan, which then skips the pages of sorted files that hold none.
+    """
+    values = [value for (value,) in wanted.distinct().limit(_MOST_PUSHED_VALUES + 1).collect()]
+    if len(values) > _MOST_PUSHED_VALUES:
+        return rows
+    return rows.where(reduce(or_, (F.col(name).isin(values) for name in columns)))

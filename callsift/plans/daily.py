@@ -4,7 +4,6 @@ Each stage reads the table that the stage before it wrote, and replaces only the
 days, so a run that stops anywhere can simply be started again.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
@@ -16,7 +15,7 @@ from callsift.functions.keys import batch_date_of
 from callsift.functions.values import share
 from callsift.models.model import Model
 from callsift.operators import metrics
-from callsift.operators.cleaning import clean_legs, legs_on, readable_legs
+from callsift.operators.cleaning import call_days, clean_legs, legs_on, readable_legs
 from callsift.operators.days import day_table, distinct_days
 from callsift.operators.features import daily_file_features, model_features
 from callsift.operators.verdicts import stamp_for_log
@@ -29,10 +28,9 @@ from callsift.sources.landing import Landing
 from callsift.sources.scratch import materialize
 from callsift.sources.warehouse import Partitions, Warehouse
 
-log = logging.getLogger(__name__)
-
 ORIGIN = "daily"
 BACKFILL_DAYS_PER_STEP = 31
+RUN_FIGURES = ("msisdns_scored", "fraud_flagged", "fraud_rate_pct", "drift_detected", "drift_share")
 
 
 def _snapshots(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
@@ -81,7 +79,7 @@ def score_daily_files(
 ) -> DataFrame:
     """Score the landed files of some batch dates, or of all. Files that share a date count as one."""
     found = landing.daily_files(days)
-    return score_legs(landing.daily_legs(list(found)), sorted(set(found.values())), model, warehouse)
+    return score_legs(landing.daily_legs(found), sorted({file.batch_date for file in found}), model, warehouse)
 
 
 def score_file(
@@ -140,9 +138,8 @@ def close_runs(days: Sequence[date], model: Model, warehouse: Warehouse, baselin
         )
     )
 
-    figures = ["msisdns_scored", "fraud_flagged", "fraud_rate_pct", "drift_detected", "drift_share"]
     run_name = metrics.run_name("file", "batch_date", "model_version")
-    tracked = metrics.as_run_metrics(summary, run_name, "batch_date", figures)
+    tracked = metrics.as_run_metrics(summary, run_name, "batch_date", RUN_FIGURES)
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace(outputs.RUN_METRICS, tracked),
@@ -159,7 +156,7 @@ def run_daily_chain(
     Started again with the same ``run_id``, the chain goes on after the last stage that it finished.
     """
     progress = warehouse.progress(f"daily_chain-{run_id}")
-    days = [day] if day else distinct_days(readable_legs(legs), "call_date")
+    days = [day] if day else call_days(legs)
     if not progress.has("extracted"):
         write_extracts(clean_legs(legs_on(legs, days), EXTRACT_COLUMNS), warehouse, days)
         progress.mark("extracted")
@@ -190,13 +187,15 @@ def backfill(
 ) -> DataFrame:
     """Score the call dates ``days``, by default all, from all their legs, late ones included.
 
-    Dates that this model has finished are skipped unless ``redo`` is set. Each step reads the legs once,
-    so longer steps are cheaper and shorter ones lose less to a stop.
+    Dates that this model has finished are skipped unless ``redo`` is set. Raw legs are read once and filed
+    by day, so that each step reads only its own days.
     """
-    days = distinct_days(readable_legs(legs), "call_date") if days is None else days
+    days = call_days(legs) if days is None else days
     progress = warehouse.progress(f"backfill-{model.version}")
     pending = [day for day in days if redo or not progress.has(day)]
     table = outputs.BACKFILLED_SCORES
+    if len(pending) > days_per_step and "call_date" not in legs.columns:
+        legs = materialize(readable_legs(legs_on(legs, pending).select(*STITCH_COLUMNS)), partition_by="call_date")
     for step in batched(pending, days_per_step):
         features = model_features(legs_on(legs, step), peer_day="call_date")
         warehouse.replace(table, model.judge(features), table.on(step, model_version=model.version))

@@ -1,12 +1,14 @@
 """Tables that are kept up to date as their input arrives in increments, in any order and however late.
 
-Exact distinct counts and stitched calls cannot be patched from their old values alone. So the input
-rows are kept in a ledger by day, and an increment derives the rows that it touches anew. Other days are
-neither read nor written, and nothing is held in executor memory between increments.
+Exact distinct counts and stitched calls cannot be patched from their old values alone. So the input rows are
+kept in a ledger by day, sorted by number, and an increment derives the rows of the keys that it touches anew.
+It writes only those, as changes beside the table, and a day that has gathered many changes is compacted.
+Other days are neither read nor written, and nothing is held in executor memory between increments.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from callsift.operators.activity import summarize_activity
 from callsift.operators.cleaning import is_complete, readable_legs
 from callsift.operators.days import distinct_days
 from callsift.operators.labels import mark_members
+from callsift.operators.skew import find_hot_keys, narrow_scan, salted_join
 from callsift.operators.stitching import stitch
 from callsift.operators.verdicts import LOG_KEY, confirmed_flags, current_verdicts
 from callsift.schemas import ACTIVITY_COLUMNS, CALLEE, CALLER, SUBSCRIBER_DAY
@@ -22,9 +25,7 @@ from callsift.sources import outputs
 from callsift.sources.scratch import materialize
 from callsift.sources.warehouse import Table, Warehouse
 
-# An increment updates single keys if it is small enough for its keys to be broadcast, and so small a
-# share of its days that most keys stay as they are. Otherwise it is cheaper to derive those days whole.
-_BROADCAST_ROWS = 500_000
+# An increment that brings more than this share of a day touches so many keys that the day is derived whole.
 _SMALL_SHARE = 0.1
 
 
@@ -32,18 +33,21 @@ _SMALL_SHARE = 0.1
 class MaintainedTable:
     """A table that always equals ``derive`` applied to all the rows merged so far.
 
-    ``key`` are the columns, the day among them, by which its rows are replaced. ``touches`` lists for each
-    key that a ledger row contributes to the columns that hold it.
+    ``touches`` lists, for each key of the table that a ledger row contributes to, the columns that hold it,
+    a number first. A day is compacted once it has gathered ``most_changes``.
     """
 
     table: Table
     ledger: Table
     derive: Callable[[DataFrame], DataFrame]
-    key: Sequence[str]
     touches: Sequence[Sequence[str]]
+    most_changes: int = 32
 
-    def merge(self, rows: DataFrame, increment: str, warehouse: Warehouse) -> None:
-        """Merge in the rows of the named increment. One that was merged before is ignored."""
+    def merge(self, rows: DataFrame, increment: str, warehouse: Warehouse, compact: bool = False) -> None:
+        """Merge in the rows of the named increment. One that was merged before is ignored.
+
+        ``compact`` leaves no changes beside the days touched, for readers that open the table's files directly.
+        """
         progress = warehouse.progress(self.table.name)
         if progress.has(f"{increment}-merged"):
             return
@@ -51,45 +55,60 @@ class MaintainedTable:
         first_attempt = not progress.has(f"{increment}-begun")
         progress.mark(f"{increment}-begun")
 
-        own = self.ledger.on(increment=increment)
-        arrived = warehouse.replace(self.ledger, rows.withColumn("increment", F.lit(increment)), own)
-        if days := warehouse.days(self.ledger, own):
-            history = warehouse.read(self.ledger, self.ledger.on(days))
-            if first_attempt and self._is_small(history, increment):
-                current = warehouse.read(self.table, self.table.on(days))
-                updated = self._upsert(current, history.drop("increment"), arrived)
-            else:
-                updated = self.derive(history.drop("increment"))
-            warehouse.replace(self.table, updated, self.table.on(days))
+        days = self._enter(rows, increment, warehouse, None)
+        light_days = self._lightly_touched(days, increment, warehouse) if first_attempt and days else []
+        self._derive_days(sorted(set(days) - set(light_days)), warehouse)
+        if light_days:
+            changed = self._changed_rows(light_days, increment, warehouse)
+            gathered = warehouse.upsert(self.table, changed, light_days)
+            crowded = [day for day, changes in gathered.items() if compact or changes >= self.most_changes]
+            warehouse.compact(self.table, crowded)
         progress.mark(f"{increment}-merged")
 
-    def _is_small(self, history: DataFrame, increment: str) -> bool:
-        new, held = history.agg(F.count_if(F.col("increment") == increment), F.count("*")).first()
-        return new <= min(_BROADCAST_ROWS, _SMALL_SHARE * held)
-
-    def _upsert(self, current: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The current rows, with those of the keys that ``arrived`` touches derived anew."""
-        key = list(self.key)
+    def restate(self, rows: DataFrame, increment: str, warehouse: Warehouse, days: Sequence[date] | None) -> DataFrame:
+        """Replace what this increment brought for ``days``, or for all, and return those days derived whole."""
+        self._derive_days(self._enter(rows, increment, warehouse, days), warehouse)
+        return warehouse.read(self.table, self.table.on(days))
+
+    def _enter(self, rows: DataFrame, increment: str, warehouse: Warehouse, days: Sequence[date] | None) -> list[date]:
+        own = self.ledger.on(days, increment=increment)
+        warehouse.replace(self.ledger, rows.withColumn("increment", F.lit(increment)), own)
+        return warehouse.days(self.ledger, own)
+
+    def _derive_days(self, days: Sequence[date], warehouse: Warehouse) -> None:
+        if days:
+            history = warehouse.read(self.ledger, self.ledger.on(days)).drop("increment")
+            warehouse.replace(self.table, self.derive(history), self.table.on(days))
+
+    def _lightly_touched(self, days: Sequence[date], increment: str, warehouse: Warehouse) -> list[date]:
+        new_share = F.avg((F.col("increment") == increment).cast("int")).alias("new_share")
+        shares = warehouse.read(self.ledger, self.ledger.on(days)).groupBy(self.ledger.day).agg(new_share)
+        return distinct_days(shares.where(F.col("new_share") <= _SMALL_SHARE), self.ledger.day)
+
+    def _changed_rows(self, days: Sequence[date], increment: str, warehouse: Warehouse) -> DataFrame:
+        """The rows of the keys that the increment touches on ``days``, derived from those keys' history alone."""
+        key = list(self.table.key)
         touched = F.array(*(F.struct(*(F.col(a).alias(b) for a, b in zip(columns, key))) for columns in self.touches))
-        changed = F.broadcast(arrived.select(F.inline(touched)).distinct())
+        arrived = warehouse.read(self.ledger, self.ledger.on(days, increment=increment))
+        changed = materialize(arrived.select(F.inline(touched)).distinct())
 
+        ledger = warehouse.read(self.ledger, self.ledger.on(days)).drop("increment")
+        history = candidates = narrow_scan(ledger, [columns[0] for columns in self.touches], changed.select(key[0]))
         marks = [f"touches_{index}" for index in range(len(self.touches))]
         for mark, columns in zip(marks, self.touches):
-            history = mark_members(history, changed.toDF(*columns), mark)
-        needed = history.where(F.array_contains(F.array(*marks), True)).drop(*marks)
-        return current.join(changed, key, "left_anti").unionByName(self.derive(needed).join(changed, key, "left_semi"))
+            members = changed.toDF(*columns).withColumn(mark, F.lit(True))
+            history = salted_join(history, members, columns, find_hot_keys(candidates, columns), "left")
+        needed = materialize(history.where(F.coalesce(*marks)).drop(*marks))
+        return self.derive(needed).join(changed, key, "left_semi")
 
 
-_PAIR_DAY = (CALLER, CALLEE, "call_date")
-
-CALLS = MaintainedTable(outputs.STITCHED_CALLS, outputs.STITCH_LEDGER, stitch, _PAIR_DAY, [_PAIR_DAY])
-VERDICTS = MaintainedTable(outputs.CURRENT_VERDICTS, outputs.VERDICT_LEDGER, current_verdicts, LOG_KEY, [LOG_KEY])
-FLAGS = MaintainedTable(outputs.CONFIRMED_FLAGS, outputs.FLAG_LEDGER, confirmed_flags, LOG_KEY, [LOG_KEY])
+CALLS = MaintainedTable(outputs.STITCHED_CALLS, outputs.STITCH_LEDGER, stitch, [outputs.STITCHED_CALLS.key])
+VERDICTS = MaintainedTable(outputs.CURRENT_VERDICTS, outputs.VERDICT_LEDGER, current_verdicts, [LOG_KEY])
+FLAGS = MaintainedTable(outputs.CONFIRMED_FLAGS, outputs.FLAG_LEDGER, confirmed_flags, [LOG_KEY])
 ACTIVITY = MaintainedTable(
-    outputs.LIVE_ACTIVITY,
+    outputs.ACTIVITY_FEATURES,
     outputs.ACTIVITY_LEDGER,
     lambda legs: summarize_activity(legs.distinct()),
-    tuple(SUBSCRIBER_DAY),
     [(CALLER, "call_date"), (CALLEE, "call_date")],
 )
 
@@ -98,15 +117,24 @@ def _usable(legs: DataFrame) -> DataFrame:
     return readable_legs(legs.select(*ACTIVITY_COLUMNS).where(is_complete(ACTIVITY_COLUMNS)))
 
 
+def store_activity(legs: DataFrame, warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+    """Build the feature store's ``days``, or all, from the raw legs of those days.
+
+    A rerun replaces the legs that it was given before. Legs that were merged late or streamed in still count.
+    """
+    return ACTIVITY.restate(_usable(legs), "feature-job", warehouse, days)
+
+
 def merge_activity(legs: DataFrame, increment: str, warehouse: Warehouse) -> None:
-    """Merge raw legs into the live activity features of their callers and their callees."""
+    """Merge raw legs into the stored activity features of their callers and their callees."""
     ACTIVITY.merge(_usable(legs), increment, warehouse)
 
 
 def _changes(late: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The subscriber-days to which these legs add something that the store has not seen."""
     days = distinct_days(late, "call_date")
-    seen = warehouse.read(ACTIVITY.ledger, ACTIVITY.ledger.on(days)).join(late, list(ACTIVITY_COLUMNS), "left_semi")
+    ledger = narrow_scan(warehouse.read(ACTIVITY.ledger, ACTIVITY.ledger.on(days)), [CALLER], late.select(CALLER))
+    seen = ledger.join(late, list(ACTIVITY_COLUMNS), "left_semi")
     added = late.join(seen.select(*ACTIVITY_COLUMNS).distinct(), list(ACTIVITY_COLUMNS), "left_anti")
     ends = added.select(F.explode(F.array_distinct(F.array(CALLER, CALLEE))).alias("msisdn"), "call_date")
     counts = ends.groupBy(*SUBSCRIBER_DAY).agg(F.count("*").alias("added_legs"))
@@ -116,7 +144,7 @@ def _changes(late: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def merge_late_legs(legs: DataFrame, increment: str, warehouse: Warehouse) -> DataFrame:
-    """Repair the live activity features with late legs, and return the subscriber-days that gained a leg."""
+    """Repair the feature store with late legs, and return the subscriber-days that gained a leg."""
     own = outputs.LATE_LEG_CHANGES.on(increment=increment)
     late = materialize(_usable(legs).distinct())
     progress = warehouse.progress(outputs.LATE_LEG_CHANGES.name)
@@ -125,5 +153,5 @@ def merge_late_legs(legs: DataFrame, increment: str, warehouse: Warehouse) -> Da
         changes = _changes(late, warehouse).withColumn("increment", F.lit(increment))
         warehouse.replace(outputs.LATE_LEG_CHANGES, changes, own)
         progress.mark(increment)
-    ACTIVITY.merge(late, increment, warehouse)
+    ACTIVITY.merge(late, f"late-{increment}", warehouse, compact=True)
     return warehouse.read(outputs.LATE_LEG_CHANGES, own).drop("increment")

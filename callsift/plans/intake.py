@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callsift.errors import MissingColumnsError
-from callsift.functions.keys import is_call_file
 from callsift.operators import landed
 from callsift.operators.cleaning import clean_legs, cleaning_counts, judge_legs, legs_on
 from callsift.operators.days import distinct_days
@@ -19,7 +18,9 @@ from callsift.session import concurrently
 from callsift.sources import outputs
 from callsift.sources.feeds import read_feeds, read_suspect_lists
 from callsift.sources.landing import Landing
-from callsift.sources.scratch import materialize
+from callsift.sources.receipts import Receipts
+from callsift.sources.scratch import materialize, scratch_scope
+from callsift.sources.tables import empty_table
 from callsift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,13 +70,15 @@ def write_clean_legs(legs: DataFrame, warehouse: Warehouse) -> tuple[DataFrame,
     return clean, counts.get
 
 
-def _layouts(landing: Landing, lines: DataFrame) -> DataFrame:
+def parse_landed(landing: Landing, listing: DataFrame, accepted_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The routes of the listed call files, and their data lines as typed legs."""
+    lines = landing.lines(listing)
     layouts = landed.file_layouts(lines, "file_path").withColumn("file_key", landing.key_of(F.col("file_path")))
-    return materialize(layouts.where(is_call_file(F.col("file_key"))))
-
-
-def _accepted(layouts: DataFrame, routes: DataFrame) -> DataFrame:
-    return layouts.join(routes.where(F.col("status") == "accepted"), "file_key", "left_semi")
+    layouts = materialize(layouts)
+    routes = landed.route_files(layouts)
+    if accepted_only:
+        layouts = layouts.join(landed.accepted(routes), "file_key", "left_semi")
+    return routes, landed.parse_lines(lines, layouts, "file_path")
 
 
 def read_landed_legs(landing: Landing, incomplete_files: str = "read") -> DataFrame:
@@ -86,47 +89,64 @@ def read_landed_legs(landing: Landing, incomplete_files: str = "read") -> DataFr
     """
     if incomplete_files not in ("read", "skip", "fail"):
         raise ValueError(f"incomplete_files must be 'read', 'skip' or 'fail', not {incomplete_files!r}")
-    lines = landing.lines()
-    layouts = _layouts(landing, lines)
-    if incomplete_files == "skip":
-        layouts = _accepted(layouts, landed.route_files(layouts))
-    elif incomplete_files == "fail":
-        rejected = landed.route_files(layouts).where(F.col("status") == "rejected").orderBy("file_key").first()
-        if rejected:
-            raise MissingColumnsError(rejected.file_key, rejected.missing_columns)
-    return landed.parse_lines(lines, layouts, "file_path").select("file_key", *RECORD_COLUMNS, "started_at")
-
-
-def _load_new_legs(legs: DataFrame, warehouse: Warehouse) -> None:
-    """Append the legs that the table does not hold yet. Only the days of these legs are looked at."""
-    new = landed.first_copies(legs)
-    if warehouse.days(outputs.LANDED_LEGS):
-        held = warehouse.read(outputs.LANDED_LEGS, outputs.LANDED_LEGS.on(distinct_days(legs, "call_date")))
-        new = new.join(held, list(ACTIVITY_COLUMNS), "left_anti")
-    warehouse.append(outputs.LANDED_LEGS, new)
+    routes, legs = parse_landed(landing, landing.listing(), accepted_only=incomplete_files == "skip")
+    if incomplete_files == "fail" and (first := routes.where("status = 'rejected'").orderBy("file_key").first()):
+        raise MissingColumnsError(first.file_key, first.missing_columns)
+    return legs.select("file_key", *RECORD_COLUMNS, "started_at")
 
 
-def ingest_landing(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Load the landed files into the leg table, each leg once, and account for every line of every file.
+def _load_legs(legs: DataFrame, warehouse: Warehouse) -> list[date]:
+    """Add the legs that the table lacks, and return their days, which are the only ones looked at.
 
-    The lists of refused files and quarantined lines describe what is in the landing folder now.
+    A leg that the table holds under a greater file key passes to the smaller one, and its day is rewritten for that.
     """
-    lines = landing.lines()
-    layouts = _layouts(landing, lines)
-    routes = landed.route_files(layouts)
-    judged = landed.with_line_defect(landed.parse_lines(lines, _accepted(layouts, routes), "file_path"))
-    bad = F.isnotnull("reason")
-    parsed = materialize(judged.withColumn("line_text", F.when(bad, F.col("line_text"))))
-
-    skipped = landing.keys().where(~is_call_file(F.col("file_key"))).withColumn("status", F.lit("skipped"))
-    refused = routes.where(F.col("status") == "rejected").unionByName(skipped, allowMissingColumns=True)
-    _, quarantined, _ = concurrently(
+    table, identity, days = outputs.LANDED_LEGS, list(ACTIVITY_COLUMNS), distinct_days(legs, "call_date")
+    new = landed.first_copies(legs)
+    if warehouse.days(table, table.on(days)):
+        holders = warehouse.read(table, table.on(days)).select(*identity, F.col("file_key").alias("holder"))
+        compared = materialize(new.join(holders, identity, "left"))
+        passing = compared.where(F.col("file_key") < F.col("holder")).drop("holder")
+        if rewritten := distinct_days(passing, "call_date"):
+            both = warehouse.read(table, table.on(rewritten)).unionByName(passing)
+            warehouse.replace(table, landed.first_copies(both), table.on(rewritten))
+        new = compared.where(F.isnull("holder"))
+    warehouse.append(table, new)
+    return days
+
+
+def _ingest(landing: Landing, listing: DataFrame, receipts: Receipts) -> list[date]:
+    warehouse, bad = receipts.warehouse, F.isnotnull("reason")
+    routes, legs = parse_landed(landing, listing)
+    parsed = materialize(landed.with_line_defect(legs).withColumn("line_text", F.when(bad, F.col("line_text"))))
+    file_hash = F.xxhash64("file_key").alias("file_hash")
+    own = {"file_hash": [value for (value,) in routes.select(file_hash).collect()]}
+    _, days = concurrently(
         warehouse.spark,
-        lambda: warehouse.replace(outputs.REFUSED_FILES, refused),
-        lambda: warehouse.replace(outputs.QUARANTINED_LINES, parsed.where(bad)),
-        lambda: _load_new_legs(parsed.where(~bad), warehouse),
+        lambda: warehouse.replace(outputs.QUARANTINED_LINES, parsed.where(bad).select("*", file_hash), own),
+        lambda: _load_legs(parsed.where(~bad), warehouse),
     )
-    return landed.load_report(routes, quarantined, warehouse.read(outputs.LANDED_LEGS))
+    receipts.record(listing, routes)
+    return days
+
+
+def ingest_report(warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+    """What became of the lines of each accepted file. Its legs are looked for on ``days``, by default on all."""
+    routes, quarantined = Receipts(warehouse, outputs.INGESTED_FILES).read(), warehouse.read(outputs.QUARANTINED_LINES)
+    return landed.load_report(routes, quarantined, warehouse.read(outputs.LANDED_LEGS, outputs.LANDED_LEGS.on(days)))
+
+
+def ingest_landing(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Load the new and changed landed files into the leg table, each leg once, and account for their lines.
+
+    Every file, also a skipped or rejected one, gets a receipt in ``ingested_files`` and is not opened again.
+    """
+    receipts = Receipts(warehouse, outputs.INGESTED_FILES)
+    taken, days = empty_table(warehouse.spark, {"file_key": "string"}), set()
+    for listing in receipts.steps(landing):
+        with scratch_scope(warehouse.spark):
+            days.update(_ingest(landing, listing, receipts))
+        taken = taken.union(listing.select("file_key"))
+    return ingest_report(warehouse, sorted(days)).join(taken, "file_key", "left_semi")
 
 
 def load_suspect_lists(lists: Mapping[str, str], warehouse: Warehouse, multiline: bool = False) -> DataFrame:

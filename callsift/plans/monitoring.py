@@ -81,9 +81,7 @@ def record_drift(
     """
     own = tests.where(F.col(day).isin(list(days))).withColumns({"report_date": F.col(day), "job": F.lit(job)})
     verdicts = log_drift(own, warehouse, [job], days, source)
-    published = {metrics.DRIFT_DETECTED: "drift_detected"}
-    if source == drift.FEATURES:
-        published[metrics.DRIFT_SHARE] = "drift_share"
+    published = metrics.DRIFT_FIGURES if source == drift.FEATURES else {metrics.DRIFT_DETECTED: "drift_detected"}
     points = metrics.as_metric_points(verdicts, "report_date", published)
     warehouse.replace(outputs.METRIC_POINTS, points, outputs.METRIC_POINTS.on(days, job=job))
     return drift.with_untested_days(verdicts.drop("job"), days)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from callsift.functions.values import total
 from callsift.models.model import Model
-from callsift.operators.activity import activity_features
 from callsift.operators.cleaning import legs_on
 from callsift.operators.metrics import scoring_metrics
 from callsift.operators.records import activity_records, validate_records
 from callsift.operators.verdicts import stamp_for_log
+from callsift.plans.incremental import store_activity
 from callsift.plans.monitoring import record_drift, try_drift_tests
 from callsift.plans.scoring import judge_records
 from callsift.schemas import ACTIVITY_COLUMNS, VERDICT
@@ -38,8 +38,7 @@ class FeatureRun:
 
 def _store_activity(legs: DataFrame, warehouse: Warehouse, day: date | None) -> DataFrame:
     days = [day] if day else None
-    table = outputs.ACTIVITY_FEATURES
-    return warehouse.replace(table, activity_features(legs_on(legs, days)), table.on(days))
+    return store_activity(legs_on(legs, days), warehouse, days)
 
 
 def build_feature_store(

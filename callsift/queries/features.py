@@ -53,7 +53,7 @@ def merge_late_legs(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     legs = readable_legs(read_table(spark, tables, "call_legs"))
     is_late = F.col("call_date") < F.col("batch_date")
-    incremental.merge_activity(legs.where(~is_late), "on_time", warehouse)
+    incremental.store_activity(legs.where(~is_late), warehouse)
     changes = incremental.merge_late_legs(legs.where(is_late), "late", warehouse)
-    store = warehouse.read(outputs.LIVE_ACTIVITY)
+    store = warehouse.read(outputs.ACTIVITY_FEATURES)
     return store.join(changes, list(SUBSCRIBER_DAY), "left").fillna({"added_legs": 0, "merge_action": "unchanged"})

@@ -43,10 +43,22 @@ def _read_layout(
     )
 
 
+def read_layouts(
+    spark: SparkSession, layouts: Mapping[tuple[str, ...], list[str]], schema: Schema, multiline: bool
+) -> DataFrame:
+    """The columns of ``schema``, and ``file_path``, from the paths listed under each header."""
+    tables = [_read_layout(spark, paths, header, schema, multiline) for header, paths in layouts.items()]
+    return union_feeds(tables) if tables else empty_table(spark, {**schema, "file_path": "string"})
+
+
+def header_names(line: str) -> tuple[str, ...]:
+    return tuple(name.lower() for name in next(csv.reader([line])))
+
+
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
     """The column names, in lower case, of the first file at or under a path; None if there is no data at all."""
     sample = files.first_data_file(spark, path)
-    return sample and tuple(name.lower() for name in next(csv.reader([files.first_line(spark, sample)])))
+    return sample and header_names(files.first_line(spark, sample))
 
 
 def read_csv(
@@ -65,8 +77,7 @@ def read_csv(
         if missing := [name.upper() for name in required if name not in header]:
             raise MissingColumnsError(path, missing)
         layouts[header].append(path)
-    tables = [_read_layout(spark, group, header, schema, multiline) for header, group in layouts.items()]
-    return union_feeds(tables) if tables else empty_table(spark, {**schema, "file_path": "string"})
+    return read_layouts(spark, layouts, schema, multiline)
 
 
 def read_feeds(

@@ -7,6 +7,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Where Hadoop's and Spark's writers keep files that are not finished.
+_STAGING_FOLDERS = ("_temporary", ".spark-staging-")
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -53,6 +56,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    copier = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The URI, size and time in milliseconds of the finished, non-empty files under a glob that Spark passes over."""
+    storage, _ = _locate(spark, pattern)
+
+    def files_among(statuses: Iterable[JavaObject]) -> Iterator[tuple[str, int, int]]:
+        for status in statuses:
+            path = status.getPath()
+            if status.isDirectory() and not path.getName().startswith(_STAGING_FOLDERS):
+                yield from files_among(storage.listStatus(path))
+            elif status.isFile() and status.getLen():
+                yield uri(spark, path.toString()), status.getLen(), status.getModificationTime()
+
+    found: set[tuple[str, int, int]] = set()
+    while storage.globStatus(_hadoop_path(spark, f"{pattern}/*")):
+        found.update(files_among(storage.globStatus(_hadoop_path(spark, f"{pattern}/[_.]*"))))
+        pattern += "/*"
+    return sorted(found)
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The first file at or under a path or glob that is neither empty nor hidden from Spark, if any."""
     storage, location = _locate(spark, pattern)
@@ -60,7 +92,7 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     def search(statuses: Iterable[JavaObject]) -> Iterator[str]:
         for status in statuses:
             path = status.getPath()
-            if path.getName().startswith(("_", ".")):
+            if is_hidden(path.getName()):
                 continue
             if status.isDirectory():
                 yield from search(storage.listStatus(path))

@@ -1,24 +1,52 @@
 """The landing folder, where call files arrive under keys such as ``cdrs/2026-03-12/north.csv``.
 
 A key is a path within the folder. A folder ``<name>.csv`` of part files, as Spark writes it, counts as
-the one file ``<name>.csv``.
+the one file ``<name>.csv``. Spark's readers pass over names that start with ``_`` or ``.``, so such files are
+listed through Hadoop and read from a copy in scratch space.
 """
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.keys import CALL_FILE_PREFIX, CALL_FILE_SUFFIX, batch_date_of, is_call_file
-from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, subset
+from callsift.errors import MissingColumnsError
+from callsift.functions.keys import CALL_FILE_PREFIX, batch_date_of, is_call_file
+from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, ddl, subset
 from callsift.sources import files
-from callsift.sources.feeds import read_csv, read_header
-from callsift.sources.scratch import materialize
-from callsift.sources.tables import empty_table, file_stream
+from callsift.sources.feeds import header_names, read_layouts
+from callsift.sources.scratch import materialize, scratch_folder
+from callsift.sources.tables import empty_table
 
-_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+log = logging.getLogger(__name__)
+
+_LISTING = {"file_path": "string", "size": "bigint", "modified": "bigint"}
+_LINES = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 _PART_NAME = r"(?<=\.csv)/part-[^/]*\z"
+# Below this folder, a copy has its file's path with a dash before each name.
+_COPIES = "/hidden-files/"
+_FIRST_OF_LATER_SPLITS = 1 << 62
+
+
+@dataclass(frozen=True)
+class DailyFile:
+    """A dated call file, or one of its parts, with the ``path`` at which Spark can read it."""
+
+    key: str
+    batch_date: date
+    path: str
+    header: tuple[str, ...]
+
+    @property
+    def missing_columns(self) -> list[str]:
+        return [name.upper() for name in ACTIVITY_COLUMNS if name not in self.header]
 
 
 class Landing:
@@ -30,69 +58,84 @@ class Landing:
         self.multiline = multiline
         self._root = files.uri(spark, folder).rstrip("/") + "/"
 
+    def _within_folder(self, uri: Column) -> Column:
+        copied = F.regexp_replace(F.substring_index(uri, _COPIES, -1), "(^|/)-", "$1")
+        return F.when(uri.startswith(self._root), F.substr(uri, F.lit(len(self._root) + 1))).otherwise(copied)
+
     def key_of(self, uri: Column) -> Column:
         """The key of the file with this ``_metadata.file_path``. It is too costly to work out for every line."""
-        encoded = F.substr(uri, F.lit(len(self._root) + 1))
-        return F.regexp_replace(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), _PART_NAME, "")
-
-    def _keys_of(self, listing: DataFrame) -> DataFrame:
-        return listing.select(self.key_of(F.col("_metadata.file_path")).alias("file_key"))
-
-    def keys(self, pattern: str = "") -> DataFrame:
-        """The ``file_key`` of every file that is not empty, without opening any."""
-        paths = files.expand(self.spark, f"{self.folder}/{pattern}")
-        if not paths:
-            return empty_table(self.spark, {"file_key": "string"})
-        return self._keys_of(self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)).distinct()
-
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the ``file_key`` of each file as it arrives."""
-        reader = file_stream(self.spark, "binaryFile", _LISTING, files_per_batch)
-        return self._keys_of(reader.load(self.folder, recursiveFileLookup=True))
-
-    def lines(self) -> DataFrame:
-        """The ``line_text`` of all call files, with their ``file_path`` and a ``line_no`` that is least for a header.
-
-        Large files are read in parallel splits, and later splits are numbered after the first. The numbers
-        depend on how the splits fall into tasks, so they are written down once.
+        encoded = F.replace(self._within_folder(uri), F.lit("+"), F.lit("%2B"))
+        return F.regexp_replace(F.url_decode(encoded), _PART_NAME, "")
+
+    def listing(self, pattern: str = "") -> DataFrame:
+        """The ``file_path``, ``size``, time ``modified`` and ``file_key`` of every file that is not empty."""
+        found = empty_table(self.spark, _LISTING)
+        if paths := files.expand(self.spark, f"{self.folder}/{pattern}"):
+            visible = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+            found = visible.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*_LISTING)
+        if hidden := files.hidden_files(self.spark, f"{self.folder}/{pattern}"):
+            found = found.union(self.spark.createDataFrame(hidden, ddl(_LISTING))).distinct()
+        return found.withColumn("file_key", self.key_of(F.col("file_path")))
+
+    def _readable(self, uri: str) -> str:
+        """A path for Spark's readers to the file, or to a copy of it if its name would hide it."""
+        path, names = unquote(uri), unquote(uri.removeprefix(self._root)).split("/")
+        if any(map(files.is_hidden, names)):
+            copy = scratch_folder(self.spark) + _COPIES + "/".join(f"-{name}" for name in names)
+            files.copy(self.spark, path, copy)
+            return files.literal(copy)
+        return files.literal(path)
+
+    def _lines(self, listing: DataFrame) -> DataFrame:
+        """Large files are read in parallel splits, and later splits are numbered after the first."""
+        call_files = listing.where(is_call_file(F.col("file_key"))).select("file_path").collect()
+        if not call_files:
+            return empty_table(self.spark, _LINES)
+        text = self.spark.read.text([self._readable(uri) for (uri,) in call_files], recursiveFileLookup=True)
+        split = F.when(F.col("_metadata.file_block_start") > 0, _FIRST_OF_LATER_SPLITS).otherwise(0)
+        return text.select("_metadata.file_path", F.monotonically_increasing_id() + split, "value").toDF(*_LINES)
+
+    def lines(self, listing: DataFrame) -> DataFrame:
+        """The ``line_text`` of the listed call files, with ``file_path`` and a ``line_no`` that is least for a header.
+
+        The numbers depend on how the splits fall into tasks, so they are written down once.
         """
-        path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        is_csv = path.endswith(CALL_FILE_SUFFIX) | path.contains(f"{CALL_FILE_SUFFIX}/part-")
-        text = self.spark.read.text(self.folder, recursiveFileLookup=True)
-        line_no = F.monotonically_increasing_id() + F.when(offset > 0, 1 << 62).otherwise(0)
-        return materialize(
-            text.where(path.startswith(self._root + CALL_FILE_PREFIX) & is_csv).select(
-                path.alias("file_path"), line_no.alias("line_no"), F.col("value").alias("line_text")
-            )
-        )
-
-    def _dated_keys(self, pattern: str) -> dict[str, date]:
-        key = F.col("file_key")
-        dated = self.keys(pattern).where(is_call_file(key)).withColumn("batch_date", batch_date_of(key)).dropna()
-        return dict(dated.collect())
-
-    def daily_files(self, days: Sequence[date] | None = None) -> dict[str, date]:
-        """The key and batch date of each dated call file, or only of those of ``days``."""
-        if days is None:
-            return self._dated_keys(CALL_FILE_PREFIX)
-        return self._dated_keys(f"{CALL_FILE_PREFIX}{{{','.join(map(str, days))}}}*") if days else {}
+        return materialize(self._lines(listing))
+
+    def daily_files(self, days: Sequence[date] | None = None) -> list[DailyFile]:
+        """The dated call files, or only those of ``days``. One Spark job finds all their headers."""
+        if days is not None and not days:
+            return []
+        lines = self._lines(self.listing(CALL_FILE_PREFIX + (f"{{{','.join(map(str, days))}}}*" if days else "")))
+        # Only a line that names an essential column can be a header worth keeping, so few are carried along.
+        names_column = reduce(or_, (F.lower("line_text").contains(name) for name in ACTIVITY_COLUMNS))
+        candidates = lines.groupBy("file_path", F.when(names_column, F.col("line_text")).otherwise("").alias("header"))
+        firsts = candidates.agg(F.min("line_no").alias("line_no")).groupBy("file_path")
+        key_column = self.key_of(F.col("file_path"))
+        headers = firsts.agg(key_column, batch_date_of(key_column), F.min_by("header", "line_no"))
+
+        found = []
+        for uri, key, batch_date, header in headers.collect():
+            if batch_date:
+                found.append(DailyFile(key, batch_date, files.literal(unquote(uri)), header_names(header)))
+            else:
+                log.warning("%s has no date after %s, so it is no daily file", key, CALL_FILE_PREFIX)
+        return found
 
     def batch_date(self, key: str) -> date:
         """The batch date of the file at ``key``, which must exist and be a dated call file."""
-        found = self._dated_keys(files.literal(key))
-        if key not in found:
+        (day,) = self.spark.range(1).select(F.when(is_call_file(F.lit(key)), batch_date_of(F.lit(key)))).first()
+        if not day or not files.exists(self.spark, f"{self.folder}/{key}"):
             raise FileNotFoundError(f"{self.folder} has no call file {key} of the form {CALL_FILE_PREFIX}<date>*.csv")
-        return found[key]
-
-    def _path(self, key: str) -> str:
-        return f"{self.folder}/{files.literal(key)}"
-
-    def has_essential_columns(self, key: str) -> bool:
-        return set(ACTIVITY_COLUMNS) <= set(read_header(self.spark, self._path(key)) or ())
-
-    def daily_legs(self, keys: Sequence[str]) -> DataFrame:
-        """The legs of these daily files, with the columns that stitching needs and the ``batch_date`` in the key."""
-        paths = [self._path(key) for key in keys]
-        legs = read_csv(self.spark, paths, subset(CALL_RECORD, STITCH_COLUMNS), ACTIVITY_COLUMNS, self.multiline)
-        batch_date = F.substring("file_path", len(self._root + CALL_FILE_PREFIX) + 1, 10).cast("date")
-        return legs.withColumn("batch_date", batch_date).drop("file_path")
+        return day
+
+    def daily_legs(self, daily_files: Sequence[DailyFile]) -> DataFrame:
+        """The legs of these files, parsed once, with the columns that stitching needs and their ``batch_date``."""
+        layouts = defaultdict(list)
+        for file in daily_files:
+            if file.missing_columns:
+                raise MissingColumnsError(file.key, file.missing_columns)
+            layouts[file.header].append(file.path)
+        legs = read_layouts(self.spark, layouts, subset(CALL_RECORD, STITCH_COLUMNS), self.multiline)
+        batch_date = F.substring(self._within_folder(F.col("file_path")), len(CALL_FILE_PREFIX) + 1, 10).cast("date")
+        return materialize(legs.withColumn("batch_date", batch_date).drop("file_path"))

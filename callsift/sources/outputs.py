@@ -7,6 +7,8 @@ from callsift.sources.warehouse import Table
 _INCREMENT = {"increment": "string"}
 _JOB = {"job": "string"}
 _REASON = {"reason": "string"}
+_RECEIPT = {"file_key": "string", "status": "string", "batch_date": "date"}
+_ANSWERED = _REASON | {"stamp": "bigint", "answered_at": "timestamp"}
 _ERRORS = {"errors": "array<string>"}
 _LOG_KEY = {"msisdn": "bigint", "activity_date": "date"}
 _PAIR_DAY = {CALLER: "bigint", CALLEE: "bigint", "call_date": "date"}
@@ -24,14 +26,18 @@ EXTRACTS = Table(
 )
 CLEAN_LEGS = Table("clean_legs", CALL_RECORD | CALL_START, ("call_date",))
 LANDED_LEGS = Table("landed_legs", {"file_key": "string"} | CALL_RECORD | CALL_START, ("call_date",))
-QUARANTINED_LINES = Table("quarantined_lines", {"file_key": "string", "line_text": "string"} | _REASON)
-REFUSED_FILES = Table("refused_files", {"file_key": "string", "status": "string", "missing_columns": "array<string>"})
+QUARANTINED_LINES = Table(
+    "quarantined_lines", {"file_key": "string", "line_text": "string", "file_hash": "bigint"} | _REASON, ("file_hash",)
+)
+INGESTED_FILES = Table("ingested_files", _RECEIPT | {"data_lines": "bigint"} | _ANSWERED)
 SUSPECTS = Table("suspects", {"msisdn": "bigint", "report_date": "date", "reports": "bigint", "feeds": "array<string>"})
 UNUSABLE_REPORTS = Table("unusable_reports", schemas.SUSPECT_REPORT | {"feed": "string"} | _REASON)
 
 # Features
 
-ACTIVITY_FEATURES = Table("activity_features", SUBSCRIBER_DAY | schemas.ACTIVITY_FEATURES, ("call_date",))
+ACTIVITY_FEATURES = Table(
+    "activity_features", SUBSCRIBER_DAY | schemas.ACTIVITY_FEATURES, ("call_date",), key=tuple(SUBSCRIBER_DAY)
+)
 FEATURE_SNAPSHOTS = Table(
     "feature_snapshots", {"snapshot_date": "date"} | SUBSCRIBER_DAY | schemas.MODEL_FEATURES, ("snapshot_date",)
 )
@@ -45,6 +51,23 @@ BASELINE_FEATURES = Table("baseline_features", schemas.MODEL_FEATURES)
 FRAUD_REPORTS = Table(
     "fraud_reports", {"MSISDN": "bigint", "DATE": "date"} | VERDICT | {"batch_date": "date"}, ("batch_date",), "csv"
 )
+SCORED_FILES = Table("scored_files", _RECEIPT | _ANSWERED)
+FILE_SNAPSHOTS = Table(
+    "file_snapshots",
+    {"file_key": "string", "batch_date": "date"} | SUBSCRIBER_DAY | schemas.MODEL_FEATURES | _JOB,
+    ("job",),
+)
+FILE_REPORTS = Table("file_reports", {"MSISDN": "bigint", "DATE": "date"} | VERDICT | _JOB, ("job",), "csv")
+FILE_RUN = _RECEIPT | {
+    "msisdns_scored": "bigint",
+    "fraud_flagged": "bigint",
+    "fraud_rate_pct": "double",
+    "model_version": "string",
+    "rows_logged": "bigint",
+    "drift_detected": "boolean",
+    "drift_share": "double",
+}
+FILE_RUNS = Table("file_runs", FILE_RUN | _JOB | _ANSWERED)
 PREDICTION_LOG = Table(
     "prediction_log",
     schemas.LOGGED_PREDICTION | {"record_id": "bigint", "origin": "string", "batch_date": "date"},
@@ -148,35 +171,50 @@ ACTIVITY_LEDGER = Table(
     "activity_ledger",
     subset(CALL_RECORD, schemas.ACTIVITY_COLUMNS) | CALL_START | _INCREMENT,
     ("call_date", "increment"),
+    sort_by=CALLER,
 )
-LIVE_ACTIVITY = Table("live_activity_features", ACTIVITY_FEATURES.schema, ("call_date",))
 LATE_LEG_CHANGES = Table(
     "late_leg_changes", SUBSCRIBER_DAY | {"added_legs": "bigint", "merge_action": "string"} | _INCREMENT, ("increment",)
 )
-STITCH_LEDGER = Table("stitch_ledger", _PAIR_DAY | _TIMING | _EQUIPMENT | _INCREMENT, ("call_date", "increment"))
+STITCH_LEDGER = Table(
+    "stitch_ledger", _PAIR_DAY | _TIMING | _EQUIPMENT | _INCREMENT, ("call_date", "increment"), sort_by=CALLER
+)
 STITCHED_CALLS = Table(
-    "stitched_calls", _PAIR_DAY | {"call_no": "bigint"} | _TIMING | {"legs": "bigint"} | _EQUIPMENT, ("call_date",)
+    "stitched_calls",
+    _PAIR_DAY | {"call_no": "bigint"} | _TIMING | {"legs": "bigint"} | _EQUIPMENT,
+    ("call_date",),
+    key=tuple(_PAIR_DAY),
+)
+VERDICT_LEDGER = Table(
+    "verdict_ledger", schemas.LOGGED_PREDICTION | _INCREMENT, ("activity_date", "increment"), sort_by="msisdn"
 )
-VERDICT_LEDGER = Table("verdict_ledger", schemas.LOGGED_PREDICTION | _INCREMENT, ("activity_date", "increment"))
 CURRENT_VERDICTS = Table(
     "current_verdicts",
     _LOG_KEY | {"log_id": "bigint"} | VERDICT | {"scorings": "bigint", "verdict_changed": "boolean"},
     ("activity_date",),
+    key=tuple(_LOG_KEY),
 )
 FLAG_LEDGER = Table(
     "flag_ledger",
     _LOG_KEY | {"log_id": "bigint", "fraud_probability": "double", "feed": "string"} | _INCREMENT,
     ("activity_date", "increment"),
+    sort_by="msisdn",
 )
 CONFIRMED_FLAGS = Table(
     "confirmed_flags",
     _LOG_KEY | {"flag_rows": "bigint", "peak_probability": "double", "feeds": "array<string>"},
     ("activity_date",),
+    key=tuple(_LOG_KEY),
 )
 
 # Other outputs of the streams
 
-STREAMED_LEGS = Table("streamed_legs", CALL_RECORD | CALL_START | _INCREMENT, ("call_date", "increment"))
+STREAMED_LEGS = Table(
+    "streamed_legs",
+    CALL_RECORD | CALL_START | {"digest": "binary"} | _INCREMENT,
+    ("call_date", "increment"),
+    sort_by=CALLER,
+)
 QUARANTINED_LEGS = Table("quarantined_legs", CALL_RECORD | _REASON | _INCREMENT, ("increment",))
 DAILY_FRAUD_FIGURES = Table(
     "daily_fraud_figures",

@@ -55,7 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Besides cutting the lineage, this tells the planner the real size, so that a join broadcasts the
@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from callsift.schemas import Schema, ddl
 from callsift.sources import files
@@ -28,12 +29,22 @@ _FOLDER_OF_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a warehouse table."""
+    """The declaration of a warehouse table.
+
+    Its files are sorted by the column ``sort_by``, so that a lookup reads only a few of their pages. A table by
+    day that has a ``key`` can take upserts, which gather in its table of ``changes`` until the day is compacted.
+    """
 
     name: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    sort_by: str | None = None
+    key: tuple[str, ...] = ()
+
+    @property
+    def changes(self) -> "Table":
+        return Table(f"{self.name}_changes", {**self.schema, "change_no": "bigint"}, self.partition_by)
 
     @property
     def day(self) -> str | None:
@@ -98,6 +109,15 @@ class Warehouse:
 
     def read(self, table: Table, within: Partitions | None = None) -> DataFrame:
         """The table, or only the chosen partitions, which are then the only ones listed. Unwritten means empty."""
+        rows = self._read_files(table, within)
+        if not table.key or not self.days(table.changes, within):
+            return rows
+        key, changes = list(table.key), self._read_files(table.changes, within)
+        newest = changes.groupBy(*key).agg(F.max("change_no").alias("change_no"))
+        current = changes.join(newest, [*key, "change_no"], "left_semi").drop("change_no")
+        return rows.join(newest, key, "left_anti").unionByName(current).select(*table.schema)
+
+    def _read_files(self, table: Table, within: Partitions | None) -> DataFrame:
         paths = files.expand(self.spark, self._pattern(table, within) if within else self.path(table))
         if not paths:
             return empty_table(self.spark, table.schema)
@@ -126,6 +146,8 @@ class Warehouse:
         if table.day and not clustered:
             # Gives files of even size: small days share a task, and a large day is spread over many.
             declared = declared.hint("rebalance", table.day)
+        if table.sort_by:
+            declared = declared.sortWithinPartitions(*table.partition_by, table.sort_by)
         writer = declared.write.format(table.format).options(**_WRITE_OPTIONS.get(table.format, {}))
         return writer.partitionBy(*table.partition_by)
 
@@ -143,6 +165,8 @@ class Warehouse:
         before and gets none now is emptied too. ``clustered`` says that each task holds only a day or two,
         as after reading a table by day, and saves a shuffle.
         """
+        if table.key and not within:
+            raise ValueError(f"{table.name} takes upserts, so the days to replace must be named")
         folders = files.glob(self.spark, self._pattern(table, within)) if within else []
         earlier = {folder: files.first_data_file(self.spark, files.literal(folder)) for folder in folders}
         self._writer(table, rows, clustered).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
@@ -150,4 +174,23 @@ class Warehouse:
             if old_file and files.exists(self.spark, old_file):
                 nothing = empty_table(self.spark, table.schema).drop(*table.partition_by)
                 nothing.write.save(folder, table.format, "overwrite", **_WRITE_OPTIONS.get(table.format, {}))
+        if table.key and (outdated := list(self._change_numbers(table, within))):
+            self.replace(table.changes, empty_table(self.spark, table.changes.schema), table.changes.on(outdated))
         return self.read(table, within)
+
+    def _change_numbers(self, table: Table, within: Partitions | None) -> dict[date, list[int]]:
+        if not self.days(table.changes, within):
+            return {}
+        return dict(self.read(table.changes, within).groupBy(table.day).agg(F.collect_set("change_no")).collect())
+
+    def upsert(self, table: Table, rows: DataFrame, days: Sequence[date]) -> dict[date, int]:
+        """Let ``rows`` stand in for all rows of their keys, and return how many changes each of their days now has."""
+        earlier = self._change_numbers(table, table.on(days))
+        change_no = 1 + max(map(max, earlier.values()), default=0)
+        self.append(table.changes, rows.withColumn("change_no", F.lit(change_no)))
+        return {day: len(earlier.get(day, ())) + 1 for day in days}
+
+    def compact(self, table: Table, days: Sequence[date] | None = None) -> None:
+        """Fold the changes of ``days``, or of all days, into the table's own files."""
+        if changed := list(self._change_numbers(table, table.on(days))):
+            self.replace(table, self.read(table, table.on(changed)), table.on(changed))

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsift.operators.cleaning import with_defect
 from callsift.operators.days import distinct_days
+from callsift.operators.skew import narrow_scan
 from callsift.operators.stitching import stitchable_legs
 from callsift.plans import incremental
-from callsift.schemas import ACTIVITY_COLUMNS, RECORD_COLUMNS
+from callsift.schemas import ACTIVITY_COLUMNS, CALLER, RECORD_COLUMNS
 from callsift.session import concurrently
 from callsift.sources import outputs
 from callsift.sources.scratch import materialize
@@ -21,12 +22,13 @@ from callsift.streaming.runner import start
 
 
 def _append_unseen(legs: DataFrame, increment: str, warehouse: Warehouse) -> None:
-    table, record = outputs.STREAMED_LEGS, list(RECORD_COLUMNS)
-    earlier = warehouse.read(table, table.on(distinct_days(legs, "call_date"))).where(F.col("increment") != increment)
+    """Copies are told by the SHA-256 of the record, so of the table only that and the caller are read."""
+    table, digest = outputs.STREAMED_LEGS, F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256))
+    distinct = materialize(legs.distinct().withColumn("digest", digest))
+    held = warehouse.read(table, table.on(distinct_days(distinct, "call_date"))).where(F.col("increment") != increment)
     # Looking up the batch in the table first spares the table a shuffle whenever the batch can be broadcast.
-    distinct = legs.distinct()
-    copies = earlier.join(distinct, record, "left_semi")
-    warehouse.replace(table, distinct.join(copies, record, "left_anti"), table.on(increment=increment))
+    copies = narrow_scan(held, [CALLER], distinct.select(CALLER)).join(distinct, "digest", "left_semi")
+    warehouse.replace(table, distinct.join(copies, "digest", "left_anti"), table.on(increment=increment))
 
 
 def clean_legs(legs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

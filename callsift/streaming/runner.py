@@ -44,3 +44,9 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
+
+
+def poll(name: str, sweep: Callable[[], object], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Call ``sweep`` on every trigger, or just once without ``every``. It must keep track of its own progress."""
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(ticks, f"{name}_ticks", lambda *_: sweep(), warehouse, every)

@@ -1,37 +1,21 @@
-"""Scoring daily files and JSON requests as they arrive."""
+"""Scoring landed files and JSON requests as they arrive.
 
-import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+Spark's file source never sees a hidden name, nor a file that lands again mended, and it remembers every path in
+memory. The landing folder is therefore compared with a table of receipts on each trigger.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.functions.keys import batch_date_of, is_call_file
-from callsift.models.model import Model
-from callsift.operators.days import distinct_days
-from callsift.plans.daily import close_runs, score_legs
+from callsift.plans import arrivals
+from callsift.plans.arrivals import ModelLoader
 from callsift.plans.scoring import answer_requests
 from callsift.sources.landing import Landing
+from callsift.sources.receipts import FILES_PER_STEP
 from callsift.sources.warehouse import Warehouse
-from callsift.streaming.runner import start
-
-log = logging.getLogger(__name__)
-
-# Called for every batch, so that a running stream takes up a newly published model.
-ModelLoader = Callable[[], Model]
-
-
-def _scorable_files(landing: Landing, days: Sequence[date]) -> dict[str, date]:
-    """The daily files of ``days``, without those whose header would fail every retry of the batch."""
-    scorable = {}
-    for key, day in landing.daily_files(days).items():
-        if landing.has_essential_columns(key):
-            scorable[key] = day
-        else:
-            log.error("%s lacks essential columns and is not scored", key)
-    return scorable
+from callsift.streaming.runner import poll, start
 
 
 def score_files(
@@ -39,27 +23,25 @@ def score_files(
     load_model: ModelLoader,
     warehouse: Warehouse,
     every: str | None = None,
-    files_per_batch: int | None = None,
     baseline: str | None = None,
+    days_per_step: int = arrivals.DAYS_PER_STEP,
 ) -> StreamingQuery:
-    """Score each daily file that lands and, given a ``baseline``, close its run with a drift check and metrics.
-
-    Stitching and percentiles need a file whole, so the stream only announces arrivals. Their batch dates
-    are then read with a declared schema and scored from all their files, which also covers a day that
-    lands in several pieces.
-    """
+    """Score each daily file that lands, also in several pieces, and close its run with a drift check and metrics."""
+    sweep = partial(arrivals.score_arrived_days, landing, load_model, warehouse, baseline, days_per_step)
+    return poll("score_files", sweep, warehouse, every)
 
-    def handle(arrivals: DataFrame, _: str) -> None:
-        found = _scorable_files(landing, distinct_days(arrivals, "batch_date"))
-        if days := sorted(set(found.values())):
-            model = load_model()
-            score_legs(landing.daily_legs(list(found)), days, model, warehouse)
-            if baseline:
-                close_runs(days, model, warehouse, baseline)
 
-    key = F.col("file_key")
-    arrivals = landing.watch(files_per_batch).where(is_call_file(key)).select(batch_date_of(key).alias("batch_date"))
-    return start(arrivals, "score_files", handle, warehouse, every)
+def process_files(
+    landing: Landing,
+    load_model: ModelLoader,
+    warehouse: Warehouse,
+    every: str | None = None,
+    baseline: str | None = None,
+    files_per_step: int = FILES_PER_STEP,
+) -> StreamingQuery:
+    """Give each file that lands a run of its own, whatever other files share its date."""
+    sweep = partial(arrivals.process_arrivals, landing, load_model, warehouse, baseline, files_per_step)
+    return poll("process_files", sweep, warehouse, every)
 
 
 def score_requests(

@@ -1,6 +1,7 @@
 """The commands, run one after another as a scheduler would."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from callsift.cli import main
 from callsift.schemas import MODEL_FEATURES
 from callsift.sources import outputs
 from callsift.sources.tables import table_path
-from tests.builders import DAY_1, WORKED_LEGS, artifact, prediction, table, write_csv
+from tests.builders import DAY_1, WORKED_LEGS, artifact, data_files, prediction, table, write_csv
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ LEARNERS = "--forest-trees 2 --boost-stages 1 --logistic-iterations 2"
         ("ingest --landing {0}/in", outputs.LANDED_LEGS, 9),
         (f"load-suspects {SUSPECTS}", outputs.SUSPECTS, 1),
         ("features --input {0}/in/cdrs --date 2025-07-02", outputs.ACTIVITY_FEATURES, 2),
-        (f"merge-late {FEED} --run-id late", outputs.LIVE_ACTIVITY, 5),
+        (f"merge-late {FEED} --run-id late", outputs.ACTIVITY_FEATURES, 5),
         (f"daily-chain {FEED} {MODELS} --run-id first --date 2025-07-01", outputs.PREDICTION_LOG, 2),
         (f"nightly-run {TABLES} {MODELS} --date 2025-07-02", outputs.PREDICTION_LOG, 2),
         (f"nightly-run {FEED} {MODELS} --date 2025-07-02", outputs.PREDICTION_LOG, 2),
@@ -82,6 +83,7 @@ LEARNERS = "--forest-trees 2 --boost-stages 1 --logistic-iterations 2"
         (f"retrain {TABLES} {MODELS} {LEARNERS} --date 2025-07-01", outputs.PREDICTION_LOG, 3),
         (f"drift {TABLES} --date 2025-07-01", outputs.DRIFT_REPORT, 21),
         (f"stream-files --landing {{0}}/in {MODELS}", outputs.FRAUD_REPORTS, 3),
+        (f"stream-files --each-file --landing {{0}}/in {MODELS}", outputs.FILE_REPORTS, 3),
         (f"stream-requests {TABLES} {MODELS}", outputs.REQUEST_SCORES, 1),
         (f"stream-confirmations {TABLES}", outputs.CONFIRMED_FLAGS, 1),
         (f"stream-view {TABLES} --view current-verdicts", outputs.CURRENT_VERDICTS, 1),
@@ -93,6 +95,15 @@ def test_a_command_writes_its_table(callsift, inputs, warehouse, line, output, r
     assert warehouse.read(output).count() == rows
 
 
+def test_a_night_from_the_landed_legs_opens_no_other_day(callsift, inputs, warehouse):
+    callsift(f"ingest --landing {inputs}/in --warehouse {warehouse.root}")
+    for path in data_files(f"{warehouse.path(outputs.LANDED_LEGS)}/call_date={DAY_1}"):
+        Path(path).write_text("deliberately corrupted")
+    callsift(f"nightly-run --landed --date 2025-07-02 {MODELS.format(inputs)} --warehouse {warehouse.root}")
+    callsift(f"compact --warehouse {warehouse.root}")
+    assert warehouse.read(outputs.PREDICTION_LOG).count() == 2
+
+
 def test_an_unknown_query_lists_the_known_ones(callsift, small_tables):
     with pytest.raises(SystemExit, match="model_features"):
         callsift(f"query --tables {small_tables} --name nonsense")

@@ -7,9 +7,9 @@ import pytest
 
 from callsift.operators.activity import activity_features
 from callsift.operators.stitching import stitch_calls, stitchable_legs
-from callsift.plans import incremental
+from callsift.plans import incremental, nightly
 from callsift.sources import outputs
-from tests.builders import DAY_1, DAY_2, WORKED_LEGS, data_files, leg, prediction, table
+from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, WORKED_LEGS, data_files, leg, prediction, table
 from tests.comparison import assert_same_rows
 
 # Enough other traffic for a few late legs to be a small increment.
@@ -39,6 +39,28 @@ def test_a_small_increment_derives_only_its_own_keys(spark, warehouse):
     assert_same_rows(warehouse.read(outputs.STITCHED_CALLS), stitch_calls(everything))
 
 
+def test_small_increments_write_only_their_keys_until_the_day_is_compacted(spark, warehouse):
+    calls, merged = replace(incremental.CALLS, most_changes=3), WORKED_LEGS + BYSTANDERS[::-1]
+
+    def merge(rows):
+        merged.extend(rows)
+        calls.merge(stitchable_legs(table(spark, "call_legs", rows)), str(len(merged)), warehouse)
+        assert_same_rows(warehouse.read(calls.table), stitch_calls(table(spark, "call_legs", merged)))
+        return warehouse.read(calls.table.changes).count()
+
+    calls.merge(stitchable_legs(table(spark, "call_legs", merged)), "bulk", warehouse)
+    callers = [row.callingmsisdn for row in warehouse.read(calls.ledger, calls.ledger.on([DAY_1])).collect()]
+    assert callers == sorted(callers)
+
+    untouched = data_files(warehouse.path(calls.table))
+    assert merge([leg(100, 2, "12:00:40", 5)]) == 2
+    assert merge([leg(100, 2, "12:00:30", 10)]) == 2 + 1
+    assert data_files(warehouse.path(calls.table)) == untouched
+    assert merge([leg(101, 2, "13:00:00", 5)]) == 0
+    assert merge([leg(100, 2, "11:00:00", 5)]) == 2
+    assert merge(BYSTANDERS) == 0
+
+
 def test_a_merge_that_lost_a_day_halfway_is_healed_by_its_retry(spark, warehouse):
     log = table(spark, "prediction_log", [prediction(n, n, DAY_1, 0.1) for n in range(30)])
     incremental.VERDICTS.merge(log.where("log_id > 0"), "bulk", warehouse)
@@ -55,8 +77,8 @@ def test_a_merge_that_lost_a_day_halfway_is_healed_by_its_retry(spark, warehouse
 
 
 def test_late_legs_repair_both_ends_and_leave_other_dates_untouched(spark, warehouse):
-    incremental.merge_activity(table(spark, "call_legs", WORKED_LEGS + BYSTANDERS), "on time", warehouse)
-    second_day = data_files(f"{warehouse.path(outputs.LIVE_ACTIVITY)}/call_date={DAY_2}")
+    nightly.run_nightly(table(spark, "call_legs", WORKED_LEGS + BYSTANDERS), None, TENTH_PER_CALL, warehouse)
+    second_day = data_files(f"{warehouse.path(outputs.ACTIVITY_FEATURES)}/call_date={DAY_2}")
     late = [leg(7, 2, "11:00:00", 5), leg(7, 7, "11:00:00", 5), WORKED_LEGS[4]] * 2
     for _ in range(2):
         changes = incremental.merge_late_legs(table(spark, "call_legs", late), "late", warehouse)
@@ -64,5 +86,9 @@ def test_late_legs_repair_both_ends_and_leave_other_dates_untouched(spark, wareh
     assert incremental.merge_late_legs(table(spark, "call_legs", late), "resent", warehouse).isEmpty()
 
     everything = table(spark, "call_legs", WORKED_LEGS + BYSTANDERS + late)
-    assert_same_rows(warehouse.read(outputs.LIVE_ACTIVITY), activity_features(everything))
-    assert second_day and second_day < data_files(warehouse.path(outputs.LIVE_ACTIVITY))
+    files = spark.read.parquet(warehouse.path(outputs.ACTIVITY_FEATURES)).select(*outputs.ACTIVITY_FEATURES.schema)
+    assert_same_rows(files, activity_features(everything))
+    assert second_day and second_day < data_files(warehouse.path(outputs.ACTIVITY_FEATURES))
+
+    incremental.store_activity(table(spark, "call_legs", WORKED_LEGS + BYSTANDERS), warehouse)
+    assert_same_rows(warehouse.read(outputs.ACTIVITY_FEATURES), activity_features(everything))

@@ -1,18 +1,22 @@
 """The intake jobs. The landed files are made up, and many of their lines are damaged on purpose."""
 
 import csv
+import os
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from callsift.errors import MissingColumnsError
+from callsift.operators.cleaning import legs_on
 from callsift.plans import intake
 from callsift.schemas import EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.sources import outputs
 from callsift.sources.landing import Landing
+from callsift.sources.receipts import Receipts
 from tests.builders import DAY_1, DAY_2, DAY_3, WORKED_LEGS, data_files, leg, table, write_csv
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 HEADER = "CALLINGMSISDN,CALLEDMSISDN,IMEI,GLOBALCELLID,DURATION,DATETIMEOFCALL"
 FIRST, SECOND = "cdrs/2025-07-02/a +%20é.csv", "cdrs/2025-07-02/b.csv"
@@ -79,16 +83,39 @@ def test_ingesting_accounts_for_every_line_and_never_loads_a_leg_twice(landing,
     assert_same_rows(intake.ingest_landing(landing, warehouse), report)
 
     land(Path(landing.folder), {"cdrs/0.csv": [HEADER, LANDED[FIRST][1], "1,2,h,c,61,2025-07-01 10:00"]})
-    assert_same_rows(intake.ingest_landing(landing, warehouse), [*report, ("cdrs/0.csv", None, 2, 0, 1, 1, 0, 61.0)])
+    smallest_key = ("cdrs/0.csv", None, 2, 0, 0, 2, 0, 121.0)
+    assert_same_rows(intake.ingest_landing(landing, warehouse), [smallest_key])
+    assert_same_rows(intake.ingest_report(warehouse), [smallest_key, (FIRST, DAY_2, 4, 2, 2, 0, 0, 0.0), *report[1:]])
     assert warehouse.read(outputs.LANDED_LEGS).count() == 3
     assert_same_rows(
-        warehouse.read(outputs.REFUSED_FILES).select("file_key", "status"),
+        Receipts(warehouse, outputs.INGESTED_FILES).read().dropna(subset=["reason"]).select("file_key", "status"),
         [("cdrs/2025-07-03.csv", "rejected"), ("cdrs/2025-07-03.CSV", "skipped"), ("other/2025-07-03.csv", "skipped")],
     )
     reasons = dict(warehouse.read(outputs.QUARANTINED_LINES).select("line_text", "reason").collect())
     assert reasons["3,4"] == "missing or unreadable: imei, globalcellid, duration, datetimeofcall"
 
 
+def test_hidden_names_are_loaded_and_unfinished_writes_are_not(spark, warehouse, tmp_path):
+    keys = ["cdrs/2025-07-01/_north é.csv", "cdrs/.old/-south.csv", "cdrs/_a=b.csv", "cdrs/x.csv/_temporary/part-0.csv"]
+    land(tmp_path / "in", {key: [HEADER, f"{n},2,h,c,1,2025-07-01 10:00"] for n, key in enumerate(keys)})
+    report = intake.ingest_landing(Landing(spark, str(tmp_path / "in")), warehouse)
+    assert_same_rows(report.select("file_key", "data_lines", "loaded"), [(key, 1, 1) for key in keys[:3]])
+
+
+def test_a_loaded_file_is_read_again_only_once_it_has_changed(landing, warehouse):
+    intake.ingest_landing(landing, warehouse)
+    path = Path(landing.folder, SECOND)
+    landed_at = path.stat().st_mtime_ns
+    path.write_text(path.read_text().replace("007", "008"))
+    os.utime(path, ns=(landed_at, landed_at))
+    assert intake.ingest_landing(landing, warehouse).isEmpty() and warehouse.read(outputs.LANDED_LEGS).count() == 2
+
+    land(Path(landing.folder), {"cdrs/2025-07-03.csv": [HEADER, "7,8,h,c,1,2025-07-03 10:00"]})
+    assert_same_rows(intake.ingest_landing(landing, warehouse), [("cdrs/2025-07-03.csv", DAY_3, 1, 0, 0, 1, 0, 1.0)])
+    one_day = legs_on(warehouse.read(outputs.LANDED_LEGS), [DAY_3])
+    assert one_day.count() == 1 and re.search(r"PartitionFilters: .*call_date#\d+ = 2025-07-03", physical_plan(one_day))
+
+
 def test_extracts_are_sampled_csv_and_a_rerun_touches_only_its_day(warehouse, tmp_path):
     short_form = leg(7, 8, "02-07-2025 08:00", 5, causeofterm='a, "b"')
     feeds = [

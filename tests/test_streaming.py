@@ -11,8 +11,10 @@ from callsift.operators.activity import activity_features
 from callsift.operators.cleaning import clean_legs, with_defect
 from callsift.operators.stitching import stitch_calls
 from callsift.plans.daily import daily_scores
+from callsift.schemas import ACTIVITY_COLUMNS, MODEL_FEATURES
 from callsift.sources import outputs
 from callsift.sources.landing import Landing
+from callsift.sources.receipts import Receipts
 from callsift.streaming import legs, monitoring, scoring
 from callsift.streaming.runner import read_arrivals
 from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, data_files, leg, odd_legs, prediction, table, write_csv
@@ -56,7 +58,7 @@ def run_with_crash(monkeypatch):
     [
         (legs.clean_legs, outputs.STREAMED_LEGS, clean_legs),
         (legs.stitch_calls, outputs.STITCHED_CALLS, stitch_calls),
-        (legs.activity_features, outputs.LIVE_ACTIVITY, activity_features),
+        (legs.activity_features, outputs.ACTIVITY_FEATURES, activity_features),
     ],
 )
 def test_a_stream_of_legs_ends_as_its_batch_twin(spark, warehouse, deliver, run_with_crash, job, output, batch_twin):
@@ -66,7 +68,7 @@ def test_a_stream_of_legs_ends_as_its_batch_twin(spark, warehouse, deliver, run_
     run_with_crash(lambda: job(stream, warehouse))
 
     everything = table(spark, "call_legs", rows)
-    assert_same_rows(warehouse.read(output).drop("increment"), batch_twin(everything))
+    assert_same_rows(warehouse.read(output).drop("increment", "digest"), batch_twin(everything))
     if job is legs.clean_legs:
         defects = with_defect(everything).select("reason").dropna()
         assert_same_rows(warehouse.read(outputs.QUARANTINED_LEGS).select("reason"), defects)
@@ -94,6 +96,70 @@ def test_landed_files_are_scored_once_and_a_day_in_pieces_as_a_whole(spark, ware
     assert first_report and first_report < data_files(warehouse.path(outputs.FRAUD_REPORTS))
 
 
+WITHOUT_IMEI = [name for name in ACTIVITY_COLUMNS if name != "imei"]
+HIDDEN, SOUTH, INCOMPLETE = "cdrs/2025-07-01/_north.csv", "cdrs/2025-07-01/south.csv", "cdrs/2025-07-02.csv"
+
+
+@pytest.fixture
+def odd_landing(spark, warehouse, tmp_path):
+    """Five files with the same leg, and a baseline in the warehouse from which any of them drifts."""
+    far_off = table(spark, "baseline_features", [dict.fromkeys(MODEL_FEATURES, 10**6)] * 50)
+    warehouse.replace(outputs.BASELINE_FEATURES, far_off)
+    for key in (HIDDEN, SOUTH, "cdrs/undated.csv", "notes.txt"):
+        write_csv(tmp_path / "in" / key, [leg(1, 2, "10:00:00", 60)])
+    write_csv(tmp_path / "in" / INCOMPLETE, [leg(1, 2, "10:00:00", 60)], WITHOUT_IMEI)
+    return Landing(spark, str(tmp_path / "in"))
+
+
+def test_every_file_is_answered_and_every_run_closed(odd_landing, warehouse, tmp_path):
+    def answers():
+        scoring.score_files(odd_landing, lambda: TENTH_PER_CALL, warehouse).awaitTermination()
+        receipts = Receipts(warehouse, outputs.SCORED_FILES).read().collect()
+        return {row.file_key: (row.status, row.reason) for row in receipts}
+
+    assert answers() == {
+        HIDDEN: ("accepted", None),
+        SOUTH: ("accepted", None),
+        INCOMPLETE: ("rejected", "lacks IMEI"),
+        "cdrs/undated.csv": ("skipped", "no date follows cdrs/"),
+        "notes.txt": ("skipped", "the key is not cdrs/*.csv"),
+    }
+    points = warehouse.read(outputs.METRIC_POINTS).select("metric_name", "metric_value")
+    assert_same_rows(points, [("FraudRate", 0.0), ("DriftDetected", 1.0), ("FeatureDriftShare", 1.0)])
+    assert [warehouse.read(output).count() for output in (outputs.RUN_METRICS, outputs.DRIFT_REPORT)] == [5, 21]
+
+    write_csv(tmp_path / "in" / INCOMPLETE, [leg(1, 2, "10:00:00", 60)])
+    assert answers()[INCOMPLETE] == ("accepted", None)
+    logged = daily_scores(warehouse, TENTH_PER_CALL).select("batch_date", "fraud_probability")
+    assert_same_rows(logged, [(DAY_1, 0.2), (DAY_2, 0.1)])
+
+
+def test_each_file_can_have_a_run_of_its_own_that_a_stop_does_not_repeat(odd_landing, warehouse, tmp_path, monkeypatch):
+    def run():
+        scoring.process_files(odd_landing, lambda: TENTH_PER_CALL, warehouse, files_per_step=3).awaitTermination()
+        return Receipts(warehouse, outputs.FILE_RUNS).read().select(*outputs.FILE_RUN)
+
+    def stop(*_):
+        raise OSError("lost before the receipt")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before the receipt"):
+        patch.setattr(Receipts, "record", stop)
+        run()
+    scored = ("accepted", DAY_1, 1, 0, 0.0, "by-calls", 1, True, 1.0)
+    settled = [
+        (HIDDEN, *scored),
+        (SOUTH, *scored),
+        ("cdrs/undated.csv", "accepted", None, 1, 0, 0.0, "by-calls", 0, None, None),
+        ("notes.txt", "skipped", *[None] * 8),
+    ]
+    assert_same_rows(run(), [*settled, (INCOMPLETE, "rejected", DAY_2, *[None] * 7)])
+
+    write_csv(tmp_path / "in" / INCOMPLETE, [])
+    assert_same_rows(run(), [*settled, (INCOMPLETE, "accepted", DAY_2, 0, 0, 0.0, "by-calls", 0, False, None)])
+    written = outputs.FILE_REPORTS, outputs.FILE_SNAPSHOTS, outputs.PREDICTION_LOG, outputs.DRIFT_ALERTS
+    assert [warehouse.read(output).count() for output in (*written, outputs.METRIC_POINTS)] == [3, 3, 2, 2, 7]
+
+
 def test_each_request_is_answered_once_and_bad_ones_do_not_stop_the_stream(warehouse, deliver, run_with_crash):
     # Made-up bodies; the second is cut off on purpose.
     good = '{"records": [{"msisdn": 1, "date": "2025-07-01", "total_calls": 6}]}'

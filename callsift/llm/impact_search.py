@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.values import is_finite
 from callsift.llm.arrays import ranges
 from callsift.session import shuffle_partitions
 from callsift.sources.scratch import materialize
@@ -22,16 +23,14 @@ _LEVELS = 63
 # How often a query looks for its proof, and how many possible members per place it is willing to rescore.
 _PROOF_ATTEMPTS = 8
 _RESCORED_PER_PLACE = 16
-# Two vectors below this squared length have a product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
 def to_integers(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null for one that is null, not finite or beyond 64 bits."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    """``floor(scale * x)`` of each component, held within 64 bits, or null for one that is null or not finite."""
+    return F.transform(vector.cast("array<double>"), lambda x: F.when(is_finite(x), F.floor(x * scale)))
 
 
 class ImpactIndex:
@@ -39,7 +38,8 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        step = max(math.ceil(np.abs(vectors).max(initial=0) / _LEVELS), 1)
+        self.peak = np.abs(vectors, dtype=float).max(initial=0)
+        step = max(np.ceil(self.peak / _LEVELS), 1.0)
         levels = np.rint(vectors / step).astype(np.int64)
         rows, dimensions = np.nonzero(levels)
         codes = dimensions * (2 * _LEVELS + 1) + levels[rows, dimensions]
@@ -47,11 +47,16 @@ class ImpactIndex:
         self.postings = rows[order]
         _, self.starts, self.sizes = np.unique(codes[order], return_index=True, return_counts=True)
         self.dimensions = dimensions[order[self.starts]]
-        self.values = levels[self.postings[self.starts], self.dimensions] * float(step)
+        self.values = levels[self.postings[self.starts], self.dimensions] * step
         self.posted = np.count_nonzero(levels, axis=1)
         # What quantising lost of each row, and a margin for summing in floating point.
         self.loss = np.linalg.norm(vectors - levels * step, axis=1) + 1e-9 * np.linalg.norm(vectors, axis=1)
 
+    def exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self.peak * np.abs(query, dtype=float).sum() < _HIGHEST / 2:
+            return self.vectors[rows] @ query
+        return (self.vectors[rows].astype(object) @ query.astype(object)).clip(_LOWEST, _HIGHEST).astype(np.int64)
+
     def possible_members(self, query: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, int]:
         """The ``allowed`` rows that are not proven to miss the top k, and how many postings the proof took."""
         if len(allowed) <= k:
@@ -68,9 +73,9 @@ class ImpactIndex:
             processed += len(rows)
 
             # No posting still to come outweighs the last one, and any k exact scores set a bar to reach.
-            ceilings = scores + unseen * abs(impacts[segments[-1]]) + rounding
+            ceilings = np.maximum(scores + unseen * abs(impacts[segments[-1]]) + rounding, _LOWEST)
             leaders = allowed[np.argpartition(scores[allowed], -k)[-k:]]
-            allowed = allowed[ceilings[allowed] >= (self.vectors[leaders] @ query).min()]
+            allowed = allowed[ceilings[allowed] >= self.exact_scores(leaders, query).min()]
             if len(allowed) <= _RESCORED_PER_PLACE * k:
                 break
         return allowed, processed
@@ -78,8 +83,8 @@ class ImpactIndex:
     def search(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
         """Rows of query id, candidate id and exact score for the shard's best k."""
         members, _ = self.possible_members(query, np.flatnonzero(self.ids != query_id), k)
-        scores = self.vectors[members] @ query
-        best = np.argsort(-scores, kind="stable")[:k]
+        scores = self.exact_scores(members, query)
+        best = np.lexsort((-members, scores))[::-1][:k]
         return np.column_stack([np.full(len(best), query_id), self.ids[members[best]], scores[best]])
 
 
@@ -102,8 +107,7 @@ def _search_shard(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
@@ -116,7 +120,7 @@ def top_inner_products(
     Ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A task holds about
     ``shard_rows`` candidates and ``block_rows`` queries.
 
-    A row takes no part if its id, its vector or a component is null, or if its scores might not fit 64 bits.
+    A row takes no part if its id, its vector or a component is null. A score beyond 64 bits stops at their limit.
     Shorter vectors are padded with zeros. Rows that share an id count once, with the smallest of their vectors.
     If either side has no rows, the result has none.
     """

@@ -14,13 +14,18 @@ from tests.llm.corpus import with_clashing_columns
 
 def brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = {other: sum(a * b for a, b in zip(vectors[query_id], vector)) for other, vector in vectors.items()}
+        products = {other: sum(a * b for a, b in zip(vectors[query_id], vector)) for other, vector in vectors.items()}
+        scores = {other: min(max(product, -(2**63)), 2**63 - 1) for other, product in products.items()}
         best = sorted(scores.keys() - {query_id}, key=lambda other: (-scores[other], other))[:k]
         yield from ((query_id, rank, other, scores[other]) for rank, other in enumerate(best, 1))
 
 
-@settings(deadline=None)
-@given(arrays(np.int64, (70, 5), elements=st.integers(-3, 3) | st.integers(-(10**9), 10**9)), st.integers(1, 3))
+def matrices(largest):
+    return arrays(np.int64, (70, 5), elements=st.integers(-3, 3) | st.integers(-largest - 1, largest))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.one_of(matrices(3), matrices(10**9), matrices(2**63 - 1)), st.integers(1, 3))
 def test_a_shard_is_exact_whatever_the_values(vectors, k):
     found = ImpactIndex(np.arange(70), vectors).search(0, vectors[0], k)
     expected = brute_force(dict(enumerate(vectors.tolist())), [0], k)
@@ -44,11 +49,12 @@ def test_many_shards_and_blocks_with_a_hot_vector_match_brute_force(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1.0, -0.5]), (1, [0.0, 0.0]), (2, []), (3, [-0.001]), (4, [1.0, -0.5]), (4, [1.0, -0.5])]
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf]), (9, [1e30]), (10, [1e12]), (None, [1.0])]
+    usable += [(9, [-1e30]), (10, [2.0**40])]
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf]), (None, [1.0])]
     table = with_clashing_columns(spark.createDataFrame(usable + unusable, "vec_id int, x array<float>"), "shard")
     rows = table.withColumn("vector", to_integers(F.col("x"), 4))
-    expected = brute_force({0: [4, -2], 1: [0, 0], 2: [], 3: [-1], 4: [4, -2]}, range(5), 10)
-    assert_same_rows(top_inner_products(rows, rows), expected)
+    vectors = {0: [4, -2], 1: [0, 0], 2: [], 3: [-1], 4: [4, -2], 9: [-(2**63)], 10: [2**42]}
+    assert_same_rows(top_inner_products(rows, rows), brute_force(vectors, vectors, 10))
     assert top_inner_products(rows.limit(0), rows).isEmpty() and top_inner_products(rows, rows.limit(0)).isEmpty()
 
 

@@ -3,10 +3,3 @@
 A corpus is a DataFrame with the columns ``doc_id`` and ``text``. Operators ignore the columns they do not
 name, and one that adds a column replaces any of the same name. Nothing else in the library needs this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need the third-party packages but not this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

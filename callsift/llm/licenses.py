@@ -75,7 +75,8 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
 
 
 def _first_of_each_license(matches: Column) -> Column:
-    firsts = F.filter(matches, lambda match, at: F.array_position(matches["license"], match["license"]) == at + 1)
+    names = matches["license"]
+    firsts = F.transform(F.array_distinct(names), lambda name: matches[F.array_position(names, name) - 1])
     return F.transform(firsts, lambda match: F.struct(match["license"], -match["negated_dice"], match["passage"]))
 
 

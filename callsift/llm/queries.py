@@ -7,7 +7,7 @@ and ``pages`` (page_id, url).
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm import packing, sharding
@@ -16,7 +16,7 @@ from callsift.llm.impact_search import to_integers, top_inner_products
 from callsift.llm.language import fit_language_model, identify_language
 from callsift.llm.licenses import scan_licenses
 from callsift.llm.pseudonyms import pseudonymize
-from callsift.llm.repeats import remove_repeats
+from callsift.llm.repeats import SENTENCE, remove_repeats
 from callsift.llm.simhash import group_near_duplicates
 from callsift.llm.url_rules import ALLOW, BLOCK, judge_urls
 from callsift.sources.tables import table_path
@@ -69,10 +69,17 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document without the lines and sentences that stand earlier in the corpus, and the spans removed."""
+    """Each document without the lines and sentences that stand earlier in the corpus, and the spans removed.
+
+    Whole lines are mostly boilerplate or copies, so ``passage_chars`` tells apart what was cut from within a line.
+    """
+
+    def characters(spans: Column) -> Column:
+        return F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+
     cleaned = remove_repeats(read(spark, tables, "documents").select("doc_id", "text"))
-    removed_chars = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return cleaned.withColumn("removed_chars", removed_chars)
+    passages = F.filter("removed", lambda span: span["kind"] == SENTENCE)
+    return cleaned.withColumns({"removed_chars": characters(F.col("removed")), "passage_chars": characters(passages)})
 
 
 def top_neighbours(spark: SparkSession, tables: str) -> DataFrame:

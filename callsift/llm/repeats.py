@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -18,17 +19,24 @@ from pyspark.sql import functions as F
 from callsift.llm.arrays import each_text
 from callsift.llm.columns import document_key, unused_name
 
-_UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
-_SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]")
+LINE, PARAGRAPH, SENTENCE = "line", "paragraph", "sentence"
+
+_ENDINGS = {LINE: re.compile(r"\n"), PARAGRAPH: re.compile(r"\n\s*\n"), SENTENCE: re.compile(r"[.!?]\s+|[。！？]")}
 _WORD = re.compile(r"\w+")
 
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 _CUT_TEXT = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
 
 
-def _split(text: str, start: int, end: int, ending: re.Pattern) -> list[tuple[int, int]]:
-    cuts = [start, *(match.end() for match in ending.finditer(text, start, end)), end]
-    return [(left, right) for left, right in pairwise(cuts) if left < right]
+class Span(NamedTuple):
+    start: int
+    end: int
+    kind: str
+
+
+def _split(text: str, start: int, end: int, kind: str) -> list[Span]:
+    cuts = [start, *(match.end() for match in _ENDINGS[kind].finditer(text, start, end)), end]
+    return [Span(left, right, kind) for left, right in pairwise(cuts) if left < right]
 
 
 @dataclass(frozen=True)
@@ -39,20 +47,20 @@ class Units:
     line. Units under ``min_words`` words repeat by chance and always stay.
     """
 
-    kind: str = "line"
+    kind: str = LINE
     sentences: bool = True
     min_words: int = 6
 
     def __post_init__(self) -> None:
-        if self.kind not in _UNIT_ENDS or self.min_words < 1:
-            raise ValueError(f"a unit is a {' or a '.join(_UNIT_ENDS)} of at least one word")
+        if self.kind not in (LINE, PARAGRAPH) or self.min_words < 1:
+            raise ValueError(f"a unit is a {LINE} or a {PARAGRAPH} of at least one word")
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+    def spans(self, text: str) -> Iterator[Span]:
         """Each unit with its ending, followed by its sentences if it has several."""
-        for start, end in _split(text, 0, len(text), _UNIT_ENDS[self.kind]):
-            yield start, end
+        for unit in _split(text, 0, len(text), self.kind):
+            yield unit
             if self.sentences:
-                sentences = _split(text, start, start + len(text[start:end].rstrip()), _SENTENCE_END)
+                sentences = _split(text, unit.start, unit.start + len(text[unit.start : unit.end].rstrip()), SENTENCE)
                 yield from sentences if len(sentences) > 1 else ()
 
     def digest(self, unit: str) -> bytes | None:
@@ -60,29 +68,29 @@ class Units:
         return xxhash.xxh3_128_digest(" ".join(words).encode()) if len(words) >= self.min_words else None
 
     def digests(self, text: str) -> list[bytes | None]:
-        return [self.digest(text[start:end]) for start, end in self.spans(text)]
+        return [self.digest(text[start:end]) for start, end, _ in self.spans(text)]
 
-    def cut(self, text: str | None, winners: set[int]) -> tuple[str | None, list[tuple[int, int]]]:
-        """The text without the units that lost, and the spans they held, with touching spans merged."""
+    def cut(self, text: str | None, winners: set[int]) -> tuple[str | None, list[Span]]:
+        """The text without the units that lost, and the spans they held, with neighbours of one kind merged."""
         if text is None:
             return None, []
-        removed: list[tuple[int, int]] = []
-        for number, (start, end) in enumerate(self.spans(text)):
-            if number in winners or self.digest(text[start:end]) is None:
+        kept, removed, position = [], [], 0
+        for number, span in enumerate(self.spans(text)):
+            if number in winners or span.start < position or self.digest(text[span.start : span.end]) is None:
                 continue
-            if removed and start <= removed[-1][1]:
-                removed[-1] = removed[-1][0], max(end, removed[-1][1])
-            else:
-                removed.append((start, end))
-        gaps = pairwise([(0, 0), *removed, (len(text), len(text))])
-        return "".join(text[before[1] : after[0]] for before, after in gaps), removed
+            kept.append(text[position : span.start])
+            continues = removed and (removed[-1].end, removed[-1].kind) == (span.start, span.kind)
+            removed.append(removed.pop()._replace(end=span.end) if continues else span)
+            position = span.end
+        return "".join([*kept, text[position:]]), removed
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """Cut every unit but its earliest occurrence out of ``text``, and add the ``removed`` spans.
 
     Earliest means the lowest ``rank``, such as a crawl date, then the lowest ``doc_id``, then the first place in
-    the text; nulls come last. A span is a ``start`` and an exclusive ``end``, in code points of the original text.
+    the text; nulls come last. A span is a ``start`` and an exclusive ``end``, in code points of the original text,
+    and the ``kind`` of its units.
 
     Every row stays, with its other columns. Null and empty texts are unchanged, and texts of any length are read
     whole. Rows equal in id and text are one document and get the same result. Different texts under one id are
@@ -93,7 +101,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array([units.digests(text or "") for text in each_text(texts)], pa.list_(pa.binary()))
 
-    @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int>>>")
+    @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int, kind: string>>>")
     def cut(texts: pa.Array, winners: pa.Array) -> pa.Array:
         results = (units.cut(text, set(won.as_py() or ())) for text, won in zip(each_text(texts), winners))
         return pa.array(results, _CUT_TEXT, size=len(texts))

@@ -33,13 +33,15 @@ def test_spans_are_offsets_into_the_original_text(spark):
     text = f"😀 first\n{LINE.upper()}\none  two three four five six\nlast\n{LINE}"
     row = remove_repeats(documents(spark, [(1, LINE), (2, text)])).where("doc_id = 2").first()
     assert row.text == "😀 first\nlast\n"
-    assert [text[start:end] for start, end in row.removed] == [f"{LINE.upper()}\none  two three four five six\n", LINE]
+    cut_out = [text[span.start : span.end] for span in row.removed]
+    assert cut_out == [f"{LINE.upper()}\none  two three four five six\n", LINE]
 
 
 def test_a_passage_in_the_middle_of_a_line_is_found_by_its_sentences(spark):
     passage = f"{prose(1, 20)}. {prose(2, 20)}! {prose(3, 20)}. "
     docs = documents(spark, [(1, f"Start. {passage}End."), (2, f"Other. {passage}Rest.\nNext")])
     assert cleaned(docs) == {1: f"Start. {passage}End.", 2: "Other. Rest.\nNext"}
+    assert remove_repeats(docs).where("doc_id = 2").first().removed == [(7, 7 + len(passage), "sentence")]
     assert cleaned(docs, Units(sentences=False))[2] == f"Other. {passage}Rest.\nNext"
 
 
@@ -59,12 +61,12 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, [(1, None), (2, ""), (None, LINE), (3, LINE), (3, LINE), (4, long_text)])
     rows = remove_repeats(with_clashing_columns(docs, "removed", "digest", "unit")).orderBy("doc_id").collect()
     assert [(row.text, row.removed) for row in rows] == [
-        ("", [(0, len(LINE))]),
+        ("", [(0, len(LINE), "line")]),
         (None, []),
         ("", []),
         (LINE, []),
         (LINE, []),
-        ("", [(0, len(long_text))]),
+        ("", [(0, len(long_text), "line")]),
     ]
     assert kept_its_columns(rows)
     assert remove_repeats(documents(spark, [])).isEmpty()
@@ -84,7 +86,7 @@ def test_the_sample_corpus_loses_only_what_stands_earlier(spark, small_tables):
     for row in rows:
         text = originals[row.doc_id]
         assert len(row.text) + row.removed_chars == len(text)
-        for start, end in row.removed:
+        for start, end, _ in row.removed:
             before = f"{earlier} {words(text[: end - 1])}"
             assert all(words(sentence) in before for sentence in re.split(r"[.!?\n]", text[start:end]))
         earlier += f" {words(text)}"

@@ -1,5 +1,7 @@
 """Daily activity from unstitched legs: the nightly features and each caller's timeline."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from callsift.operators.ordered import so_far
 from callsift.operators.skew import find_hot_keys
 from callsift.schemas import ACTIVITY_COLUMNS, ACTIVITY_FEATURES, CALLEE, CALLER, SUBSCRIBER_DAY
 
+_BY_HOUR, _BY_CALLEE, _BY_CELL, _BY_CALLING_HANDSET = range(4)
+
 
 def activity_legs(legs: DataFrame) -> DataFrame:
     """The legs that count as activity: cleaned on the six columns that describe a call."""
@@ -17,36 +21,42 @@ def activity_legs(legs: DataFrame) -> DataFrame:
 
 
 def _daily_totals(legs: DataFrame) -> DataFrame:
-    """Both directions in one pass: subtotals per hour, callee, cell and calling handset, then per number."""
+    """Both directions in one pass: subtotals per hour, callee, cell and calling handset, then per number.
+
+    Each view of a leg has only the measures that are read from it, so callees and cells travel as bare keys.
+    """
+    null, start = F.lit(None), F.col("started_at")
     views = [
-        ["call_date", CALLER, "hour"],
-        ["call_date", CALLER, CALLEE],
-        ["call_date", CALLER, "globalcellid"],
-        ["call_date", CALLEE, "imei"],
+        (CALLER, F.lit(_BY_HOUR), F.hour(start).cast("bigint"), null, "duration", second_of_day(start)),
+        (CALLER, F.lit(_BY_CALLEE), CALLEE, null, null, null),
+        (CALLER, F.lit(_BY_CELL), null, "globalcellid", null, null),
+        (CALLEE, F.lit(_BY_CALLING_HANDSET), null, "imei", "duration", null),
     ]
+    stacked = F.stack(F.lit(len(views)), *chain(*views)).alias("msisdn", "view", "number", "name", "duration", "second")
     subtotals = (
-        legs.withColumns({"hour": F.hour("started_at"), "second": second_of_day(F.col("started_at"))})
-        .groupingSets(views, "call_date", CALLER, CALLEE, "hour", "globalcellid", "imei")
+        legs.select("call_date", stacked)
+        .groupBy(*SUBSCRIBER_DAY, "view", "number", "name")
         .agg(
-            F.count("*").alias("legs"),
+            F.count("second").alias("legs"),
             F.sum("duration").alias("seconds"),
             F.count_if(is_short_call(F.col("duration"))).alias("short_legs"),
             F.min("second").alias("first_start"),
             F.max("second").alias("last_start"),
         )
     )
-    made, received = F.isnotnull("hour"), F.isnull(CALLER)
-    return subtotals.groupBy(F.coalesce(CALLER, CALLEE).alias("msisdn"), "call_date").agg(
+    view = F.col("view")
+    made, received = view == _BY_HOUR, view == _BY_CALLING_HANDSET
+    return subtotals.groupBy(*SUBSCRIBER_DAY).agg(
         total("seconds", made).alias("outgoing_duration_1day"),
-        total("legs", made).alias("total_calls_1day"),
-        F.count_if(~received & F.isnotnull(CALLEE)).alias("unique_recipients_1day"),
-        F.count("globalcellid").alias("unique_cell_ids_1day"),
+        total("legs").alias("total_calls_1day"),
+        F.count_if(view == _BY_CALLEE).alias("unique_recipients_1day"),
+        F.count_if(view == _BY_CELL).alias("unique_cell_ids_1day"),
         total("short_legs", made).alias("short_call_count_1day"),
         total("seconds", received).alias("incoming_duration_1day"),
-        F.count("imei").alias("imei_count_1day"),
-        total("legs", is_night(F.col("hour"))).alias("night_legs"),
-        F.max(F.when(made, F.col("legs"))).alias("busiest_hour"),
-        (F.max(F.when(made, F.col("last_start"))) - F.min(F.when(made, F.col("first_start")))).alias("span"),
+        F.count_if(received).alias("imei_count_1day"),
+        total("legs", made & is_night(F.col("number"))).alias("night_legs"),
+        F.max("legs").alias("busiest_hour"),
+        (F.max("last_start") - F.min("first_start")).alias("span"),
     )
 
 

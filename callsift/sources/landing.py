@@ -10,8 +10,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,9 +105,10 @@ class Landing:
         if days is not None and not days:
             return []
         lines = self._lines(self.listing(CALL_FILE_PREFIX + (f"{{{','.join(map(str, days))}}}*" if days else "")))
-        # Only a line that names an essential column can be a header worth keeping, so few are carried along.
-        names_column = reduce(or_, (F.lower("line_text").contains(name) for name in ACTIVITY_COLUMNS))
-        candidates = lines.groupBy("file_path", F.when(names_column, F.col("line_text")).otherwise("").alias("header"))
+        # Legs hold a year and no column name, so nearly all lines are dropped before the shuffle.
+        line = F.col("line_text")
+        header_like = F.when(~line.rlike(r"\d{4}") | line.rlike("(?i)msisdn"), line).otherwise("")
+        candidates = lines.groupBy("file_path", header_like.alias("header"))
         firsts = candidates.agg(F.min("line_no").alias("line_no")).groupBy("file_path")
         key_column = self.key_of(F.col("file_path"))
         headers = firsts.agg(key_column, batch_date_of(key_column), F.min_by("header", "line_no"))

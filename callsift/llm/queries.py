@@ -4,6 +4,7 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 and ``pages`` (page_id, url).
 """
 
+import logging
 import os
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from callsift.llm.simhash import group_near_duplicates
 from callsift.llm.url_rules import ALLOW, BLOCK, judge_urls
 from callsift.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 SHARDS = 8
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -43,7 +46,10 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_SECRET, _TRIAL_KEY)
+    if key := spark.conf.get(PSEUDONYM_SECRET, None):
+        return key
+    log.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_SECRET)
+    return _TRIAL_KEY
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,19 @@ written as Parquet and read again. All but the last keep the columns they are gi
 table passes through every stage, and texts of any length are read whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm import queries
 from callsift.llm.decontamination import drop_leaks
 from callsift.llm.language import fit_language_model, keep_identified
-from callsift.llm.packing import pack_pieces
+from callsift.llm.packing import build_sequences, pack_pieces
 from callsift.llm.pseudonyms import pseudonymized
 from callsift.llm.simhash import drop_near_duplicates
+from callsift.session import build_session
 from callsift.sources.scratch import materialize
 
 
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into padded training sequences.")
+    parser.add_argument("--master", help="such as 'local[*]'; under spark-submit, leave it out")
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    packed = run(build_session(options.master), options.tables)
+    build_sequences(packed, pad_id=queries.END_OF_DOCUMENT).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -69,6 +69,13 @@ def test_the_packed_tokens_spell_the_documents_that_stay(spark, tables):
     assert texts == {doc_id: text for doc_id, text, _ in CLEAN} | {104: LONG, None: prose("no id", 80)}
 
 
+def test_the_command_writes_full_sequences(spark, tables, tmp_path):
+    corpus_pipeline.main(["--tables", tables, "--output", str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert {len(row.ids) for row in sequences} == {4 * 2048}
+    assert len({doc_id for row in sequences for doc_id in row.doc_ids}) == len(CLEAN) + 3
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 

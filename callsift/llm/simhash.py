@@ -171,7 +171,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     the smallest, so only a group of null ids has a null component. No rows give no rows.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = salted_join(prints, _leaders(prints, radius), ["fingerprint"], find_hot_keys(prints, ["fingerprint"]))
+    # Joining two plain tables lets Spark also split the groups of copies that are too small to be salted.
+    leaders = materialize(_leaders(prints, radius))
+    grouped = salted_join(prints, leaders, ["fingerprint"], find_hot_keys(prints, ["fingerprint"]))
     return grouped.select("rank.key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 

@@ -183,7 +183,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     Of rows that share this id, the hash of the text decides, and of rows that share the text too, any one stays.
     """
     key, place = unused_name(docs, "document"), unused_name(docs, "place")
-    leaders = _leaders(_fingerprints(docs, shingle_words), radius).select(F.col("leader").alias(key)).distinct()
-    keyed = docs.withColumn(key, document_key())
+    # As text, the key has one type on both sides, so the window and the join share one shuffle of the documents.
+    leader = F.col("leader").cast("string").alias(key)
+    leaders = _leaders(_fingerprints(docs, shingle_words), radius).select(leader).distinct()
+    keyed = docs.withColumn(key, document_key().cast("string"))
     once = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(place) == 1)
     return once.join(materialize(leaders), key, "left_semi").drop(key, place)

@@ -135,6 +135,6 @@ class Landing:
             if file.missing_columns:
                 raise MissingColumnsError(file.key, file.missing_columns)
             layouts[file.header].append(file.path)
-        legs = read_layouts(self.spark, layouts, subset(CALL_RECORD, STITCH_COLUMNS), self.multiline)
+        legs = read_layouts(self.spark, layouts, subset(CALL_RECORD, STITCH_COLUMNS), self.multiline, verified=True)
         batch_date = F.substring(self._within_folder(F.col("file_path")), len(CALL_FILE_PREFIX) + 1, 10).cast("date")
         return materialize(legs.withColumn("batch_date", batch_date).drop("file_path"))

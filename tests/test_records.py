@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from callsift.plans import scoring
 from callsift.schemas import MODEL_FEATURES
 from callsift.sources import outputs
 from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, data_files, frame, prediction, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def records(spark, *changes):
@@ -171,3 +172,5 @@ def test_the_log_gains_only_the_last_record_of_subscriber_days_new_to_the_model(
             ],
         )
     assert_same_rows(warehouse.read(outputs.UNDATED_SCORES).select("record_id"), [(3,)])
+    plan = physical_plan(scoring.logged_on(warehouse, [DAY_2]))
+    assert re.search(r"PartitionFilters: .*batch_date#\d+ = 2025-07-02", plan) and "EqualTo(activity_date," in plan

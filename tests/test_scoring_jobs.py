@@ -13,10 +13,10 @@ from callsift.operators.metrics import fraud_rate_alarm
 from callsift.plans import daily, nightly
 from callsift.plans.intake import write_extracts
 from callsift.schemas import MODEL_FEATURES, RECORD_COLUMNS
-from callsift.sources import outputs
+from callsift.sources import files, outputs
 from callsift.sources.landing import Landing
 from tests.builders import DAY_1, DAY_2, DAY_3, TENTH_PER_CALL, WORKED_LEGS, data_files, leg, table, write_csv
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 class Stop(Exception):
@@ -63,6 +63,21 @@ def test_a_corrected_file_replaces_its_own_outputs_and_no_others(spark, warehous
         daily.score_file(landing, "cdrs/2025-07-09.csv", TENTH_PER_CALL, warehouse)
 
 
+def test_daily_files_are_bound_by_headers_that_a_job_finds_and_are_parsed_once(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.delattr(files, "first_line")
+    configure("spark.sql.files.maxPartitionBytes", 300)
+    write_csv(tmp_path / "cdrs/2025-07-01.csv/part-0", WORKED_LEGS, [*RECORD_COLUMNS, "imei"])
+    write_csv(tmp_path / "cdrs/2025-07-01.csv/part-1", WORKED_LEGS, RECORD_COLUMNS[::-1])
+    landing = Landing(spark, str(tmp_path))
+    legs = landing.daily_legs(landing.daily_files())
+    assert "csv" not in physical_plan(legs)
+    assert_same_rows(legs, table(spark, "call_legs", WORKED_LEGS * 2).select(legs.columns))
+
+    write_csv(tmp_path / "cdrs/2025-07-02.csv", WORKED_LEGS, ["imei", "duration"])
+    with pytest.raises(MissingColumnsError, match="CALLEDMSISDN, GLOBALCELLID, DATETIMEOFCALL"):
+        landing.daily_legs(landing.daily_files([DAY_2]))
+
+
 def test_the_daily_chain_resumes_after_its_last_finished_stage(spark, warehouse):
     legs = table(spark, "call_legs", WORKED_LEGS * 2)
     with pytest.raises(Stop):

@@ -1,6 +1,8 @@
 """Turning texts into token ids with a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
 import json
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
@@ -13,13 +15,17 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _LONG_RUN = 500
+_STRETCH_CHARS = 1 << 16
+# No token of such a vocabulary reaches across the end of a word into a space.
+_SAFE_CUT = re.compile(r"(?<=\S) ")
 
 
 def _merges_by_id(definition: dict) -> bool:
     """Whether this is plain byte-level BPE whose merges make their tokens in the order of the ids."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     plain_split = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if model["type"] != "BPE" or definition["normalizer"] or not plain_split:
+    takes_spaces = any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+    if model["type"] != "BPE" or definition["normalizer"] or not plain_split or takes_spaces:
         return False
     made = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model["merges"]]
     return made == sorted(set(made))
@@ -34,11 +40,20 @@ def _rank_table(definition: dict) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + _STRETCH_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    ``tiktoken`` finds the same ids from the same vocabulary four times faster, so it takes ordinary texts.
-    ``tokenizers`` keeps those with an added token or a very long run, and vocabularies of any other kind.
+    ``tiktoken`` finds the same ids from the same vocabulary four times faster, so it takes ordinary text.
+    ``tokenizers`` needs far more memory, and keeps only the stretches with an added token or a very long run, and
+    vocabularies of any other kind.
     """
 
     def __init__(self, definition_json: str) -> None:
@@ -53,6 +68,9 @@ class Encoder:
         return all(len(block.split(None, 1)) == 2 for block in blocks) and not any(map(text.__contains__, self._added))
 
     def encode(self, text: str) -> np.ndarray:
+        return np.concatenate([self._encode(stretch) for stretch in (_stretches(text) if self._fast else [text])])
+
+    def _encode(self, text: str) -> np.ndarray:
         if self._fast and self._is_ordinary(text):
             return self._fast.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE, copy=False)
         if self._general is None:

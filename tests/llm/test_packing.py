@@ -44,6 +44,7 @@ def assert_sequences_are_gapless(rows, window):
 @settings(deadline=None, max_examples=500)
 @given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\t\r\x1c\x85\xa0'sdlt9.é")))
 @example("a<|endoftext|> b")
+@example("it's  a\t <|endoftext|> \n b. " * 20_000)
 @example("x" * 3000 + " " * 3000 + "y")
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, plain_ids, text):
     assert encoder.encode(text).tolist() == plain_ids(text)

@@ -27,6 +27,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _HASH_BASE = 0x9E3779B97F4A7C15
 _CHARS_AT_ONCE = 1 << 20
 _MATRIX_CELLS = 1 << 20
+_MOST_FOLDED_WEIGHTS = 1 << 23
 
 _LANDMARK_CHARS = 2000
 _MAX_LANGUAGES = 1000
@@ -69,11 +70,14 @@ class Landmarks:
                     has_letters[row] = True
             yield matrix, has_letters
 
+    def project(self, presence: np.ndarray) -> np.ndarray:
+        """The product of a matrix of ``presence`` with the landmarks."""
+        starts = self.sizes.cumsum() - self.sizes
+        return np.array([np.add.reduceat(row.take(self.columns), starts) for row in presence]) / np.sqrt(self.sizes)
+
     def kernel(self, texts: Iterable[str]) -> np.ndarray:
         """The kernel of each text with each landmark."""
-        starts = self.sizes.cumsum() - self.sizes
-        rows = (row.take(self.columns) for matrix, _ in self.presence(texts) for row in matrix)
-        return np.array([np.add.reduceat(row, starts) for row in rows], float) / np.sqrt(self.sizes)
+        return np.vstack([self.project(presence) for presence, _ in self.presence(texts)])
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
         """Weights for which ``presence @ weights`` is ``kernel @ coefficients``, at a fraction of the work."""
@@ -87,11 +91,14 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     landmarks: Landmarks
-    weights: np.ndarray
+    coefficients: np.ndarray
 
     def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        # Folding gives the same outputs faster, but its weights grow with the n-grams times the languages.
+        folds = len(self.landmarks.grams) * len(self.languages) <= _MOST_FOLDED_WEIGHTS
+        weights = self.landmarks.fold(self.coefficients) if folds else self.coefficients
         for presence, has_letters in self.landmarks.presence(texts):
-            outputs = (presence @ self.weights).astype(float)
+            outputs = ((presence if folds else self.landmarks.project(presence)) @ weights).astype(float)
             support = outputs.clip(min=0)
             scores = (support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-12)).round(4)
             for best, score, known in zip(outputs.argmax(axis=1), scores, has_letters):
@@ -159,7 +166,7 @@ def fit_language_model(
 
     gram, moments = np.hsplit(_normal_equations(sample, sum(sizes.values()), basis, languages), [len(passages)])
     coefficients, *_ = np.linalg.lstsq(gram + ridge * basis.kernel(passages), moments, rcond=1e-10)
-    return LanguageModel(languages, basis, basis.fold(coefficients))
+    return LanguageModel(languages, basis, coefficients)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -49,6 +49,13 @@ def test_rare_languages_are_learned_from_a_bounded_sample(spark, labelled, model
     assert all(row.lang_pred == row.truth and 0.5 < row.score <= 1 for row in rows)
 
 
+def test_a_model_too_large_to_fold_predicts_the_same(model, monkeypatch):
+    texts = [None, *(prose(n, 3, lang) for n in range(5) for lang in SYLLABLES)]
+    languages, scores = zip(*model.predict(texts))
+    monkeypatch.setattr(language, "_MOST_FOLDED_WEIGHTS", 0)
+    assert list(zip(*model.predict(texts))) == [languages, pytest.approx(scores, abs=2e-4)]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     late_words = "1 " * 1_000_000 + prose(1, 50, "cc")
     texts = [(None, prose(2, 20)), (1, None), (2, ""), (3, "12 ½ _!"), (4, "漢字"), (5, late_words), (5, late_words)]

@@ -19,6 +19,7 @@ from callsift.operators.days import day_range
 from callsift.operators.sampling import DAILY_SAMPLE_ROWS
 from callsift.plans import daily, incremental, intake, monitoring, nightly, scoring, training
 from callsift.queries.index import all_queries
+from callsift.schemas import ddl
 from callsift.session import build_session
 from callsift.sources import files, outputs
 from callsift.sources.database import LogDatabase
@@ -112,9 +113,10 @@ class Run:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
 
-    def table_if_any(self, name: str) -> DataFrame:
-        exists = files.exists(self.spark, table_path(self.tables, name))
-        return self.table(name) if exists else empty_table(self.spark, INPUT_TABLES[name])
+    def table_if_any(self, name: str, path: str | None = None) -> DataFrame:
+        path, schema = path or table_path(self.tables, name), INPUT_TABLES[name]
+        exists = files.exists(self.spark, path)
+        return self.spark.read.schema(ddl(schema)).parquet(path) if exists else empty_table(self.spark, schema)
 
     def baseline(self) -> str:
         """The path of the baseline that training wrote to the warehouse, or else of that among the input tables."""
@@ -259,8 +261,9 @@ def retrain(run: Run) -> DataFrame:
 @command("warehouse", "tables date")
 def drift(run: Run) -> DataFrame:
     """Check a day's feature snapshot, by default yesterday's, against the baseline, or else its logged scores."""
-    inputs = map(run.table_if_any, ("baseline_features", "feature_snapshots", "prediction_log"))
-    return monitoring.monitor_drift_with_fallback(*inputs, run.warehouse, run.days)
+    baseline = run.table_if_any("baseline_features", run.baseline())
+    snapshots, log = run.table_if_any("feature_snapshots"), run.table_if_any("prediction_log")
+    return monitoring.monitor_drift_with_fallback(baseline, snapshots, log, run.warehouse, run.days)
 
 
 @command("warehouse", "tables")

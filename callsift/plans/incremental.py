@@ -72,7 +72,8 @@ class MaintainedTable:
 
     def _enter(self, rows: DataFrame, increment: str, warehouse: Warehouse, days: Sequence[date] | None) -> list[date]:
         own = self.ledger.on(days, increment=increment)
-        warehouse.replace(self.ledger, rows.withColumn("increment", F.lit(increment)), own)
+        is_one_day = days is not None and len(days) == 1
+        warehouse.replace(self.ledger, rows.withColumn("increment", F.lit(increment)), own, clustered=is_one_day)
         return warehouse.days(self.ledger, own)
 
     def _derive_days(self, days: Sequence[date], warehouse: Warehouse) -> None:

@@ -1,5 +1,6 @@
 """Gapless numbers within a few groups of any size."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -9,20 +10,19 @@ from pyspark.sql import functions as F
 from callsift.llm.columns import unused_name
 from callsift.session import shuffle_partitions
 
-_BUCKETS_PER_PARTITION = 8
+_BUCKETS_PER_PARTITION = 64
 
 
 def number_within(rows: DataFrame, key: str, sizes: Mapping[int, int], identity: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name``, which counts from 0 within each value of the integer column ``key``.
+    """Add the column ``name``, which counts from 0 within each value of ``key``, a small number from 0.
 
     ``sizes`` estimates the rows of each key. A large key is cut into buckets by a hash of the ``identity``
     columns; each bucket is numbered by itself and starts where the one before it ends. The table of starts
-    has at most one row per key plus eight per shuffle partition, so it is broadcast. ``rows`` is read twice.
+    has at most one row per key plus 64 per shuffle partition, so it is broadcast. ``rows`` is read twice.
     """
     bucket_rows = max(sum(sizes.values()) / (_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
-    split = [(value, math.ceil(size / bucket_rows)) for value, size in sizes.items() if size > bucket_rows]
-    buckets_of = F.create_map(*(F.lit(number) for entry in split for number in entry)).cast("map<bigint, int>")
-    buckets = F.coalesce(F.try_element_at(buckets_of, F.col(key).cast("bigint")), F.lit(1))
+    counts = [max(math.ceil(sizes.get(value, 0) / bucket_rows), 1) for value in range(max(sizes, default=0) + 1)]
+    buckets = F.from_json(F.lit(json.dumps(counts)), "array<int>")[F.col(key)]
 
     bucket, start = unused_name(rows, "bucket"), unused_name(rows, "bucket_start")
     bucketed = rows.withColumn(bucket, F.pmod(F.xxhash64(*identity), buckets))

@@ -54,7 +54,7 @@ def test_wrapped_headers_similar_licences_and_notices_within_a_line(spark):
         f"# A tool\n#\n{header}\n#\n# {prose(1, 60)}",
         f"{prose(2, 50)}. RELEASED UNDER THE MIT LICENCE! {prose(3, 50)}",
         "Licensed under CC BY-NC-SA 4.0.",
-        "The driver was released under the terms of a fishing license.",
+        "The angler was released under the terms of a fishing license.",
     ]
     expected = [[("GPL-2.0", 1.0)], [("MIT", 1.0)], [("CC-BY-NC-SA-4.0", 1.0)], []]
     assert scanned(scan_licenses(documents(spark, enumerate(texts)))) == expected

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ def number_within(rows: DataFrame, key: str, sizes: Mapping[int, int], identity:
 
     ``sizes`` estimates the rows of each key. A large key is cut into buckets by a hash of the ``identity``
     columns; each bucket is numbered by itself and starts where the one before it ends. The table of starts
-    has at most one row per key plus 64 per shuffle partition, so it is broadcast. ``rows`` is read twice.
+    has at most one row per key plus 64 per shuffle partition, so it is summed in one place and broadcast.
+    ``rows`` is read twice, and must be the same both times.
     """
     bucket_rows = max(sum(sizes.values()) / (_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), 1)
     counts = [max(math.ceil(sizes.get(value, 0) / bucket_rows), 1) for value in range(max(sizes, default=0) + 1)]
@@ -26,7 +28,10 @@ def number_within(rows: DataFrame, key: str, sizes: Mapping[int, int], identity:
 
     bucket, start = unused_name(rows, "bucket"), unused_name(rows, "bucket_start")
     bucketed = rows.withColumn(bucket, F.pmod(F.xxhash64(*identity), buckets))
-    before = F.sum("count").over(Window.partitionBy(key).orderBy(bucket)) - F.col("count")
-    starts = bucketed.groupBy(key, bucket).count().select(key, bucket, before.alias(start))
+    filled = bucketed.groupBy(key, bucket).count().toArrow().sort_by([(key, "ascending"), (bucket, "ascending")])
+    keys, sizes_found = filled[key].to_numpy(), filled["count"].to_numpy()
+    before = sizes_found.cumsum() - sizes_found
+    table = filled.drop_columns("count").append_column(start, pa.array(before - before[keys.searchsorted(keys)]))
+    starts = rows.sparkSession.createDataFrame(table)
     place = F.row_number().over(Window.partitionBy(key, bucket).orderBy(*identity)) - 1
     return bucketed.join(F.broadcast(starts), [key, bucket]).withColumn(name, F.col(start) + place).drop(bucket, start)

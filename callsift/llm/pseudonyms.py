@@ -4,7 +4,10 @@ A candidate is replaced only if it is valid for its kind, and its pseudonym is v
 get equal pseudonyms in every document, however they are spaced, and different values get different ones.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +16,31 @@ from pyspark.sql import functions as F
 from callsift.llm.columns import bind, unused_name
 from callsift.llm.feistel import Feistel, characters, laid_out_like, symbols_of
 
-# The days of the years 1900 to 2099 are 17 times 4297.
-_FIRST_DAY = "1900-01-01"
-_DAY_BASES = (17, 4297)
+# As the number YYYYMMDD, a day of 1900 to 2099 is the origin, so many cycles of four years, and a day of its cycle.
+_ORIGIN, _CYCLE, _CYCLES = 1900_00_00, 4_00_00, 50
+_SKIPPED_LEAP_DAY = 1900_02_29
+
+# The countries whose IBANs have each length, by ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _email(found: Column, cipher: Feistel) -> Column:
@@ -24,6 +49,17 @@ def _email(found: Column, cipher: Feistel) -> Column:
     return laid_out_like(found, F.concat(cipher.symbols(symbols_of(F.regexp_replace(found, r"[^.]+$", ""))), ending))
 
 
+def _iban_pattern() -> str:
+    """In groups of four, only the country's length tells where an IBAN ends and the next word begins."""
+    known = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last_group = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        known.append(rf"(?:{'|'.join(countries.split())})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{last_group}")
+    of_any_country = r".{4}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: \d{4}){0,5}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|{of_any_country})"
+
+
 def _with_iban_check(country: Column, account: Column) -> Column:
     values = F.transform(characters(F.concat(account, country, F.lit("00"))), lambda x: F.conv(x, 36, 10).cast("int"))
     rest = F.aggregate(values, F.lit(0), lambda rest, x: (rest * F.when(x < 10, 10).otherwise(100) + x) % 97)
@@ -76,24 +112,56 @@ def _ip_address(found: Column, cipher: Feistel) -> Column:
     return F.when(F.array_min(in_range), F.array_join(pseudonym, "."))
 
 
+def _look_alike_days() -> Column:
+    """The days of a cycle as YMMDD, grouped by the digits they need and by whether the day could be a month."""
+    groups = defaultdict(list)
+    for day in (date(2000, 1, 1) + timedelta(days) for days in range(4 * 365 + 1)):
+        groups[day.month > 9, day.day > 9, day.day > 12].append(int(f"{day:%y%m%d}"))
+    return F.from_json(F.lit(json.dumps(list(groups.values()))), "array<array<bigint>>")
+
+
+def _permuted_day(day: Column, cipher: Feistel) -> Column:
+    """A day that looks alike, both as YYYYMMDD, or null for a number that is no day of 1900 to 2099."""
+    cycle, in_cycle = F.floor((day - _ORIGIN) / _CYCLE), (day - _ORIGIN) % _CYCLE
+
+    def among(alike: Column) -> Column:
+        def spelled(values: Column) -> Column:
+            return _ORIGIN + values[0] * _CYCLE + alike[values[1]]
+
+        # Permuting the one day that does not exist a second time keeps this a permutation of the real days.
+        def step(values: Column, is_first: Column) -> Column:
+            permuted = cipher.digits(values, F.array(F.lit(_CYCLES), F.size(alike)))
+            return F.when(is_first | (spelled(values) == _SKIPPED_LEAP_DAY), permuted).otherwise(values)
+
+        start = F.array(cycle, F.array_position(alike, in_cycle) - 1)
+        is_valid = alike.isNotNull() & cycle.between(0, _CYCLES - 1) & (day != _SKIPPED_LEAP_DAY)
+        return F.when(is_valid, F.aggregate(F.lit([True, False]), start, step, spelled))
+
+    return bind(F.get(F.filter(_look_alike_days(), lambda days: F.array_contains(days, in_cycle)), 0), among)
+
+
 def _date(found: Column, cipher: Feistel) -> Column:
-    """A day of 1900 to 2099 becomes another. The year comes first, or else the month with slashes, or else the day."""
-    digits = symbols_of(found)
+    """The new day fits the same digits and is read in the same order, so it is the same day in every layout.
 
-    def by_layout(year_first: str, month_first: str, day_first: str) -> Column:
-        return F.when(found.rlike(r"^\d{4}"), year_first).when(found.contains("/"), month_first).otherwise(day_first)
+    Where either of the first two fields could be the month, it is the first with slashes and the second otherwise.
+    """
+    fields = F.split(found, r"\D")
+    first, second = (fields[at].cast("int") for at in range(2))
+    year, month, day = 1_00_00, 1_00, 1
+    weights = (
+        F.when(F.length(fields[0]) == 4, F.lit([year, month, day]))
+        .when((first <= 12) & ((second > 12) | found.contains("/")), F.lit([month, day, year]))
+        .otherwise(F.lit([day, month, year]))
+    )
 
-    fields = by_layout("(....)(..)(..)", "(..)(..)(....)", "(..)(..)(....)")
-    day = F.regexp_replace(digits, fields, by_layout("$1-$2-$3", "$3-$1-$2", "$3-$2-$1")).try_cast("date")
-    first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_BASES
+    def written(number: Column) -> Column:
+        def field(old: Column, weight: Column) -> Column:
+            return F.right(F.floor(number / weight).cast("string"), F.length(old))
 
-    def replaced(number: Column) -> Column:
-        values = cipher.digits(F.array(F.floor(number / low), number % low), F.lit([high, low]))
-        new_day = F.date_add(first_day, bind(values, lambda pair: pair[0] * low + pair[1]).cast("int")).cast("string")
-        new_digits = F.regexp_replace(new_day, F.lit("(.+)-(.+)-(.+)"), by_layout("$1$2$3", "$2$3$1", "$3$2$1"))
-        return F.when(number.between(0, high * low - 1), laid_out_like(found, new_digits))
+        return F.when(number.isNotNull(), laid_out_like(found, F.array_join(F.zip_with(fields, weights, field), "")))
 
-    return bind(F.datediff(day, first_day), replaced)
+    number = sum(fields[at].cast("bigint") * weights[at] for at in range(3))
+    return bind(bind(number, lambda plain: _permuted_day(plain, cipher)), written)
 
 
 def _phone(found: Column, cipher: Feistel) -> Column:
@@ -112,11 +180,11 @@ class _Kind(NamedTuple):
 # Where patterns overlap, the earlier kind wins.
 _KINDS = {
     "email": _Kind(r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": _Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: \d{4}){0,5}(?: \d{1,3})?)", _iban),
+    "iban": _Kind(_iban_pattern(), _iban),
     "card": _Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "social_security": _Kind(r"\d{3}-\d\d-\d{4}", _social_security),
     "ip_address": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": _Kind(r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}", _date),
+    "date": _Kind(r"\d{4}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)\d{4}", _date),
     "phone": _Kind(
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}", _phone
     ),
@@ -159,6 +227,8 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     It knows e-mail addresses, IBANs, card numbers, US social security numbers, IPv4 addresses, dates in figures and
     phone numbers. A text keeps its length, so offsets into it stay right. ``inverse`` restores the originals.
     Whoever has the key, or can read the job's plan, can do so too, so guard both like the data itself.
+    Names, dates in words, IPv6 addresses and phone numbers outside North America without a country code stay as
+    they are.
 
     Null and empty texts are unchanged, with no kinds, and long texts are read whole. Every row stays, repeated or
     not, with its other columns, and no rows give no rows.

@@ -30,6 +30,7 @@ INVALID = [
     "666-05-1120 and 078-00-1120",
     "256.1.1.1 or 1.2.3.4.5 or 01.2.3.4",
     "1983-02-29, 13/13/2000, 1899-12-31",
+    "1900-02-29, 2100-01-01, 31/4/2000, 0.1.2000, 0000-00-00, 9999-99-99",
     "version 2.0, 42 apples, a4111111111111111, @handle",
 ]
 
@@ -88,6 +89,36 @@ def test_many_values_stay_distinct_and_come_back_with_the_key_only(spark):
     assert not {row.text for row in replaced(spark, hidden, "another key", inverse=True)} & set(texts)
 
 
+def test_a_spaced_iban_may_hold_letters_anywhere_and_be_followed_by_a_number(spark):
+    spaced = ["FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68 5390 0754 7034"]
+    rows = replaced(spark, [f"{iban} 2020 EUR {iban.replace(' ', '')}" for iban in spaced])
+    for iban, row in zip(spaced, rows):
+        grouped, compact = row.text.split(" 2020 EUR ")
+        assert row.pii_kinds == ["iban"] * 2 and grouped != iban and grouped.replace(" ", "") == compact
+
+
+def test_a_day_stays_linked_in_either_order_and_without_leading_zeros(spark):
+    layouts = ["{0}-{1:02}-{2:02}", "{0}/{1}/{2}", "{1}/{2}/{0}", "{2}.{1}.{0}"]
+    plain_orders = ["{2}/{1:02}/{0}", "{1}-{2}-{0}"]
+
+    def written(day):
+        fitting = layouts + plain_orders if day.day > 12 else layouts
+        return " ".join(layout.format(day.year, day.month, day.day) for layout in fitting)
+
+    days = [datetime.date(1984, 1, 1) + datetime.timedelta(n) for n in range(366)]
+    hidden = [row.text for row in replaced(spark, map(written, days))]
+    new_days = [datetime.date.fromisoformat(text[:10]) for text in hidden]
+    assert hidden == list(map(written, new_days)) and sum(old == new for old, new in zip(days, new_days)) < 3
+    assert [row.text for row in replaced(spark, hidden, inverse=True)] == list(map(written, days))
+
+
+def test_all_days_of_two_centuries_are_permuted_among_themselves(spark):
+    days = [str(datetime.date(1900, 1, 1) + datetime.timedelta(n)) for n in range(73_049)]
+    rows = replaced(spark, [" ".join(days[start::64]) for start in range(64)])
+    assert days[-1] == "2099-12-31" and sorted(day for row in rows for day in row.text.split()) == days
+    assert sum(len(row.pii_kinds) for row in rows) == len(days)
+
+
 def test_invalid_values_are_left_alone(spark):
     assert [(row.text, row.pii_kinds) for row in replaced(spark, INVALID)] == [(text, []) for text in INVALID]
 

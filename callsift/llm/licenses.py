@@ -1,8 +1,9 @@
 """Recognising licences by the Dice coefficient of word bigrams, in one pass of built-in functions.
 
-A notice is a small part of its document, so the whole text and each of its paragraphs, lines and sentences are
-compared with the templates. With sets of a and b bigrams, Dice is at most 2 min(a, b) / (a + b). That bound first
-drops the templates of which the whole text holds too little, and then those too long or short for a passage.
+A notice is a small part of its document, so the whole text, each of its paragraphs, lines and sentences, and each run
+of paragraphs in the wording of licences are compared with the templates. With sets of a and b bigrams, Dice is at
+most 2 min(a, b) / (a + b). That bound first drops the templates of which the whole text holds too little, and then
+those too long or short for a passage.
 """
 
 import json
@@ -17,8 +18,10 @@ from callsift.llm.columns import bind
 from callsift.llm.license_templates import TEMPLATES
 
 _WORD = r"[\p{L}\p{N}]+"
-# What ends a paragraph, which in a comment is a line of marks alone, a line and a sentence.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+")
+# In a comment, a line of marks alone ends a paragraph.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"(?<=[.!?])\s+")
+_RUN_END = "\f"
 
 # Templates are part of the plan, which every task receives.
 _MAX_TEMPLATE_BIGRAMS = 200_000
@@ -80,8 +83,21 @@ def _first_of_each_license(matches: Column) -> Column:
     return F.transform(firsts, lambda match: F.struct(match["license"], -match["negated_dice"], match["passage"]))
 
 
-def _matches(text: Column, templates: Column, threshold: float) -> Column:
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, ending) for ending in _PASSAGE_ENDS)))
+def _legal_runs(text: Column, known: Column) -> Column:
+    """The runs of paragraphs that each have at least half of their bigrams among the ``known``, joined as lines."""
+
+    def kept(paragraph: Column) -> Column:
+        own = F.array_distinct(_bigrams(paragraph))
+        is_legal = bind(own, lambda bigrams: 2 * F.size(F.array_intersect(bigrams, known)) >= F.size(bigrams))
+        return F.when(is_legal, paragraph).otherwise(_RUN_END)
+
+    joined = F.array_join(F.transform(F.split(text, _PARAGRAPH_END), kept), "\n")
+    return F.split(joined, f"\n?{_RUN_END}\n?")
+
+
+def _matches(text: Column, known: Column, templates: Column, threshold: float) -> Column:
+    parts = (F.split(text, ending) for ending in _PASSAGE_ENDS)
+    passages = F.array_distinct(F.concat(F.array(text), *parts, _legal_runs(text, known)))
     best = F.transform(passages, lambda passage: _best_match(passage, templates, threshold))
     close = F.sort_array(F.filter(best, lambda match: -match["negated_dice"] >= threshold))
     return F.when(F.size(templates) > 0, bind(close, _first_of_each_license).cast(_MATCHES))
@@ -109,9 +125,11 @@ def scan_licenses(
     table = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license: string, bigrams: array<string>>>")
     text = F.coalesce("text", F.lit(""))
     known = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary)))
-    candidates = bind(known, lambda bigrams: _within_reach(bigrams, table, threshold))
-    found = bind(candidates, lambda reachable: _matches(text, reachable, threshold))
+
+    def matches(bigrams: Column) -> Column:
+        candidates = _within_reach(bigrams, table, threshold)
+        return bind(candidates, lambda reachable: _matches(text, bigrams, reachable, threshold))
 
     best = F.get("licenses", 0)
-    scanned = docs.withColumn("licenses", F.coalesce(found, F.array().cast(_MATCHES)))
+    scanned = docs.withColumn("licenses", F.coalesce(bind(known, matches), F.array().cast(_MATCHES)))
     return scanned.withColumns({"license": best["license"], "dice": best["dice"]})

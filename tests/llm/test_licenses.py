@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -16,12 +16,20 @@ def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
 
 
+def passages(text, vocabulary):
+    paragraphs = re.split(r"\n[^\w\n]*\n", text)
+    runs = groupby(paragraphs, lambda paragraph: 2 * len(bigrams(paragraph) & vocabulary) >= len(bigrams(paragraph)))
+    legal = ("\n".join(run) for is_legal, run in runs if is_legal)
+    return {text, *text.split("\n"), *paragraphs, *re.split(r"(?<=[.!?])\s+", text), *legal}
+
+
 def brute_force(texts, threshold=0.8):
     """Every passage against every template, without any bound."""
     templates = [(name, bigrams(template)) for name, template in TEMPLATES]
+    vocabulary = set().union(*(known for _, known in templates))
     for text in texts:
         found = {}
-        for passage in {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), *re.split(r"(?<=[.!?])\s+", text)}:
+        for passage in passages(text, vocabulary):
             own = bigrams(passage)
             loss, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
             if -loss >= threshold:
@@ -39,7 +47,7 @@ def test_the_bounds_lose_no_match(spark, threshold):
 
     # The notices are deliberately damaged for the test.
     def damaged():
-        words = draw.choice([*TEMPLATES[::9], *TEMPLATES[-10:]])[1].split()
+        words = draw.choice([*TEMPLATES[::9], *TEMPLATES[-14:]])[1].split()
         return " ".join(draw.choices([word, "", "other"], [20, 1, 1])[0] for word in words)
 
     texts = [draw.choice(["\n", "\n\n", ". ", " "]).join([prose(n, n % 5), damaged(), damaged()]) for n in range(150)]
@@ -60,6 +68,22 @@ def test_wrapped_headers_similar_licences_and_notices_within_a_line(spark):
     assert scanned(scan_licenses(documents(spark, enumerate(texts)))) == expected
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(spark):
+    names, texts = ["BSD-2-Clause", "BSD-3-Clause"], []
+    for name in names:
+        paragraphs = re.split(r" (?=\d\. |This software)", dict(TEMPLATES)[name])
+        plain = "\n\n".join(textwrap.fill(part) for part in [prose(1, 400), *paragraphs, prose(2, 400)])
+        texts += [plain, textwrap.indent(plain, "// ", lambda line: True)]
+    expected = [[(name, 1.0)] for name in names for _ in range(2)]
+    assert scanned(scan_licenses(documents(spark, enumerate(texts)))) == expected
+
+
+def test_every_template_is_told_from_all_the_others(spark):
+    rows = scan_licenses(documents(spark, enumerate(text for _, text in TEMPLATES))).orderBy("doc_id").collect()
+    assert [(row.license, row.dice) for row in rows] == [(name, 1.0) for name, _ in TEMPLATES]
+    assert {"LGPL-2.1", "LGPL-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"} <= {row.license for row in rows}
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     templates = [("second", "Free for all"), ("first", "free, for all")]
     texts = [(None, "free"), (1, None), (2, ""), *[(3, "Free for all")] * 2, (4, "word " * 300_000 + "\nfree for all")]

@@ -8,7 +8,7 @@ is never shuffled: the index of the benchmark goes to the tasks, in blocks of a
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise, repeat
@@ -19,6 +19,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from callsift.llm.arrays import ranges, sorted_distinct, text_chunks
 from callsift.llm.edit_lsh import FIRST_WORD, UNKNOWN, closest_end, hashes_for_recall
@@ -30,7 +31,7 @@ _WORD = re.compile(f"[^\\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 _PASSAGE_WORDS = 64
 _WINDOWS_AT_ONCE = 1024
-_LEAK = pa.struct([("item_id", pa.int64()), *((name, pa.int32()) for name in ("edits", "words", "start", "end"))])
+_MEASURES = dict.fromkeys(["edits", "words", "start", "end"], pa.int32())
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class LeakSearch:
 
 
 class _Passage(NamedTuple):
-    item_id: int | None
+    item_id: Hashable
     words: list[int]
     allowed_edits: int
 
@@ -121,7 +122,7 @@ def _character_spans(text: str) -> np.ndarray:
 class BenchmarkIndex:
     """A block of benchmark items, ready to be looked for in texts."""
 
-    def __init__(self, items: Iterable[tuple[int | None, str]], search: LeakSearch) -> None:
+    def __init__(self, items: Iterable[tuple[Hashable, str]], search: LeakSearch) -> None:
         self.symbols: dict[str, int] = {}
         self.passages: list[_Passage] = []
         for item_id, text in items:
@@ -179,21 +180,24 @@ def _in_characters(text: str, leaks: dict) -> list[tuple]:
     return [(item, edits, size, spans[first][0], spans[last][1]) for item, (edits, first, last, size) in leaks.items()]
 
 
-def _leaks_in_text(index: BenchmarkIndex) -> Column:
-    @F.arrow_udf("array<struct<item_id: bigint, edits: int, words: int, start: int, end: int>>")
+def _leaks_in_text(items: pa.Table, search: LeakSearch) -> Column:
+    index = BenchmarkIndex(zip(items["item_id"].to_pylist(), items["text"].to_pylist()), search)
+    result = pa.list_(pa.struct({"item_id": items["item_id"].type} | _MEASURES))
+
+    @F.arrow_udf(from_arrow_type(result))
     def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array([found for chunk in text_chunks(texts) for found in index.leaks(chunk)], pa.list_(_LEAK))
+        return pa.array([found for chunk in text_chunks(texts) for found in index.leaks(chunk)], result)
 
     return leaks("text")
 
 
 def _searches(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple[Column, bool]]:
     """For each block of the benchmark, its leaks in ``text``, and whether another block follows."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
+    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / search.block_chars)
     for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield _leaks_in_text(BenchmarkIndex(sorted(chosen, key=lambda item: item.text), search)), block + 1 < blocks
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield _leaks_in_text(chosen.sort_by("text"), search), block + 1 < blocks
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -201,6 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     The columns are ``doc_id``, ``item_id``, the word ``edits`` against the item's ``words``, and the leak's ``start``
     and exclusive ``end`` in code points. Of several leaks of one item, it is the first with the fewest edits.
+    Ids may be numbers or text, and keep their type.
 
     Null and empty texts hold and match nothing, and long ones are searched whole. Every row of ``docs`` is judged by
     itself, also if its id is null or repeated; a repeated item counts once. If either table is empty, so is the result.

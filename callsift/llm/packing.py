@@ -21,7 +21,7 @@ from callsift.sources.scratch import materialize
 
 WINDOW = 2048
 
-_PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()})
+_PIECE = dict.fromkeys(["start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
 _PLACE = pa.struct(dict.fromkeys(["length", "first", "last", "together", "sequence", "offset"], pa.int64()))
 
 
@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its ids among the document's ``doc_tokens``, and
     the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is a
-    document of its own, also if its id is null or repeated. The tokenizer file travels with the job.
+    document of its own, also if its id, a number or text, is null or repeated. The tokenizer file travels with the job.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     ending = np.array([end_id], ID_TYPE)
@@ -40,6 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
         for batch in batches:
             encoder = encoder or Encoder(definition)
             doc_ids = iter(batch["doc_id"].to_pylist())
+            piece_type = pa.struct({"doc_id": batch["doc_id"].type} | _PIECE)
             for texts in text_chunks(batch["text"]):
                 pieces = []
                 for text, doc_id in zip(texts, doc_ids):
@@ -47,10 +48,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
                     for start in range(0, len(ids), window):
                         piece = ids[start : start + window]
                         pieces.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
-                yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+                yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+    texts = docs.select("doc_id", "text").toDF("doc_id", "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
 def _places(patterns: Iterable[Pattern]) -> pa.Table:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -76,6 +77,16 @@ def test_the_command_writes_full_sequences(spark, tables, tmp_path):
     assert len({doc_id for row in sequences for doc_id in row.doc_ids}) == len(CLEAN) + 3
 
 
+def test_documents_and_items_may_have_text_ids(spark, tables, tmp_path):
+    for name, key in ("documents", "doc_id"), ("benchmark", "item_id"):
+        renamed = queries.read(spark, tables, name).withColumn(key, F.concat(F.lit("urn:"), key))
+        renamed.write.parquet(f"{tmp_path}/{name}.parquet")
+    leaks = queries.benchmark_leaks(spark, str(tmp_path)).select("doc_id", "item_id")
+    assert leaks.collect() == [("urn:106", "urn:1")]
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    assert kept == {None, "urn:104", "urn:107", *(f"urn:{doc_id}" for doc_id, _, _ in CLEAN)}
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 

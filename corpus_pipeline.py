@@ -7,6 +7,7 @@ table passes through every stage, and texts of any length are read whole.
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from callsift.llm.decontamination import drop_leaks
 from callsift.llm.language import fit_language_model, keep_identified
 from callsift.llm.packing import build_sequences, pack_pieces
 from callsift.llm.pseudonyms import pseudonymized
+from callsift.llm.resuming import input_stamp, kept_result
 from callsift.llm.simhash import drop_near_duplicates
 from callsift.session import build_session
 from callsift.sources.scratch import materialize
@@ -66,13 +68,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but the stages' results stay under ``work``, and a later run does only the unfinished ones.
+
+    Changed tables or another pseudonym key start afresh. The results before the stage ``pii`` hold personal data.
+    """
+    docs, benchmark = (queries.read(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    stamp = input_stamp([docs, benchmark], queries.pseudonym_key(spark))
+    for name, stage in STAGES:
+        docs = kept_result(spark, f"{work}/{stamp}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into padded training sequences.")
     parser.add_argument("--master", help="such as 'local[*]'; under spark-submit, leave it out")
     parser.add_argument("--tables", required=True, help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's result, so that a stopped run resumes")
     options = parser.parse_args(arguments)
-    packed = run(build_session(options.master), options.tables)
+    spark = build_session(options.master)
+    packed = run_resumable(spark, options.tables, options.work) if options.work else run(spark, options.tables)
     build_sequences(packed, pad_id=queries.END_OF_DOCUMENT).write.parquet(options.output)
 
 

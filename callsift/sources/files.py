@@ -5,7 +5,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Where Hadoop's and Spark's writers keep files that are not finished.
 _STAGING_FOLDERS = ("_temporary", ".spark-staging-")
@@ -85,6 +86,14 @@ def hidden_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]
     return sorted(found)
 
 
+def listed_paths(rows: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file behind ``rows``, spelled as by ``uri``, with the empty ones that scans skip."""
+    spark = rows.sparkSession
+    paths = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, _java_class(spark, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("file_path"))
+
+
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """The first file at or under a path or glob that is neither empty nor hidden from Spark, if any."""
     storage, location = _locate(spark, pattern)

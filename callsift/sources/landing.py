@@ -65,12 +65,17 @@ class Landing:
         encoded = F.replace(self._within_folder(uri), F.lit("+"), F.lit("%2B"))
         return F.regexp_replace(F.url_decode(encoded), _PART_NAME, "")
 
-    def listing(self, pattern: str = "") -> DataFrame:
-        """The ``file_path``, ``size``, time ``modified`` and ``file_key`` of every file that is not empty."""
+    def listing(self, pattern: str = "", with_empty: bool = False) -> DataFrame:
+        """The ``file_path``, ``size``, time ``modified`` and ``file_key`` of every file that is not empty.
+
+        ``with_empty`` adds the empty ones with the time 0, but for hidden markers such as ``_SUCCESS``.
+        """
         found = empty_table(self.spark, _LISTING)
         if paths := files.expand(self.spark, f"{self.folder}/{pattern}"):
             visible = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
             found = visible.select("_metadata.file_path", "length", F.unix_millis("modificationTime")).toDF(*_LISTING)
+            if with_empty:
+                found = files.listed_paths(visible).join(found, "file_path", "full").fillna(0)
         if hidden := files.hidden_files(self.spark, f"{self.folder}/{pattern}"):
             found = found.union(self.spark.createDataFrame(hidden, ddl(_LISTING))).distinct()
         return found.withColumn("file_key", self.key_of(F.col("file_path")))
@@ -86,7 +91,7 @@ class Landing:
 
     def _lines(self, listing: DataFrame) -> DataFrame:
         """Large files are read in parallel splits, and later splits are numbered after the first."""
-        call_files = listing.where(is_call_file(F.col("file_key"))).select("file_path").collect()
+        call_files = listing.where(is_call_file(F.col("file_key"))).where("size > 0").select("file_path").collect()
         if not call_files:
             return empty_table(self.spark, _LINES)
         text = self.spark.read.text([self._readable(uri) for (uri,) in call_files], recursiveFileLookup=True)

@@ -35,7 +35,7 @@ class Receipts:
 
     def pending(self, landing: Landing) -> DataFrame:
         """The listing of the files without an answer to their present ``stamp``, a hash of their sizes and times."""
-        listing = landing.listing()
+        listing = landing.listing(with_empty=True)
         stamps = listing.groupBy("file_key").agg(
             F.xxhash64(F.count("*"), F.sum("size"), F.max("modified")).alias("stamp")
         )
@@ -49,17 +49,23 @@ class Receipts:
             yield pending.where(F.pmod(F.xxhash64("file_key"), F.lit(steps)) == step)
 
     def record(self, listing: DataFrame, answers: DataFrame) -> None:
-        """Give each listed file a receipt. ``answers`` has a ``status`` and ``missing_columns``; others are skipped."""
+        """Give each listed file a receipt, from the ``status`` and ``missing_columns`` in ``answers``.
+
+        Of the files without an answer, empty call files are rejected and all others skipped.
+        """
         key = F.col("file_key")
+        is_empty = is_call_file(key) & (F.col("size") == 0)
         reason = (
             F.when(~is_call_file(key), f"the key is not {CALL_FILE_PREFIX}*{CALL_FILE_SUFFIX}")
+            .when(is_empty, "the file is empty")
             .when(F.size("missing_columns") > 0, F.concat(F.lit("lacks "), F.array_join("missing_columns", ", ")))
             .when(F.isnull("status"), f"no date follows {CALL_FILE_PREFIX}")
         )
-        answered = listing.select("file_key", "stamp").distinct().join(answers, "file_key", "left")
+        landed = listing.groupBy("file_key", "stamp").agg(F.sum("size").alias("size"))
+        answered = landed.join(answers, "file_key", "left")
         columns = {
             "reason": reason,
-            "status": F.coalesce("status", F.lit("skipped")),
+            "status": F.coalesce("status", F.when(is_empty, "rejected").otherwise("skipped")),
             "batch_date": batch_date_of(key),
             "answered_at": F.current_timestamp(),
         }

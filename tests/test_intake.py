@@ -102,6 +102,19 @@ def test_hidden_names_are_loaded_and_unfinished_writes_are_not(spark, warehouse,
     assert_same_rows(report.select("file_key", "data_lines", "loaded"), [(key, 1, 1) for key in keys[:3]])
 
 
+def test_an_empty_file_gets_a_receipt_and_an_empty_part_does_no_harm(spark, warehouse, tmp_path):
+    land(tmp_path / "in", {"cdrs/parts é.csv/part-0.csv": [HEADER, "1,2,h,c,1,2025-07-01 10:00"]})
+    for key in ("cdrs/parts é.csv/part-1.csv", "cdrs/parts é.csv/_SUCCESS", "cdrs/empty.csv", "empty.txt"):
+        (tmp_path / "in" / key).touch()
+    landing = Landing(spark, str(tmp_path / "in"))
+    assert landing.listing(with_empty=True).count() == 4
+    assert_same_rows(intake.ingest_landing(landing, warehouse).select("file_key", "loaded"), [("cdrs/parts é.csv", 1)])
+    assert_same_rows(
+        Receipts(warehouse, outputs.INGESTED_FILES).read().select("file_key", "status"),
+        [("cdrs/parts é.csv", "accepted"), ("cdrs/empty.csv", "rejected"), ("empty.txt", "skipped")],
+    )
+
+
 def test_a_loaded_file_is_read_again_only_once_it_has_changed(landing, warehouse):
     intake.ingest_landing(landing, warehouse)
     path = Path(landing.folder, SECOND)

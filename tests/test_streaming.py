@@ -111,6 +111,26 @@ def odd_landing(spark, warehouse, tmp_path):
     return Landing(spark, str(tmp_path / "in"))
 
 
+@pytest.mark.parametrize(
+    ("job", "receipts"), [(scoring.score_files, outputs.SCORED_FILES), (scoring.process_files, outputs.FILE_RUNS)]
+)
+def test_an_empty_file_is_rejected_and_scored_once_it_is_filled(spark, warehouse, tmp_path, job, receipts):
+    def answers():
+        job(Landing(spark, str(tmp_path / "in")), lambda: TENTH_PER_CALL, warehouse).awaitTermination()
+        return Receipts(warehouse, receipts).read().select("file_key", "status", "reason")
+
+    key = "cdrs/2025-07-01/a +%20é.csv"
+    path = tmp_path / "in" / key
+    path.parent.mkdir(parents=True)
+    path.touch()
+    path.with_name("_SUCCESS").touch()
+    assert_same_rows(answers(), [(key, "rejected", "the file is empty")])
+
+    write_csv(path, [leg(1, 2, "10:00:00", 60)])
+    assert_same_rows(answers(), [(key, "accepted", None)])
+    assert warehouse.read(outputs.PREDICTION_LOG).count() == 1
+
+
 def test_every_file_is_answered_and_every_run_closed(odd_landing, warehouse, tmp_path):
     def answers():
         scoring.score_files(odd_landing, lambda: TENTH_PER_CALL, warehouse).awaitTermination()

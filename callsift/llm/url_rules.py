@@ -5,7 +5,10 @@ intervals are nested or apart. URLs and rules are cut into slices of the key ran
 over each slice keeps a stack of the rules that it is inside of.
 """
 
+import posixpath
 from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +28,18 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
+def _canonical_host(host: Column) -> Column:
+    """The host without a user's name, a port and final dots."""
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", ""), F.lit("."))
+
+
+def _canonical_path(path: str) -> str:
+    """The path as a server reads it: unescaped, from the root, and with empty, ``.`` and ``..`` segments resolved."""
+    plain = unquote(path)
+    resolved = posixpath.normpath("/" + plain.lstrip("/"))
+    return resolved.rstrip("/") + "/" if plain.endswith(("/", "/.", "/..")) else resolved
+
+
 def _host_key(host: Column) -> Column:
     """``org.example.www.`` for www.example.org."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
@@ -65,7 +80,7 @@ class _HostRules:
             yield self.host + prefix, self.verdicts[prefix]
 
 
-def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sweep(batches: Iterable[pa.RecordBatch], canonical: bool) -> Iterator[pa.RecordBatch]:
     """Pass on the pages of a sorted slice, each with its longest rule. Rules are the rows that have a verdict."""
     stack: list[_HostRules] = []
     for batch in batches:
@@ -74,7 +89,8 @@ def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while stack and not key.startswith(stack[-1].key):
                 stack.pop()
             if verdict is None:
-                fitting = (rule for active in reversed(stack) for rule in active.fitting(path))
+                matched = _canonical_path(path) if canonical and stack else path
+                fitting = (rule for active in reversed(stack) for rule in active.fitting(matched))
                 rule, verdict = max(fitting, key=lambda found: len(found[0]), default=(None, None))
                 rules.append(rule)
                 verdicts.append(verdict)
@@ -88,7 +104,7 @@ def _sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path runs on to
@@ -96,6 +112,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     URL's path starts with its own. The longest rule wins, then the one with the longer host. Where none fits, the
     rule is null and the verdict is ``default``.
 
+    With ``canonical``, rules are matched against the place that a URL leads to, however it is spelled:
+    ``http://me@a.net.:80/x/../%65n/`` then counts as ``a.net/en/``, and an empty path as ``/``. The rules must be
+    written in that plain form. The columns ``host`` and ``path`` keep the URL's own spelling.
+
     A URL that is null or lacks ``://`` has an empty host and path. A rule without host or verdict is ignored, a null
     path fits every path, and of two rules that differ only in verdict, block wins. Every page stays, repeated or
     not, and no rows give no rows. Its other columns are shuffled along, so select the ones you need first.
@@ -107,7 +127,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     # A tail without a dot keeps a page inside the same intervals, and lets a hot host span many slices.
     tail = F.hex(F.xxhash64(F.col("page").cast("string")))
-    points = parsed.withColumn("key", F.concat(_host_key(F.col("host")), tail))
+    matched_host = _canonical_host(F.col("host")) if canonical else F.col("host")
+    points = parsed.withColumn("key", F.concat(_host_key(matched_host), tail))
 
     intervals = (
         rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
@@ -126,6 +147,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return (
         sliced.repartitionById(len(bounds) + 1, "slice")
         .sortWithinPartitions("key")
-        .mapInArrow(_sweep, judged.add("rule", "string").add("verdict", "string"))
+        .mapInArrow(partial(_sweep, canonical=canonical), judged.add("rule", "string").add("verdict", "string"))
         .select("page.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
     )

@@ -66,5 +66,29 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert judge_urls(pages(spark, []), rules(spark, listed)).isEmpty()
 
 
+def test_canonical_matching_sees_through_other_spellings_of_a_place(spark):
+    listed = rules(spark, [("a.net", "/", "block"), ("a.net", "/en/", "allow"), ("[::1]", "/é", "block")])
+    # The user names and the password are made up for this test.
+    cases = [
+        ("http://a.net", "a.net/"),
+        ("http://www.A.net.:8080/x", "a.net/"),
+        ("http://me:secret@a.net:/", "a.net/"),
+        ("http://a.net@b.org/", None),
+        ("http://a.net/en/../de/", "a.net/"),
+        ("http://a.net/en/%2E%2e", "a.net/"),
+        ("http://a.net/en", "a.net/"),
+        ("http://a.net//./%65n/x/..", "a.net/en/"),
+        ("http://a.net/../../en/%ff%", "a.net/en/"),
+        ("http://a.net" + "/x/.." * 50_000 + "/en/", "a.net/en/"),
+        ("http://[::1]:80/%C3%A9t%C3%A9", "[::1]/é"),
+        (None, None),
+    ]
+    table = pages(spark, enumerate(url for url, _ in cases))
+    judged, as_written = judge_urls(table, listed, canonical=True), judge_urls(table, listed)
+    assert_same_rows(judged.select("url", "rule"), cases)
+    assert_same_rows(judged.drop("rule", "verdict"), as_written.drop("rule", "verdict"))
+    assert as_written.where("page_id < 3 AND rule IS NOT NULL").isEmpty()
+
+
 def test_the_sample_pages_match_sql(spark, medium_tables):
     assert_matches_sql(queries.url_verdicts(spark, medium_tables), queries_sql.URL_VERDICTS, medium_tables)

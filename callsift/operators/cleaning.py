@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from callsift.operators.days import distinct_days
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.session import month_first
 
+# Each day adds two tests to the filter that a reader gets, so a long list of days is only compared after the scan.
+_MOST_PUSHED_DAYS = 31
+
 
 def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
     """All rows of all feeds, matched by column name. A column that a feed lacks is null in its rows."""
@@ -43,7 +47,8 @@ def legs_on(legs: DataFrame, days: Sequence[date] | None) -> DataFrame:
     """The legs whose time begins with one of ``days``, whichever file brought them; all legs for None.
 
     Of a table by ``call_date``, only those days' partitions are read. Of raw legs, only text is compared, so that
-    other days' times are never parsed; some that pass may be unreadable.
+    other days' times are never parsed; some that pass may be unreadable. Parquet then skips the row groups and pages
+    whose range of times can hold neither these days nor a padded time.
     """
     if days is None:
         return legs
@@ -51,7 +56,10 @@ def legs_on(legs: DataFrame, days: Sequence[date] | None) -> DataFrame:
         return legs.where(F.col("call_date").isin(list(days)))
     year_last = "%m-%d-%Y" if month_first(legs.sparkSession) else "%d-%m-%Y"
     spellings = [text for day in days for text in (day.isoformat(), day.strftime(year_last))]
-    return legs.where(F.substring(F.ltrim("datetimeofcall"), 1, 10).isin(spellings))
+    time = F.col("datetimeofcall")
+    if len(days) <= _MOST_PUSHED_DAYS:
+        legs = legs.where(reduce(or_, map(time.startswith, [" ", *spellings])))
+    return legs.where(F.substring(F.ltrim(time), 1, 10).isin(spellings))
 
 
 def call_days(legs: DataFrame) -> list[date]:

@@ -77,6 +77,12 @@ def shuffled_rows(rows: DataFrame) -> int:
     return written
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the one file scan of a result without a shuffle passes on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def roc_area(rows: Sequence[Row]) -> float:
     """The share of the pairs of a fraud and an honest row that ``fraud_probability`` puts in the right order."""
     fraud, honest = ([row.fraud_probability for row in rows if row.label == label] for label in (1, 0))

@@ -1,8 +1,8 @@
 """Removing repeated lines or paragraphs from a corpus by their digests.
 
-Units are normalised and hashed, and an aggregate over all digests names the earliest occurrence of each. Only
-those winners travel back to their documents, which cut out every other unit. A line that a third of the corpus
-shares is thus reduced within each task, and never joined on.
+Units are normalised and hashed, and the first few occurrences of each digest are ranked. Only the earliest, and the
+other places of rare digests, travel back to their documents, which tell from them what to cut out. A line that a
+third of the corpus shares is thus reduced within each task, and never joined on.
 """
 
 import re
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.arrays import each_text
@@ -34,6 +34,10 @@ class Span(NamedTuple):
     kind: str
 
 
+def _words(unit: str) -> list[str]:
+    return _WORD.findall(unit.casefold())
+
+
 def _split(text: str, start: int, end: int, kind: str) -> list[Span]:
     cuts = [start, *(match.end() for match in _ENDINGS[kind].finditer(text, start, end)), end]
     return [Span(left, right, kind) for left, right in pairwise(cuts) if left < right]
@@ -44,16 +48,23 @@ class Units:
     """What is compared: each ``line`` or ``paragraph``, by its words without case and punctuation.
 
     With ``sentences``, the sentences of a unit are units too, which finds a passage pasted into the middle of a
-    line. Units under ``min_words`` words repeat by chance and always stay.
+    line. A unit of marks alone is compared by its marks, and blank ones stay.
+
+    Under ``min_words`` words, text also repeats by chance. So short a sentence is no unit. So short a line or
+    paragraph is spared if the corpus holds it fewer than ``common_copies`` times, no other repeat borders on it, and
+    it is not its document's whole text.
     """
 
     kind: str = LINE
     sentences: bool = True
     min_words: int = 6
+    common_copies: int = 5
 
     def __post_init__(self) -> None:
         if self.kind not in (LINE, PARAGRAPH) or self.min_words < 1:
             raise ValueError(f"a unit is a {LINE} or a {PARAGRAPH} of at least one word")
+        if self.common_copies < 2:
+            raise ValueError("it takes at least two copies to make a unit common")
 
     def spans(self, text: str) -> Iterator[Span]:
         """Each unit with its ending, followed by its sentences if it has several."""
@@ -63,21 +74,39 @@ class Units:
                 sentences = _split(text, unit.start, unit.start + len(text[unit.start : unit.end].rstrip()), SENTENCE)
                 yield from sentences if len(sentences) > 1 else ()
 
-    def digest(self, unit: str) -> bytes | None:
-        words = _WORD.findall(unit.casefold())
-        return xxhash.xxh3_128_digest(" ".join(words).encode()) if len(words) >= self.min_words else None
+    def digest(self, unit: str, kind: str = LINE) -> bytes | None:
+        words = _words(unit)
+        if kind == SENTENCE and len(words) < self.min_words:
+            return None
+        normalised = " ".join(words or unit.split())
+        return xxhash.xxh3_128_digest(normalised.encode()) if normalised else None
 
     def digests(self, text: str) -> list[bytes | None]:
-        return [self.digest(text[start:end]) for start, end, _ in self.spans(text)]
+        return [self.digest(text[start:end], kind) for start, end, kind in self.spans(text)]
 
-    def cut(self, text: str | None, winners: set[int]) -> tuple[str | None, list[Span]]:
+    def _losers(self, text: str, winners: set[int], rare: set[int]) -> Iterator[Span]:
+        """The repeated units but for the chance repeats. Those with only white space between them form a run."""
+        runs, position = [], 0
+        for number, span in enumerate(self.spans(text)):
+            if number in winners or span.start < position or not self.digest(text[span.start : span.end], span.kind):
+                continue
+            if not runs or text[position : span.start].strip():
+                runs.append([])
+            runs[-1].append((number, span))
+            position = span.end
+        whole = text.strip()
+        for run in runs:
+            for number, span in run:
+                unit = text[span.start : span.end].strip()
+                if len(run) > 1 or number not in rare or unit == whole or len(_words(unit)) >= self.min_words:
+                    yield span
+
+    def cut(self, text: str | None, winners: set[int], rare: set[int]) -> tuple[str | None, list[Span]]:
         """The text without the units that lost, and the spans they held, with neighbours of one kind merged."""
         if text is None:
             return None, []
         kept, removed, position = [], [], 0
-        for number, span in enumerate(self.spans(text)):
-            if number in winners or span.start < position or self.digest(text[span.start : span.end]) is None:
-                continue
+        for span in self._losers(text, winners, rare):
             kept.append(text[position : span.start])
             continues = removed and (removed[-1].end, removed[-1].kind) == (span.start, span.kind)
             removed.append(removed.pop()._replace(end=span.end) if continues else span)
@@ -90,7 +119,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
 
     Earliest means the lowest ``rank``, such as a crawl date, then the lowest ``doc_id``, then the first place in
     the text; nulls come last. A span is a ``start`` and an exclusive ``end``, in code points of the original text,
-    and the ``kind`` of its units.
+    and the ``kind`` of its units. ``Units`` says which short repeats are put down to chance and stay.
 
     Every row stays, with its other columns. Null and empty texts are unchanged, and texts of any length are read
     whole. Rows equal in id and text are one document and get the same result. Different texts under one id are
@@ -102,22 +131,35 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
         return pa.array([units.digests(text or "") for text in each_text(texts)], pa.list_(pa.binary()))
 
     @F.arrow_udf("struct<text: string, removed: array<struct<start: int, end: int, kind: string>>>")
-    def cut(texts: pa.Array, winners: pa.Array) -> pa.Array:
-        results = (units.cut(text, set(won.as_py() or ())) for text, won in zip(each_text(texts), winners))
+    def cut(texts: pa.Array, winners: pa.Array, rare_copies: pa.Array) -> pa.Array:
+        results = (
+            units.cut(text, set(won.as_py() or ()), set(rare.as_py() or ()))
+            for text, won, rare in zip(each_text(texts), winners, rare_copies)
+        )
         return pa.array(results, _CUT_TEXT, size=len(texts))
 
-    key, won, result = (unused_name(docs, stem) for stem in ("document", "winners", "result"))
+    key, won, rare, result = (unused_name(docs, stem) for stem in ("document", "winners", "rare", "result"))
     order = [F.col("doc_id").isNull()] if rank is None else [rank.isNull(), rank, F.col("doc_id").isNull()]
     occurrences = docs.select(
         F.struct(*order).alias("rank"), document_key().alias("key"), digests("text").alias("digests")
     ).select("rank", "key", F.posexplode_outer("digests").alias("unit", "digest"))
-    first = F.min(F.struct("rank", "key", "unit")).alias("first")
-    earliest = occurrences.where(F.col("digest").isNotNull()).groupBy("digest").agg(first)
-    winners = earliest.groupBy(F.col("first.key").alias(key)).agg(F.collect_list("first.unit").alias(won))
+    # A dense rank counts equal rows once, and Spark applies its limit before the shuffle too.
+    same_digest, is_first = Window.partitionBy("digest"), F.col("copy") == 1
+    earliest = (
+        occurrences.where(F.col("digest").isNotNull())
+        .withColumn("copy", F.dense_rank().over(same_digest.orderBy("rank", "key", "unit")))
+        .where(F.col("copy") <= units.common_copies)
+        .withColumn("is_rare", F.max("copy").over(same_digest) < units.common_copies)
+        .where(is_first | F.col("is_rare"))
+    )
+    winners = earliest.groupBy(F.col("key").alias(key)).agg(
+        F.collect_set(F.when(is_first, F.col("unit"))).alias(won),
+        F.collect_set(F.when(~is_first, F.col("unit"))).alias(rare),
+    )
     return (
         docs.withColumn(key, document_key())
         .join(winners, key, "left")
-        .withColumn(result, cut("text", won))
+        .withColumn(result, cut("text", won, rare))
         .withColumns({name: F.col(result)[name] for name in ("text", "removed")})
-        .drop(key, won, result)
+        .drop(key, won, rare, result)
     )

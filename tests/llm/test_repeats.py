@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from callsift.llm import queries
 from callsift.llm.repeats import Units, remove_repeats
+from tests.comparison import physical_plan
 from tests.llm.corpus import documents, kept_its_columns, prose, with_clashing_columns
 
 LINE = "One two three, four five six."
@@ -19,16 +21,43 @@ def test_lines_match_a_sequential_pass(spark):
     draw = random.Random(1)
     pool = [prose(n, 1 + n % 9) for n in range(60)] + ["", "  "]
     texts = ["\n".join(draw.choice([str, str.upper])(draw.choice(pool)) for _ in range(n % 7)) for n in range(80)]
+    copies = Counter(tuple(line.lower().split()) for text in texts for line in text.splitlines())
     seen, expected = set(), {}
     for doc_id, text in enumerate(texts):
-        expected[doc_id] = ""
-        for line in text.splitlines(keepends=True):
-            words = tuple(line.lower().split())
-            expected[doc_id] += line if len(words) < 3 or words not in seen else ""
+        lines, repeated = text.splitlines(keepends=True), []
+        filled = [(place, tuple(line.lower().split())) for place, line in enumerate(lines) if line.strip()]
+        for _, words in filled:
+            repeated.append(words in seen)
             seen.add(words)
+        for n, (place, words) in enumerate(filled):
+            alone = len(filled) > 1 and sum(repeated[max(n - 1, 0) : n + 2]) == 1
+            if repeated[n] and not (len(words) < 3 and copies[words] < 5 and alone):
+                lines[place] = ""
+        expected[doc_id] = "".join(lines)
     assert cleaned(documents(spark, enumerate(texts)), Units(sentences=False, min_words=3)) == expected
 
 
+@pytest.mark.parametrize("footer", ["Back to top", "Share", "* * *"])
+def test_a_common_short_line_stays_only_in_its_first_place(spark, footer):
+    texts = {n: f"{prose(n, 9)}\n{footer}" for n in range(5)}
+    assert cleaned(documents(spark, texts.items())) == {n: f"{prose(n, 9)}\n" for n in texts} | {0: texts[0]}
+
+
+def test_a_rare_short_line_stays_and_equal_rows_do_not_make_it_common(spark):
+    texts = {n: f"{prose(n, 9)}\nThank you" for n in range(4)}
+    assert cleaned(documents(spark, [*texts.items()] * 3)) == texts
+
+
+def test_a_run_of_rare_short_lines_goes_and_so_does_a_whole_copy(spark):
+    menu = "Home\nOur shop\n\nContact us\n"
+    docs = documents(spark, [(1, menu), (2, f"Mine\n{menu}Also mine"), (3, "Not found"), (4, "Not found")])
+    assert cleaned(docs) == {1: menu, 2: "Mine\n\nAlso mine", 3: "Not found", 4: ""}
+
+
+def test_a_common_line_is_reduced_before_the_shuffle(spark):
+    assert re.search("dense_rank.*, 5, Partial", physical_plan(remove_repeats(documents(spark, [(1, LINE)]))))
+
+
 def test_spans_are_offsets_into_the_original_text(spark):
     text = f"😀 first\n{LINE.upper()}\none  two three four five six\nlast\n{LINE}"
     row = remove_repeats(documents(spark, [(1, LINE), (2, text)])).where("doc_id = 2").first()

@@ -1,9 +1,10 @@
 """Recognising licences by the Dice coefficient of word bigrams, in one pass of built-in functions.
 
 A notice is a small part of its document, so the whole text, each of its paragraphs, lines and sentences, and each run
-of paragraphs in the wording of licences are compared with the templates. With sets of a and b bigrams, Dice is at
-most 2 min(a, b) / (a + b). That bound first drops the templates of which the whole text holds too little, and then
-those too long or short for a passage.
+of paragraphs in the wording of licences are compared with the templates. So are template-sized windows of each
+sentence, whose other words would drown a short notice. With sets of a and b bigrams, Dice is at most
+2 min(a, b) / (a + b). That bound first drops the templates of which the whole text holds too little, and then those
+too long or short for a passage.
 """
 
 import json
@@ -20,17 +21,20 @@ from callsift.llm.license_templates import TEMPLATES
 _WORD = r"[\p{L}\p{N}]+"
 # In a comment, a line of marks alone ends a paragraph.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
-_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"(?<=[.!?])\s+")
+_SENTENCE_END = r"(?<=[.!?])\s+"
+_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", _SENTENCE_END)
 _RUN_END = "\f"
 
 # Templates are part of the plan, which every task receives.
 _MAX_TEMPLATE_BIGRAMS = 200_000
+_TEMPLATE_TABLE = "array<struct<license: string, bigrams: array<string>, length: int>>"
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 
 
-def _template_bigrams(text: str) -> list[str]:
+def _template(name: str, text: str) -> dict:
     words = regex.findall(_WORD, text.lower().replace("licence", "license"))
-    return sorted({" ".join(pair) for pair in pairwise(words)})
+    bigrams = [" ".join(pair) for pair in pairwise(words)]
+    return {"license": name, "bigrams": sorted(set(bigrams)), "length": len(bigrams)}
 
 
 def _bigrams(text: Column) -> Column:
@@ -77,6 +81,42 @@ def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
     return bind(F.array_distinct(_bigrams(passage)), among)
 
 
+def _best_window(bigrams: Column, template: Column) -> Column:
+    """The closest window of a template's length. One starts at each of its bigrams, or earlier if it would not fit."""
+    length, wanted = template["length"], template["bigrams"]
+    last_start = F.greatest(F.size(bigrams) - length, F.lit(0))
+    starts = F.transform(bigrams, lambda bigram, at: F.when(F.array_contains(wanted, bigram), F.least(at, last_start)))
+
+    def compare(start: Column) -> Column:
+        window = F.array_distinct(F.slice(bigrams, start + 1, length))
+        dice = bind(window, lambda own: _dice(F.size(F.array_intersect(own, wanted)), F.size(own), F.size(wanted)))
+        place = start.alias("start"), (start + length).alias("end")
+        return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"), *place)
+
+    return F.array_min(F.transform(F.filter(starts, lambda start: start.isNotNull()), compare))
+
+
+def _window_matches(sentence: Column, templates: Column, threshold: float) -> Column:
+    """Each template's best window in a sentence, unless a better one overlaps it, as that of a related licence does."""
+
+    def close_windows(bigrams: Column) -> Column:
+        reachable = _within_reach(bigrams, templates, threshold)
+        windows = F.transform(reachable, lambda template: _best_window(bigrams, template))
+        return F.sort_array(F.filter(windows, lambda window: -window["negated_dice"] >= threshold))
+
+    def unbeaten(windows: Column) -> Column:
+        def is_beaten(window: Column, at: Column) -> Column:
+            better = F.slice(windows, 1, at)
+            return F.exists(better, lambda other: (other["start"] < window["end"]) & (window["start"] < other["end"]))
+
+        return F.filter(windows, lambda window, at: ~is_beaten(window, at))
+
+    def as_match(window: Column) -> Column:
+        return F.struct(*(window[name].alias(name) for name in ("negated_dice", "license")), sentence.alias("passage"))
+
+    return F.transform(bind(bind(_bigrams(sentence), close_windows), unbeaten), as_match)
+
+
 def _first_of_each_license(matches: Column) -> Column:
     names = matches["license"]
     firsts = F.transform(F.array_distinct(names), lambda name: matches[F.array_position(names, name) - 1])
@@ -99,7 +139,9 @@ def _matches(text: Column, known: Column, templates: Column, threshold: float) -
     parts = (F.split(text, ending) for ending in _PASSAGE_ENDS)
     passages = F.array_distinct(F.concat(F.array(text), *parts, _legal_runs(text, known)))
     best = F.transform(passages, lambda passage: _best_match(passage, templates, threshold))
-    close = F.sort_array(F.filter(best, lambda match: -match["negated_dice"] >= threshold))
+    within = F.transform(F.split(text, _SENTENCE_END), lambda sentence: _window_matches(sentence, templates, threshold))
+    found = F.concat(best, F.flatten(within))
+    close = F.sort_array(F.filter(found, lambda match: -match["negated_dice"] >= threshold))
     return F.when(F.size(templates) > 0, bind(close, _first_of_each_license).cast(_MATCHES))
 
 
@@ -110,19 +152,20 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence's name and a text of two words or more. Case, punctuation and the spelling
     "licence" do not matter. A passage counts only for its closest template, and an entry of ``licenses`` holds a
-    licence's highest ``dice`` and the ``passage`` that reached it. Ties go to the name that sorts first.
+    licence's highest ``dice`` and the ``passage`` that reached it. Ties go to the name that sorts first. A sentence
+    also counts for each notice within it, unless a closer one overlaps that notice.
 
     A text without a match, which may be null or empty, gets an empty list and nulls. Long texts are scanned whole.
     Every row stays, repeated or not, with its other columns, and no rows give no rows.
     """
-    prepared = [{"license": name, "bigrams": _template_bigrams(text)} for name, text in templates]
+    prepared = [_template(name, text) for name, text in templates]
     if not 0 < threshold <= 1 or not prepared or not all(template["bigrams"] for template in prepared):
         raise ValueError("a scan needs a threshold above 0 and up to 1, and templates of two words or more")
     if sum(len(template["bigrams"]) for template in prepared) > _MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"one scan takes templates of {_MAX_TEMPLATE_BIGRAMS} bigrams in all; split them over several")
 
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    table = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license: string, bigrams: array<string>>>")
+    table = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TABLE)
     text = F.coalesce("text", F.lit(""))
     known = F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(vocabulary)))
 

@@ -12,8 +12,12 @@ from tests.comparison import physical_plan
 from tests.llm.corpus import documents, kept_its_columns, prose, with_clashing_columns
 
 
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+    return set(word_pairs(text))
 
 
 def passages(text, vocabulary):
@@ -23,15 +27,31 @@ def passages(text, vocabulary):
     return {text, *text.split("\n"), *paragraphs, *re.split(r"(?<=[.!?])\s+", text), *legal}
 
 
+def unbeaten_windows(sentence, templates, lengths):
+    pairs, best = word_pairs(sentence), []
+    for (name, other), length in zip(templates, lengths):
+        starts = {min(at, max(len(pairs) - length, 0)) for at, pair in enumerate(pairs) if pair in other}
+        windows = [(set(pairs[start : start + length]), start, start + length) for start in starts]
+        best += sorted((-2 * len(own & other) / (len(own) + len(other)), name, *place) for own, *place in windows)[:1]
+    best.sort()
+    for at, (loss, name, start, end) in enumerate(best):
+        if not any(left < end and start < right for *_, left, right in best[:at]):
+            yield loss, name
+
+
 def brute_force(texts, threshold=0.8):
-    """Every passage against every template, without any bound."""
+    """Every passage and window against every template, without any bound."""
     templates = [(name, bigrams(template)) for name, template in TEMPLATES]
+    lengths = [len(word_pairs(template)) for _, template in TEMPLATES]
     vocabulary = set().union(*(known for _, known in templates))
     for text in texts:
-        found = {}
+        found, closest = {}, []
         for passage in passages(text, vocabulary):
             own = bigrams(passage)
-            loss, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
+            closest.append(min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates))
+        for sentence in re.split(r"(?<=[.!?])\s+", text):
+            closest += unbeaten_windows(sentence, templates, lengths)
+        for loss, name in closest:
             if -loss >= threshold:
                 found[name] = max(-loss, found.get(name, 0))
         yield sorted(found.items(), key=lambda match: (-match[1], match[0]))
@@ -68,6 +88,20 @@ def test_wrapped_headers_similar_licences_and_notices_within_a_line(spark):
     assert scanned(scan_licenses(documents(spark, enumerate(texts)))) == expected
 
 
+def test_notices_are_found_among_the_other_words_of_a_sentence(spark):
+    reserved, mit = ("LicenseRef-All-Rights-Reserved", 1.0), ("MIT", 1.0)
+    # The notices are made up for the test.
+    expected = {
+        "This project is licensed under the MIT License.": [mit],
+        "Copyright 2020 Acme, all rights reserved.": [reserved],
+        "Logo by Acme, all rights reserved, but the code is released under the MIT License for now.": [reserved, mit],
+        "Unless noted, this work is licensed under CC BY-NC-SA 4.0 by its authors.": [("CC-BY-NC-SA-4.0", 1.0)],
+        "Our tool is licensed under the GNU General Public License, version 3, as before.": [("GPL-3.0", 1.0)],
+        "The bar is licensed under the town's rules, far from the MIT license office.": [],
+    }
+    assert scanned(scan_licenses(documents(spark, enumerate(expected)))) == list(expected.values())
+
+
 def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(spark):
     names, texts = ["BSD-2-Clause", "BSD-3-Clause"], []
     for name in names:

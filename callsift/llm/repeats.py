@@ -22,7 +22,9 @@ from callsift.llm.columns import document_key, unused_name
 LINE, PARAGRAPH, SENTENCE = "line", "paragraph", "sentence"
 
 _ENDINGS = {LINE: re.compile(r"\n"), PARAGRAPH: re.compile(r"\n\s*\n"), SENTENCE: re.compile(r"[.!?]\s+|[。！？]")}
-_WORD = re.compile(r"\w+")
+# Kana and Chinese characters are written without spaces, so each is a word.
+_UNSPACED = r"぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 _CUT_TEXT = pa.struct([("text", pa.string()), ("removed", pa.list_(_SPAN))])
@@ -48,7 +50,7 @@ class Units:
     """What is compared: each ``line`` or ``paragraph``, by its words without case and punctuation.
 
     With ``sentences``, the sentences of a unit are units too, which finds a passage pasted into the middle of a
-    line. A unit of marks alone is compared by its marks, and blank ones stay.
+    line. A unit of marks alone is compared by its marks, and blank ones stay. Each kana or Chinese character is a word.
 
     Under ``min_words`` words, text also repeats by chance. So short a sentence is no unit. So short a line or
     paragraph is spared if the corpus holds it fewer than ``common_copies`` times, no other repeat borders on it, and

@@ -74,6 +74,13 @@ def test_a_passage_in_the_middle_of_a_line_is_found_by_its_sentences(spark):
     assert cleaned(docs, Units(sentences=False))[2] == f"Other. {passage}Rest.\nNext"
 
 
+# The sentences are made up for the test.
+@pytest.mark.parametrize("sentence", ["今天的天气很好，我们一起去公园散步。", "きょうはコーヒーをのみます。"])
+def test_each_character_of_an_unspaced_script_is_a_word(spark, sentence):
+    docs = documents(spark, [(1, f"好的。{sentence}甲"), (2, f"好的。{sentence}乙"), (3, sentence)])
+    assert cleaned(docs) == {1: f"好的。{sentence}甲", 2: "好的。乙", 3: ""}
+
+
 def test_paragraphs_are_equal_however_they_are_wrapped(spark):
     docs = documents(spark, [(1, "a b c\nd e f\n\nmine"), (2, "yours\n \na b\nc d e f")])
     assert cleaned(docs, Units("paragraph")) == {1: "a b c\nd e f\n\nmine", 2: "yours\n \n"}

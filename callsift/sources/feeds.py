@@ -33,12 +33,12 @@ def _typed(text: Column, kind: str) -> Column:
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: Sequence[str], schema: Schema, multiline: bool, verified: bool
+    spark: SparkSession, paths: list[str], header: Sequence[str], schema: Schema, verified: bool, options: Mapping
 ) -> DataFrame:
     # Of equal names the first counts. Spark can check a header only against names that it may keep as they are.
     names = [name if header.index(name) == place else f"{name} {place}" for place, name in enumerate(header)]
     layout = StructType([StructField(name, StringType()) for name in (names if verified else header)])
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=verified, multiLine=multiline, recursiveFileLookup=True)
+    reader = spark.read.options(**CSV_OPTIONS, **options, enforceSchema=verified, recursiveFileLookup=True)
     return reader.csv(paths, layout).select(
         *(_typed(F.col(name) if name in header else F.lit(None), kind).alias(name) for name, kind in schema.items()),
         F.col("_metadata.file_path").alias("file_path"),
@@ -46,13 +46,19 @@ def _read_layout(
 
 
 def read_layouts(
-    spark: SparkSession, layouts: Mapping[tuple[str, ...], list[str]], schema: Schema, multiline: bool, verified: bool
+    spark: SparkSession,
+    layouts: Mapping[tuple[str, ...], list[str]],
+    schema: Schema,
+    multiline: bool,
+    verified: bool,
+    **reader_options: str,
 ) -> DataFrame:
     """The columns of ``schema``, and ``file_path``, from the paths listed under each header.
 
     Unless every file's header has been ``verified``, a file with another one fails the read.
     """
-    tables = [_read_layout(spark, paths, header, schema, multiline, verified) for header, paths in layouts.items()]
+    options = {**reader_options, "multiLine": multiline}
+    tables = [_read_layout(spark, paths, header, schema, verified, options) for header, paths in layouts.items()]
     return union_feeds(tables) if tables else empty_table(spark, {**schema, "file_path": "string"})
 
 

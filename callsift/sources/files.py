@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that they work on whatever storage Spark can reach."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -57,9 +57,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    copier = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
-    copier.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+def link_options(table: str, links: Mapping[str, str]) -> dict[str, str]:
+    """Reader options under which ``viewfs://<table>/<name>`` is the file at the URI ``links[name]``.
+
+    Names must be in lower case. The links last for one read only, so that an endless job does not pile them up.
+    """
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{name}": target for name, target in links.items()}
+    return mounts and mounts | {"fs.viewfs.impl.disable.cache": "true", "fs.viewfs.enable.inner.cache": "false"}
 
 
 def is_hidden(name: str) -> bool:

@@ -2,12 +2,13 @@
 
 A key is a path within the folder. A folder ``<name>.csv`` of part files, as Spark writes it, counts as
 the one file ``<name>.csv``. Spark's readers pass over names that start with ``_`` or ``.``, so such files are
-listed through Hadoop and read from a copy in scratch space.
+listed through Hadoop, and tasks read them in place through links with visible names in Hadoop's view file system.
 """
 
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -20,7 +21,7 @@ from callsift.functions.keys import CALL_FILE_PREFIX, batch_date_of, is_call_fil
 from callsift.schemas import ACTIVITY_COLUMNS, CALL_RECORD, STITCH_COLUMNS, ddl, subset
 from callsift.sources import files
 from callsift.sources.feeds import header_names, read_layouts
-from callsift.sources.scratch import materialize, scratch_folder
+from callsift.sources.scratch import materialize
 from callsift.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,10 @@ log = logging.getLogger(__name__)
 _LISTING = {"file_path": "string", "size": "bigint", "modified": "bigint"}
 _LINES = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 _PART_NAME = r"(?<=\.csv)/part-[^/]*\z"
-# Below this folder, a copy has its file's path with a dash before each name.
-_COPIES = "/hidden-files/"
+# A link is named by its file's path in hexadecimal, and by the extension, which tells Spark the compression.
+_LINK_TABLE = "callsift-hidden"
+_LINKS = f"viewfs://{_LINK_TABLE}/"
+_LINKED_PATH = f"^{_LINKS}([0-9a-f]+)"
 _FIRST_OF_LATER_SPLITS = 1 << 62
 
 
@@ -57,8 +60,8 @@ class Landing:
         self._root = files.uri(spark, folder).rstrip("/") + "/"
 
     def _within_folder(self, uri: Column) -> Column:
-        copied = F.regexp_replace(F.substring_index(uri, _COPIES, -1), "(^|/)-", "$1")
-        return F.when(uri.startswith(self._root), F.substr(uri, F.lit(len(self._root) + 1))).otherwise(copied)
+        linked = F.unhex(F.regexp_extract(uri, _LINKED_PATH, 1)).cast("string")
+        return F.when(uri.startswith(self._root), F.substr(uri, F.lit(len(self._root) + 1))).otherwise(linked)
 
     def key_of(self, uri: Column) -> Column:
         """The key of the file with this ``_metadata.file_path``. It is too costly to work out for every line."""
@@ -81,20 +84,28 @@ class Landing:
         return found.withColumn("file_key", self.key_of(F.col("file_path")))
 
     def _readable(self, uri: str) -> str:
-        """A path for Spark's readers to the file, or to a copy of it if its name would hide it."""
-        path, names = unquote(uri), unquote(uri.removeprefix(self._root)).split("/")
-        if any(map(files.is_hidden, names)):
-            copy = scratch_folder(self.spark) + _COPIES + "/".join(f"-{name}" for name in names)
-            files.copy(self.spark, path, copy)
-            return files.literal(copy)
-        return files.literal(path)
+        """A path for Spark's readers to the file, or to a link to it if its name would hide it."""
+        within = uri.removeprefix(self._root)
+        if any(map(files.is_hidden, unquote(within).split("/"))):
+            return _LINKS + within.encode().hex() + re.search(r"(\.[a-z0-9_]+)?\Z", within.lower())[0]
+        return files.literal(unquote(uri))
+
+    def _link_options(self, paths: Iterable[str]) -> dict[str, str]:
+        """What a reader needs to follow the links among these paths."""
+        targets = {
+            path.removeprefix(_LINKS): self._root + bytes.fromhex(link[1]).decode()
+            for path in paths
+            if (link := re.match(_LINKED_PATH, path))
+        }
+        return files.link_options(_LINK_TABLE, targets)
 
     def _lines(self, listing: DataFrame) -> DataFrame:
         """Large files are read in parallel splits, and later splits are numbered after the first."""
         call_files = listing.where(is_call_file(F.col("file_key"))).where("size > 0").select("file_path").collect()
         if not call_files:
             return empty_table(self.spark, _LINES)
-        text = self.spark.read.text([self._readable(uri) for (uri,) in call_files], recursiveFileLookup=True)
+        paths = [self._readable(uri) for (uri,) in call_files]
+        text = self.spark.read.options(**self._link_options(paths)).text(paths, recursiveFileLookup=True)
         split = F.when(F.col("_metadata.file_block_start") > 0, _FIRST_OF_LATER_SPLITS).otherwise(0)
         return text.select("_metadata.file_path", F.monotonically_increasing_id() + split, "value").toDF(*_LINES)
 
@@ -140,6 +151,7 @@ class Landing:
             if file.missing_columns:
                 raise MissingColumnsError(file.key, file.missing_columns)
             layouts[file.header].append(file.path)
-        legs = read_layouts(self.spark, layouts, subset(CALL_RECORD, STITCH_COLUMNS), self.multiline, verified=True)
+        schema, links = subset(CALL_RECORD, STITCH_COLUMNS), self._link_options(file.path for file in daily_files)
+        legs = read_layouts(self.spark, layouts, schema, self.multiline, verified=True, **links)
         batch_date = F.substring(self._within_folder(F.col("file_path")), len(CALL_FILE_PREFIX) + 1, 10).cast("date")
         return materialize(legs.withColumn("batch_date", batch_date).drop("file_path"))

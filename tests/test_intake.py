@@ -1,6 +1,7 @@
 """The intake jobs. The landed files are made up, and many of their lines are damaged on purpose."""
 
 import csv
+import gzip
 import os
 import re
 from datetime import datetime
@@ -15,6 +16,7 @@ from callsift.schemas import EXTRACT_COLUMNS, RECORD_COLUMNS
 from callsift.sources import outputs
 from callsift.sources.landing import Landing
 from callsift.sources.receipts import Receipts
+from callsift.sources.scratch import shared_folder
 from tests.builders import DAY_1, DAY_2, DAY_3, WORKED_LEGS, data_files, leg, table, write_csv
 from tests.comparison import assert_same_rows, physical_plan
 
@@ -102,6 +104,23 @@ def test_hidden_names_are_loaded_and_unfinished_writes_are_not(spark, warehouse,
     assert_same_rows(report.select("file_key", "data_lines", "loaded"), [(key, 1, 1) for key in keys[:3]])
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_hidden_files_are_read_in_place(spark, tmp_path, configure, multiline):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.csv*"))
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 1 if multiline else 32)
+    folder, leg_text = tmp_path / "drop zone", "2,h,c,1,2025-07-01 10:00"
+    keys = [f"cdrs/{DAY_1}/{name}" for name in ("_A +%20é[1],${x}.csv", "_b.csv", "_B.csv", ".old/c.csv")]
+    land(folder, {key: [HEADER, f"{n},{leg_text}"] for n, key in enumerate(keys[:3])})
+    (folder / keys[3]).mkdir(parents=True)
+    (folder / keys[3] / "part-0.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n3,{leg_text}\n".encode()))
+    landing = Landing(spark, str(folder), multiline)
+    found = landing.daily_files()
+    assert sorted(file.key for file in found) == sorted(keys)
+    assert_same_rows(landing.daily_legs(found).select("callingmsisdn", "batch_date"), [(n, DAY_1) for n in range(4)])
+    assert scratch.is_dir() and set(scratch.rglob("*.csv*")) <= earlier
+
+
 def test_an_empty_file_gets_a_receipt_and_an_empty_part_does_no_harm(spark, warehouse, tmp_path):
     land(tmp_path / "in", {"cdrs/parts é.csv/part-0.csv": [HEADER, "1,2,h,c,1,2025-07-01 10:00"]})
     for key in ("cdrs/parts é.csv/part-1.csv", "cdrs/parts é.csv/_SUCCESS", "cdrs/empty.csv", "empty.txt"):

@@ -1,5 +1,6 @@
 """Daily activity from unstitched legs: the nightly features and each caller's timeline."""
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, Window
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from callsift.functions.times import is_night, second_of_day
 from callsift.functions.values import is_short_call, share, total
-from callsift.operators.cleaning import clean_legs
+from callsift.operators.cleaning import clean_legs, is_complete, readable_legs
 from callsift.operators.ordered import so_far
-from callsift.operators.skew import find_hot_keys
+from callsift.operators.skew import TASK, by_heat, find_hot_keys, take_census
 from callsift.schemas import ACTIVITY_COLUMNS, ACTIVITY_FEATURES, CALLEE, CALLER, SUBSCRIBER_DAY
 
 _BY_HOUR, _BY_CALLEE, _BY_CELL, _BY_CALLING_HANDSET = range(4)
@@ -20,22 +21,38 @@ def activity_legs(legs: DataFrame) -> DataFrame:
     return clean_legs(legs, ACTIVITY_COLUMNS)
 
 
-def _daily_totals(legs: DataFrame) -> DataFrame:
+def usable_legs(legs: DataFrame) -> DataFrame:
+    """The same legs as ``activity_legs``, with their copies."""
+    return readable_legs(legs.select(*ACTIVITY_COLUMNS).where(is_complete(ACTIVITY_COLUMNS)))
+
+
+def _ends(legs: DataFrame) -> DataFrame:
+    """Each leg as its caller ``made`` it and as its callee received it, with all that tells it from other legs."""
+    # Beside the start, the layout of its text says as much as the text, and takes far less room in a shuffle.
+    spelled = legs.withColumn("spelling", F.translate("datetimeofcall", "123456789", "0" * 9))
+    timed = spelled.withColumn("second", second_of_day(F.col("started_at")))
+    end = F.stack(F.lit(2), CALLER, CALLEE, F.lit(True), CALLEE, CALLER, F.lit(False)).alias("msisdn", "other", "made")
+    return timed.select("call_date", end, "second", "duration", "imei", "globalcellid", "spelling")
+
+
+def _daily_totals(ends: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Both directions in one pass: subtotals per hour, callee, cell and calling handset, then per number.
 
     Each view of a leg has only the measures that are read from it, so callees and cells travel as bare keys.
     """
-    null, start = F.lit(None), F.col("started_at")
+    null = F.lit(None)
     views = [
-        (CALLER, F.lit(_BY_HOUR), F.hour(start).cast("bigint"), null, "duration", second_of_day(start)),
-        (CALLER, F.lit(_BY_CALLEE), CALLEE, null, null, null),
-        (CALLER, F.lit(_BY_CELL), null, "globalcellid", null, null),
-        (CALLEE, F.lit(_BY_CALLING_HANDSET), null, "imei", "duration", null),
+        (F.lit(_BY_HOUR), F.floor(F.col("second") / 3600), null, "duration", "second"),
+        (F.lit(_BY_CALLEE), "other", null, null, null),
+        (F.lit(_BY_CELL), null, "globalcellid", null, null),
+        (F.lit(_BY_CALLING_HANDSET), null, "imei", "duration", null),
     ]
-    stacked = F.stack(F.lit(len(views)), *chain(*views)).alias("msisdn", "view", "number", "name", "duration", "second")
+    stacked = F.stack(F.lit(len(views)), *chain(*views)).alias("view", "number", "name", "duration", "second")
     subtotals = (
-        legs.select("call_date", stacked)
-        .groupBy(*SUBSCRIBER_DAY, "view", "number", "name")
+        ends.distinct()
+        .select(*scope, *SUBSCRIBER_DAY, "made", stacked)
+        .where(F.col("made") != (F.col("view") == _BY_CALLING_HANDSET))
+        .groupBy(*scope, *SUBSCRIBER_DAY, "view", "number", "name")
         .agg(
             F.count("second").alias("legs"),
             F.sum("duration").alias("seconds"),
@@ -46,7 +63,7 @@ def _daily_totals(legs: DataFrame) -> DataFrame:
     )
     view = F.col("view")
     made, received = view == _BY_HOUR, view == _BY_CALLING_HANDSET
-    return subtotals.groupBy(*SUBSCRIBER_DAY).agg(
+    return subtotals.groupBy(*scope, *SUBSCRIBER_DAY).agg(
         total("seconds", made).alias("outgoing_duration_1day"),
         total("legs").alias("total_calls_1day"),
         F.count_if(view == _BY_CALLEE).alias("unique_recipients_1day"),
@@ -57,11 +74,19 @@ def _daily_totals(legs: DataFrame) -> DataFrame:
         total("legs", made & is_night(F.col("number"))).alias("night_legs"),
         F.max("legs").alias("busiest_hour"),
         (F.max("last_start") - F.min("first_start")).alias("span"),
-    )
+    ).drop(*scope)
 
 
 def summarize_activity(legs: DataFrame) -> DataFrame:
-    """The 15 activity features from rows of ``activity_legs``."""
+    """The 15 activity features from complete and readable legs, of which copies count once.
+
+    Each number's day is summed within one task, after a single shuffle. Only a hot number's is summed in steps.
+    """
+    ends, day = _ends(legs), F.col("call_date")
+    census = take_census(ends, day, list(SUBSCRIBER_DAY))
+    totals = by_heat(
+        ends, *census.hot, lambda rows: _daily_totals(census.deal(rows, day, "msisdn"), [TASK]), _daily_totals
+    )
     made = F.col("total_calls_1day")
     talk_time = F.col("outgoing_duration_1day") + F.col("incoming_duration_1day")
     ratios = {
@@ -75,7 +100,7 @@ def summarize_activity(legs: DataFrame) -> DataFrame:
         "duration_per_call": share(talk_time, made),
         "cell_id_density": F.col("unique_cell_ids_1day") / (made + 1),
     }
-    return _daily_totals(legs).withColumns(ratios).select(*SUBSCRIBER_DAY, *ACTIVITY_FEATURES)
+    return totals.withColumns(ratios).select(*SUBSCRIBER_DAY, *ACTIVITY_FEATURES)
 
 
 def activity_features(legs: DataFrame) -> DataFrame:
@@ -83,7 +108,7 @@ def activity_features(legs: DataFrame) -> DataFrame:
 
     Unlike the model's device count, ``imei_count_1day`` counts the handsets that called the number.
     """
-    return summarize_activity(activity_legs(legs))
+    return summarize_activity(usable_legs(legs))
 
 
 def _number_legs(legs: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,8 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.operators.activity import summarize_activity
-from callsift.operators.cleaning import is_complete, readable_legs
+from callsift.operators.activity import summarize_activity, usable_legs
 from callsift.operators.days import distinct_days
 from callsift.operators.labels import mark_members
 from callsift.operators.skew import find_hot_keys, narrow_scan, salted_join
@@ -34,7 +33,8 @@ class MaintainedTable:
     """A table that always equals ``derive`` applied to all the rows merged so far.
 
     ``touches`` lists, for each key of the table that a ledger row contributes to, the columns that hold it,
-    a number first. A day is compacted once it has gathered ``most_changes``.
+    a number first. A day is compacted once it has gathered ``most_changes``. ``clustered`` says that ``derive``
+    leaves only a day or two in each task.
     """
 
     table: Table
@@ -42,6 +42,7 @@ class MaintainedTable:
     derive: Callable[[DataFrame], DataFrame]
     touches: Sequence[Sequence[str]]
     most_changes: int = 32
+    clustered: bool = False
 
     def merge(self, rows: DataFrame, increment: str, warehouse: Warehouse, compact: bool = False) -> None:
         """Merge in the rows of the named increment. One that was merged before is ignored.
@@ -79,7 +80,7 @@ class MaintainedTable:
     def _derive_days(self, days: Sequence[date], warehouse: Warehouse) -> None:
         if days:
             history = warehouse.read(self.ledger, self.ledger.on(days)).drop("increment")
-            warehouse.replace(self.table, self.derive(history), self.table.on(days))
+            warehouse.overwrite(self.table, self.derive(history), self.table.on(days), self.clustered)
 
     def _lightly_touched(self, days: Sequence[date], increment: str, warehouse: Warehouse) -> list[date]:
         new_share = F.avg((F.col("increment") == increment).cast("int")).alias("new_share")
@@ -109,26 +110,23 @@ FLAGS = MaintainedTable(outputs.CONFIRMED_FLAGS, outputs.FLAG_LEDGER, confirmed_
 ACTIVITY = MaintainedTable(
     outputs.ACTIVITY_FEATURES,
     outputs.ACTIVITY_LEDGER,
-    lambda legs: summarize_activity(legs.distinct()),
+    summarize_activity,
     [(CALLER, "call_date"), (CALLEE, "call_date")],
+    clustered=True,
 )
 
 
-def _usable(legs: DataFrame) -> DataFrame:
-    return readable_legs(legs.select(*ACTIVITY_COLUMNS).where(is_complete(ACTIVITY_COLUMNS)))
-
-
 def store_activity(legs: DataFrame, warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
     """Build the feature store's ``days``, or all, from the raw legs of those days.
 
     A rerun replaces the legs that it was given before. Legs that were merged late or streamed in still count.
     """
-    return ACTIVITY.restate(_usable(legs), "feature-job", warehouse, days)
+    return ACTIVITY.restate(usable_legs(legs), "feature-job", warehouse, days)
 
 
 def merge_activity(legs: DataFrame, increment: str, warehouse: Warehouse) -> None:
     """Merge raw legs into the stored activity features of their callers and their callees."""
-    ACTIVITY.merge(_usable(legs), increment, warehouse)
+    ACTIVITY.merge(usable_legs(legs), increment, warehouse)
 
 
 def _changes(late: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -147,7 +145,7 @@ def _changes(late: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merge_late_legs(legs: DataFrame, increment: str, warehouse: Warehouse) -> DataFrame:
     """Repair the feature store with late legs, and return the subscriber-days that gained a leg."""
     own = outputs.LATE_LEG_CHANGES.on(increment=increment)
-    late = materialize(_usable(legs).distinct())
+    late = materialize(usable_legs(legs).distinct())
     progress = warehouse.progress(outputs.LATE_LEG_CHANGES.name)
     # Once the merge has begun, the store no longer tells what these legs change.
     if not progress.has(increment):

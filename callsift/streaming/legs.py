@@ -4,17 +4,17 @@ Legs arrive days late and none may be dropped, so a watermark could never clear
 written tables are the memory instead, and a batch reads only the days that it has legs of.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.operators.cleaning import with_defect
+from callsift.operators.cleaning import COPY_KEY, with_defect
 from callsift.operators.days import distinct_days
-from callsift.operators.skew import narrow_scan
+from callsift.operators.skew import TASK, by_heat, narrow_scan, take_census
 from callsift.operators.stitching import stitchable_legs
 from callsift.plans import incremental
 from callsift.schemas import ACTIVITY_COLUMNS, CALLER, RECORD_COLUMNS
-from callsift.session import concurrently
+from callsift.session import concurrently, max_group_rows
 from callsift.sources import outputs
 from callsift.sources.scratch import materialize
 from callsift.sources.warehouse import Warehouse
@@ -22,13 +22,22 @@ from callsift.streaming.runner import start
 
 
 def _append_unseen(legs: DataFrame, increment: str, warehouse: Warehouse) -> None:
-    """Copies are told by the SHA-256 of the record, so of the table only that and the caller are read."""
+    """Copies are told by the SHA-256 of the record, so of the table only that is shuffled, and the batch only once."""
     table, digest = outputs.STREAMED_LEGS, F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256))
-    distinct = materialize(legs.distinct().withColumn("digest", digest))
-    held = warehouse.read(table, table.on(distinct_days(distinct, "call_date"))).where(F.col("increment") != increment)
-    # Looking up the batch in the table first spares the table a shuffle whenever the batch can be broadcast.
-    copies = narrow_scan(held, [CALLER], distinct.select(CALLER)).join(distinct, "digest", "left_semi")
-    warehouse.replace(table, distinct.join(copies, "digest", "left_anti"), table.on(increment=increment))
+    held = warehouse.read(table, table.on(distinct_days(legs, "call_date"))).where(F.col("increment") != increment)
+    held, day = narrow_scan(held, [CALLER], legs.select(CALLER)), F.col("call_date")
+    if legs.count() <= max_group_rows(warehouse.spark):
+        # Looking up a small batch in the table first spares the table a shuffle.
+        held = held.join(F.broadcast(legs.select(digest.alias("digest"))), "digest", "left_semi")
+        census = take_census(legs, day, COPY_KEY)
+    else:
+        census = take_census(legs.select(day, *COPY_KEY).union(held.select(day, *COPY_KEY)), day, COPY_KEY)
+
+    arrived = by_heat(legs, *census.hot, lambda rows: rows, lambda rows: rows.distinct()).withColumn("digest", digest)
+    both = census.deal(arrived.unionByName(held.select(day, "digest"), allowMissingColumns=True), day, "digest")
+    place = F.row_number().over(Window.partitionBy("digest", TASK).orderBy(F.asc_nulls_first("increment")))
+    unseen = both.withColumn("place", place).where((F.col("place") == 1) & F.isnotnull("increment"))
+    warehouse.overwrite(table, unseen, table.on(increment=increment), clustered=True)
 
 
 def clean_legs(legs: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

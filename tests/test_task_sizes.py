@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from callsift.operators.skew import take_census
 from callsift.plans import incremental
-from callsift.session import TASK_ROWS
+from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
+from callsift.streaming import legs as streams
+from callsift.streaming.runner import read_arrivals
 from tests.builders import DAY_1, DAY_2, leg, table
 from tests.comparison import assert_same_rows, physical_plan
 
@@ -60,3 +62,17 @@ def test_a_batch_updates_activity_in_one_shuffle_and_tells_spellings_from_copies
     stored = warehouse.read(outputs.ACTIVITY_FEATURES)
     assert_same_rows(stored.select("total_calls_1day", "incoming_duration_1day"), [(5, 25.0)])
     assert shuffles["activity_features"] == 1
+
+
+@pytest.mark.parametrize(
+    ("group_rows", "expected"), [(10_000, 1), (100, 1), (2, 2)], ids=["small batch", "large batch", "hot copies"]
+)
+def test_a_batch_sheds_all_copies_in_one_pass(spark, warehouse, tmp_path, shuffles, configure, group_rows, expected):
+    configure(MAX_GROUP_ROWS, group_rows)
+    folder = str(tmp_path / "in")
+    for rows in (LEGS[:400] + LEGS[:2] * 5, LEGS[200:] * 2):
+        table(spark, "call_legs", rows).write.parquet(folder, mode="append")
+        streams.clean_legs(read_arrivals(spark, folder, "call_legs"), warehouse).awaitTermination()
+    appended = warehouse.read(outputs.STREAMED_LEGS).groupBy("increment").count()
+    assert_same_rows(appended, [("clean_legs-0", 400), ("clean_legs-1", 200)])
+    assert shuffles["streamed_legs"] == expected

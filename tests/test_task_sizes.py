@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from callsift.operators.skew import take_census
-from callsift.plans import incremental
+from callsift.plans import incremental, nightly
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
 from callsift.streaming import legs as streams
 from callsift.streaming.runner import read_arrivals
-from tests.builders import DAY_1, DAY_2, leg, table
+from tests.builders import DAY_1, DAY_2, leg, table, write_csv
 from tests.comparison import assert_same_rows, physical_plan
 
 LEGS = [leg(number, number + 1, f"{day} 10:00:00", 30) for number in range(300) for day in (DAY_1, DAY_2)]
@@ -42,6 +42,10 @@ def largest_task(rows: DataFrame) -> int:
     return max(Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values())
 
 
+def largest_file(rows: DataFrame) -> int:
+    return max(Counter(rows.select(F.input_file_name()).collect()).values())
+
+
 @pytest.mark.parametrize("count", [500, 3000])
 def test_dealt_tasks_stay_small_however_uneven_the_days_are(spark, count):
     rows, day = spark.range(count), F.least(F.col("id") % 10, F.lit(2))
@@ -76,3 +80,9 @@ def test_a_batch_sheds_all_copies_in_one_pass(spark, warehouse, tmp_path, shuffl
     appended = warehouse.read(outputs.STREAMED_LEGS).groupBy("increment").count()
     assert_same_rows(appended, [("clean_legs-0", 400), ("clean_legs-1", 200)])
     assert shuffles["streamed_legs"] == expected
+
+
+def test_the_feature_job_sums_a_large_day_in_many_tasks(warehouse, tmp_path):
+    run = nightly.build_feature_store(write_csv(tmp_path / "legs.csv", LEGS), warehouse)
+    assert (run.legs_loaded, run.rows_written) == (600, 602)
+    assert largest_file(run.features) < 100

@@ -13,7 +13,7 @@ from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
 from callsift.streaming import legs as streams
 from callsift.streaming.runner import read_arrivals
-from tests.builders import DAY_1, DAY_2, leg, table, write_csv
+from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, leg, table, write_csv
 from tests.comparison import assert_same_rows, physical_plan
 
 LEGS = [leg(number, number + 1, f"{day} 10:00:00", 30) for number in range(300) for day in (DAY_1, DAY_2)]
@@ -86,3 +86,9 @@ def test_the_feature_job_sums_a_large_day_in_many_tasks(warehouse, tmp_path):
     run = nightly.build_feature_store(write_csv(tmp_path / "legs.csv", LEGS), warehouse)
     assert (run.legs_loaded, run.rows_written) == (600, 602)
     assert largest_file(run.features) < 100
+
+
+def test_a_single_night_is_summed_in_many_tasks(spark, warehouse):
+    scores = nightly.run_nightly(table(spark, "call_legs", LEGS), None, TENTH_PER_CALL, warehouse, DAY_1)
+    assert scores.count() == 301
+    assert largest_file(warehouse.read(outputs.ACTIVITY_FEATURES)) < 100

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from callsift.operators.skew import take_census
+from callsift.operators.stitching import stitchable_legs
 from callsift.plans import incremental, nightly
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
@@ -92,3 +93,10 @@ def test_a_single_night_is_summed_in_many_tasks(spark, warehouse):
     scores = nightly.run_nightly(table(spark, "call_legs", LEGS), None, TENTH_PER_CALL, warehouse, DAY_1)
     assert scores.count() == 301
     assert largest_file(warehouse.read(outputs.ACTIVITY_FEATURES)) < 100
+
+
+def test_a_batch_is_stitched_and_written_in_one_shuffle(spark, warehouse, shuffles):
+    incremental.CALLS.merge(stitchable_legs(table(spark, "call_legs", LEGS)), "a", warehouse)
+    calls = warehouse.read(outputs.STITCHED_CALLS)
+    assert (calls.count(), shuffles["stitched_calls"]) == (600, 1)
+    assert largest_file(calls) < 150 and len(calls.inputFiles()) <= 7

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from callsift.operators.cleaning import clean_legs
 from callsift.operators.skew import take_census
-from callsift.operators.stitching import stitchable_legs
+from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
 from callsift.plans import incremental, nightly
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
 from callsift.streaming import legs as streams
 from callsift.streaming.runner import read_arrivals
-from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, leg, table, write_csv
+from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, leg, odd_legs, table, write_csv
 from tests.comparison import assert_same_rows, physical_plan
 
 LEGS = [leg(number, number + 1, f"{day} 10:00:00", 30) for number in range(300) for day in (DAY_1, DAY_2)]
@@ -100,3 +101,9 @@ def test_a_batch_is_stitched_and_written_in_one_shuffle(spark, warehouse, shuffl
     calls = warehouse.read(outputs.STITCHED_CALLS)
     assert (calls.count(), shuffles["stitched_calls"]) == (600, 1)
     assert largest_file(calls) < 150 and len(calls.inputFiles()) <= 7
+
+
+def test_training_cleans_and_stitches_in_one_shuffle(spark, any_group_size):
+    assert physical_plan(stitch_clean_calls(table(spark, "call_legs", LEGS))).count(") Exchange") == 1
+    odd = table(spark, "call_legs", odd_legs(800, seed=3) + [leg(1, 2, "10:00:00", 0, mscid=name) for name in "aab"])
+    assert_same_rows(stitch_clean_calls(odd), stitch_calls(clean_legs(odd)))

@@ -26,6 +26,9 @@ from callsift.sources.warehouse import Table, Warehouse
 
 # An increment that brings more than this share of a day touches so many keys that the day is derived whole.
 _SMALL_SHARE = 0.1
+# Days that are rewritten anyway are patched for up to so many rows. Picking out the history of more keys
+# shuffles the ledger more often than deriving the days whole does.
+_MOST_ROWS_TO_PATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,9 @@ class MaintainedTable:
 
         days = self._enter(rows, increment, warehouse, None)
         light_days = self._lightly_touched(days, increment, warehouse) if first_attempt and days else []
+        if compact and light_days:
+            arrived = warehouse.read(self.ledger, self.ledger.on(light_days, increment=increment))
+            light_days = light_days if arrived.count() <= _MOST_ROWS_TO_PATCH else []
         self._derive_days(sorted(set(days) - set(light_days)), warehouse)
         if light_days:
             changed = self._changed_rows(light_days, increment, warehouse)

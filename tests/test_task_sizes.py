@@ -107,3 +107,14 @@ def test_training_cleans_and_stitches_in_one_shuffle(spark, any_group_size):
     assert physical_plan(stitch_clean_calls(table(spark, "call_legs", LEGS))).count(") Exchange") == 1
     odd = table(spark, "call_legs", odd_legs(800, seed=3) + [leg(1, 2, "10:00:00", 0, mscid=name) for name in "aab"])
     assert_same_rows(stitch_clean_calls(odd), stitch_calls(clean_legs(odd)))
+
+
+def test_many_late_legs_rewrite_their_days_without_a_detour_through_changes(spark, warehouse, shuffles, configure):
+    configure(TASK_ROWS, 100_000)
+    one = table(spark, "call_legs", [leg(0, 0, "10:00:00", 30)]).drop("callingmsisdn")
+    legs = spark.range(1, 120_001).toDF("callingmsisdn").crossJoin(one)
+    incremental.store_activity(legs.where("callingmsisdn > 11000"), warehouse)
+    changes = incremental.merge_late_legs(legs.where("callingmsisdn <= 11500"), "late", warehouse)
+    assert_same_rows(changes.groupBy("merge_action").count(), [("inserted", 11_000), ("updated", 1)])
+    assert warehouse.read(outputs.ACTIVITY_FEATURES).agg(F.sum("total_calls_1day")).first()[0] == 120_000
+    assert "activity_features_changes" not in shuffles and shuffles["activity_features"] == 1

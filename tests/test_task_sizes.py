@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsift.operators.cleaning import clean_legs
 from callsift.operators.skew import take_census
 from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
-from callsift.plans import incremental, nightly
+from callsift.plans import incremental, intake, nightly
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
 from callsift.streaming import legs as streams
@@ -118,3 +118,9 @@ def test_many_late_legs_rewrite_their_days_without_a_detour_through_changes(spar
     assert_same_rows(changes.groupBy("merge_action").count(), [("inserted", 11_000), ("updated", 1)])
     assert warehouse.read(outputs.ACTIVITY_FEATURES).agg(F.sum("total_calls_1day")).first()[0] == 120_000
     assert "activity_features_changes" not in shuffles and shuffles["activity_features"] == 1
+
+
+def test_legs_are_cleaned_and_written_by_the_same_small_tasks(spark, warehouse, shuffles):
+    clean, counts = intake.write_clean_legs(table(spark, "call_legs", LEGS + LEGS[:50]), warehouse)
+    assert counts == {"incomplete": 0, "repeated": 50, "unreadable": 0, "kept": 600}
+    assert largest_file(clean) < 150 and shuffles["clean_legs"] == 1

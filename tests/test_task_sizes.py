@@ -11,8 +11,10 @@ from callsift.operators.cleaning import clean_legs
 from callsift.operators.skew import take_census
 from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
 from callsift.plans import incremental, intake, nightly
+from callsift.schemas import EXTRACT_COLUMNS
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
+from callsift.sources.feeds import read_feeds
 from callsift.streaming import legs as streams
 from callsift.streaming.runner import read_arrivals
 from tests.builders import DAY_1, DAY_2, TENTH_PER_CALL, leg, odd_legs, table, write_csv
@@ -124,3 +126,9 @@ def test_legs_are_cleaned_and_written_by_the_same_small_tasks(spark, warehouse,
     clean, counts = intake.write_clean_legs(table(spark, "call_legs", LEGS + LEGS[:50]), warehouse)
     assert counts == {"incomplete": 0, "repeated": 50, "unreadable": 0, "kept": 600}
     assert largest_file(clean) < 150 and shuffles["clean_legs"] == 1
+
+
+def test_a_feed_in_one_file_is_cleaned_in_many_tasks(spark, tmp_path):
+    feed = read_feeds(spark, [write_csv(tmp_path / "feed.csv", LEGS * 2)], EXTRACT_COLUMNS, multiline=True)
+    clean = clean_legs(feed, EXTRACT_COLUMNS)
+    assert clean.count() == 600 and largest_task(clean) < 100

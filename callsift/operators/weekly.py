@@ -1,47 +1,51 @@
 """Each caller's trailing week, with exact distinct counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.values import total
+from callsift.operators.skew import TASK, by_heat, take_census
 from callsift.schemas import CALLEE, CALLER
+from callsift.sources.scratch import materialize
 
 WEEK = 7
 
 
-def _uses_per_day(calls: DataFrame) -> DataFrame:
+def _uses_per_day(calls: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per caller and day: how many callees, cells and handsets it used, by the days since their last use."""
-    facets = [CALLEE, "globalcellid", "imei"]
-    facet = F.coalesce(*(F.when(F.isnotnull(name), name) for name in facets))
+    null, value = F.lit(None), ["facet", "number", "name"]
+    facets = [F.lit(CALLEE), CALLEE, null, F.lit("globalcellid"), null, "globalcellid", F.lit("imei"), null, "imei"]
     daily = (
-        calls.groupingSets([[CALLER, "call_date", name] for name in facets], CALLER, "call_date", *facets)
+        calls.select(CALLER, *scope, "call_date", "duration", F.stack(F.lit(3), *facets).alias(*value))
+        .dropna(how="all", subset=["number", "name"])
+        .groupBy(CALLER, *scope, "call_date", *value)
         .agg(F.count("*").alias("calls"), F.sum("duration").alias("seconds"))
-        .withColumn("facet", facet)
-        .dropna(subset=["facet"])
     )
     # One row per day in a window, however busy the caller is.
-    last_use = F.lag("call_date").over(Window.partitionBy(CALLER, *facets).orderBy("call_date"))
+    last_use = F.lag("call_date").over(Window.partitionBy(CALLER, *scope, *value).orderBy("call_date"))
     return (
         daily.withColumn("unused_for", F.least(F.datediff("call_date", last_use), F.lit(WEEK)))
-        .groupBy(CALLER, "call_date", "facet", "unused_for")
+        .groupBy(CALLER, *scope, "call_date", "facet", "unused_for")
         .agg(F.count("*").alias("values"), F.sum("calls").alias("calls"), F.sum("seconds").alias("seconds"))
     )
 
 
-def trailing_week(calls: DataFrame) -> DataFrame:
-    """For each day on which a caller made a call, its totals over that day and the six before.
+def _weekly_totals(calls: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Sum the daily uses over each week.
 
     A value counts in a week on the first day on which that week sees it. Distinct counts thereby become
     sums, and only daily subtotals, not calls, are repeated for the seven weeks that hold their day.
     """
-    uses = _uses_per_day(calls).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
+    uses = _uses_per_day(calls, scope).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
     age, callees = F.col("age"), F.col("facet") == CALLEE
 
     def first_in_week(facet: str) -> Column:
         return (F.col("facet") == facet) & (age + F.col("unused_for") >= WEEK)
 
     return (
-        uses.groupBy(F.col(CALLER).alias("msisdn"), F.date_add("call_date", age).alias("call_date"))
+        uses.groupBy(*scope, F.col(CALLER).alias("msisdn"), F.date_add("call_date", age).alias("call_date"))
         .agg(
             F.bit_count(F.bit_or(F.expr("shiftleft(1, age)"))).cast("bigint").alias("active_days_7day"),
             total("calls", callees).alias("call_count_7day"),
@@ -53,5 +57,19 @@ def trailing_week(calls: DataFrame) -> DataFrame:
             F.bool_or(age == 0).alias("active"),
         )
         .where("active")
-        .drop("active")
+        .drop("active", *scope)
+    )
+
+
+def trailing_week(calls: DataFrame) -> DataFrame:
+    """For each day on which a caller made a call, its totals over that day and the six before.
+
+    All days of a caller go to one task, which thus holds the weeks of its own callers only. A hot caller's values
+    are spread over many.
+    """
+    calls = materialize(calls.select(CALLER, CALLEE, "call_date", "duration", "globalcellid", "imei"))
+    any_day = F.lit(0)
+    census = take_census(calls, any_day, [CALLER])
+    return by_heat(
+        calls, *census.hot, lambda rows: _weekly_totals(census.deal(rows, any_day, CALLER), [TASK]), _weekly_totals
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callsift.operators.cleaning import clean_legs
 from callsift.operators.skew import take_census
 from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
+from callsift.operators.weekly import trailing_week
 from callsift.plans import incremental, intake, nightly
 from callsift.schemas import EXTRACT_COLUMNS
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
@@ -132,3 +133,11 @@ def test_a_feed_in_one_file_is_cleaned_in_many_tasks(spark, tmp_path):
     feed = read_feeds(spark, [write_csv(tmp_path / "feed.csv", LEGS * 2)], EXTRACT_COLUMNS, multiline=True)
     clean = clean_legs(feed, EXTRACT_COLUMNS)
     assert clean.count() == 600 and largest_task(clean) < 100
+
+
+def test_a_task_holds_only_the_weeks_of_its_own_callers(spark, any_group_size):
+    dialler = [leg(999, number % 5, f"{day} 10:00:00", 1) for number in range(8) for day in (DAY_1, DAY_2)]
+    weeks = trailing_week(stitch_calls(table(spark, "call_legs", LEGS + dialler)))
+    assert weeks.count() == 602 and largest_task(weeks) < 150
+    expected = [(999, DAY_1, 1, 8, 8.0, 5, 1, 1, 5), (999, DAY_2, 2, 16, 16.0, 5, 1, 1, 0)]
+    assert_same_rows(weeks.where("msisdn = 999"), expected)

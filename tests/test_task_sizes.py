@@ -11,7 +11,7 @@ from callsift.operators.cleaning import clean_legs
 from callsift.operators.skew import take_census
 from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
 from callsift.operators.weekly import trailing_week
-from callsift.plans import incremental, intake, nightly
+from callsift.plans import daily, incremental, intake, nightly
 from callsift.schemas import EXTRACT_COLUMNS
 from callsift.session import MAX_GROUP_ROWS, TASK_ROWS
 from callsift.sources import outputs
@@ -141,3 +141,9 @@ def test_a_task_holds_only_the_weeks_of_its_own_callers(spark, any_group_size):
     assert weeks.count() == 602 and largest_task(weeks) < 150
     expected = [(999, DAY_1, 1, 8, 8.0, 5, 1, 1, 5), (999, DAY_2, 2, 16, 16.0, 5, 1, 1, 0)]
     assert_same_rows(weeks.where("msisdn = 999"), expected)
+
+
+def test_the_daily_chain_cleans_and_extracts_in_one_shuffle(spark, warehouse, shuffles):
+    rates = daily.run_daily_chain(table(spark, "call_legs", LEGS * 2), TENTH_PER_CALL, warehouse, "a")
+    assert_same_rows(rates.select("call_date", "extract_rows", "scored"), [(DAY_1, 300, 300), (DAY_2, 300, 300)])
+    assert shuffles["extracts"] == 1

@@ -134,3 +134,22 @@ def test_without_drift_the_model_stays(spark, small_tables, warehouse):
         outcome.select("batch_date", "drift_share", "retrained", "msisdns_scored"), [(DAY_1, 0.0, False, 3)]
     )
     assert not Path(warehouse.models).exists()
+
+
+def test_drift_is_not_tested_far_ahead_against_a_baseline_that_may_be_replaced(
+    spark, small_tables, warehouse, monkeypatch
+):
+    tested, feature_drift = [], training.drift.feature_drift
+
+    def recording(baseline, current, day):
+        tested.append(training.distinct_days(current, day))
+        return feature_drift(baseline, current, day)
+
+    monkeypatch.setattr(training.drift, "feature_drift", recording)
+    days, catalog = [DAY_1, DAY_2, DAY_3], stored_models(spark, small_tables, warehouse)
+    legs = table(spark, "call_legs", [row for day in days for row in traffic(day, False)])
+    outcome = training.retrain_on_drift(
+        legs, table(spark, "suspect_reports", []), daily_file_features(legs), catalog, warehouse, days_between=2
+    )
+    assert tested == [[DAY_1, DAY_2], [DAY_3]]
+    assert_same_rows(outcome.select("batch_date", "drift_share", "msisdns_scored"), [(day, 0.0, 40) for day in days])

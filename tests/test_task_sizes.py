@@ -147,3 +147,12 @@ def test_the_daily_chain_cleans_and_extracts_in_one_shuffle(spark, warehouse, sh
     rates = daily.run_daily_chain(table(spark, "call_legs", LEGS * 2), TENTH_PER_CALL, warehouse, "a")
     assert_same_rows(rates.select("call_date", "extract_rows", "scored"), [(DAY_1, 300, 300), (DAY_2, 300, 300)])
     assert shuffles["extracts"] == 1
+
+
+def test_ordinary_pairs_are_stitched_without_a_window_or_an_aggregate(spark):
+    rows = [leg(1, 2, "10:00:00", 30, imei=None), leg(1, 2, "10:00:30", 0.5, imei="b"), leg(1, 2, "10:00:31", None)]
+    calls = stitch_calls(table(spark, "call_legs", rows))
+    assert "Window" not in physical_plan(calls) and "Aggregate" not in physical_plan(calls)
+    found = calls.select("call_no", "duration", "legs", F.col("imei") == "b")
+    assert_same_rows(found, [(1, 30.5, 2, True), (2, 0.0, 1, False)])
+    assert_same_rows(stitch_calls(table(spark, "call_legs", rows[:1])).select("call_no", "imei"), [(1, None)])

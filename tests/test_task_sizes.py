@@ -156,3 +156,11 @@ def test_ordinary_pairs_are_stitched_without_a_window_or_an_aggregate(spark):
     found = calls.select("call_no", "duration", "legs", F.col("imei") == "b")
     assert_same_rows(found, [(1, 30.5, 2, True), (2, 0.0, 1, False)])
     assert_same_rows(stitch_calls(table(spark, "call_legs", rows[:1])).select("call_no", "imei"), [(1, None)])
+
+
+def test_training_tells_copies_apart_without_shuffling_their_flags(spark):
+    rows = [leg(1, 2, "10:00:00", 5, mscid=switch, causeofterm=cause) for switch, cause in [("a", "bc"), ("ab", "c")]]
+    calls = stitch_clean_calls(table(spark, "call_legs", rows * 2))
+    shuffled = physical_plan(calls).partition(") Exchange")[2].partition("Arguments")[0]
+    assert "imei" in shuffled and "flag" not in shuffled and "causeofterm" not in shuffled
+    assert_same_rows(calls.select("call_no", "legs"), [(1, 1), (2, 1)])

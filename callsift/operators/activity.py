@@ -14,6 +14,8 @@ from callsift.operators.skew import TASK, by_heat, find_hot_keys, take_census
 from callsift.schemas import ACTIVITY_COLUMNS, ACTIVITY_FEATURES, CALLEE, CALLER, SUBSCRIBER_DAY
 
 _BY_HOUR, _BY_CALLEE, _BY_CELL, _BY_CALLING_HANDSET = range(4)
+# A leg that a number made can open a subtotal of its hour, of its callee and of its cell.
+_SUBTOTALS_PER_END = 3
 
 
 def activity_legs(legs: DataFrame) -> DataFrame:
@@ -85,7 +87,10 @@ def summarize_activity(legs: DataFrame) -> DataFrame:
     ends, day = _ends(legs), F.col("call_date")
     census = take_census(ends, day, list(SUBSCRIBER_DAY))
     totals = by_heat(
-        ends, *census.hot, lambda rows: _daily_totals(census.deal(rows, day, "msisdn"), [TASK]), _daily_totals
+        ends,
+        *census.hot,
+        lambda rows: _daily_totals(census.deal(rows, day, "msisdn", fan_out=_SUBTOTALS_PER_END), [TASK]),
+        _daily_totals,
     )
     made = F.col("total_calls_1day")
     talk_time = F.col("outgoing_duration_1day") + F.col("incoming_duration_1day")

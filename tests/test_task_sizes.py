@@ -164,3 +164,10 @@ def test_training_tells_copies_apart_without_shuffling_their_flags(spark):
     shuffled = physical_plan(calls).partition(") Exchange")[2].partition("Arguments")[0]
     assert "imei" in shuffled and "flag" not in shuffled and "causeofterm" not in shuffled
     assert_same_rows(calls.select("call_no", "legs"), [(1, 1), (2, 1)])
+
+
+def test_an_activity_task_has_room_for_all_the_subtotals_of_its_legs(spark, warehouse, configure):
+    configure(TASK_ROWS, 600)
+    features = incremental.store_activity(table(spark, "call_legs", LEGS), warehouse)
+    # Each of these numbers has a subtotal for one hour, one callee, one cell and one calling handset.
+    assert features.count() == 602 and 4 * largest_file(features) <= 600

@@ -59,7 +59,7 @@ def _score_activity(features: DataFrame, days: list[date], model: Model, warehou
     warehouse.replace(outputs.INVALID_ACTIVITY, invalid, outputs.INVALID_ACTIVITY.on(days), clustered=True)
 
     judged = judge_records(checked.where("is_valid").select(*records.columns), model)
-    rows = stamp_for_log(judged.withColumn("batch_date", F.col("activity_date")), ORIGIN)
+    rows = stamp_for_log(judged.withColumn("batch_date", F.col("activity_date")), ORIGIN, features.count())
     own_rows = outputs.PREDICTION_LOG.on(days, origin=ORIGIN, model_version=model.version)
     logged = warehouse.replace(outputs.PREDICTION_LOG, rows, own_rows)
     warehouse.replace(outputs.RUN_METRICS, scoring_metrics(logged, ORIGIN))

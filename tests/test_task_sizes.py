@@ -171,3 +171,17 @@ def test_an_activity_task_has_room_for_all_the_subtotals_of_its_legs(spark, ware
     features = incremental.store_activity(table(spark, "call_legs", LEGS), warehouse)
     # Each of these numbers has a subtotal for one hour, one callee, one cell and one calling handset.
     assert features.count() == 602 and 4 * largest_file(features) <= 600
+
+
+def test_a_night_gets_its_log_ids_in_more_tasks_than_the_session_has_partitions(spark, warehouse, monkeypatch):
+    stamped, stamp_for_log = [], nightly.stamp_for_log
+
+    def recording(*arguments):
+        stamped.append(stamp_for_log(*arguments))
+        return stamped[-1]
+
+    monkeypatch.setattr(nightly, "stamp_for_log", recording)
+    nightly.run_nightly(table(spark, "call_legs", LEGS), None, TENTH_PER_CALL, warehouse)
+    assert largest_task(*stamped) < 150
+    ids = {(row.msisdn, row.activity_date): row.log_id for row in warehouse.read(outputs.PREDICTION_LOG).collect()}
+    assert len(set(ids.values())) == 602 and all(ids[number, DAY_1] < ids[number, DAY_2] for number in range(301))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from callsift.operators.cleaning import clean_legs
+from callsift.operators.cleaning import clean_legs, judge_legs
 from callsift.operators.skew import take_census
 from callsift.operators.stitching import stitch_calls, stitch_clean_calls, stitchable_legs
 from callsift.operators.weekly import trailing_week
@@ -135,6 +135,30 @@ def test_a_feed_in_one_file_is_cleaned_in_many_tasks(spark, tmp_path):
     assert clean.count() == 600 and largest_task(clean) < 100
 
 
+def test_a_cleaning_task_holds_its_legs_once(spark):
+    legs = table(spark, "call_legs", LEGS * 2)
+    for merged in (clean_legs(legs, EXTRACT_COLUMNS), judge_legs(legs)):
+        plan = physical_plan(merged)
+        assert (plan.count(") Exchange"), plan.count(") Sort"), plan.count("Aggregate")) == (1, 1, 0)
+        assert merged.count() == 600
+
+
+def test_copies_are_counted_alike_with_nulls_nan_and_either_zero(spark, any_group_size):
+    durations = {1: [0.0, -0.0], 2: [-0.0, 0.0], 3: [-0.0], 4: [None] * 3, 5: [float("nan")] * 4, 6: [1, 2, 1]}
+    rows = [leg(caller, 0, "10:00:00", duration) for caller in durations for duration in durations[caller]]
+    judged = judge_legs(table(spark, "call_legs", rows))
+    assert_same_rows(
+        judged.select("callingmsisdn", F.col("duration").cast("string"), "copies"),
+        [(1, "0.0", 2), (2, "0.0", 2), (3, "0.0", 1), (4, None, 3), (5, "NaN", 4), (6, "1.0", 2), (6, "2.0", 1)],
+    )
+
+
+def test_legs_with_one_hash_are_not_taken_for_copies(spark):
+    legs = table(spark, "call_legs", [leg(7, None, "10:00:00", 5, imei="a"), leg(None, 7, "10:00:00", 5, imei="a")] * 2)
+    assert legs.select(F.xxhash64(*legs.columns)).distinct().count() == 1
+    assert_same_rows(judge_legs(legs).select("callingmsisdn", "calledmsisdn", "copies"), [(7, None, 2), (None, 7, 2)])
+
+
 def test_a_task_holds_only_the_weeks_of_its_own_callers(spark, any_group_size):
     dialler = [leg(999, number % 5, f"{day} 10:00:00", 1) for number in range(8) for day in (DAY_1, DAY_2)]
     weeks = trailing_week(stitch_calls(table(spark, "call_legs", LEGS + dialler)))
